@@ -8,7 +8,7 @@ would disagree:
 * 64-bit casts, case-blind ``LIKE``, null-safe ``IS``, and the functions in ``_FUNCTIONS``;
 * ``/``, which truncates between integers;
 * comparisons that are summed as 0 and 1;
-* columns of a grouped query that are neither grouped nor aggregated.
+* columns of a grouped query that are neither grouped nor aggregated, and sorting by them.
 
 Everything else reaches Spark as written, and what Spark does not know fails with its own message.
 """
@@ -58,7 +58,9 @@ _AGGREGATES = set("avg count group_concat max min string_agg sum total".split())
 _COMPARISONS = set("= == != <> < <= > >= between in is like".split())
 _CLAUSES = set("select from where group having window order limit".split())
 _BEFORE_OPERAND = set("all and between by case distinct else is like not or then when".split())
-_NOT_COLUMNS = _BEFORE_OPERAND | set("current false from null true unbounded".split())
+_IN_WINDOWS = set("current order partition range rows unbounded".split())
+_NOT_COLUMNS = _BEFORE_OPERAND | _IN_WINDOWS | {"false", "from", "null", "true"}
+_DIRECTIONS = set("asc desc nulls first last".split())
 
 
 @dataclass(eq=False)
@@ -146,8 +148,11 @@ def _adapt(tokens: list[Token]) -> None:
                 token.sql = "IS NOT DISTINCT FROM"
             elif token.key == "not" and before.key == "is":
                 token.sql = "DISTINCT FROM"
-    for select in _split(tokens, "union", "intersect", "except"):
-        _aggregate_bare_columns(_clauses(select))
+    selects = [_clauses(part) for part in _split(tokens, "union", "intersect", "except")]
+    for clauses in selects:
+        _aggregate_bare_columns(clauses)
+    if len(selects) == 1 and {"select", "group", "order"} <= selects[0].keys():
+        _sort_outside(tokens, selects[0])
 
 
 def _adapt_call(function: Token, call: Token) -> None:
@@ -199,6 +204,25 @@ def _aggregate_bare_columns(clauses: dict[str, list[Token]]) -> None:
         column[-1].sql += closing + alias
 
 
+def _sort_outside(select: list[Token], clauses: dict[str, list[Token]]) -> None:
+    """Make sort terms hidden outputs, as Spark cannot see them through HAVING or a window."""
+    aliases = [[output[-1].value] for output in _split(clauses["select"], ",")]
+    outputs_end = select.index(clauses["select"][-1]) + 1
+    hidden = []
+    for term in _split(clauses["order"][1:], ","):
+        while len(term) > 1 and term[-1].key in _DIRECTIONS:
+            term.pop()
+        if any(_values(operand) not in aliases for operand in _operands(term)):
+            hidden.append(f"_sort{len(hidden)}")
+            start = select.index(term[0])
+            select[start : start + len(term)] = [Token("added", "", hidden[-1])]
+            select.insert(outputs_end, Token("group", "", ",", term, f"AS {hidden[-1]}"))
+    if hidden:
+        keywords = {token.key: token for token in select}
+        keywords["select"].sql = f"SELECT * EXCEPT ({', '.join(hidden)}) FROM (SELECT"
+        keywords["order"].sql = ") ORDER"
+
+
 def _operands(tokens: list[Token]) -> Iterator[list[Token]]:
     """An expression's aggregate calls and, outside of these and of subqueries, its columns."""
     padded = [_EDGE, *tokens, _EDGE]
