@@ -80,7 +80,8 @@ def award_seasons(awardsplayers: DataFrame, batting: DataFrame) -> DataFrame:
     awards = awardsplayers.select(*award).where(all_present(award))
     figures = {"at_bats": "ab", "hits": "h", "home_runs": "hr"}
     careers = (
-        season_totals(batting.join(awards, "playerid", "left_semi"), *sums(**figures))
+        season_totals(batting, *sums(**figures))
+        .join(awards.select("playerid").distinct(), "playerid", "left_semi")
         .groupBy("playerid")
         .agg(F.collect_list(F.struct(F.col("yearid").alias("season"), *figures)).alias("seasons"))
     )

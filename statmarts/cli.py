@@ -7,30 +7,66 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from statmarts.catalog import all_queries
-from statmarts.errors import InvalidMartError, InvalidSourceError, MissingTableError
-from statmarts.maintenance.corrections import INVALID_CORRECTIONS, merge_corrections
-from statmarts.maintenance.restatements import CURRENT_BATTING, KEYLESS_BATTING, clean_batting
-from statmarts.marts.definitions import BUILT_IN_MARTS
-from statmarts.operators.counting import row_counts
+from statmarts.errors import InputError
+from statmarts.maintenance.backfill import SalaryYears
+from statmarts.maintenance.corrections import merge_corrections
+from statmarts.maintenance.editions import split_by_edition
+from statmarts.maintenance.incremental import IncrementalCareerBatting
+from statmarts.maintenance.restatements import clean_batting
+from statmarts.marts.definitions import BUILT_IN_MARTS, Mart
 from statmarts.plans.custom_marts import ScriptMart, SqlMart
 from statmarts.plans.dashboard import DATASETS, refresh_dashboard
-from statmarts.plans.refresh import refresh, refresh_report, summary
-from statmarts.plans.staging import DELIVERED_BATTING, REJECTED_LINES, stage_deliveries
+from statmarts.plans.refresh import export_marts, rebuild_marts, refresh, refresh_report, summary
+from statmarts.plans.staging import stage, stage_deliveries
 from statmarts.quality.audit import audit
-from statmarts.runtime.session import build_session
+from statmarts.runtime.session import build_session, isolated_session
 from statmarts.schemas import CORE_TABLES
-from statmarts.sources import open_source, read_table
+from statmarts.sources import open_source, read_table, read_tables
 from statmarts.sources.deliveries import read_deliveries
 from statmarts.storage.warehouse import Warehouse
+from statmarts.streaming.careers import LiveCareerPitching, LiveHrLeaders
+from statmarts.streaming.corrections import LiveCorrectedLines, LiveCorrectionActivity
+from statmarts.streaming.salaries import LivePayAndPerformance, LiveSalaryByYear
+from statmarts.streaming.staging import BattingStager
 
 Arguments = argparse.Namespace
 
-_SOURCE = "a folder of Parquet or CSV tables, or SQLite files (a glob is allowed)"
-_WAREHOUSE = "the warehouse folder"
+STREAMS = {
+    "batting": BattingStager,
+    "hr-leaders": LiveHrLeaders,
+    "career-pitching": LiveCareerPitching,
+    "salary-by-year": LiveSalaryByYear,
+    "pay-and-performance": LivePayAndPerformance,
+    "corrected-lines": LiveCorrectedLines,
+    "correction-activity": LiveCorrectionActivity,
+}
+
 _REPORT_ROWS = 200
 
+# Every argument that some command takes.
+_ARGUMENTS = {
+    "source": {"help": "a folder of Parquet or CSV tables, SQLite files (a glob) or a warehouse"},
+    "warehouse": {"help": "the warehouse folder"},
+    "exports": {"help": "the folder for the CSV exports"},
+    "folder": {"help": "the folder in which the job keeps its result"},
+    "files": {"help": "a folder or glob of CSV files"},
+    "feeds": {"help": "a folder with one folder of arriving Parquet files per table"},
+    "stream": {"choices": STREAMS, "metavar": "stream", "help": "one of: %(choices)s"},
+    "name": {"help": "a query that the list command shows"},
+    "statement": {"help": "a Spark SQL query"},
+    "number": {"type": int, "help": "the load's number, higher than that of every earlier load"},
+    "--tables": {"nargs": "+", "help": "stage only these tables instead of all"},
+    "--sql-marts": {"type": Path, "help": "a folder of <mart>.sql files with Spark SQL queries"},
+    "--script-marts": {"type": Path, "help": "a folder of <mart>.sql files with SQLite scripts"},
+    "--run-id": {"help": "a retry with the same id keeps the tables that were finished"},
+    "--after-edition": {"type": int, "help": "rebuild only the years that later editions touch"},
+    "--every": {"help": "keep running and look for files at this interval, such as '1 minute'"},
+    "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and return the exit status."""
@@ -43,29 +79,68 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         arguments.run(build_session(), arguments)
-    except (MissingTableError, InvalidSourceError, InvalidMartError, FileExistsError) as error:
+    except (InputError, OSError) as error:
         print(f"error: {error}", *getattr(error, "__notes__", []), sep="\n", file=sys.stderr)
         return 1
     return 0
 
 
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("statmarts", description="A warehouse of baseball records.")
+    commands = parser.add_subparsers(dest="command", metavar="command", required=True)
+
+    def add(name: str, run: Callable[[SparkSession, Arguments], None], *arguments: str) -> None:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for argument in arguments:
+            command.add_argument(argument, **_ARGUMENTS[argument])
+
+    own_marts = ("--sql-marts", "--script-marts")
+    add("refresh", _refresh, "source", "warehouse", "exports", "--tables", *own_marts, "--run-id")
+    add("stage", _stage, "source", "warehouse", "--tables")
+    add("marts", _marts, "warehouse", "exports", *own_marts)
+    add("dashboard", _dashboard, "warehouse", "folder")
+    add("audit", _audit, "warehouse")
+    add("clean", _clean, "warehouse")
+    add("correct", _correct, "source", "warehouse")
+    add("ingest", _ingest, "files", "warehouse")
+    add("load", _load, "number", "source", "folder")
+    add("backfill", _backfill, "source", "folder", "--after-edition")
+    add("follow", _follow, "stream", "feeds", "folder", "--every")
+    add("tables", _tables, "warehouse")
+    add("superseded", _superseded, "warehouse")
+    add("sql", _sql, "warehouse", "statement", "--output")
+    add("query", _query, "name", "source", "--output")
+    commands.add_parser("list", help="List the named queries.")
+    return parser
+
+
 def _refresh(spark: SparkSession, arguments: Arguments) -> None:
     """Stage a source, rebuild all marts and export them as CSV."""
-    marts = list(BUILT_IN_MARTS)
-    for kind, folder in ((SqlMart, arguments.sql_marts), (ScriptMart, arguments.script_marts)):
-        marts += kind.from_folder(folder) if folder else []
     warehouse = Warehouse(spark, arguments.warehouse, arguments.run_id)
     source = open_source(spark, arguments.source)
-    refresh(source, warehouse, arguments.exports, marts, arguments.tables)
-    _show(refresh_report(warehouse, arguments.exports).orderBy("layer", "table_name"))
-    for table in summary(warehouse).values():
-        _show(table)
+    refresh(source, warehouse, arguments.exports, _all_marts(arguments), arguments.tables)
+    _show_outcome(warehouse, arguments.exports)
+
+
+def _stage(spark: SparkSession, arguments: Arguments) -> None:
+    """Replace the warehouse with a checked snapshot of a source."""
+    source = open_source(spark, arguments.source)
+    stage(source, Warehouse(spark, arguments.warehouse), arguments.tables)
+
+
+def _marts(spark: SparkSession, arguments: Arguments) -> None:
+    """Rebuild and export all marts from the tables that are staged."""
+    warehouse = Warehouse(spark, arguments.warehouse)
+    rebuild_marts(warehouse, _all_marts(arguments))
+    export_marts(warehouse, arguments.exports)
+    _show_outcome(warehouse, arguments.exports)
 
 
 def _dashboard(spark: SparkSession, arguments: Arguments) -> None:
     """Write the data behind the dashboard from a refreshed warehouse."""
-    refresh_dashboard(Warehouse(spark, arguments.warehouse), arguments.output)
-    print(*(f"{arguments.output}/{name}" for name in DATASETS), sep="\n")
+    refresh_dashboard(Warehouse(spark, arguments.warehouse), arguments.folder)
+    print(*(f"{arguments.folder}/{name}" for name in DATASETS), sep="\n")
 
 
 def _audit(spark: SparkSession, arguments: Arguments) -> None:
@@ -79,21 +154,51 @@ def _clean(spark: SparkSession, arguments: Arguments) -> None:
     """Store one current line for each key of staged batting."""
     warehouse = Warehouse(spark, arguments.warehouse)
     clean_batting(warehouse.read("batting"), warehouse)
-    _show_sizes(warehouse, CURRENT_BATTING, KEYLESS_BATTING)
 
 
 def _correct(spark: SparkSession, arguments: Arguments) -> None:
     """Merge a source's batting corrections into staged batting."""
-    warehouse = Warehouse(spark, arguments.warehouse)
-    merge_corrections(warehouse, read_table(spark, arguments.source, "batting_corrections"))
-    _show_sizes(warehouse, "batting", INVALID_CORRECTIONS)
+    corrections = read_table(spark, arguments.source, "batting_corrections")
+    merge_corrections(Warehouse(spark, arguments.warehouse), corrections)
 
 
 def _ingest(spark: SparkSession, arguments: Arguments) -> None:
     """Stage delivered CSV files of batting lines and quarantine their bad lines."""
+    deliveries = read_deliveries(spark, arguments.files)
+    stage_deliveries(deliveries, Warehouse(spark, arguments.warehouse))
+
+
+def _load(spark: SparkSession, arguments: Arguments) -> None:
+    """Add a delivery of new batting lines to an incrementally kept career batting mart."""
+    mart = IncrementalCareerBatting(spark, arguments.folder)
+    mart.apply_load(arguments.number, *read_tables(spark, arguments.source, "batting", "people"))
+    mart.read().where(F.col("last_load") == arguments.number).show()
+
+
+def _backfill(spark: SparkSession, arguments: Arguments) -> None:
+    """Store the salary mart by year, or rebuild the years that late rows belong to."""
+    mart = SalaryYears(spark, arguments.folder)
+    salaries = read_table(spark, arguments.source, "salaries")
+    if arguments.after_edition is None:
+        mart.build(salaries)
+    else:
+        mart.backfill(*split_by_edition(salaries, [arguments.after_edition]))
+    _show(mart.read().orderBy("yearid"))
+
+
+def _follow(spark: SparkSession, arguments: Arguments) -> None:
+    """Run a streaming job over the files that have arrived since it last ran."""
+    job = STREAMS[arguments.stream](spark, arguments.folder, arguments.every)
+    job.follow(arguments.feeds).awaitTermination()
+    job.read().show()
+
+
+def _tables(spark: SparkSession, arguments: Arguments) -> None:
+    """List the published tables with their layer, row count and folder."""
     warehouse = Warehouse(spark, arguments.warehouse)
-    stage_deliveries(read_deliveries(spark, arguments.files), warehouse)
-    _show_sizes(warehouse, DELIVERED_BATTING, REJECTED_LINES)
+    for table in warehouse.tables():
+        folder = warehouse.folder(table.name)
+        print(f"{table.name:28} {table.layer:10} {table.row_count:>17,}  {folder}")
 
 
 def _superseded(spark: SparkSession, arguments: Arguments) -> None:
@@ -102,11 +207,33 @@ def _superseded(spark: SparkSession, arguments: Arguments) -> None:
         print(folder)
 
 
+def _sql(spark: SparkSession, arguments: Arguments) -> None:
+    """Run a Spark SQL query over the warehouse's tables."""
+    session = isolated_session(spark)
+    Warehouse(spark, arguments.warehouse).create_views(session)
+    _deliver(session.sql(arguments.statement), arguments.output)
+
+
 def _query(spark: SparkSession, arguments: Arguments) -> None:
     """Run a named query over a source."""
-    rows = all_queries()[arguments.name](spark, arguments.source)
-    if arguments.output:
-        rows.write.parquet(arguments.output)
+    query = all_queries().get(arguments.name)
+    if query is None:
+        raise InputError(f"there is no query {arguments.name}; see the list command")
+    _deliver(query(spark, arguments.source), arguments.output)
+
+
+def _all_marts(arguments: Arguments) -> list[Mart]:
+    marts = list(BUILT_IN_MARTS)
+    if arguments.sql_marts:
+        marts += SqlMart.from_folder(arguments.sql_marts)
+    if arguments.script_marts:
+        marts += ScriptMart.from_folder(arguments.script_marts)
+    return marts
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
     else:
         rows.show()
 
@@ -115,35 +242,7 @@ def _show(report: DataFrame) -> None:
     report.show(_REPORT_ROWS, truncate=60)
 
 
-def _show_sizes(warehouse: Warehouse, *names: str) -> None:
-    _show(row_counts({name: warehouse.read(name) for name in names}))
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("statmarts", description="A warehouse of baseball records.")
-    commands = parser.add_subparsers(dest="command", required=True)
-
-    def add(run: Callable, **positional: str) -> argparse.ArgumentParser:
-        command = commands.add_parser(run.__name__[1:], help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
-        for name, meaning in positional.items():
-            command.add_argument(name, help=meaning)
-        return command
-
-    command = add(_refresh, source=_SOURCE, warehouse=_WAREHOUSE, exports="the folder for CSVs")
-    command.add_argument("--tables", nargs="+", help="stage only these tables instead of all")
-    command.add_argument("--sql-marts", type=Path, help="a folder of <mart>.sql Spark SQL queries")
-    command.add_argument("--script-marts", type=Path, help="a folder of <mart>.sql SQLite scripts")
-    command.add_argument("--run-id", help="a retry with the same id keeps the finished tables")
-    add(_dashboard, warehouse=_WAREHOUSE, output="the folder for the datasets")
-    add(_audit, warehouse=_WAREHOUSE)
-    add(_clean, warehouse=_WAREHOUSE)
-    add(_correct, source=_SOURCE, warehouse=_WAREHOUSE)
-    add(_ingest, files="a folder or glob of CSV files", warehouse=_WAREHOUSE)
-    add(_superseded, warehouse=_WAREHOUSE)
-    command = add(_query)
-    command.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
-    command.add_argument("source", help=_SOURCE)
-    command.add_argument("--output", help="write the result to this new Parquet folder")
-    commands.add_parser("list", help="List the named queries.")
-    return parser
+def _show_outcome(warehouse: Warehouse, exports: str) -> None:
+    _show(refresh_report(warehouse, exports).orderBy("layer", "table_name"))
+    for table in summary(warehouse).values():
+        _show(table)

@@ -3,16 +3,20 @@
 from collections.abc import Iterable
 
 
-class MissingTableError(LookupError):
+class InputError(ValueError):
+    """A job cannot work with what it was given. Running it again unchanged will not help."""
+
+
+class MissingTableError(InputError):
     """A job needs tables that its source or warehouse does not hold."""
 
     def __init__(self, names: Iterable[str], location: str):
         super().__init__(f"{location} has no table {', '.join(names)}")
 
 
-class InvalidSourceError(ValueError):
+class InvalidSourceError(InputError):
     """A source breaks a rule that the marts depend on."""
 
 
-class InvalidMartError(ValueError):
+class InvalidMartError(InputError):
     """A user's mart cannot be built as it is defined."""

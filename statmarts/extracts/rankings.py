@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from statmarts.functions.aggregates import sums
-from statmarts.marts.definitions import CAREER_BATTING, CAREER_PITCHING, TEAM_WINS_BY_DECADE, TOP_SALARIES
+from statmarts.marts.definitions import (
+    CAREER_BATTING,
+    CAREER_PITCHING,
+    TEAM_WINS_BY_DECADE,
+    TOP_SALARIES,
+)
 from statmarts.marts.salaries import SALARY_ORDER
 from statmarts.marts.standalone import compute_marts
 from statmarts.operators.ranking import first_rows, number_rows, top_ranked
@@ -58,7 +63,8 @@ def top_salary_bars(spark: SparkSession, source: str, n: int = 15) -> DataFrame:
 
 def highest_earners(spark: SparkSession, source: str, n: int = 25) -> DataFrame:
     """The ids with the highest career earnings."""
-    careers = read_table(spark, source, "salaries").groupBy("playerid").agg(*sums(earnings="salary"))
+    salaries = read_table(spark, source, "salaries")
+    careers = salaries.groupBy("playerid").agg(*sums(earnings="salary"))
     return top_ranked(careers, ["earnings desc", "playerid"], n)
 
 

@@ -8,7 +8,7 @@ from statmarts.functions.predicates import all_present
 from statmarts.marts.batting import MODERN_BATTING_FROM
 from statmarts.marts.players import inductees, inductions, with_names
 from statmarts.marts.teams import team_wins_by_decade
-from statmarts.operators.joins import join_summary
+from statmarts.operators.joins import join_summary, stack
 from statmarts.reports.panels import era_band, event_of_year, leading_franchises
 from statmarts.reports.summary import SUMMARY_YEARS
 from statmarts.schemas import LINE_KEY
@@ -37,7 +37,8 @@ def modern_home_run_lines(spark: SparkSession, source: str) -> DataFrame:
 
 def player_inductions(spark: SparkSession, source: str) -> DataFrame:
     """The ballots that count as a player's induction."""
-    return inductions(read_table(spark, source, "halloffame")).select("playerid", "yearid", "votedby")
+    ballots = read_table(spark, source, "halloffame")
+    return inductions(ballots).select("playerid", "yearid", "votedby")
 
 
 def summary_year_salaries(spark: SparkSession, source: str) -> DataFrame:
@@ -49,13 +50,15 @@ def summary_year_salaries(spark: SparkSession, source: str) -> DataFrame:
 def plottable_batting_lines(spark: SparkSession, source: str) -> DataFrame:
     """The lines whose at-bats, hits and home runs are all recorded."""
     counts = ["ab", "h", "hr"]
-    return read_table(spark, source, "batting").where(all_present(counts)).select(*LINE_KEY, *counts)
+    batting = read_table(spark, source, "batting")
+    return batting.where(all_present(counts)).select(*LINE_KEY, *counts)
 
 
 def pitching_line_bands(spark: SparkSession, source: str) -> DataFrame:
     """Each pitching line's earned run average, with its band on the dashboard's chart."""
     era = earned_run_average("er", "ipouts").alias("era")
-    return read_table(spark, source, "pitching").select(*LINE_KEY, era).withColumn("band", era_band())
+    pitching = read_table(spark, source, "pitching")
+    return pitching.select(*LINE_KEY, era).withColumn("band", era_band())
 
 
 def named_salaries(spark: SparkSession, source: str) -> DataFrame:
@@ -69,7 +72,9 @@ def inductee_batting_lines(spark: SparkSession, source: str) -> DataFrame:
     """Every batting line of each registered inductee; one empty line if they never batted."""
     halloffame, people, batting = read_tables(spark, source, "halloffame", "people", "batting")
     honoured = with_names(inductees(halloffame), people)
-    return join_summary(batting, honoured, "playerid", "right").select(
+    # An outer join could not split the lines of a hot player, so its two halves are made apart.
+    never_batted = honoured.join(batting.select("playerid").distinct(), "playerid", "left_anti")
+    return stack(join_summary(batting, honoured, "playerid"), never_batted).select(
         "playerid", "player_name", "inducted_year", "yearid", "ab", "h", "hr"
     )
 

@@ -17,7 +17,8 @@ def batting_totals(spark: SparkSession, source: str) -> DataFrame:
 
 def leaderboard_candidates(spark: SparkSession, source: str) -> DataFrame:
     """The home runs of every id with enough at-bats for the leaderboard."""
-    careers = read_table(spark, source, "batting").groupBy("playerid").agg(*sums("ab", career_hr="hr"))
+    batting = read_table(spark, source, "batting")
+    careers = batting.groupBy("playerid").agg(*sums("ab", career_hr="hr"))
     return careers.where(F.col("ab") >= LEADER_AT_BATS).drop("ab")
 
 

@@ -52,9 +52,10 @@ def apply_corrections(batting: DataFrame, winners: DataFrame) -> DataFrame:
     upserts = winners.where(F.col("op") == UPSERT).select(*LINE_KEY, *LINE_VALUES)
     replaced = (
         batting.where(F.col("origin") != "inserted")
-        .join(upserts, LINE_KEY, "left_semi")
-        .select(*LINE_KEY, F.lit("updated").alias("origin"))
+        .select(*LINE_KEY)
         .distinct()
+        .join(upserts, LINE_KEY, "left_semi")
+        .withColumn("origin", F.lit("updated"))
     )
     corrected = upserts.join(replaced, LINE_KEY, "left").fillna("inserted", "origin")
     return stack(batting.join(winners, LINE_KEY, "left_anti"), corrected).to(batting.schema)

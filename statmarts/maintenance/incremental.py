@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statmarts.errors import InputError
 from statmarts.functions.aggregates import span_of_years, sums
 from statmarts.marts.batting import (
     BATTING_TOTALS,
@@ -36,7 +37,7 @@ class IncrementalCareerBatting:
         if load in applied:
             return
         if applied and load < applied[-1]:
-            raise ValueError(f"load {load} comes after load {applied[-1]}; give it a higher number")
+            raise InputError(f"load {load} comes after load {applied[-1]}; give it a higher number")
         careers = (
             batting.where(F.col("yearid") >= self._since)
             .where(F.col("playerid").isNotNull())

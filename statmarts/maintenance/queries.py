@@ -53,6 +53,8 @@ def salary_year_backfill(spark: SparkSession, source: str, edition: int = 2016)
     return mart.read().drop("avg_salary_millions")
 
 
-def career_pitching_edition_diff(spark: SparkSession, source: str, edition: int = 2016) -> DataFrame:
+def career_pitching_edition_diff(
+    spark: SparkSession, source: str, edition: int = 2016
+) -> DataFrame:
     """What has changed in the career pitching mart since an edition."""
     return pitching_changes(*read_tables(spark, source, "pitching", "people"), edition)

@@ -37,7 +37,7 @@ def career_batting(
     since: int = MODERN_BATTING_FROM,
     min_at_bats: int = CAREER_AT_BATS,
 ) -> DataFrame:
-    """Career totals and rates of qualified hitters. Careers are cut at ``since``, debut included."""
+    """Career totals and rates of qualified hitters, counted from ``since``, the debut too."""
     careers = (
         batting.where(F.col("yearid") >= since)
         .groupBy("playerid")

@@ -10,7 +10,7 @@ from statmarts.marts.batting import career_batting, hof_batters, hr_leaders
 from statmarts.marts.pitching import ERA_ORDER, career_pitching
 from statmarts.marts.salaries import salary_by_year, top_salaries
 from statmarts.marts.teams import team_wins_by_decade
-from statmarts.storage.warehouse import MART, Warehouse
+from statmarts.storage.warehouse import AS_WRITTEN, Warehouse
 
 
 class Mart(Protocol):
@@ -18,9 +18,10 @@ class Mart(Protocol):
 
     name: str
     reads: Collection[str]
+    order_by: Sequence[str]
 
-    def build(self, warehouse: Warehouse) -> None:
-        """Compute the mart and write it to the warehouse."""
+    def query(self, warehouse: Warehouse) -> DataFrame:
+        """The mart's rows, given the present tables of the warehouse."""
 
 
 @dataclass(frozen=True)
@@ -30,11 +31,10 @@ class FunctionMart:
     name: str
     compute: Callable[..., DataFrame]
     reads: Sequence[str]
-    order_by: Sequence[str] = ()
+    order_by: Sequence[str] = AS_WRITTEN
 
-    def build(self, warehouse: Warehouse) -> None:
-        rows = self.compute(*map(warehouse.read, self.reads))
-        warehouse.write(self.name, rows, MART, self.order_by)
+    def query(self, warehouse: Warehouse) -> DataFrame:
+        return self.compute(*map(warehouse.read, self.reads))
 
 
 CAREER_BATTING = FunctionMart(

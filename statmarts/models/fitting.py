@@ -14,6 +14,9 @@ from statmarts.functions.numbers import ColumnOrName
 PLAUSIBLE_AGES = (16, 50)
 TYPICAL_AGE = 28
 
+# The number of at-bats or outs at a typical rate that is added to every record.
+PRIOR_CHANCES = 200
+
 
 def amount(count: ColumnOrName) -> Column:
     """A count in which unknown, whether null or negative, is 0."""
@@ -26,8 +29,9 @@ def clamp(value: ColumnOrName, low: float, high: float) -> Column:
 
 
 def steadied_rate(count: ColumnOrName, chances: ColumnOrName, typical: float) -> Column:
-    """A rate pulled towards a typical one by 200 made-up chances, so that short records say little."""
-    return clamp((amount(count) + 200 * typical) / (amount(chances) + 200), 0, 1)
+    """A rate pulled towards a typical one, so that short records say little."""
+    rate = (amount(count) + PRIOR_CHANCES * typical) / (amount(chances) + PRIOR_CHANCES)
+    return clamp(rate, 0, 1)
 
 
 def years_past_typical_age() -> Column:

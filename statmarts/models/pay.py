@@ -13,6 +13,7 @@ from statmarts.schemas import PLAYER_SEASON
 
 _BATTING = ("ab", "h", "hr", "bb")
 _PITCHING = ("ipouts", "er", "so")
+_RECENT = ("ab", "hr", "ipouts")
 
 # The most at-bats or outs that count for one season, and the steps of seniority that pay follows.
 _FULL_SEASON = 900
@@ -44,7 +45,7 @@ def expected_pay(
         "pay",
         F.count("played").over(before).alias("seasons"),
         *(F.sum(total).over(before).alias(f"career_{total}") for total in (*_BATTING, *_PITCHING)),
-        *(F.sum(total).over(year_before).alias(f"last_{total}") for total in ("ab", "hr", "ipouts")),
+        *(F.sum(total).over(year_before).alias(f"last_{total}") for total in _RECENT),
     )
     births = people.select("playerid", "birthyear")
     paid = materialize(records.where(F.col("pay") > 0).join(births, "playerid", "left"), "pay")
@@ -57,8 +58,8 @@ def expected_pay(
     )
     # The limits keep a prediction positive and finite for any year.
     predicted = F.lit(1.0) if log_pay is None else F.exp(clamp(log_pay, -100, 100))
-    split = F.when(is_training, "train").otherwise("test")
-    return paid.select(*PLAYER_SEASON, split.alias("split"), "pay", predicted.alias("predicted_pay"))
+    split = F.when(is_training, "train").otherwise("test").alias("split")
+    return paid.select(*PLAYER_SEASON, split, "pay", predicted.alias("predicted_pay"))
 
 
 def _features() -> dict[str, Column]:

@@ -1,6 +1,6 @@
 """How central each player is in the network of shared team seasons."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statmarts.network.memberships import memberships
@@ -26,12 +26,13 @@ def player_centrality(
     with Scratch(batting.sparkSession, "centrality") as scratch:
         relay = Relay(scratch.save(memberships(batting)), "playerid", scratch, max_together)
 
-        def shares_of(links: DataFrame) -> DataFrame:
+        def next_shares(shares: DataFrame | None, score: Column | int) -> DataFrame:
+            links = relay.echo(shares, TEAM_SEASON, (score / team_seasons).alias("sent"))
             return scratch.save(links.groupBy(*TEAM_SEASON).agg(F.avg("sent").alias("share")))
 
-        shares = shares_of(relay.echo(None, TEAM_SEASON, (1 / team_seasons).alias("sent")))
+        shares = next_shares(None, 1)
         for _ in range(passes - 1):
-            shares = shares_of(relay.echo(shares, TEAM_SEASON, (score / team_seasons).alias("sent")))
+            shares = next_shares(shares, score)
         totals = (team_seasons.alias("team_seasons"), score.alias("score"))
         players = materialize(relay.gather(shares, TEAM_SEASON, *totals), "centrality")
     return players.withColumn("score", F.col("score") / players.count())

@@ -22,7 +22,7 @@ def player_components(batting: DataFrame) -> DataFrame:
     links = appearances(batting)
     with Scratch(batting.sparkSession, "components") as scratch:
         heads = scratch.save(links.groupBy(*TEAM_SEASON).agg(F.min("playerid").alias("head")))
-        headed = links.join(heads, TEAM_SEASON)
+        headed = scratch.save(links.join(heads, TEAM_SEASON).select("playerid", "head").distinct())
         anchors = scratch.save(headed.groupBy("playerid").agg(F.min("head").alias("node")))
         bridges = headed.join(anchors, "playerid").select("head", "node")
         nodes = scratch.save(
@@ -53,11 +53,12 @@ def inductee_distances(batting: DataFrame, halloffame: DataFrame) -> DataFrame:
             links, (reached, left) = scratch.save_counting(
                 join_summary(waiting, frontier, "playerid", "left"), is_reached, ~is_reached
             )
-            found.append(links.where(is_reached).withColumn("distance", F.lit(distance).cast("long")))
+            arrivals = links.where(is_reached)
+            found.append(arrivals.withColumn("distance", F.lit(distance).cast("long")))
             waiting = links.where(~is_reached).select(*MEMBERSHIP)
             if not (reached and left):
                 break
-            rosters = links.where(is_reached).groupBy(*TEAM_SEASON).agg(nearest)
+            rosters = arrivals.groupBy(*TEAM_SEASON).agg(nearest)
             frontier = join_summary(waiting, rosters, TEAM_SEASON).groupBy("playerid").agg(nearest)
         players = stack(*found, waiting).select("playerid", "distance", "nearest_inductee")
         return materialize(players.distinct(), "distances")

@@ -19,11 +19,11 @@ def sliced_join(
     """
     slices = F.ceil(F.col(size) / ROWS_PER_SLICE)
     keys = [*on, size, "_slice"]
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # A fixed number of tasks: sized by their input, they would be too few for their output.
-    dealt = left.withColumn("_slice", F.pmod(F.xxhash64(spread_by), slices)).repartition(tasks, *keys)
+    dealt = left.withColumn("_slice", F.pmod(F.xxhash64(spread_by), slices))
     repeated = right.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return dealt.join(repeated.hint("merge"), keys).drop("_slice")
+    # A fixed number of tasks: sized by their input, they would be too few for their output.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return dealt.repartition(tasks, *keys).join(repeated.hint("merge"), keys).drop("_slice")
 
 
 def within_one_edit(words: DataFrame, block: Sequence[str], word: str) -> DataFrame:
@@ -31,21 +31,27 @@ def within_one_edit(words: DataFrame, block: Sequence[str], word: str) -> DataFr
 
     Returns the block's columns with ``<word>_a`` before ``<word>_b``. Two such words become equal
     when at most one character is dropped from each, so only words that share such a variant are
-    compared, however many the block holds.
+    compared, however many the block holds. Variants travel as hashes, so a long word is not
+    shuffled once for each of its characters.
     """
-    text, length = F.col(word), F.length(word)
 
-    def without(place: Column) -> Column:
-        return F.xxhash64(F.concat(text.substr(F.lit(1), place - 1), text.substr(place + 1, length)))
+    def variant(place: Column) -> Column:
+        return F.xxhash64(*block, F.overlay(word, F.lit(""), place, F.lit(1)))
 
-    variants = F.array_distinct(F.transform(F.sequence(F.lit(1), length + 1), without))
-    signed = words.select(*block, word, F.explode(variants).alias("variant"))
+    variants = F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(word) + 1), variant))
+    hashed = words.select(*block, word, F.xxhash64(*block, word).alias("hash"))
+    signed = hashed.select("hash", F.explode(variants).alias("variant"))
+    candidates = (
+        signed.withColumnRenamed("hash", "hash_a")
+        # Spark's size estimate ignores the variants, so it is kept from broadcasting them.
+        .join(signed.withColumnRenamed("hash", "hash_b").hint("merge"), "variant")
+        .select("hash_a", "hash_b")
+        .distinct()
+    )
     a, b = f"{word}_a", f"{word}_b"
     return (
-        signed.withColumnRenamed(word, a)
-        # Spark's size estimate ignores the variants, so it is kept from broadcasting them.
-        .join(signed.withColumnRenamed(word, b).hint("merge"), ["variant", *block])
+        candidates.join(hashed.withColumnsRenamed({word: a, "hash": "hash_a"}), "hash_a")
+        .join(hashed.withColumnsRenamed({word: b, "hash": "hash_b"}), ["hash_b", *block])
         .where((F.col(a) < F.col(b)) & (F.levenshtein(a, b, threshold=1) == 1))
         .select(*block, a, b)
-        .distinct()
     )

@@ -12,7 +12,7 @@ from statmarts.errors import InvalidMartError
 from statmarts.plans import dialect
 from statmarts.runtime.session import isolated_session
 from statmarts.schemas import quoted
-from statmarts.storage.warehouse import MART, STAGED, Warehouse
+from statmarts.storage.warehouse import AS_WRITTEN, STAGED, Warehouse
 
 _MART_NAME = re.compile(r"[a-z][a-z0-9_]*")
 _COMMENT_OR_TEXT = re.compile(r"--[^\n]*|/\*.*?\*/|'[^']*'", re.DOTALL)
@@ -27,7 +27,7 @@ _NO_EFFECT = re.compile(r"(?:drop|create (?:unique )?index|begin|commit|end|anal
 class _TextMart:
     name: str
     sql: str
-    order_by: Sequence[str] = ()
+    order_by: Sequence[str] = AS_WRITTEN
 
     def __post_init__(self) -> None:
         if not _MART_NAME.fullmatch(self.name):
@@ -49,16 +49,9 @@ class _TextMart:
         if self.name in warehouse.table_names(STAGED):
             raise InvalidMartError(f"{self.name} is the name of a staged table")
         session = isolated_session(warehouse.spark, settings)
-        for name in self.reads.intersection(warehouse.table_names()):
-            warehouse.read(name, session).createTempView(name)
+        warehouse.create_views(session, self.reads.intersection(warehouse.table_names()))
         return session
 
-    def _store(self, warehouse: Warehouse, rows: DataFrame) -> None:
-        if self.order_by:
-            warehouse.write(self.name, rows, MART, self.order_by)
-        else:
-            warehouse.write_keeping_order(self.name, rows, MART)
-
 
 class SqlMart(_TextMart):
     """A mart given as one Spark SQL query over staged tables and other marts.
@@ -66,10 +59,10 @@ class SqlMart(_TextMart):
     It is exported in the order ``order_by`` or, without that, in the query's own order.
     """
 
-    def build(self, warehouse: Warehouse) -> None:
+    def query(self, warehouse: Warehouse) -> DataFrame:
         # In brackets only a query is valid, so a mart cannot run a command.
         query = f"({self.sql.strip().rstrip(';')}\n)"
-        self._store(warehouse, self._session(warehouse, {}).sql(query))
+        return self._session(warehouse, {}).sql(query)
 
 
 class ScriptMart(_TextMart):
@@ -80,7 +73,7 @@ class ScriptMart(_TextMart):
     other statement is refused. See :mod:`statmarts.plans.dialect` for what queries may use.
     """
 
-    def build(self, warehouse: Warehouse) -> None:
+    def query(self, warehouse: Warehouse) -> DataFrame:
         session = self._session(warehouse, dialect.SESSION_SETTINGS)
         created: dict[str, DataFrame] = {}
         for statement in dialect.statements(self.sql):
@@ -96,7 +89,7 @@ class ScriptMart(_TextMart):
             created[head[1]].createOrReplaceTempView(head[1])
         if self.name not in created:
             raise InvalidMartError(f"the script does not create {self.name}")
-        self._store(warehouse, created[self.name])
+        return created[self.name]
 
 
 def _with_wide_integers(rows: DataFrame) -> DataFrame:

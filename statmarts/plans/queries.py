@@ -55,8 +55,9 @@ def scan_source_table(spark: SparkSession, source: str, table: str = "batting")
 def table_row_counts(spark: SparkSession, source: str) -> DataFrame:
     """The size of each core table and of each mart it would give, without storing anything."""
     names = [*CORE_TABLES, *(mart.name for mart in BUILT_IN_MARTS)]
-    tables = read_tables(spark, source, *CORE_TABLES) + compute_marts(spark, source, *BUILT_IN_MARTS)
-    return row_counts(dict(zip(names, tables)))
+    tables = read_tables(spark, source, *CORE_TABLES)
+    marts = compute_marts(spark, source, *BUILT_IN_MARTS)
+    return row_counts(dict(zip(names, tables + marts)))
 
 
 def build_marts(spark: SparkSession, source: str) -> DataFrame:
@@ -77,7 +78,7 @@ def load_mart(spark: SparkSession, source: str) -> DataFrame:
     """Publish the career pitching mart, and load it by name as another reader would."""
     writer = scratch_warehouse(spark)
     store_mart(CAREER_PITCHING, source, writer)
-    return Warehouse(spark, writer.root).read(CAREER_PITCHING.name)
+    return Warehouse(spark, writer.location).read(CAREER_PITCHING.name)
 
 
 def export_csv(spark: SparkSession, source: str, table: str = "people") -> DataFrame:
@@ -96,8 +97,9 @@ def export_marts_csv(spark: SparkSession, source: str) -> DataFrame:
     }
     concurrently(spark, lambda name: csv_export.export_csv(marts[name], exports, name), marts)
     name = CAREER_BATTING.name
-    records = csv_export.read_numbered(spark, exports, name, marts[name].schema)
-    return records.select("row_no", "playerid", "player_name", "at_bats", "home_runs", "batting_avg")
+    return csv_export.read_numbered(spark, exports, name, marts[name].schema).select(
+        "row_no", "playerid", "player_name", "at_bats", "home_runs", "batting_avg"
+    )
 
 
 def ingest_csv_files(spark: SparkSession, source: str) -> DataFrame:
@@ -130,5 +132,5 @@ def dashboard_refresh(spark: SparkSession, source: str) -> DataFrame:
     """Build a warehouse, write the dashboard's data from it, and return the plotted points."""
     warehouse, output = scratch_warehouse(spark), new_folder(spark, "dashboard")
     rebuild(open_source(spark, source), warehouse, tables=_MART_INPUTS)
-    refresh_dashboard(Warehouse(spark, warehouse.root), output)
+    refresh_dashboard(Warehouse(spark, warehouse.location), output)
     return plotted_points(spark, output)

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from statmarts.reports.summary import salaries_in_years, top_home_runs
 from statmarts.runtime.session import concurrently
 from statmarts.sources import Source
 from statmarts.storage.csv_export import count_records, export_csv
-from statmarts.storage.warehouse import MART, STAGED, Warehouse
+from statmarts.storage.warehouse import MART, STAGED, StoredTable, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -37,10 +38,7 @@ def refresh(
     If the job fails at any point, running it again is all that is needed.
     """
     rebuild(source, warehouse, marts, tables)
-    datasets = {name: warehouse.read_ordered(name) for name in warehouse.table_names(MART)}
-    datasets |= summary(warehouse)
-    concurrently(warehouse.spark, lambda name: export_csv(datasets[name], exports, name), datasets)
-    log.info("exported %s to %s", ", ".join(datasets), exports)
+    export_marts(warehouse, exports)
 
 
 def rebuild(
@@ -53,32 +51,43 @@ def rebuild(
 
     Readers therefore never see marts of one edition beside the tables of another.
     """
-    ordered = build_order(marts)
+    groups = build_order(marts)
     write_snapshot(source, warehouse, tables)
-    log.info("staged %s", ", ".join(warehouse.table_names(STAGED)))
-    for mart in ordered:
-        try:
-            mart.build(warehouse)
-        except Exception as error:
-            error.add_note(f"The refresh stopped at {mart.name}; nothing was published.")
-            raise
-        log.info("built %s", mart.name)
+    _write_marts(warehouse, groups)
     warehouse.publish()
 
 
-def build_order(marts: Sequence[Mart]) -> list[Mart]:
+def rebuild_marts(warehouse: Warehouse, marts: Sequence[Mart] = BUILT_IN_MARTS) -> None:
+    """Replace marts from the tables that are staged already, as is due after corrections."""
+    _write_marts(warehouse, build_order(marts))
+    warehouse.publish()
+
+
+def export_marts(warehouse: Warehouse, exports: str) -> None:
+    """Write each mart, in its order, and the summary as CSV folders in ``exports``."""
+    datasets = {name: warehouse.read_ordered(name) for name in warehouse.table_names(MART)}
+    datasets |= summary(warehouse)
+    concurrently(warehouse.spark, lambda name: export_csv(datasets[name], exports, name), datasets)
+    log.info("exported %s to %s", ", ".join(datasets), exports)
+
+
+def build_order(marts: Sequence[Mart]) -> list[list[Mart]]:
     """The marts as listed, except that each comes after those it reads.
 
-    Of two marts with the same name, the later definition counts.
+    They are replaced in this order. It is cut into groups whose marts do not read each other and
+    can be computed side by side. Of two marts with the same name, the later definition counts.
     """
     waiting = {mart.name: mart for mart in marts}
-    ordered = []
+    groups: list[list[Mart]] = []
     while waiting:
         ready = [m for m in waiting.values() if not (waiting.keys() - {m.name}) & set(m.reads)]
         if not ready:
             raise InvalidMartError(f"these marts wait for each other: {', '.join(waiting)}")
-        ordered.append(waiting.pop(ready[0].name))
-    return ordered
+        mart = waiting.pop(ready[0].name)
+        if not groups or any(earlier.name in mart.reads for earlier in groups[-1]):
+            groups.append([])
+        groups[-1].append(mart)
+    return groups
 
 
 def summary(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -105,3 +114,17 @@ def refresh_report(warehouse: Warehouse, exports: str) -> DataFrame:
     marts = warehouse.table_names(MART)
     exported = by_table({name: count_records(warehouse.spark, exports, name) for name in marts})
     return inventory(warehouse).join(exported, "table_name", "left")
+
+
+def _write_marts(warehouse: Warehouse, groups: list[list[Mart]]) -> None:
+    for group in groups:
+        for table in concurrently(warehouse.spark, partial(_prepare, warehouse), group):
+            warehouse.replace(table)
+
+
+def _prepare(warehouse: Warehouse, mart: Mart) -> StoredTable:
+    try:
+        return warehouse.prepare(mart.name, mart.query(warehouse), MART, mart.order_by)
+    except Exception as error:
+        error.add_note(f"The refresh stopped at {mart.name}; nothing was published.")
+        raise

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from statmarts.functions.predicates import all_present
 from statmarts.operators.counting import by_table
-from statmarts.operators.joins import join_summary
+from statmarts.operators.joins import stack
+from statmarts.runtime.scratch import Scratch
+from statmarts.runtime.session import concurrently
 from statmarts.schemas import LINE_KEY, TEAM_SEASON, quoted
 from statmarts.storage.warehouse import QUARANTINE, Warehouse
 
@@ -35,8 +37,15 @@ def audit(tables: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFrame:
     ``tables`` holds ``people`` and the audited tables. All rows of a repeated key are quarantined,
     since nothing says which is right, but only those beyond the first count as violations.
     """
-    offenders = {name: offending_rows(name, tables[name], tables["people"]) for name in TABLE_KEYS}
-    warehouse.write(OFFENDING_ROWS, by_table(offenders), QUARANTINE)
+    with Scratch(warehouse.spark, "audit") as scratch:
+        # Found from key columns alone. While these lists are small, whole rows are never shuffled.
+        suspects = [_strangers(tables), *(_repeated_keys(tables, name) for name in TABLE_KEYS)]
+        strangers, *repeats = concurrently(warehouse.spark, scratch.save, suspects)
+        offenders = {
+            name: _offending_rows(name, tables[name], repeated_keys, strangers)
+            for name, repeated_keys in zip(TABLE_KEYS, repeats)
+        }
+        warehouse.write(OFFENDING_ROWS, by_table(offenders), QUARANTINE)
     warehouse.publish()
 
     firsts = F.count_distinct(F.when(F.col("rule") == _REPEATED_KEY, F.col("row_key")))
@@ -59,14 +68,26 @@ def audit(tables: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFrame:
     )
 
 
-def offending_rows(table: str, rows: DataFrame, people: DataFrame) -> DataFrame:
+def _strangers(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The ids that an audited table uses and ``people`` lacks."""
+    referring = [tables[name] for name, key in TABLE_KEYS.items() if "playerid" in key]
+    used = stack(*(rows.select("playerid") for rows in referring))
+    return used.distinct().join(tables["people"], "playerid", "left_anti")
+
+
+def _repeated_keys(tables: Mapping[str, DataFrame], table: str) -> DataFrame:
+    copies = tables[table].groupBy(*TABLE_KEYS[table]).count()
+    return copies.where(F.col("count") > 1).drop("count")
+
+
+def _offending_rows(
+    table: str, rows: DataFrame, repeated_keys: DataFrame, strangers: DataFrame
+) -> DataFrame:
     """One row per row and broken ``rule``, with its ``row_key`` and whole ``record`` as JSON."""
     key = TABLE_KEYS[table]
-    copies = rows.groupBy(*key).agg(F.count("*").alias("_copies"))
-    marked = join_summary(rows, copies.where(F.col("_copies") > 1), key, "left")
+    marked = rows.join(repeated_keys.withColumn("_is_repeated", F.lit(True)), key, "left")
     if "playerid" in key:
-        known = people.select("playerid", F.lit(True).alias("_registered"))
-        marked = marked.join(known, "playerid", "left")
+        marked = marked.join(strangers.withColumn("_is_stranger", F.lit(True)), "playerid", "left")
     rules = _rules(table)
     broken = F.array_compact(F.array(*(F.when(test, rule) for rule, test in rules.items())))
     return marked.where(F.greatest(*rules.values())).select(
@@ -78,9 +99,9 @@ def offending_rows(table: str, rows: DataFrame, people: DataFrame) -> DataFrame:
 
 def _rules(table: str) -> dict[str, Column]:
     """For each rule that applies to a table, the condition under which a row breaks it."""
-    rules = {"null_key": ~all_present(TABLE_KEYS[table]), _REPEATED_KEY: F.col("_copies") > 1}
+    rules = {"null_key": ~all_present(TABLE_KEYS[table]), _REPEATED_KEY: F.col("_is_repeated")}
     if "playerid" in TABLE_KEYS[table]:
-        rules["unknown_player"] = F.col("playerid").isNotNull() & F.col("_registered").isNull()
+        rules["unknown_player"] = F.col("_is_stranger")
     if table in NON_NEGATIVE:
         rules["negative_value"] = F.least(*NON_NEGATIVE[table]) < 0
     if table == "batting":

@@ -1,5 +1,6 @@
 WITH checked AS (
-    SELECT 'batting' AS table_name, playerid, [playerid, yearid::TEXT, teamid, stint::TEXT] AS parts,
+    SELECT 'batting' AS table_name, playerid,
+           [playerid, yearid::TEXT, teamid, stint::TEXT] AS parts,
            ab < 0 OR h < 0 OR hr < 0 OR so < 0 AS negative, h > ab AS too_many_hits
     FROM batting
     UNION ALL

@@ -52,7 +52,7 @@ def era_band(cuts: tuple[float, float] = ERA_CUTS) -> Column:
 def era_leader_bars(
     career_pitching: DataFrame, n: int = 20, cuts: tuple[float, float] = ERA_CUTS
 ) -> DataFrame:
-    """The ``n`` lowest earned run averages, the best last. An unknown average sorts as the lowest."""
+    """The ``n`` lowest earned run averages, the best last. An unknown average is the lowest."""
     leaders = first_rows(career_pitching, ERA_ORDER, n)
     bars = top_ranked(leaders, ["era desc", "playerid"], n, "row_no")
     return bars.select("row_no", "playerid", "player_name", "era", era_band(cuts).alias("band"))

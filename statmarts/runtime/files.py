@@ -6,6 +6,8 @@ import uuid
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from statmarts.errors import InputError
+
 COMPLETE_MARKER = "_SUCCESS"
 
 _PLAIN_NAME = re.compile(r"[^\W_][\w -]*")
@@ -21,7 +23,7 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 def child(folder: str, name: str) -> str:
     """The path of ``name`` inside ``folder``. Names that could lead elsewhere are refused."""
     if not _PLAIN_NAME.fullmatch(name):
-        raise ValueError(f"{name!r} is not usable as a name: use letters, digits, '_' and '-'")
+        raise InputError(f"{name!r} is not usable as a name: use letters, digits, '_' and '-'")
     return f"{folder.rstrip('/')}/{name}"
 
 
@@ -34,6 +36,11 @@ def literal_pattern(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    system, located = locate(spark, path)
+    return system.exists(located)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names inside a folder; none if it does not exist."""
     system, path = locate(spark, folder)

@@ -16,7 +16,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even when a grouping on that key then needs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The default of 128 groups is below the number of seasons, and forces per-year sketches to sort.
+    # The default of 128 groups is below the number of seasons, which makes yearly sketches sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -31,11 +31,13 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("statmarts").config(conf=conf).getOrCreate()
 
 
-def isolated_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+def isolated_session(
+    spark: SparkSession, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session configured like ``spark`` whose views and ``settings`` do not affect it."""
     session = spark.newSession()
     inherited = session.conf.getAll
-    for key, value in {**spark.conf.getAll, **settings}.items():
+    for key, value in {**spark.conf.getAll, **(settings or {})}.items():
         if inherited.get(key) != value and (spark.conf.isModifiable(key) or key.startswith("fs.")):
             session.conf.set(key, value)
     return session

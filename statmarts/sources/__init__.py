@@ -1,18 +1,33 @@
 """Reading raw records: folders of Parquet or CSV tables, SQLite files and CSV deliveries."""
 
+from typing import Protocol
+
 from pyspark.sql import DataFrame, SparkSession
 
+from statmarts.runtime import files
 from statmarts.runtime.session import concurrently
 from statmarts.sources.folder import FolderSource
 from statmarts.sources.sqlite import SQLITE_SUFFIXES, SqliteSource
+from statmarts.storage.warehouse import CATALOG_FOLDER, Warehouse
+
+
+class Source(Protocol):
+    """Named tables that come with the warehouse's column names and types."""
+
+    location: str
+
+    def table_names(self) -> list[str]: ...
 
-Source = FolderSource | SqliteSource
+    def read(self, name: str) -> DataFrame: ...
 
 
 def open_source(spark: SparkSession, location: str) -> Source:
-    """The source at ``location``: an SQLite file, a glob of such files, or a folder of tables."""
-    kind = SqliteSource if location.lower().endswith(SQLITE_SUFFIXES) else FolderSource
-    return kind(spark, location)
+    """The source at ``location``: SQLite files (a glob is allowed), a warehouse or a folder."""
+    if location.lower().endswith(SQLITE_SUFFIXES):
+        return SqliteSource(spark, location)
+    if files.exists(spark, f"{location}/{CATALOG_FOLDER}"):
+        return Warehouse(spark, location)
+    return FolderSource(spark, location)
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:

@@ -36,9 +36,7 @@ def parse_batting_files(deliveries: DataFrame) -> DataFrame:
     lines carry values; a field that is empty or absent from the header is null.
     """
     lines = _lines(deliveries).withColumn("fields", _fields(F.col("raw_text")))
-    texts = lines.withColumns(
-        {name: _text_at(F.col("positions")[n], kind) for n, (name, kind) in enumerate(_COLUMNS.items())}
-    )
+    texts = lines.withColumns({name: _text_of(name) for name in _COLUMNS})
     broken = F.lit(False)
     for name in (name for name, kind in _COLUMNS.items() if kind == "bigint"):
         text = F.col(name)
@@ -61,11 +59,12 @@ def _lines(deliveries: DataFrame) -> DataFrame:
     all_lines = F.split(F.regexp_replace("csv_text", _BYTE_ORDER_MARK, ""), r"\r?\n")
     header = F.transform(_fields(F.lower(F.col("lines")[0])), _column_name)
     positions = [F.array_position("header", name).cast("int") - 1 for name in _COLUMNS]
+    block_starts = F.sequence(F.lit(1), F.size("lines"), F.lit(LINES_PER_BLOCK))
     blocks = (
         deliveries.select("file_name", all_lines.alias("lines"))
         .withColumn("header", header)
         .withColumns({"width": F.size("header"), "positions": F.array(*positions)})
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("lines"), F.lit(LINES_PER_BLOCK))))
+        .withColumn("start", F.explode(block_starts))
         .withColumn("block", F.slice("lines", F.col("start"), LINES_PER_BLOCK))
         .drop("lines", "header")
         .hint("rebalance", "file_name", "start")
@@ -94,6 +93,6 @@ def _unquote(field: Column) -> Column:
     return F.when(field.like('"%"'), inner).otherwise(field)
 
 
-def _text_at(position: Column, kind: str) -> Column:
-    field = F.get("fields", position)
-    return F.nullif(field if kind == "string" else F.trim(field), F.lit(""))
+def _text_of(column: str) -> Column:
+    field = F.get("fields", F.col("positions")[list(_COLUMNS).index(column)])
+    return F.nullif(field if _COLUMNS[column] == "string" else F.trim(field), F.lit(""))

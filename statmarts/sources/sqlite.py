@@ -176,8 +176,9 @@ def _read_rows(
         present = {spellings[c]: _identifier(c) for c, _, _ in _table_columns(database, table)}
         if not present:
             continue
-        select = ", ".join(present.get(column, "NULL") for column in types)
-        found = database.execute(f"SELECT {select} FROM {_identifier(table)} {part.get('range', '')}")
+        select = ", ".join(_cell(present.get(column), kind) for column, kind in types.items())
+        in_range = part.get("range", "")
+        found = database.execute(f"SELECT {select} FROM {_identifier(table)} {in_range}")
         while rows := found.fetchmany(_ROWS_PER_BATCH):
             arrays = [
                 _typed_array(cells, kind, f"{table}.{column} in {part['path']}")
@@ -186,6 +187,13 @@ def _read_rows(
             yield pa.record_batch(arrays, names=[f"c{n}" for n in range(len(arrays))])
 
 
+def _cell(column: str | None, kind: str) -> str:
+    """The SQL that reads a column, which this file may lack. Only text may be empty."""
+    if column is None:
+        return "NULL"
+    return column if kind == "string" else f"nullif({column}, '')"
+
+
 def _typed_array(cells: tuple, kind: str, origin: str) -> pa.Array:
     arrow_type, accepted = _CELL_TYPES[kind]
     if not set(map(type, cells)) <= accepted | {type(None)}:
@@ -195,7 +203,7 @@ def _typed_array(cells: tuple, kind: str, origin: str) -> pa.Array:
 
 def _convert(cell: object, kind: str, origin: str) -> object:
     """The value of a cell that is stored as another type than its column's."""
-    if cell is None or cell == "":
+    if cell is None:
         return None
     if isinstance(cell, int | float):
         if kind == "string":

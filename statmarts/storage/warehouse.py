@@ -1,18 +1,19 @@
 """The warehouse: named Parquet tables that are replaced by writing, then publishing.
 
-    <root>/<table>/<version>/    one folder per write, never changed afterwards
-    <root>/_catalog/<n>.json     which folder holds each table; the highest number is current
+    <location>/<table>/<version>/    one folder per write, never changed afterwards
+    <location>/_catalog/<n>.json     which folder holds each table; the highest number is current
 
 Readers see nothing of a job until it publishes, and then all of it. A job that stops halfway
 leaves the previous tables in service and needs no clean-up.
 """
 
 import json
+import logging
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,41 +21,58 @@ from statmarts.errors import MissingTableError
 from statmarts.operators.ranking import sort_keys
 from statmarts.runtime import files
 from statmarts.runtime.scratch import new_folder
+from statmarts.schemas import quoted
+
+log = logging.getLogger(__name__)
 
 STAGED = "staged"
 CLEANED = "cleaned"
 MART = "mart"
 QUARANTINE = "quarantine"
 
+CATALOG_FOLDER = "_catalog"
+
 _POSITION = "_position"
 _CATALOG_FILE = re.compile(r"(\d+)\.json")
 
+# The order of rows that come sorted in a way that their columns need not reveal.
+AS_WRITTEN = (_POSITION,)
+
 
 @dataclass(frozen=True)
 class StoredTable:
+    """One written version of a table, as the catalog lists it."""
+
+    name: str
     layer: str
     version: str
     schema: dict
     order_by: Sequence[str]
+    row_count: int
 
 
 class Warehouse:
-    """The tables published at ``root`` when it was opened, and those written through it since.
+    """The tables published at ``location`` when it was opened, and those written since.
 
     Jobs that are given the same ``run_id`` are attempts at the same work: a table that an earlier
     attempt wrote to the end is taken over instead of being written again.
     """
 
-    def __init__(self, spark: SparkSession, root: str, run_id: str | None = None):
+    def __init__(self, spark: SparkSession, location: str, run_id: str | None = None):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.location = location.rstrip("/")
         self._run_id = run_id
-        catalogs = map(_CATALOG_FILE.fullmatch, files.list_names(spark, f"{self.root}/_catalog"))
+        self._catalogs = f"{self.location}/{CATALOG_FOLDER}"
+        catalogs = map(_CATALOG_FILE.fullmatch, files.list_names(spark, self._catalogs))
         self._published = max((int(match[1]) for match in catalogs if match), default=0)
         self._tables: dict[str, StoredTable] = {}
         if self._published:
             catalog = json.loads(files.read_text(spark, self._catalog_file(self._published)))
-            self._tables = {name: StoredTable(**table) for name, table in catalog.items()}
+            self._tables = {table["name"]: StoredTable(**table) for table in catalog}
+
+    def tables(self) -> list[StoredTable]:
+        """The catalog, in the order in which the tables were first stored."""
+        return list(self._tables.values())
 
     def table_names(self, layer: str | None = None) -> list[str]:
         return sorted(name for name, table in self._tables.items() if layer in (None, table.layer))
@@ -62,16 +80,16 @@ class Warehouse:
     def require(self, names: Iterable[str]) -> None:
         missing = [name for name in names if name not in self._tables]
         if missing:
-            raise MissingTableError(missing, self.root)
+            raise MissingTableError(missing, self.location)
 
     def folder(self, name: str) -> str:
         """Where the current version of a table lies, for tools that read Parquet directly."""
         self.require([name])
-        return f"{self.root}/{name}/{self._tables[name].version}"
+        return f"{self.location}/{name}/{self._tables[name].version}"
 
-    def read(self, name: str, session: SparkSession | None = None) -> DataFrame:
+    def read(self, name: str) -> DataFrame:
         """A table's rows, in no particular order."""
-        return self._scan(name, session or self.spark).drop(_POSITION)
+        return self._scan(name, self.spark).drop(_POSITION)
 
     def read_ordered(self, name: str) -> DataFrame:
         """A table's rows in the order it was stored with."""
@@ -79,19 +97,37 @@ class Warehouse:
         order_by = self._tables[name].order_by
         return rows.orderBy(*sort_keys(order_by)).drop(_POSITION) if order_by else rows
 
+    def create_views(self, session: SparkSession, names: Iterable[str] | None = None) -> None:
+        """Let the session's SQL read tables by name: all of them, or those given."""
+        for name in self._tables if names is None else names:
+            self._scan(name, session).drop(_POSITION).createOrReplaceTempView(quoted(name))
+
     def write(self, name: str, rows: DataFrame, layer: str, order_by: Sequence[str] = ()) -> None:
-        """Store a new version of a table. It is sorted only for readers who ask for its order."""
-        table_root = files.child(self.root, name)
-        version = self._earlier_attempt(table_root)
-        if version is None:
+        """Store a new version of a table in the place of the present one."""
+        self.replace(self.prepare(name, rows, layer, order_by))
+
+    def prepare(
+        self, name: str, rows: DataFrame, layer: str, order_by: Sequence[str] = ()
+    ) -> StoredTable:
+        """Write a version that nothing uses yet. It is sorted only for readers who ask for that."""
+        if order_by == AS_WRITTEN:
+            rows = rows.withColumn(_POSITION, F.monotonically_increasing_id())
+        table_root = files.child(self.location, name)
+        if version := self._earlier_attempt(table_root):
+            stored = self.spark.read.parquet(files.child(table_root, version))
+            count = stored.count()
+        else:
             version = files.unique(f"run-{self._run_id}" if self._run_id else "version")
-            files.write_parquet(rows, files.child(table_root, version))
-        self._tables[name] = StoredTable(layer, version, rows.schema.jsonValue(), list(order_by))
+            written = Observation()
+            counted = rows.observe(written, F.count("*").alias("rows"))
+            stored = files.write_parquet(counted, files.child(table_root, version))
+            count = written.get["rows"]
+        return StoredTable(name, layer, version, stored.schema.jsonValue(), list(order_by), count)
 
-    def write_keeping_order(self, name: str, rows: DataFrame, layer: str) -> None:
-        """Store rows that come sorted in a way that their columns need not reveal."""
-        numbered = rows.withColumn(_POSITION, F.monotonically_increasing_id())
-        self.write(name, numbered, layer, order_by=[_POSITION])
+    def replace(self, table: StoredTable) -> None:
+        """Use a prepared version from now on. Other readers see it once it is published."""
+        self._tables[table.name] = table
+        log.info("stored %s: %s rows", table.name, f"{table.row_count:,}")
 
     def clear(self) -> None:
         """Leave all present tables out of the next publication."""
@@ -99,14 +135,15 @@ class Warehouse:
 
     def publish(self) -> None:
         """Show the written tables to other readers. Fails if another job has published first."""
-        catalog = {name: asdict(table) for name, table in sorted(self._tables.items())}
+        catalog = [asdict(table) for table in self._tables.values()]
         files.create_text(self.spark, self._catalog_file(self._published + 1), json.dumps(catalog))
         self._published += 1
 
     def superseded_folders(self) -> list[str]:
         """Versions that no table uses any more. Removing them is left to a retention policy."""
         current = {(name, table.version) for name, table in self._tables.items()}
-        versions = files.find(self.spark, files.literal_pattern(self.root) + "/*/{run,version}-*")
+        pattern = files.literal_pattern(self.location) + "/*/{run,version}-*"
+        versions = files.find(self.spark, pattern)
         return [path for path in versions if tuple(path.split("/")[-2:]) not in current]
 
     def _scan(self, name: str, session: SparkSession) -> DataFrame:
@@ -120,7 +157,7 @@ class Warehouse:
         return next((v for v in finished if v.rpartition("-")[0] == f"run-{self._run_id}"), None)
 
     def _catalog_file(self, number: int) -> str:
-        return f"{self.root}/_catalog/{number:08d}.json"
+        return f"{self._catalogs}/{number:08d}.json"
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:

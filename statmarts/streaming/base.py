@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
+from typing import ClassVar
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,6 +13,7 @@ from statmarts.functions.predicates import is_among
 from statmarts.runtime import files
 from statmarts.runtime.session import default_settings
 from statmarts.schemas import SCHEMAS
+from statmarts.sources.folder import FolderSource
 from statmarts.storage.batches import BatchTable
 
 # A backlog is worked off in batches of this size, so that a failure repeats only one of them.
@@ -47,11 +49,25 @@ class StreamJob(ABC):
     has worked off the files that are there.
     """
 
+    # The tables that the job follows as streams, and those it reads as they are when it starts.
+    feeds: ClassVar[Sequence[str]]
+    lookups: ClassVar[Sequence[str]] = ()
+
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
         self._spark = spark
         self._folder = folder
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
+    def follow(self, location: str) -> StreamingQuery:
+        """Start the job on a source folder in which each feed is a Parquet file or folder."""
+        source = FolderSource(self._spark, location)
+        streams = [read_feed(self._spark, source.path(table), table) for table in self.feeds]
+        return self.start(*streams, *map(source.read, self.lookups))
+
+    @abstractmethod
+    def start(self, *tables: DataFrame) -> StreamingQuery:
+        """Start the job on its feeds, which may come from any stream, and its lookups."""
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The stored result as of the last finished batch."""

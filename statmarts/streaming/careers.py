@@ -22,6 +22,9 @@ _HITTER_TOTALS = {"at_bats": "ab", "hits": "h", "career_hr": "hr"}
 class LiveCareerPitching(StreamJob):
     """Upserts each pitcher whose totals a batch changes. The qualified ones are the mart."""
 
+    feeds = ("pitching",)
+    lookups = ("people",)
+
     @cached_property
     def _careers(self) -> BatchTable:
         return self._table("careers", _career_schema(PITCHING_TOTALS), key=["playerid"])
@@ -44,6 +47,9 @@ class LiveHrLeaders(StreamJob):
     of the batch. All careers are read only when a negative count has set a leader back.
     """
 
+    feeds = ("batting",)
+    lookups = ("people",)
+
     @cached_property
     def _careers(self) -> BatchTable:
         return self._table("careers", _career_schema(_HITTER_TOTALS), key=["playerid"])
@@ -63,7 +69,8 @@ class LiveHrLeaders(StreamJob):
                 contenders = self._careers.read()
             else:
                 moved = changed.join(leaders, "playerid", "left_semi")
-                contenders = stack(changed, leaders.join(F.broadcast(moved), "playerid", "left_anti"))
+                unmoved = leaders.join(F.broadcast(moved), "playerid", "left_anti")
+                contenders = stack(changed, unmoved)
         qualified = contenders.where(F.col("at_bats") >= LEADER_AT_BATS)
         self._leaders.replace(batch_id, first_rows(qualified, LEADER_ORDER, LEADER_COUNT))
 

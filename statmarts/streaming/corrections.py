@@ -29,6 +29,8 @@ class LiveCorrectedLines(StreamJob):
     afterwards cannot revive it.
     """
 
+    feeds = ("batting_corrections",)
+
     @cached_property
     def _lines(self) -> BatchTable:
         return self._table("lines", f"{_CORRECTION}, corrections bigint", key=LINE_KEY)
@@ -58,7 +60,7 @@ class LiveCorrectedLines(StreamJob):
             batch.unpersist()
 
     def read(self) -> DataFrame:
-        """Per key: the winning ``change_id``, the line it leaves, and how many corrections it had."""
+        """Per key: the winning ``change_id``, the line it leaves, and its count of corrections."""
         is_deleted = F.col("op") == DELETE
         values = [F.when(~is_deleted, F.col(column)).alias(column) for column in LINE_VALUES]
         return self._lines.read().select(
@@ -73,6 +75,8 @@ class LiveCorrectedLines(StreamJob):
 class LiveCorrectionActivity(StreamJob):
     """Counts corrections per UTC day of issue, and those that took over a day to arrive."""
 
+    feeds = ("batting_corrections",)
+
     @cached_property
     def _days(self) -> BatchTable:
         counts = "corrections bigint, upserts bigint, deletes bigint, late_corrections bigint"

@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from statmarts.runtime.scratch import new_folder
 from statmarts.schemas import LINE_KEY
-from statmarts.sources import read_table
-from statmarts.sources.folder import FolderSource
-from statmarts.streaming.base import read_feed
+from statmarts.streaming.base import StreamJob
 from statmarts.streaming.careers import LiveCareerPitching, LiveHrLeaders
 from statmarts.streaming.corrections import LiveCorrectedLines, LiveCorrectionActivity
 from statmarts.streaming.salaries import LivePayAndPerformance, LiveSalaryByYear
@@ -15,56 +13,44 @@ from statmarts.streaming.staging import BattingStager, intake_by_year
 
 def stream_stage_batting(spark: SparkSession, source: str) -> DataFrame:
     """Batting staged from a stream without redelivered rows, summed up per year."""
-    job = BattingStager(spark, new_folder(spark, "staged-batting"))
-    job.start(_feed(spark, source, "batting")).awaitTermination()
-    return intake_by_year(job.read())
+    return intake_by_year(_run_once(BattingStager, spark, source))
 
 
 def stream_hr_leaders(spark: SparkSession, source: str) -> DataFrame:
     """The home-run leaderboard, kept from the batting stream."""
-    job = LiveHrLeaders(spark, new_folder(spark, "hr-leaders"))
-    people = read_table(spark, source, "people")
-    job.start(_feed(spark, source, "batting"), people).awaitTermination()
-    return job.read()
+    return _run_once(LiveHrLeaders, spark, source)
 
 
 def stream_career_pitching(spark: SparkSession, source: str) -> DataFrame:
     """Qualified pitchers' careers, kept from the pitching stream."""
-    job = LiveCareerPitching(spark, new_folder(spark, "career-pitching"))
-    people = read_table(spark, source, "people")
-    job.start(_feed(spark, source, "pitching"), people).awaitTermination()
-    return job.read().select(
+    return _run_once(LiveCareerPitching, spark, source).select(
         "playerid", "debut_year", "final_year", "seasons", "wins", "ip_outs", "era"
     )
 
 
 def stream_salary_by_year(spark: SparkSession, source: str) -> DataFrame:
     """The yearly salary mart, kept from the salary stream."""
-    job = LiveSalaryByYear(spark, new_folder(spark, "salary-by-year"))
-    job.start(_feed(spark, source, "salaries")).awaitTermination()
-    return job.read()
+    return _run_once(LiveSalaryByYear, spark, source)
 
 
 def stream_salary_batting_join(spark: SparkSession, source: str) -> DataFrame:
     """Pay beside performance, paired from the salary and batting streams."""
-    job = LivePayAndPerformance(spark, new_folder(spark, "pay-and-performance"))
-    job.start(_feed(spark, source, "salaries"), _feed(spark, source, "batting")).awaitTermination()
-    return job.read()
+    return _run_once(LivePayAndPerformance, spark, source)
 
 
 def stream_batting_corrections(spark: SparkSession, source: str) -> DataFrame:
     """The latest state of every corrected line, kept from the corrections stream."""
-    job = LiveCorrectedLines(spark, new_folder(spark, "corrected-lines"))
-    job.start(_feed(spark, source, "batting_corrections")).awaitTermination()
-    return job.read().select(*LINE_KEY, "change_id", "is_deleted", "ab", "h", "hr", "corrections")
+    return _run_once(LiveCorrectedLines, spark, source).select(
+        *LINE_KEY, "change_id", "is_deleted", "ab", "h", "hr", "corrections"
+    )
 
 
 def stream_correction_activity(spark: SparkSession, source: str) -> DataFrame:
     """Daily volume and lateness of the corrections stream."""
-    job = LiveCorrectionActivity(spark, new_folder(spark, "correction-activity"))
-    job.start(_feed(spark, source, "batting_corrections")).awaitTermination()
-    return job.read()
+    return _run_once(LiveCorrectionActivity, spark, source)
 
 
-def _feed(spark: SparkSession, source: str, table: str) -> DataFrame:
-    return read_feed(spark, FolderSource(spark, source).path(table), table)
+def _run_once(kind: type[StreamJob], spark: SparkSession, source: str) -> DataFrame:
+    job = kind(spark, new_folder(spark, "stream"))
+    job.follow(source).awaitTermination()
+    return job.read()

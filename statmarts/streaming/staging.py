@@ -15,6 +15,8 @@ from statmarts.streaming.base import StreamJob, append_unseen
 class BattingStager(StreamJob):
     """Appends arriving lines to a staged table. Rows equal in every column are stored once."""
 
+    feeds = ("batting",)
+
     @cached_property
     def _lines(self) -> BatchTable:
         return self._table("batting", SCHEMAS["batting"])

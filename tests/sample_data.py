@@ -132,6 +132,7 @@ def awkward(seed: int = 7) -> Tables:
     pick = random.Random(seed).choice
     ids = [f"p{n:02}" for n in range(66)] + ["P00", "p01 ", "", "～", "\U00020bb7"]
     start = datetime(2020, 1, 1, tzinfo=UTC)
+    alike = ["Able", "able ", "Abel", "Ale", "Axle", "Ables", "田", "e"]
     texts = {
         "playerid": ids + ["p00"] * 35 + ["stranger", None],
         "teamid": ["T1", "T1", "T2", "T2", "T3", "t1", "T1 ", None],
@@ -143,7 +144,7 @@ def awkward(seed: int = 7) -> Tables:
         "category": ["Player", "Player", "Player", "player", "Manager", None],
         "op": ["upsert", "upsert", "upsert", "delete", "UPSERT", None],
         "namefirst": ["Ann", " ann", "ANN ", "Éva", "éva", "", None],
-        "namelast": AWKWARD_TEXTS + ["Able", "able ", "Abel", "Ale", "Axle", "Ables", "田", "e"] * 3,
+        "namelast": AWKWARD_TEXTS + alike * 3,
     }
     numbers = {
         "yearid": [1871, 1919, 1920, 1949, 1950, 1994, 2016, 2019, 190, 20100, None]

@@ -1,5 +1,7 @@
 """The command line, from an SQLite file to exports and dashboard data."""
 
+from datetime import datetime
+
 from statmarts.cli import main
 from statmarts.schemas import CORE_TABLES
 from tests import sample_data
@@ -35,3 +37,41 @@ def test_named_queries_can_be_listed_and_run(spark, worked_source, capsys):
     assert "top_franchises" in capsys.readouterr().out
     assert main(["query", "top_franchises", worked_source]) == 0
     assert "AAA" in capsys.readouterr().out
+    assert main(["query", "no_such_query", worked_source]) == 1
+
+
+def test_corrections_reach_the_marts_without_staging_again(spark, tmp_path, capsys):
+    line = {"playerid": "a1", "yearid": 2000, "teamid": "T", "stint": 1, "ab": 500, "hr": 7}
+    change = line | {"change_id": 1, "issued_at": datetime(2020, 1, 1), "op": "upsert", "hr": 731}
+    tables = {"people": [line], "batting": [line, line], "batting_corrections": [change]}
+    source = sample_data.write_source(tmp_path / "source", tables)
+    warehouse, exports = str(tmp_path / "warehouse"), str(tmp_path / "exports")
+    (tmp_path / "final.csv").write_text("playerID,HR\na1,2\n")
+
+    def printed(*command):
+        assert main(command) == 0
+        return capsys.readouterr().out
+
+    printed("stage", source, warehouse)
+    printed("clean", warehouse)
+    printed("ingest", f"{tmp_path}/*.csv", warehouse)
+    printed("correct", source, warehouse)
+    assert "731" in printed("marts", warehouse, exports)
+    assert "732" in printed("sql", warehouse, "SELECT career_hr + 1 FROM mart_hr_leaders")
+    assert "731" in printed("query", "summary_top_hr", warehouse)
+    listed = [row.split()[:3] for row in printed("tables", warehouse).splitlines()]
+    assert ["batting", "staged", "1"] in listed and ["current_batting", "cleaned", "1"] in listed
+    assert ["delivered_batting", "staged", "1"] in listed
+    (replaced,) = printed("superseded", warehouse).splitlines()
+    assert spark.read.parquet(replaced).count() == 2
+
+
+def test_jobs_that_keep_a_folder_of_their_own(spark, tmp_path, worked_source, capsys):
+    for command, expected in [
+        (["load", "0", worked_source, f"{tmp_path}/careers"], "Ann Able"),
+        (["backfill", worked_source, f"{tmp_path}/pay"], "1325000"),
+        (["backfill", worked_source, f"{tmp_path}/pay", "--after-edition", "2016"], "1325000"),
+        (["follow", "hr-leaders", worked_source, f"{tmp_path}/leaders"], "Bo Baker Jr."),
+    ]:
+        assert main(command) == 0
+        assert expected in capsys.readouterr().out

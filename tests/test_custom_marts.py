@@ -12,7 +12,7 @@ from statmarts.plans.queries import EXAMPLE_MARTS
 from statmarts.plans.staging import stage
 from statmarts.schemas import CORE_TABLES
 from statmarts.sources import open_source
-from statmarts.storage.warehouse import Warehouse
+from statmarts.storage.warehouse import MART, Warehouse
 from tests import sample_data
 from tests.comparing import assert_same_rows, rows_of
 
@@ -21,7 +21,8 @@ QUERIES = {
                           (h / 7) / 2e0, CAST(h AS FLOAT) / 3, CAST(h / 2.0 AS INT) / 2, h % ab
                    FROM batting""",
     "division through a subquery": """SELECT x / 2, y / 2
-                                      FROM (SELECT yearID / 3 AS x, salary / 3 AS y FROM salaries)""",
+                                      FROM (SELECT yearID / 3 AS x, salary / 3 AS y
+                                            FROM salaries)""",
     "quoting": """SELECT b."2B" + [3B] AS "extra ""bases" , `HR`, 'it''s \\n; -- /' || teamID
                   FROM "Batting" b /* a comment; with ) in it */""",
     "comparisons": """SELECT teamID LIKE 't1%', teamID IS 'T1', lgID IS NOT teamID, hr IS NOT NULL,
@@ -47,11 +48,12 @@ QUERIES = {
                                  UNION ALL
                                  SELECT yearID / 100 AS century, SUM(w) FROM teams
                                  GROUP BY century""",
-    "ranked groups": """SELECT ROW_NUMBER() OVER (ORDER BY SUM(so) DESC, playerID) AS place, nameLast,
-                               SUM(SUM(so)) OVER (PARTITION BY bats) AS of_hand
+    "ranked groups": """SELECT ROW_NUMBER() OVER (ORDER BY SUM(so) DESC, playerID) AS place,
+                               nameLast, SUM(SUM(so)) OVER (PARTITION BY bats) AS of_hand
                         FROM pitching JOIN people USING (playerID)
                         GROUP BY playerID HAVING SUM(ipouts) < 4000 ORDER BY place LIMIT 9""",
-    "sorted by hidden totals": """SELECT p.nameLast, COUNT(*) AS lines, RANK() OVER (ORDER BY SUM(g))
+    "sorted by hidden totals": """SELECT p.nameLast, COUNT(*) AS lines,
+                                         RANK() OVER (ORDER BY SUM(g))
                                   FROM batting b JOIN people p USING (playerID)
                                   GROUP BY b.playerID HAVING SUM(ab) >= 500
                                   ORDER BY SUM(hr) / 50 DESC, lines, SUM(h) / 2.0, b.playerID
@@ -89,6 +91,11 @@ def warehouse(spark, staged_root):
     return Warehouse(spark, staged_root)
 
 
+def stored(mart, warehouse):
+    warehouse.write(mart.name, mart.query(warehouse), MART, mart.order_by)
+    return warehouse.read_ordered(mart.name)
+
+
 @pytest.mark.parametrize("name", SCRIPTS)
 def test_a_script_gives_what_it_gives_in_sqlite(tmp_path, awkward_source, warehouse, name):
     mart = SCRIPTS[name]
@@ -97,8 +104,7 @@ def test_a_script_gives_what_it_gives_in_sqlite(tmp_path, awkward_source, wareho
     with closing(sqlite3.connect(file)) as database:
         database.executescript(mart.sql)
         expected = database.execute(f"SELECT * FROM {mart.name}").fetchall()
-    mart.build(warehouse)
-    found = warehouse.read_ordered(mart.name)
+    found = stored(mart, warehouse)
     # SQLite types each cell by itself, so a column of doubles may hold some integers.
     doubles = [kind == "double" for _, kind in found.dtypes]
     expected = [
@@ -122,20 +128,20 @@ def test_a_script_gives_what_it_gives_in_sqlite(tmp_path, awkward_source, wareho
 )
 def test_a_script_that_is_not_a_mart_is_refused(warehouse, script, problem):
     with pytest.raises(InvalidMartError, match=problem):
-        ScriptMart("result", script).build(warehouse)
+        ScriptMart("result", script).query(warehouse)
 
 
 def test_a_mart_keeps_an_order_that_its_columns_do_not_show(spark, warehouse):
-    SqlMart("result", "SELECT namelast FROM People ORDER BY playerid DESC;").build(warehouse)
+    mart = SqlMart("result", "SELECT namelast FROM People ORDER BY playerid DESC;")
     people = warehouse.read("people").orderBy("playerid", ascending=False)
-    assert rows_of(warehouse.read_ordered("result")) == rows_of(people.select("namelast"))
+    assert rows_of(stored(mart, warehouse)) == rows_of(people.select("namelast"))
     assert not spark.catalog.tableExists("people")
 
 
 def test_a_mart_cannot_replace_a_staged_table_or_run_a_command(warehouse):
     with pytest.raises(InvalidMartError, match="staged table"):
-        SqlMart("people", "SELECT 1").build(warehouse)
+        SqlMart("people", "SELECT 1").query(warehouse)
     with pytest.raises(InvalidMartError, match="lower-case"):
         SqlMart("../people", "SELECT 1")
     with pytest.raises(AnalysisException, match="PARSE_SYNTAX_ERROR"):
-        SqlMart("result", "DROP VIEW people").build(warehouse)
+        SqlMart("result", "DROP VIEW people").query(warehouse)

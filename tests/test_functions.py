@@ -22,7 +22,8 @@ def evaluate(spark, kind, values, expression):
 def test_ratios_are_rounded_like_exact_fractions(spark, places):
     pairs = [(n, d) for n in range(-60, 61) for d in (-80, -3, 1, 7, 16, 40, 80, 2000)]
     pairs.append((575 * 10**12 - 1, 2000 * 10**12))
-    ratios = spark.createDataFrame(pairs, "n long, d long").select("*", rounded_ratio("n", "d", places))
+    fractions = spark.createDataFrame(pairs, "n long, d long")
+    ratios = fractions.select("*", rounded_ratio("n", "d", places))
     for n, d, found in rows_of(ratios):
         exact = Fraction(n, d) * 10**places
         assert found == math.copysign(math.floor(abs(exact) + Fraction(1, 2)), exact) / 10**places

@@ -29,7 +29,8 @@ from tests.sample_data import read_rows
 
 
 def test_cleaning_accounts_for_every_row_and_is_stable(spark, tmp_path, awkward_source):
-    batting, warehouse = read_table(spark, awkward_source, "batting"), Warehouse(spark, str(tmp_path))
+    batting = read_table(spark, awkward_source, "batting")
+    warehouse = Warehouse(spark, str(tmp_path))
     clean_batting(batting, warehouse)
     current, keyless = warehouse.read(CURRENT_BATTING), warehouse.read(KEYLESS_BATTING)
     assert current.agg(F.sum("versions")).first()[0] + keyless.count() == batting.count()
@@ -90,7 +91,8 @@ def test_a_backfill_rewrites_only_the_affected_years(spark, table, tmp_path):
     def salaries(*years):
         return table("salaries", [{"yearid": y, "playerid": "a", "salary": 9.0} for y in years])
 
-    earlier, late = salaries(2000, 2001, None), salaries(2001, 2002, None).withColumn("salary", F.lit(2.0))
+    earlier = salaries(2000, 2001, None)
+    late = salaries(2001, 2002, None).withColumn("salary", F.lit(2.0))
     mart = SalaryYears(spark, str(tmp_path))
     mart.build(earlier)
     untouched = set(Path(mart.path, "yearid=2000").iterdir())
@@ -105,7 +107,8 @@ def test_a_backfill_rewrites_only_the_affected_years(spark, table, tmp_path):
 
 def test_the_audit_quarantines_whole_rows_under_each_rule_they_break(spark, table, tmp_path):
     good = {"playerid": "a", "yearid": 2000, "teamid": "T", "stint": 1, "ab": 4, "h": 1}
-    lines = [good, good | {"stint": 2}, good | {"stint": 2, "h": 2}, good | {"playerid": "A", "ab": -1}]
+    faults = [{}, {"stint": 2}, {"stint": 2, "h": 2}, {"playerid": "A", "ab": -1}]
+    lines = [good | fault for fault in faults]
     tables = {name: table(name, []) for name in CORE_TABLES}
     tables |= {"batting": table("batting", lines), "people": table("people", [good])}
     report = audit(tables, Warehouse(spark, str(tmp_path)))

@@ -48,7 +48,8 @@ def test_salary_model_predicts_later_years_without_seeing_their_pay(spark, small
     errors = np.log(held_out.predicted_pay / held_out.pay)
     assert root_mean_square(errors) <= 0.6 * np.log(held_out.pay).std(ddof=0)
 
-    salaries, *records = read_tables(spark, small_source, "salaries", "batting", "pitching", "people")
+    names = ("salaries", "batting", "pitching", "people")
+    salaries, *records = read_tables(spark, small_source, *names)
     factor = F.when(F.col("yearid") >= 2012, 9).otherwise(1)
     inflated = expected_pay(salaries.withColumn("salary", F.col("salary") * factor), *records)
     assert_same_rows(inflated.drop("pay"), found.drop("pay"))
@@ -206,7 +207,7 @@ def test_salary_bands_are_within_a_percentage_point(spark, request, tables):
             groups[row["yearid"]].append(row["salary"])
             groups[None].append(row["salary"])
     found = rows_of(approx_salary_quantiles(spark, source))
-    wanted = [(year, pct, len(pay)) for year, pay in groups.items() for pct in estimates.PERCENTILES]
+    wanted = [(year, pct, len(groups[year])) for year in groups for pct in estimates.PERCENTILES]
     assert_same_rows([row[:3] for row in found], wanted)
     for year, pct, n, estimate in found:
         salaries = np.array(groups[year])

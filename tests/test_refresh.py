@@ -85,8 +85,8 @@ def test_a_stopped_refresh_changes_nothing_and_can_be_run_again(
 def test_marts_are_built_as_listed_but_after_those_they_read():
     last = SqlMart("last", "SELECT * FROM Middle -- not mart_career_pitching")
     middle = SqlMart("middle", "SELECT 'last' AS word FROM mart_hr_leaders")
-    ordered = build_order([last, middle, *BUILT_IN_MARTS])
-    assert ordered == [*BUILT_IN_MARTS[:2], middle, last, *BUILT_IN_MARTS[2:]]
+    groups = build_order([last, middle, *BUILT_IN_MARTS])
+    assert groups == [[*BUILT_IN_MARTS[:2]], [middle], [last, *BUILT_IN_MARTS[2:]]]
     with pytest.raises(InvalidMartError, match="wait for each other"):
         build_order([last, SqlMart("middle", "SELECT * FROM last")])
 

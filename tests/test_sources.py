@@ -29,7 +29,8 @@ def test_csv_tables_get_the_warehouse_names_and_types(spark, tmp_path):
     source = open_source(spark, str(tmp_path))
     batting = source.read("batting")
     assert source.table_names() == ["batting", "people"]
-    assert batting.schema.simpleString() == "struct<playerid:string,h2b:bigint,hr:bigint,gidp:string>"
+    columns = "playerid:string,h2b:bigint,hr:bigint,gidp:string"
+    assert batting.schema.simpleString() == f"struct<{columns}>"
     assert rows_of(batting) == [(" a1", 3, None, "7"), ("b,1", None, -1, None)]
     assert rows_of(source.read("people")) == [("a1", 'two\nlines "x"')]
 
@@ -96,7 +97,8 @@ def test_other_content_in_an_sqlite_integer_column_fails(spark, tmp_path, cell):
 
 
 def test_sqlite_files_on_another_file_system_are_read_from_memory(spark, tmp_path):
-    database(tmp_path / "far.db", """CREATE TABLE batting ("2B" INT); INSERT INTO batting VALUES (4);""")
+    script = 'CREATE TABLE batting ("2B" INT); INSERT INTO batting VALUES (4);'
+    database(tmp_path / "far.db", script)
     mount = {"fs.viewfs.mounttable.store.link./records": tmp_path.as_uri()}
     batting = read_table(isolated_session(spark, mount), "viewfs://store/records/far.db", "batting")
     assert (batting.columns, rows_of(batting)) == (["h2b"], [(4,)])

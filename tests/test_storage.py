@@ -93,7 +93,8 @@ def test_upserts_are_folded_without_changing_the_table(spark, tmp_path, monkeypa
     monkeypatch.setattr(batches, "MAX_CHANGE_FOLDERS", 2)
     table, expected = BatchTable(spark, str(tmp_path), "id bigint, seen bigint", ["id"]), {}
     for batch in range(6):
-        table.upsert(batch, spark.range(batch, batch + 3).withColumn("seen", F.lit(batch).cast("long")))
+        changes = spark.range(batch, batch + 3).withColumn("seen", F.lit(batch).cast("long"))
+        table.upsert(batch, changes)
         expected |= dict.fromkeys(range(batch, batch + 3), batch)
         assert_same_rows(table.read(), expected.items())
         assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2

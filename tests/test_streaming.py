@@ -18,15 +18,14 @@ from statmarts.streaming.staging import BattingStager, intake_by_year
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.sample_data import arrow_table, read_rows
 
-# Each job's class, the tables it follows as streams, and those it reads as they are.
 JOBS = {
-    "stream_stage_batting": (BattingStager, ["batting"], []),
-    "stream_hr_leaders": (LiveHrLeaders, ["batting"], ["people"]),
-    "stream_career_pitching": (LiveCareerPitching, ["pitching"], ["people"]),
-    "stream_salary_by_year": (LiveSalaryByYear, ["salaries"], []),
-    "stream_salary_batting_join": (LivePayAndPerformance, ["salaries", "batting"], []),
-    "stream_batting_corrections": (LiveCorrectedLines, ["batting_corrections"], []),
-    "stream_correction_activity": (LiveCorrectionActivity, ["batting_corrections"], []),
+    "stream_stage_batting": BattingStager,
+    "stream_hr_leaders": LiveHrLeaders,
+    "stream_career_pitching": LiveCareerPitching,
+    "stream_salary_by_year": LiveSalaryByYear,
+    "stream_salary_batting_join": LivePayAndPerformance,
+    "stream_batting_corrections": LiveCorrectedLines,
+    "stream_correction_activity": LiveCorrectionActivity,
 }
 
 
@@ -41,7 +40,8 @@ def deliver(inbox, table, rows):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_order_batching_and_a_crash_do_not_matter(spark, tmp_path, awkward_source, name):
-    kind, streamed, fixed = JOBS[name]
+    kind = JOBS[name]
+    streamed, fixed = kind.feeds, kind.lookups
     shuffled = {table: read_rows(awkward_source, table) for table in streamed}
     for rows in shuffled.values():
         random.Random(5).shuffle(rows)
