@@ -1,5 +1,7 @@
 """Whole careers: profiles, the all-time home-run table and its history."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,9 +9,18 @@ from statmarts.analytics.seasons import season_totals
 from statmarts.functions.aggregates import sum_or_zero, sums
 from statmarts.functions.numbers import floor_to, quotient
 from statmarts.marts.batting import CAREER_AT_BATS, LEADER_AT_BATS, LEADER_ORDER
-from statmarts.marts.players import names, registered, with_inducted
+from statmarts.marts.players import names, registered, with_inducted, with_names
 from statmarts.operators.joins import join_summary, stack
 from statmarts.operators.ranking import number_rows, top_per_group
+from statmarts.schemas import PLAYER_SEASON
+
+# The career totals that are celebrated: two for hitters, then two for pitchers.
+MILESTONES = {
+    "hits": (1000, 2000, 3000),
+    "home_runs": (100, 300, 500, 700),
+    "wins": (100, 200, 300),
+    "strikeouts": (1000, 2000, 3000),
+}
 
 
 def qualified_hitters(
@@ -100,6 +111,40 @@ def record_progression(batting: DataFrame, people: DataFrame, places: int = 10)
     return lists.select("yearid", "rank", "playerid", "career_hr")
 
 
+def milestone_seasons(
+    batting: DataFrame,
+    pitching: DataFrame,
+    people: DataFrame,
+    milestones: Mapping[str, Sequence[int]] = MILESTONES,
+) -> DataFrame:
+    """The first season that a registered player ended with a career total at or above a mark."""
+    lines = stack(
+        batting.select(*PLAYER_SEASON, F.col("h").alias("hits"), F.col("hr").alias("home_runs")),
+        pitching.select(*PLAYER_SEASON, F.col("w").alias("wins"), F.col("so").alias("strikeouts")),
+    )
+    to_date = Window.partitionBy("playerid").orderBy("yearid")
+    running = season_totals(lines, *sums(*milestones)).select(
+        *PLAYER_SEASON, *(F.sum(stat).over(to_date).alias(stat) for stat in milestones)
+    )
+    firsts = [
+        F.struct(
+            F.lit(stat).alias("stat"),
+            F.lit(mark).cast("long").alias("milestone"),
+            F.min(F.when(F.col(stat) >= mark, F.col("yearid"))).alias("yearid"),
+        )
+        for stat, marks in milestones.items()
+        for mark in marks
+    ]
+    reached = (
+        running.groupBy("playerid")
+        .agg(F.array(*firsts).alias("firsts"))
+        .select("playerid", F.inline("firsts"))
+        .where(F.col("yearid").isNotNull())
+    )
+    named = with_names(reached, people)
+    return named.select("playerid", "player_name", "stat", "milestone", "yearid")
+
+
 def peak_years(
     batting: DataFrame, people: DataFrame, length: int = 5, min_at_bats: int = CAREER_AT_BATS
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Franchise histories: names, titles, and the players who pass between them."""
+"""Clubs over time: names, titles, rosters, and the players who pass between them."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,7 +7,7 @@ from statmarts.functions.aggregates import sum_or_zero
 from statmarts.functions.predicates import all_present
 from statmarts.operators.joins import join_summary
 from statmarts.operators.ranking import top_per_group
-from statmarts.schemas import PLAYER_SEASON, TEAM_SEASON
+from statmarts.schemas import LEAGUE_SEASON, PLAYER_SEASON, TEAM_SEASON
 
 _FRANCHISE_SEASON = ["franchid", "yearid"]
 
@@ -94,3 +94,48 @@ def player_moves(batting: DataFrame, teams: DataFrame) -> DataFrame:
             F.max("yearid").alias("last_year"),
         )
     )
+
+
+def returning_players(batting: DataFrame) -> DataFrame:
+    """Each team season's players, and those of them who played for the team the year before.
+
+    ``continuity`` is the returning players' share of the team's at-bats.
+    """
+    by_year = Window.partitionBy("playerid", "teamid").orderBy("yearid")
+    is_returning = F.col("is_returning")
+    return (
+        batting.where(all_present(["playerid", *TEAM_SEASON]))
+        .groupBy("playerid", *TEAM_SEASON)
+        .agg(sum_or_zero("ab").alias("ab"))
+        .withColumn("is_returning", F.lag("yearid").over(by_year) + 1 == F.col("yearid"))
+        .withColumn("returning_ab", F.when(is_returning, F.col("ab")).otherwise(0))
+        .groupBy(*TEAM_SEASON)
+        .agg(
+            F.count("*").alias("players"),
+            F.count_if(is_returning).alias("returning_players"),
+            F.try_divide(F.sum("returning_ab"), F.sum("ab")).alias("continuity"),
+        )
+    )
+
+
+def competitive_balance(teams: DataFrame) -> DataFrame:
+    """How unevenly each league season's wins were shared, as the Noll-Scully ratio.
+
+    ``imbalance`` is the spread of the teams' winning shares over the spread that equally strong
+    teams would show by chance. A team season that is stated several times counts once, with its
+    highest wins and losses; one without a decided game is left out.
+    """
+    games = F.col("w") + F.col("l")
+    spread = F.stddev_pop(F.col("w") / games)
+    return (
+        teams.where(all_present([*LEAGUE_SEASON, "teamid"]))
+        .groupBy(*LEAGUE_SEASON, "teamid")
+        .agg(F.max("w").alias("w"), F.max("l").alias("l"))
+        .where((F.least("w", "l") >= 0) & (games > 0))
+        .groupBy(*LEAGUE_SEASON)
+        .agg(
+            F.count("*").alias("teams"),
+            spread.alias("win_pct_spread"),
+            (2 * spread * F.sqrt(F.avg(games))).alias("imbalance"),
+        )
+    )

@@ -48,6 +48,11 @@ def hr_record_progression(spark: SparkSession, source: str) -> DataFrame:
     return careers.record_progression(*read_tables(spark, source, "batting", "people"))
 
 
+def career_milestones(spark: SparkSession, source: str) -> DataFrame:
+    """The seasons in which players reached celebrated career totals."""
+    return careers.milestone_seasons(*read_tables(spark, source, "batting", "pitching", "people"))
+
+
 def career_peak_years(spark: SparkSession, source: str) -> DataFrame:
     """Each established hitter's best five years for home runs."""
     return careers.peak_years(*read_tables(spark, source, "batting", "people"))
@@ -98,6 +103,16 @@ def franchise_player_moves(spark: SparkSession, source: str) -> DataFrame:
     return franchises.player_moves(*read_tables(spark, source, "batting", "teams"))
 
 
+def roster_continuity(spark: SparkSession, source: str) -> DataFrame:
+    """How much of each team season was played by the previous year's players."""
+    return franchises.returning_players(read_table(spark, source, "batting"))
+
+
+def league_competitive_balance(spark: SparkSession, source: str) -> DataFrame:
+    """How unevenly wins were shared in each league season."""
+    return franchises.competitive_balance(read_table(spark, source, "teams"))
+
+
 def hof_ballot_history(spark: SparkSession, source: str) -> DataFrame:
     """Each Hall of Fame candidate's path through the ballots."""
     return honours.ballot_history(*read_tables(spark, source, "halloffame", "batting", "pitching"))

@@ -59,6 +59,7 @@ _ARGUMENTS = {
     "statement": {"help": "a Spark SQL query"},
     "number": {"type": int, "help": "the load's number, higher than that of every earlier load"},
     "--tables": {"nargs": "+", "help": "stage only these tables instead of all"},
+    "--by-year": {"action": "store_true", "help": "partition the staged tables by year"},
     "--sql-marts": {"type": Path, "help": "a folder of <mart>.sql files with Spark SQL queries"},
     "--script-marts": {"type": Path, "help": "a folder of <mart>.sql files with SQLite scripts"},
     "--run-id": {"help": "a retry with the same id keeps the tables that were finished"},
@@ -95,14 +96,14 @@ def _parser() -> argparse.ArgumentParser:
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
 
-    own_marts = ("--sql-marts", "--script-marts")
-    add("refresh", _refresh, "source", "warehouse", "exports", "--tables", *own_marts, "--run-id")
-    add("stage", _stage, "source", "warehouse", "--tables")
+    staging, own_marts = ("--tables", "--by-year", "--run-id"), ("--sql-marts", "--script-marts")
+    add("refresh", _refresh, "source", "warehouse", "exports", *staging, *own_marts)
+    add("stage", _stage, "source", "warehouse", *staging)
     add("marts", _marts, "warehouse", "exports", *own_marts)
     add("dashboard", _dashboard, "warehouse", "folder")
     add("audit", _audit, "warehouse")
     add("clean", _clean, "warehouse")
-    add("correct", _correct, "source", "warehouse")
+    add("correct", _correct, "source", "warehouse", "--by-year")
     add("ingest", _ingest, "files", "warehouse")
     add("load", _load, "number", "source", "folder")
     add("backfill", _backfill, "source", "folder", "--after-edition")
@@ -117,7 +118,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _refresh(spark: SparkSession, arguments: Arguments) -> None:
     """Stage a source, rebuild all marts and export them as CSV."""
-    warehouse = Warehouse(spark, arguments.warehouse, arguments.run_id)
+    warehouse = Warehouse(spark, arguments.warehouse, arguments.run_id, arguments.by_year)
     source = open_source(spark, arguments.source)
     refresh(source, warehouse, arguments.exports, _all_marts(arguments), arguments.tables)
     _show_outcome(warehouse, arguments.exports)
@@ -125,8 +126,8 @@ def _refresh(spark: SparkSession, arguments: Arguments) -> None:
 
 def _stage(spark: SparkSession, arguments: Arguments) -> None:
     """Replace the warehouse with a checked snapshot of a source."""
-    source = open_source(spark, arguments.source)
-    stage(source, Warehouse(spark, arguments.warehouse), arguments.tables)
+    warehouse = Warehouse(spark, arguments.warehouse, arguments.run_id, arguments.by_year)
+    stage(open_source(spark, arguments.source), warehouse, arguments.tables)
 
 
 def _marts(spark: SparkSession, arguments: Arguments) -> None:
@@ -159,7 +160,7 @@ def _clean(spark: SparkSession, arguments: Arguments) -> None:
 def _correct(spark: SparkSession, arguments: Arguments) -> None:
     """Merge a source's batting corrections into staged batting."""
     corrections = read_table(spark, arguments.source, "batting_corrections")
-    merge_corrections(Warehouse(spark, arguments.warehouse), corrections)
+    merge_corrections(Warehouse(spark, arguments.warehouse, by_year=arguments.by_year), corrections)
 
 
 def _ingest(spark: SparkSession, arguments: Arguments) -> None:

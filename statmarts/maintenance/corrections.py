@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statmarts.functions.aggregates import sums
 from statmarts.functions.predicates import all_present
 from statmarts.operators.joins import stack
 from statmarts.runtime.scratch import Scratch
@@ -61,6 +62,30 @@ def apply_corrections(batting: DataFrame, winners: DataFrame) -> DataFrame:
     return stack(batting.join(winners, LINE_KEY, "left_anti"), corrected).to(batting.schema)
 
 
+def career_effects(batting: DataFrame, corrections: DataFrame) -> DataFrame:
+    """A dry run of the merge: how each corrected player's line count and totals would change.
+
+    Unknown counts are taken as 0. Players whom the feed leaves as they are have no row.
+    """
+    counts = ("ab", "h", "hr")
+    present = batting.groupBy(*LINE_KEY).agg(
+        F.count("*").alias("old_lines"), *sums(**{f"old_{count}": count for count in counts})
+    )
+
+    def change(figure: str) -> Column:
+        added = F.when(F.col("op") == UPSERT, F.col(figure))
+        return F.sum(F.zeroifnull(added) - F.zeroifnull(f"old_{figure}")).alias(f"{figure}_change")
+
+    effects = (
+        winning_corrections(corrections)
+        .withColumn("lines", F.lit(1))
+        .join(present, LINE_KEY, "left")
+        .groupBy("playerid")
+        .agg(*map(change, ("lines", *counts)))
+    )
+    return effects.where(F.greatest(*map(F.abs, effects.columns[1:])) > 0)
+
+
 def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> None:
     """Merge the feed into the warehouse's ``batting``, and quarantine its invalid corrections.
 

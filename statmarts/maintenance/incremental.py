@@ -13,6 +13,7 @@ from statmarts.marts.batting import (
 )
 from statmarts.marts.players import names
 from statmarts.operators.joins import stack
+from statmarts.runtime.scratch import Scratch
 from statmarts.storage.batches import BatchTable
 
 _SCHEMA = (
@@ -38,21 +39,29 @@ class IncrementalCareerBatting:
             return
         if applied and load < applied[-1]:
             raise InputError(f"load {load} comes after load {applied[-1]}; give it a higher number")
-        careers = (
+        added = (
             batting.where(F.col("yearid") >= self._since)
             .where(F.col("playerid").isNotNull())
             .groupBy("playerid")
             .agg(F.collect_set("yearid").alias("years"), *sums(**BATTING_TOTALS))
         )
-        if applied:
-            years = F.array_distinct(F.flatten(F.collect_list("years"))).alias("years")
-            so_far = self._careers.read(keys=careers)
-            careers = stack(so_far, careers).groupBy("playerid").agg(years, *sums(*BATTING_TOTALS))
         known = names(people).withColumn("is_registered", F.lit(True))
-        changed = careers.join(known, "playerid", "left")
-        self._careers.upsert(load, changed.withColumn("last_load", F.lit(load).cast("long")))
+        with Scratch(batting.sparkSession, "load") as scratch:
+            careers = added
+            if applied:
+                # Once written, a small load is broadcast, and the large tables are only scanned.
+                added = scratch.save(added)
+                known = known.join(added, "playerid", "left_semi")
+                careers = _add_up(stack(self._careers.read(keys=added), added))
+            changed = careers.join(known, "playerid", "left")
+            self._careers.upsert(load, changed.withColumn("last_load", F.lit(load).cast("long")))
 
     def read(self, min_at_bats: int = CAREER_AT_BATS) -> DataFrame:
         """The mart over all loads so far, with the ``last_load`` that touched each player."""
         careers = self._careers.read().where("is_registered").withColumns(span_of_years("years"))
         return qualified_careers(careers, min_at_bats, keep=["last_load"])
+
+
+def _add_up(parts: DataFrame) -> DataFrame:
+    years = F.array_distinct(F.flatten(F.collect_list("years"))).alias("years")
+    return parts.groupBy("playerid").agg(years, *sums(*BATTING_TOTALS))

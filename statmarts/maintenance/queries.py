@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from statmarts.maintenance.backfill import SalaryYears
-from statmarts.maintenance.corrections import merge_corrections
+from statmarts.maintenance.corrections import career_effects, merge_corrections
 from statmarts.maintenance.editions import pitching_changes, split_by_edition
 from statmarts.maintenance.incremental import IncrementalCareerBatting
 from statmarts.maintenance.restatements import CURRENT_BATTING, PRECEDENCE, clean_batting
@@ -31,6 +31,11 @@ def merge_batting_corrections(spark: SparkSession, source: str) -> DataFrame:
     return warehouse.read("batting").select(*LINE_KEY, "ab", "h", "hr", "origin")
 
 
+def correction_impact(spark: SparkSession, source: str) -> DataFrame:
+    """How merging the feed of corrections would change each player's career totals."""
+    return career_effects(*read_tables(spark, source, "batting", "batting_corrections"))
+
+
 def career_batting_incremental(
     spark: SparkSession, source: str, editions: Sequence[int] = (2016, 2017, 2018)
 ) -> DataFrame:

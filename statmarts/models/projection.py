@@ -13,14 +13,17 @@ from statmarts.schemas import PLAYER_SEASON
 # A hitter's form is taken from the current season and this many calendar years before it.
 FORM_YEARS = 3
 
+# More at-bats than one person has in a year. Only a shared id, such as the catch-all, has more.
+FULL_SEASON_AT_BATS = 800
+
 
 def projected_home_runs(
     batting: DataFrame, people: DataFrame, first_year: int = 2009, min_at_bats: int = 100
 ) -> DataFrame:
     """For each regular's season from ``first_year``, ``predicted_hr`` and the actual ``next_hr``.
 
-    A linear regression blends the season with the hitter's recent form and age. It learns only
-    from outcomes up to ``first_year``, so every returned prediction is a true forecast.
+    A linear regression on the season, recent form and age gives the change to expect. It learns
+    only from outcomes up to ``first_year``, so every returned prediction is a true forecast.
     """
     by_year = Window.partitionBy("playerid").orderBy("yearid")
     recent = by_year.rangeBetween(-FORM_YEARS, 0)
@@ -35,15 +38,16 @@ def projected_home_runs(
     regulars = seasons.where((F.col("ab") >= min_at_bats) & has_count)
     births = people.select("playerid", "birthyear")
     regulars = materialize(regulars.join(births, "playerid", "left"), "regulars")
-    forecast = fit_score(
+    # Luck evens out within a shared id, so it changes no more than one hitter and weighs less.
+    scale = FULL_SEASON_AT_BATS / F.greatest("ab", "form_ab", F.lit(FULL_SEASON_AT_BATS))
+    change = fit_score(
         LinearRegression(solver="normal", regParam=1e-4),
         regulars.where((F.col("yearid") < first_year) & F.col("next_hr").isNotNull()),
-        _features(),
-        label=F.col("next_hr"),
-        # Errors grow with playing time; unweighted, the catch-all id's seasons would set the fit.
-        weight=1 / F.greatest("ab", F.lit(700)) ** 2,
+        {name: feature * scale for name, feature in _features().items()},
+        label=F.col("next_hr") - F.col("home_runs"),
+        weight=scale * scale,
     )
-    predicted = amount("home_runs" if forecast is None else forecast).cast("double")
+    predicted = amount(F.col("home_runs") + (0.0 if change is None else change))
     return regulars.where(F.col("yearid") >= first_year).select(
         *PLAYER_SEASON, "home_runs", "next_hr", predicted.alias("predicted_hr")
     )

@@ -13,7 +13,9 @@ would disagree:
 Everything else reaches Spark as written, and what Spark does not know fails with its own message.
 """
 
+import logging
 import re
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -119,11 +121,16 @@ def run_query(session: SparkSession, query: list[Token]) -> DataFrame:
 def _without_error_log() -> Iterator[None]:
     """PySpark logs every analysis error, even one that its caller expects and handles."""
     log = PySparkLogger.getLogger("SQLQueryContextLogger")
-    was_disabled, log.disabled = log.disabled, True
+    own_thread = threading.get_ident()
+
+    def is_from_another_thread(record: logging.LogRecord) -> bool:
+        return record.thread != own_thread
+
+    log.addFilter(is_from_another_thread)
     try:
         yield
     finally:
-        log.disabled = was_disabled
+        log.removeFilter(is_from_another_thread)
 
 
 def _token(kind: str, text: str) -> Token:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statmarts.functions.predicates import all_present
+from statmarts.operators.components import connected_components
 from statmarts.operators.joins import join_summary, stack
 from statmarts.operators.pairs import sliced_join, within_one_edit
-from statmarts.runtime.scratch import materialize
+from statmarts.runtime.scratch import Scratch, materialize
 
 _BIRTH_DATE = ["birthyear", "birthmonth", "birthday"]
 _BLOCK = [*_BIRTH_DATE, "first"]
@@ -48,3 +49,14 @@ def probable_duplicates(people: DataFrame) -> DataFrame:
             differs.cast("long").alias("name_distance"),
         )
     )
+
+
+def canonical_ids(people: DataFrame) -> DataFrame:
+    """The ids to replace so that each person has one career, each with its ``canonical_id``.
+
+    Probable duplicates are chained into groups, and a group keeps its lowest id.
+    """
+    pairs = probable_duplicates(people).select("playerid_a", "playerid_b")
+    with Scratch(people.sparkSession, "identities") as scratch:
+        replaced = connected_components(pairs, scratch).toDF("playerid", "canonical_id")
+        return materialize(replaced, "canonical-ids")

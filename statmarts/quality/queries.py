@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from statmarts.quality.audit import audit
-from statmarts.quality.duplicates import probable_duplicates
+from statmarts.quality.duplicates import canonical_ids, probable_duplicates
+from statmarts.quality.funnel import career_funnels
 from statmarts.quality.reconciliation import reconcile_records
 from statmarts.schemas import CORE_TABLES
 from statmarts.sources import read_table, read_tables
@@ -24,3 +25,13 @@ def team_record_reconciliation(spark: SparkSession, source: str) -> DataFrame:
 def duplicate_people(spark: SparkSession, source: str) -> DataFrame:
     """Persons who are probably registered twice."""
     return probable_duplicates(read_table(spark, source, "people"))
+
+
+def canonical_player_ids(spark: SparkSession, source: str) -> DataFrame:
+    """For each probable second registration of a person, the id to use instead."""
+    return canonical_ids(read_table(spark, source, "people"))
+
+
+def career_mart_funnel(spark: SparkSession, source: str) -> DataFrame:
+    """How many source rows reach each career mart, and why the others do not."""
+    return career_funnels(*read_tables(spark, source, "batting", "pitching", "people"))

@@ -2,11 +2,14 @@
 
 import re
 import uuid
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from statmarts.errors import InputError
+from statmarts.schemas import quoted
 
 COMPLETE_MARKER = "_SUCCESS"
 
@@ -83,10 +86,17 @@ def create_text(spark: SparkSession, file: str, text: str) -> None:
         raise FileExistsError(file)
 
 
-def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
+def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows to a new folder, mark it complete, and return them as read from there."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.partitionBy(*partition_by).parquet(folder)
+    return read_parquet(rows.sparkSession, folder, rows.schema)
+
+
+def read_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The rows in a folder with the columns of ``schema``, in its order also if partitioned."""
+    rows = spark.read.schema(schema).parquet(folder)
+    return rows if rows.columns == schema.names else rows.select(*map(quoted, schema.names))
 
 
 def output_folder(spark: SparkSession, parent: str, name: str) -> str:

@@ -56,12 +56,18 @@ class Warehouse:
 
     Jobs that are given the same ``run_id`` are attempts at the same work: a table that an earlier
     attempt wrote to the end is taken over instead of being written again.
+
+    With ``by_year``, staged tables are partitioned by year. That costs a shuffle when they are
+    written, and lets every later query skip the years it does not ask for.
     """
 
-    def __init__(self, spark: SparkSession, location: str, run_id: str | None = None):
+    def __init__(
+        self, spark: SparkSession, location: str, run_id: str | None = None, by_year: bool = False
+    ):
         self.spark = spark
         self.location = location.rstrip("/")
         self._run_id = run_id
+        self._by_year = by_year
         self._catalogs = f"{self.location}/{CATALOG_FOLDER}"
         catalogs = map(_CATALOG_FILE.fullmatch, files.list_names(spark, self._catalogs))
         self._published = max((int(match[1]) for match in catalogs if match), default=0)
@@ -114,15 +120,12 @@ class Warehouse:
             rows = rows.withColumn(_POSITION, F.monotonically_increasing_id())
         table_root = files.child(self.location, name)
         if version := self._earlier_attempt(table_root):
-            stored = self.spark.read.parquet(files.child(table_root, version))
-            count = stored.count()
+            count = files.read_parquet(self.spark, f"{table_root}/{version}", rows.schema).count()
         else:
             version = files.unique(f"run-{self._run_id}" if self._run_id else "version")
-            written = Observation()
-            counted = rows.observe(written, F.count("*").alias("rows"))
-            stored = files.write_parquet(counted, files.child(table_root, version))
-            count = written.get["rows"]
-        return StoredTable(name, layer, version, stored.schema.jsonValue(), list(order_by), count)
+            by_year = self._by_year and layer == STAGED and "yearid" in rows.columns
+            count = _write_counting(rows, files.child(table_root, version), by_year)
+        return StoredTable(name, layer, version, rows.schema.jsonValue(), list(order_by), count)
 
     def replace(self, table: StoredTable) -> None:
         """Use a prepared version from now on. Other readers see it once it is published."""
@@ -148,7 +151,7 @@ class Warehouse:
 
     def _scan(self, name: str, session: SparkSession) -> DataFrame:
         folder = self.folder(name)
-        return session.read.schema(StructType.fromJson(self._tables[name].schema)).parquet(folder)
+        return files.read_parquet(session, folder, StructType.fromJson(self._tables[name].schema))
 
     def _earlier_attempt(self, table_root: str) -> str | None:
         if not self._run_id:
@@ -163,3 +166,14 @@ class Warehouse:
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse in the cluster's checkpoint folder, for one-off runs."""
     return Warehouse(spark, new_folder(spark, "warehouse"))
+
+
+def _write_counting(rows: DataFrame, folder: str, by_year: bool) -> int:
+    """Write rows and count them in the same pass."""
+    if by_year:
+        # Gathers a small year into one file, and splits a large one over many tasks.
+        rows = rows.hint("rebalance", "yearid")
+    written = Observation()
+    counted = rows.observe(written, F.count("*").alias("rows"))
+    files.write_parquet(counted, folder, partition_by=["yearid"] if by_year else [])
+    return written.get["rows"]

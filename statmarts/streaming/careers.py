@@ -1,4 +1,8 @@
-"""Career marts that follow the batting and pitching feeds."""
+"""Career marts that follow the batting and pitching feeds.
+
+A batch's totals are written before they meet ``people``. Spark then knows their size, and for a
+small batch it scans ``people`` instead of shuffling it.
+"""
 
 from collections.abc import Mapping
 from functools import cached_property
@@ -13,6 +17,7 @@ from statmarts.marts.pitching import MODERN_PITCHING_FROM, PITCHING_TOTALS, qual
 from statmarts.marts.players import with_names
 from statmarts.operators.joins import stack
 from statmarts.operators.ranking import first_rows
+from statmarts.runtime.scratch import Scratch
 from statmarts.storage.batches import BatchTable
 from statmarts.streaming.base import StreamJob
 
@@ -27,14 +32,17 @@ class LiveCareerPitching(StreamJob):
 
     @cached_property
     def _careers(self) -> BatchTable:
-        return self._table("careers", _career_schema(PITCHING_TOTALS), key=["playerid"])
+        schema = f"player_name string, {_career_schema(PITCHING_TOTALS)}"
+        return self._table("careers", schema, key=["playerid"])
 
     def start(self, pitching: DataFrame, people: DataFrame) -> StreamingQuery:
+        self._people = people
         modern = pitching.where(F.col("yearid") >= MODERN_PITCHING_FROM)
-        return self._start(_running_careers(modern, people, PITCHING_TOTALS), "update")
+        return self._start(_running_careers(modern, PITCHING_TOTALS), "update")
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._careers.upsert(batch_id, batch)
+        with Scratch(self._spark, "pitchers") as scratch:
+            self._careers.upsert(batch_id, with_names(scratch.save(batch), self._people))
 
     def read(self) -> DataFrame:
         return qualified_pitchers(self._careers.read().withColumns(span_of_years("years")))
@@ -56,37 +64,39 @@ class LiveHrLeaders(StreamJob):
 
     @cached_property
     def _leaders(self) -> BatchTable:
-        return self._table("leaders", _career_schema(_HITTER_TOTALS))
+        return self._table("leaders", f"player_name string, {_career_schema(_HITTER_TOTALS)}")
 
     def start(self, batting: DataFrame, people: DataFrame) -> StreamingQuery:
-        return self._start(_running_careers(batting, people, _HITTER_TOTALS), "update")
+        self._people = people
+        return self._start(_running_careers(batting, _HITTER_TOTALS), "update")
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         contenders = changed = self._careers.upsert(batch_id, batch)
         if not self._leaders.is_empty(before=batch_id):
-            leaders = self._leaders.read(before=batch_id)
+            leaders = self._leaders.read(before=batch_id).drop("player_name")
             if _any_set_back(leaders, changed):
                 contenders = self._careers.read()
             else:
                 moved = changed.join(leaders, "playerid", "left_semi")
                 unmoved = leaders.join(F.broadcast(moved), "playerid", "left_anti")
                 contenders = stack(changed, unmoved)
-        qualified = contenders.where(F.col("at_bats") >= LEADER_AT_BATS)
+        qualified = with_names(contenders.where(F.col("at_bats") >= LEADER_AT_BATS), self._people)
         self._leaders.replace(batch_id, first_rows(qualified, LEADER_ORDER, LEADER_COUNT))
 
     def read(self) -> DataFrame:
         return leaderboard(self._leaders.read().withColumns(span_of_years("years")))
 
 
-def _running_careers(lines: DataFrame, people: DataFrame, totals: Mapping[str, str]) -> DataFrame:
-    """Registered players' totals so far. The state is one row per player, whatever their lines."""
+def _running_careers(lines: DataFrame, totals: Mapping[str, str]) -> DataFrame:
+    """Each player's totals so far. The state is one row per player, whatever their lines."""
     years = F.collect_set("yearid").alias("years")
-    return with_names(lines.groupBy("playerid").agg(years, *sums(**totals)), people)
+    identified = lines.where(F.col("playerid").isNotNull())
+    return identified.groupBy("playerid").agg(years, *sums(**totals))
 
 
 def _career_schema(totals: Mapping[str, str]) -> str:
     figures = ", ".join(f"{total} bigint" for total in totals)
-    return f"playerid string, player_name string, years array<bigint>, {figures}"
+    return f"playerid string, years array<bigint>, {figures}"
 
 
 def _any_set_back(leaders: DataFrame, changed: DataFrame) -> bool:

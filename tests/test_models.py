@@ -67,6 +67,14 @@ def test_projection_beats_repeating_the_season_without_seeing_the_future(spark,
     assert_same_rows(at_the_time.drop("next_hr"), in_hindsight.drop("next_hr"))
 
 
+def test_a_huge_shared_id_does_not_spoil_the_projection(spark, table, small_source):
+    batting, people = read_tables(spark, small_source, "batting", "people")
+    crowd = [{"playerid": "all", "yearid": y, "ab": 10**7, "hr": 10**5} for y in range(1990, 2020)]
+    known = projected_home_runs(batting.union(table("batting", crowd)), people).toPandas().dropna()
+    baseline = root_mean_square(known.home_runs - known.next_hr)
+    assert root_mean_square(known.predicted_hr - known.next_hr) <= 0.95 * baseline
+
+
 @pytest.mark.parametrize("tables", ["awkward_source", "worked_source"])
 @pytest.mark.parametrize(
     "query, limits, facts",

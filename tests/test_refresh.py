@@ -14,7 +14,7 @@ from statmarts.schemas import SCHEMAS
 from statmarts.sources import open_source
 from statmarts.storage.warehouse import Warehouse
 from tests import sample_data
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of
 
 
 def contents(folder: Path) -> dict[Path, bytes]:
@@ -39,6 +39,18 @@ def test_staging_takes_every_table_and_forgets_those_that_left(spark, tmp_path,
     assert Warehouse(spark, root).read("batting").count() == 9
 
 
+@pytest.mark.parametrize("tables", ["awkward_source", "empty_source"])
+def test_staging_by_year_keeps_every_row_and_column(spark, tmp_path, request, tables):
+    source = open_source(spark, request.getfixturevalue(tables))
+    stage(source, Warehouse(spark, str(tmp_path), by_year=True), ["batting", "people"])
+    warehouse = Warehouse(spark, str(tmp_path))
+    for name in ("batting", "people"):
+        assert warehouse.read(name).dtypes == source.read(name).dtypes
+        assert_same_rows(warehouse.read(name), source.read(name))
+    years = source.read("batting").select("yearid").distinct().count()
+    assert len(list(Path(warehouse.folder("batting")).glob("yearid=*/part-*"))) == years
+
+
 def test_an_incomplete_source_is_refused(spark, tmp_path):
     (tmp_path / "people.csv").write_text("playerID\na1\n")
     with pytest.raises(MissingTableError, match="batting, .*awardsplayers"):
