@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statmarts.analytics.seasons import season_totals
-from statmarts.functions.aggregates import distinct_years, sum_or_zero, sums
+from statmarts.functions.aggregates import sum_or_zero, sums
 from statmarts.functions.numbers import decade
 from statmarts.functions.predicates import all_present
 from statmarts.marts.batting import LEADER_AT_BATS
@@ -21,7 +21,7 @@ def ballot_history(halloffame: DataFrame, batting: DataFrame, pitching: DataFram
         halloffame.where((F.col("category") == "Player") & F.col("playerid").isNotNull())
         .groupBy("playerid")
         .agg(
-            distinct_years().alias("ballot_years"),
+            F.count_distinct("yearid").alias("ballot_years"),
             F.min("yearid").alias("first_ballot"),
             F.max(share).alias("best_share"),
             F.min(F.when(F.col("inducted") == "Y", F.col("yearid"))).alias("inducted_year"),

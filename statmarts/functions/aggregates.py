@@ -1,11 +1,8 @@
-"""Aggregate expressions shared by the career tables."""
+"""Aggregate expressions."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Blocks of 64 years that get a bit mask each: 1856 to 2047.
-_MASKED_BLOCKS = (29, 30, 31)
-
 
 def sums(*columns: str, **renamed: str) -> list[Column]:
     """Sums of ``columns`` under their own names, then of ``renamed`` as ``total="column"``."""
@@ -18,40 +15,6 @@ def sum_or_zero(column: str) -> Column:
     return F.coalesce(F.sum(column), F.lit(0))
 
 
-def distinct_years(column: str = "yearid") -> Column:
-    """The exact number of distinct non-null years in a group.
-
-    ``count_distinct`` would shuffle one row per group and year, which for careers is nearly the
-    whole table. Setting one bit per year lets each task reduce a group to a single row first.
-    Only years outside the masks are counted the slow way.
-    """
-    year = F.col(column)
-    block = F.shiftright(year, 6)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), year.bitwiseAND(63).cast("int"))
-    count = F.count_distinct(F.when(~block.isin(*_MASKED_BLOCKS), year))
-    for masked in _MASKED_BLOCKS:
-        count += F.coalesce(F.bit_count(F.bit_or(F.when(block == masked, bit))), F.lit(0))
-    return count
-
-
-def career_span() -> list[Column]:
-    """First year, last year and number of seasons."""
-    return [
-        F.min("yearid").alias("debut_year"),
-        F.max("yearid").alias("final_year"),
-        distinct_years().alias("seasons"),
-    ]
-
-
-def span_of_years(years: str) -> dict[str, Column]:
-    """The columns of :func:`career_span`, from an array of distinct years."""
-    return {
-        "debut_year": F.array_min(years),
-        "final_year": F.array_max(years),
-        "seasons": F.size(years).cast("long"),
-    }
-
-
 def latest(value: str, by: str) -> Column:
     """The value, even a null, on the row with the highest ``by``; the greatest one on ties."""
     return F.max(F.struct(by, value))[value]

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmarts.errors import InputError
-from statmarts.functions.aggregates import span_of_years, sums
+from statmarts.functions.aggregates import sums
 from statmarts.marts.batting import (
     BATTING_TOTALS,
     CAREER_AT_BATS,
     MODERN_BATTING_FROM,
     qualified_careers,
 )
+from statmarts.marts.careers import span_of_years
 from statmarts.marts.players import names
 from statmarts.operators.joins import stack
 from statmarts.runtime.scratch import Scratch

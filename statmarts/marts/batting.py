@@ -5,13 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statmarts.functions.aggregates import career_span, distinct_years, sums
+from statmarts.functions.aggregates import sums
 from statmarts.functions.metrics import batting_average, slash_line
+from statmarts.marts.careers import career_totals
 from statmarts.marts.players import inductees, with_names
 from statmarts.operators.ranking import top_ranked
 
+# The career mart's first year, and the at-bats that qualify for it.
 MODERN_BATTING_FROM = 1950
 CAREER_AT_BATS = 1000
+
+# The at-bats that qualify for the all-time lists, and the leaderboard's length and order.
 LEADER_AT_BATS = 500
 LEADER_COUNT = 50
 LEADER_ORDER = ("career_hr desc", "playerid")
@@ -38,11 +42,7 @@ def career_batting(
     min_at_bats: int = CAREER_AT_BATS,
 ) -> DataFrame:
     """Career totals and rates of qualified hitters, counted from ``since``, the debut too."""
-    careers = (
-        batting.where(F.col("yearid") >= since)
-        .groupBy("playerid")
-        .agg(*career_span(), *sums(**BATTING_TOTALS))
-    )
+    careers = career_totals(batting.where(F.col("yearid") >= since), *sums(**BATTING_TOTALS))
     return qualified_careers(with_names(careers, people), min_at_bats)
 
 
@@ -62,9 +62,7 @@ def hr_leaders(
     batting: DataFrame, people: DataFrame, min_at_bats: int = LEADER_AT_BATS, n: int = LEADER_COUNT
 ) -> DataFrame:
     """The ``n`` qualified hitters with the most home runs of all time, ranked."""
-    careers = batting.groupBy("playerid").agg(
-        *sums(at_bats="ab", hits="h", career_hr="hr"), distinct_years().alias("seasons")
-    )
+    careers = career_totals(batting, *sums(at_bats="ab", hits="h", career_hr="hr"))
     return leaderboard(with_names(careers, people), min_at_bats, n).drop("playerid")
 
 
@@ -90,9 +88,7 @@ def hof_batters(
     doubled totals, also for the at-bat threshold. The totals are multiplied here rather than the
     rows, which keeps the join one to one.
     """
-    careers = batting.groupBy("playerid").agg(
-        *sums("ab", "h", "hr", "rbi"), distinct_years().alias("seasons")
-    )
+    careers = career_totals(batting, *sums("ab", "h", "hr", "rbi"))
     times = F.col("inductions")
     return (
         with_names(inductees(halloffame, category), people)

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statmarts.functions.aggregates import career_span, sums
+from statmarts.functions.aggregates import sums
 from statmarts.functions.metrics import earned_run_average, innings
+from statmarts.marts.careers import career_totals
 from statmarts.marts.players import with_names
 
+# The mart's first year, the outs that qualify for it (1000 innings), and its order.
 MODERN_PITCHING_FROM = 1920
 CAREER_OUTS = 3000
 ERA_ORDER = ("era", "playerid")
@@ -32,11 +34,7 @@ def career_pitching(
     min_outs: int = CAREER_OUTS,
 ) -> DataFrame:
     """Career totals and earned run average of qualified pitchers. Careers are cut at ``since``."""
-    careers = (
-        pitching.where(F.col("yearid") >= since)
-        .groupBy("playerid")
-        .agg(*career_span(), *sums(**PITCHING_TOTALS))
-    )
+    careers = career_totals(pitching.where(F.col("yearid") >= since), *sums(**PITCHING_TOTALS))
     return qualified_pitchers(with_names(careers, people), min_outs)
 
 

@@ -25,7 +25,10 @@ def first_rows(rows: DataFrame, order_by: Sequence[str], n: int) -> DataFrame:
 
 
 def top_ranked(rows: DataFrame, order_by: Sequence[str], n: int, name: str = "rank") -> DataFrame:
-    """The first ``n`` rows, numbered from 1. The cut comes first, so only ``n`` are numbered."""
+    """The first ``n`` rows, numbered from 1.
+
+    The cut comes first, so the unpartitioned window that Spark warns about holds only ``n`` rows.
+    """
     place = F.row_number().over(Window.orderBy(*sort_keys(order_by)))
     return first_rows(rows, order_by, n).select(place.cast("long").alias(name), "*")
 

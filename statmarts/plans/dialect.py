@@ -40,8 +40,15 @@ _TOKEN = re.compile(
     re.VERBOSE | re.DOTALL,
 )
 
-_TYPES = {"int": "BIGINT", "integer": "BIGINT", "float": "DOUBLE", "real": "DOUBLE"}
-_TYPES |= {"numeric": "DOUBLE", "decimal": "DOUBLE", "text": "STRING", "varchar": "STRING"}
+# Spark's type for each of SQLite's, all of whose numbers have 64 bits.
+_TYPES = {
+    "int": "BIGINT",
+    "integer": "BIGINT",
+    "float": "DOUBLE",
+    "real": "DOUBLE",
+    "text": "STRING",
+    "varchar": "STRING",
+}
 _WORDS = {"like": "ILIKE", "nocase": "UTF8_LCASE"}
 
 # Spark's spelling of a call, by the function's name and number of arguments.
@@ -173,12 +180,22 @@ def _adapt_call(function: Token, call: Token) -> None:
         call.sql, *separators, call.closing = template.split("{}")
         for comma, separator in zip(commas, separators):
             comma.sql = separator
-    if function.key == "cast" and call.inner:
-        call.inner[-1].sql = _TYPES.get(call.inner[-1].key, call.inner[-1].sql)
+    if function.key == "cast" and "as" in keys:
+        _adapt_cast(function, call.inner)
     if function.key in ("sum", "avg", "total") and keys & _COMPARISONS and "case" not in keys:
         call.sql, call.closing = f"{call.sql}int(", f"){call.closing}"
 
 
+def _adapt_cast(function: Token, inner: list[Token]) -> None:
+    """SQLite ignores a type's size, and a cast to NUMERIC leaves a number as it is."""
+    if inner[-1].kind == "group":
+        inner.pop()
+    inner[-1].sql = _TYPES.get(inner[-1].key, inner[-1].sql)
+    if inner[-1].key in ("numeric", "decimal"):
+        function.sql = "positive"
+        del inner[-2:]
+
+
 def _aggregate_bare_columns(clauses: dict[str, list[Token]]) -> None:
     """Take ungrouped columns from the row of the query's only MIN or MAX, else from any row."""
     outputs = _split(clauses.get("select", []), ",")

@@ -111,9 +111,11 @@ def inventory(warehouse: Warehouse) -> DataFrame:
 
 def refresh_report(warehouse: Warehouse, exports: str) -> DataFrame:
     """The :func:`inventory` with ``exported_rows``, the records found in each mart's export."""
-    marts = warehouse.table_names(MART)
-    exported = by_table({name: count_records(warehouse.spark, exports, name) for name in marts})
-    return inventory(warehouse).join(exported, "table_name", "left")
+    exported = {
+        name: count_records(warehouse.spark, exports, name, warehouse.read(name).schema)
+        for name in warehouse.table_names(MART)
+    }
+    return inventory(warehouse).join(by_table(exported), "table_name", "left")
 
 
 def _write_marts(warehouse: Warehouse, groups: list[list[Mart]]) -> None:

@@ -43,7 +43,10 @@ def write_snapshot(source: Source, warehouse: Warehouse, tables: Sequence[str] |
 
 
 def stage_deliveries(deliveries: DataFrame, warehouse: Warehouse) -> None:
-    """Stage the good lines of delivered CSV files, and quarantine the rest with their raw text."""
+    """Stage the good lines of delivered CSV files, and quarantine the rest with their raw text.
+
+    Both tables are replaced, so pass all files to date.
+    """
     is_good = F.col("status") == OK
     with Scratch(warehouse.spark, "deliveries") as scratch:
         lines = scratch.cache(parse_batting_files(deliveries))

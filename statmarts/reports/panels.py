@@ -13,6 +13,7 @@ from statmarts.operators.ranking import first_rows, top_ranked
 # The labour events marked on the salary chart: a strike and two collective bargaining agreements.
 LABOUR_EVENTS = {1994: "Strike", 2002: "CBA", 2011: "CBA"}
 
+# The earned run averages at which the chart's second and third band begin.
 ERA_CUTS = (2.5, 3.0)
 
 

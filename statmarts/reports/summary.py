@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from statmarts.functions.text import millions_label
 
+# The years whose mean salary the summary shows.
 SUMMARY_YEARS = (1985, 1995, 2005, 2016)
 
 

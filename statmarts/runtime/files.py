@@ -83,7 +83,7 @@ def create_text(spark: SparkSession, file: str, text: str) -> None:
     finally:
         stream.close()
     if system.exists(path) or not system.rename(pending, path):
-        raise FileExistsError(file)
+        raise FileExistsError(f"another job has written {file} first")
 
 
 def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -1,5 +1,6 @@
 """Creating Spark sessions and sharing one between jobs."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -18,12 +19,16 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default of 128 groups is below the number of seasons, which makes yearly sketches sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A refresh, or the passes of one model, generate more classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
 MAX_CONCURRENT_JOBS = 8
 
+_CHANGING_SETTINGS = threading.Lock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, overridden by ``settings``."""
@@ -46,14 +51,15 @@ def isolated_session(
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the duration of a block, those settings that the session has no value for."""
-    unset = settings.keys() - spark.conf.getAll.keys()
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
+    with _CHANGING_SETTINGS:
+        unset = settings.keys() - spark.conf.getAll.keys()
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def concurrently(

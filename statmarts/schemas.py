@@ -58,7 +58,8 @@ def column_types(table: str) -> dict[str, str]:
 
 def column_name(source_name: str) -> str:
     """The warehouse's name for a column, however the source spells it."""
-    return RENAMED_COLUMNS.get(source_name.lower(), source_name.lower())
+    name = source_name.removeprefix("\N{BYTE ORDER MARK}").lower()
+    return RENAMED_COLUMNS.get(name, name)
 
 
 def quoted(name: str) -> str:

@@ -51,10 +51,9 @@ def read_numbered(spark: SparkSession, exports: str, name: str, schema: T.Struct
     return number_chunks(records, F.col("_metadata.file_name"), "row_no")
 
 
-def count_records(spark: SparkSession, exports: str, name: str) -> DataFrame:
+def count_records(spark: SparkSession, exports: str, name: str, schema: T.StructType) -> DataFrame:
     """One row with ``exported_rows``; a quoted line break starts no record."""
-    records = read_export(spark, exports, name, T.StructType().add("first_field", "string"))
-    return records.agg(F.count("*").alias("exported_rows"))
+    return read_export(spark, exports, name, schema).agg(F.count("*").alias("exported_rows"))
 
 
 def _as_field(field: T.StructField) -> Column:

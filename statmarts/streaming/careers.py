@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from statmarts.functions.aggregates import span_of_years, sums
+from statmarts.functions.aggregates import sums
 from statmarts.marts.batting import LEADER_AT_BATS, LEADER_COUNT, LEADER_ORDER, leaderboard
+from statmarts.marts.careers import span_of_years
 from statmarts.marts.pitching import MODERN_PITCHING_FROM, PITCHING_TOTALS, qualified_pitchers
 from statmarts.marts.players import with_names
 from statmarts.operators.joins import stack

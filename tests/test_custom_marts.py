@@ -31,6 +31,9 @@ QUERIES = {
     "functions": """SELECT MAX(h, hr), MIN(h, hr, 2.5), IIF(h > 5, 'many', 'few'), ROUND(h) / 2,
                            IFNULL(hr, 0), ROUND(h / 7.0, 2), SUBSTR(playerID, 2), CAST(h AS TEXT)
                     FROM batting""",
+    "casts": """SELECT CAST(yearID AS NUMERIC) / 7, CAST(salary AS DECIMAL(12, 1)) / 7,
+                       CAST(yearID AS VARCHAR(2)), CAST(salary AS INTEGER) * 1000
+                FROM salaries""",
     "aggregates": """SELECT lgID, TOTAL(w) / 2, SUM(wswin = 'Y'), AVG(w > l), AVG(w) / 2,
                             COUNT(*) FILTER (WHERE w > 1), LENGTH(GROUP_CONCAT(teamID)),
                             GROUP_CONCAT(DISTINCT lgID), SUM(CASE WHEN w > l THEN 0.5 ELSE 0 END)
@@ -48,6 +51,14 @@ QUERIES = {
                                  UNION ALL
                                  SELECT yearID / 100 AS century, SUM(w) FROM teams
                                  GROUP BY century""",
+    "grouping by a bracket": """SELECT (yearID / 25) * 25 AS generation, lgID,
+                                       ROUND(CAST(SUM(so) AS REAL) / (SUM(so) + SUM(bb)), 4) AS rate
+                                FROM pitching GROUP BY (yearID / 25) * 25, lgID
+                                ORDER BY generation, rate DESC""",
+    "chain of joins": """SELECT p.bats, p.birthYear AS year, COUNT(DISTINCT s.teamID) AS clubs
+                         FROM awardsplayers a JOIN people p USING (playerID)
+                         LEFT JOIN salaries s USING (playerID)
+                         GROUP BY a.playerID HAVING TOTAL(s.salary) < 5e7 ORDER BY clubs""",
     "ranked groups": """SELECT ROW_NUMBER() OVER (ORDER BY SUM(so) DESC, playerID) AS place,
                                nameLast, SUM(SUM(so)) OVER (PARTITION BY bats) AS of_hand
                         FROM pitching JOIN people USING (playerID)

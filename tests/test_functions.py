@@ -5,11 +5,12 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from statmarts.functions.aggregates import distinct_years, latest
+from statmarts.functions.aggregates import latest
 from statmarts.functions.metrics import innings
 from statmarts.functions.numbers import decade, millions, rounded_ratio
 from statmarts.functions.predicates import is_among
 from statmarts.functions.text import count_label, last_word, millions_label
+from statmarts.marts.careers import career_totals
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -34,12 +35,13 @@ def test_a_ratio_without_a_usable_term_is_null(spark):
     assert rows_of(rows.select(rounded_ratio("n", "d", 3))) == [(None,)] * 4
 
 
-def test_distinct_years_is_exact_inside_and_outside_the_masks(spark):
+def test_seasons_are_exact_inside_and_outside_the_masks(spark):
     pick = random.Random(1).choice
     years = [*range(1850, 2055), -64, 0, 64, 1919 + 2**32, 2**63 - 1, None]
     lines = [(n % 9, pick(years)) for n in range(1500)] + [(9, None)]
-    groups = spark.createDataFrame(lines, "key long, yearid long").groupBy("key")
-    assert_same_rows(groups.agg(distinct_years()), groups.agg(F.count_distinct("yearid")))
+    rows = spark.createDataFrame(lines, "playerid long, yearid long")
+    span = (F.min("yearid"), F.max("yearid"), F.count_distinct("yearid"))
+    assert_same_rows(career_totals(rows), rows.groupBy("playerid").agg(*span))
 
 
 def test_latest_keeps_a_null_and_breaks_ties_by_value(spark):

@@ -78,7 +78,8 @@ def test_a_mart_reduces_its_facts_before_it_shuffles_them(spark, tiny_source, se
     with settings(NO_BROADCAST):
         stages = re.split(r"\bExchange ", plan(*compute_marts(spark, tiny_source, mart)))[1:]
     from_facts = [stage for stage in stages if "FileScan" in stage and "namefirst" not in stage]
-    assert from_facts and all("partial_" in stage for stage in from_facts)
+    last_steps = [stage.splitlines()[1] for stage in from_facts]
+    assert last_steps and all("Aggregate(" in step for step in last_steps)
 
 
 @pytest.mark.parametrize("mart", [definitions.HR_LEADERS, definitions.TOP_SALARIES])

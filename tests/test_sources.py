@@ -24,7 +24,7 @@ def database(path, script):
 
 def test_csv_tables_get_the_warehouse_names_and_types(spark, tmp_path):
     (tmp_path / "Batting.csv").write_text('playerID,2B,HR,GIDP\n a1,3, ,7\n"b,1",,-1,\n')
-    (tmp_path / "People.csv").write_text('playerID,nameLast\na1,"two\nlines ""x"""\n')
+    (tmp_path / "People.csv").write_text('playerID,nameLast\na1,"two\nlines ""x"""\n', "utf-8-sig")
     (tmp_path / "readme.txt").write_text("not a table")
     source = open_source(spark, str(tmp_path))
     batting = source.read("batting")
@@ -32,6 +32,7 @@ def test_csv_tables_get_the_warehouse_names_and_types(spark, tmp_path):
     columns = "playerid:string,h2b:bigint,hr:bigint,gidp:string"
     assert batting.schema.simpleString() == f"struct<{columns}>"
     assert rows_of(batting) == [(" a1", 3, None, "7"), ("b,1", None, -1, None)]
+    assert source.read("people").columns == ["playerid", "namelast"]
     assert rows_of(source.read("people")) == [("a1", 'two\nlines "x"')]
 
 

@@ -3,6 +3,7 @@
 import pytest
 
 from statmarts.catalog import all_queries, specification
+from statmarts.runtime.session import concurrently
 from tests.comparing import assert_matches_sql
 
 QUERIES = all_queries()
@@ -11,10 +12,17 @@ UNSPECIFIED = [name for name in QUERIES if name not in SPECIFIED]
 
 
 @pytest.mark.parametrize("name", SPECIFIED)
-@pytest.mark.parametrize("tables", ["small_source", "awkward_source", "empty_source"])
-def test_query_matches_its_sql(spark, request, tables, name):
-    source, query = request.getfixturevalue(tables), QUERIES[name]
-    assert_matches_sql(query(spark, source), specification(query), source)
+def test_query_matches_its_sql(spark, small_source, awkward_source, empty_source, name):
+    query = QUERIES[name]
+
+    def check(source):
+        try:
+            assert_matches_sql(query(spark, source), specification(query), source)
+        except Exception as error:
+            error.add_note(f"The source was {source}.")
+            raise
+
+    concurrently(spark, check, [small_source, awkward_source, empty_source])
 
 
 @pytest.mark.parametrize("name", UNSPECIFIED)

@@ -109,7 +109,7 @@ def test_an_export_keeps_text_and_order_across_files(spark, tmp_path, settings):
     assert exported_records(tmp_path / "texts") == [[text or "", str(n)] for text, n in rows]
     numbered = read_numbered(spark, str(tmp_path), "texts", frame.schema)
     assert_same_rows(numbered, [(n + 1, text, n) for text, n in rows])
-    assert rows_of(count_records(spark, str(tmp_path), "texts")) == [(len(rows),)]
+    assert rows_of(count_records(spark, str(tmp_path), "texts", frame.schema)) == [(len(rows),)]
 
 
 def test_exported_numbers_have_no_exponent(spark, tmp_path):
@@ -124,9 +124,10 @@ def test_exported_numbers_have_no_exponent(spark, tmp_path):
 
 
 def test_a_lone_null_is_still_a_record(spark, tmp_path):
-    export_csv(spark.createDataFrame([(1,), (None,)], "x long"), str(tmp_path), "one")
+    frame = spark.createDataFrame([(1,), (None,)], "x long")
+    export_csv(frame, str(tmp_path), "one")
     assert exported_records(tmp_path / "one") == [["1"], [""]]
-    assert rows_of(count_records(spark, str(tmp_path), "one")) == [(2,)]
+    assert rows_of(count_records(spark, str(tmp_path), "one", frame.schema)) == [(2,)]
 
 
 def test_an_export_replaces_an_earlier_export_but_no_other_files(spark, tmp_path):
