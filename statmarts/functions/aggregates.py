@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def sums(*columns: str, **renamed: str) -> list[Column]:
+def sums(*columns: str, **renamed: Column | str) -> list[Column]:
     """Sums of ``columns`` under their own names, then of ``renamed`` as ``total="column"``."""
     named = {**{column: column for column in columns}, **renamed}
     return [F.sum(column).alias(name) for name, column in named.items()]

@@ -27,20 +27,25 @@ def adjusted_power(
         cells = scratch.save(lines.groupBy(*cell).agg(*sums("ab", "hr")))
         (overall_rate,) = cells.agg(F.sum("hr") / F.sum("ab")).first()
 
-        def fitted(others: Column | int) -> Column:
-            expected = F.sum(F.col("ab") * others) * (overall_rate or 0.0)
-            return (F.sum("hr") + PRIOR_HOME_RUNS) / (expected + PRIOR_HOME_RUNS)
+        def fitted(home_runs: Column, chances: Column) -> Column:
+            expected = chances * (overall_rate or 0.0)
+            return (home_runs + PRIOR_HOME_RUNS) / (expected + PRIOR_HOME_RUNS)
 
-        relay = Relay(cells, "playerid", scratch, max_together)
-        factors = None
+        ab, hr = F.col("ab"), F.col("hr")
+        power = fitted(F.col("home_runs"), F.col("chances")).alias("power")
+        factor = fitted(F.sum(hr), F.sum(ab * power)).alias("factor")
+
+        relay = Relay(cells, "playerid", LEAGUE_SEASON, scratch, max_together)
+        factors, current = None, F.lit(1.0)
         for _ in range(passes):
-            earlier = factors
-            power = fitted(1 if earlier is None else F.col("factor")).alias("power")
-            links = relay.echo(earlier, LEAGUE_SEASON, power)
-            factor = fitted(F.col("power")).alias("factor")
-            factors = scratch.save(links.groupBy(*LEAGUE_SEASON).agg(factor))
-
-        powers = relay.gather(earlier, LEAGUE_SEASON, *sums(at_bats="ab", home_runs="hr"), power)
-        adjusted = F.sum(F.col("hr") / F.col("factor")).alias("adjusted_hr")
-        players = powers.join(relay.gather(factors, LEAGUE_SEASON, adjusted), "playerid")
-        return materialize(players, "power")
+            links = relay.echo(factors, home_runs=hr, chances=ab * current)
+            seasons = links.groupBy(*LEAGUE_SEASON).agg(factor, F.max(current).alias("previous"))
+            factors, current = scratch.save(seasons), F.col("factor")
+
+        # The last powers were fitted to the factors before the last.
+        chances = ab * F.col("previous")
+        players = relay.gather(
+            factors, at_bats=ab, home_runs=hr, chances=chances, adjusted_hr=hr / F.col("factor")
+        )
+        figures = players.select("playerid", "at_bats", "home_runs", power, "adjusted_hr")
+        return materialize(figures, "power")

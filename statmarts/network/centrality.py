@@ -21,18 +21,18 @@ def player_centrality(
     divides what it got among its members. Only that share per team season is carried from one pass
     to the next. Scores are kept at a mean of 1 until the end, when the head count is known.
     """
-    team_seasons = F.count("*")
-    score = (1 - damping) + damping * F.sum("share")
+    amounts = {"team_seasons": F.lit(1), "received": F.col("share")}
+    score = (1 - damping) + damping * F.col("received")
     with Scratch(batting.sparkSession, "centrality") as scratch:
-        relay = Relay(scratch.save(memberships(batting)), "playerid", scratch, max_together)
+        links = scratch.save(memberships(batting))
+        relay = Relay(links, "playerid", TEAM_SEASON, scratch, max_together)
 
-        def next_shares(shares: DataFrame | None, score: Column | int) -> DataFrame:
-            links = relay.echo(shares, TEAM_SEASON, (score / team_seasons).alias("sent"))
-            return scratch.save(links.groupBy(*TEAM_SEASON).agg(F.avg("sent").alias("share")))
+        def shares_of(links: DataFrame, score: Column | int) -> DataFrame:
+            share = F.avg(score / F.col("team_seasons")).alias("share")
+            return scratch.save(links.groupBy(*TEAM_SEASON).agg(share))
 
-        shares = next_shares(None, 1)
+        shares = shares_of(relay.echo(None, team_seasons=F.lit(1)), 1)
         for _ in range(passes - 1):
-            shares = next_shares(shares, score)
-        totals = (team_seasons.alias("team_seasons"), score.alias("score"))
-        players = materialize(relay.gather(shares, TEAM_SEASON, *totals), "centrality")
-    return players.withColumn("score", F.col("score") / players.count())
+            shares = shares_of(relay.echo(shares, **amounts), score)
+        players = materialize(relay.gather(shares, **amounts), "centrality")
+    return players.select("playerid", "team_seasons", (score / players.count()).alias("score"))

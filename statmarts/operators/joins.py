@@ -21,3 +21,11 @@ def join_summary(
     small, and otherwise splits the hot partitions of ``rows``.
     """
     return rows.join(summary.hint("rebalance"), on, how)
+
+
+def spread_for_fan_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that a join will multiply.
+
+    The number of tasks is fixed, since adaptive execution would size them by their small input.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

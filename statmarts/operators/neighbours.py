@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statmarts.functions.numbers import floor_to
-from statmarts.operators.joins import stack
+from statmarts.operators.joins import spread_for_fan_out, stack
 from statmarts.operators.ranking import top_per_group
 from statmarts.runtime.scratch import Scratch, materialize
 
@@ -60,7 +60,7 @@ def _within(
     """Each spot with the ``nearest`` points in a radius, which always include one of its own."""
     side = 2 * radius
     cells = [f"{axis}_cell" for axis in axes]
-    probes = spots.select(*axes).repartition(*axes)
+    probes = spread_for_fan_out(spots.select(*axes), *axes)
     for axis, cell in zip(axes, cells):
         # With cells twice the radius wide, the ball touches two of them along each axis.
         lower = floor_to(F.col(axis) - radius, side)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statmarts.operators.joins import spread_for_fan_out
+
 # One task pairs at most about this many rows of a group with the group's other rows.
 ROWS_PER_SLICE = 1_000
 
@@ -21,9 +23,7 @@ def sliced_join(
     keys = [*on, size, "_slice"]
     dealt = left.withColumn("_slice", F.pmod(F.xxhash64(spread_by), slices))
     repeated = right.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    # A fixed number of tasks: sized by their input, they would be too few for their output.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return dealt.repartition(tasks, *keys).join(repeated.hint("merge"), keys).drop("_slice")
+    return spread_for_fan_out(dealt, *keys).join(repeated.hint("merge"), keys).drop("_slice")
 
 
 def within_one_edit(words: DataFrame, block: Sequence[str], word: str) -> DataFrame:

@@ -1,55 +1,86 @@
-"""Passing values back and forth across the links of a two-sided network."""
+"""Passing values back and forth across the links between members and groups."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from statmarts.functions.aggregates import sums
 from statmarts.operators.joins import join_summary, stack
 from statmarts.runtime.scratch import Scratch
 
-# A key with more links than this is not kept in one partition.
+# A member or group with more links than this is not kept in one partition.
 MAX_LINKS_TOGETHER = 20_000
 
+# Up to this many groups, their values are broadcast: a few tens of megabytes.
+MAX_BROADCAST_GROUPS = 500_000
+
 
 class Relay:
-    """Links laid out once, so that repeated passes through their ``key`` side need few shuffles.
+    """Links laid out once, so that repeated passes from groups to members need few shuffles.
 
-    The links of ordinary keys are kept partitioned by key: totals per key, and handing these back
-    to the links, then happen in place. The links of hot keys stay spread over all partitions and
-    are totalled with a shuffle of partial sums.
+    While the groups are few, the links are kept partitioned by member and the groups' values are
+    broadcast to them. Otherwise they are kept by group, where the values join them in place. The
+    links of hot members and groups stay spread over all partitions in either case.
     """
 
     def __init__(
-        self, links: DataFrame, key: str, scratch: Scratch, max_together: int = MAX_LINKS_TOGETHER
+        self,
+        links: DataFrame,
+        member: str,
+        group: Sequence[str],
+        scratch: Scratch,
+        max_together: int = MAX_LINKS_TOGETHER,
     ):
-        self._key = key
-        sizes = links.groupBy(key).count()
-        hot_keys, (hot_count,) = scratch.save_counting(
-            sizes.where(F.col("count") > max_together).select(key), F.lit(True)
+        self._member, self._group = member, list(group)
+        (groups,) = links.agg(F.approx_count_distinct(F.xxhash64(*group))).first()
+        self._has_few_groups = groups <= MAX_BROADCAST_GROUPS
+        links, self._hot_members = _split_off_hot(links, [member], max_together, scratch)
+        layout, hot_groups = [member], []
+        if not self._has_few_groups:
+            layout = self._group
+            links, hot_groups = _split_off_hot(links, layout, max_together, scratch)
+        laid_out = scratch.cache(links.repartition(*layout).sortWithinPartitions(*layout))
+        self._ordinary_members = [laid_out, *hot_groups]
+
+    def gather(self, values: DataFrame | None, **amounts: Column) -> DataFrame:
+        """One row per member, with each amount summed over its links and their groups' values."""
+        return stack(
+            *(
+                self._totals(self._with_values(parts, values), amounts)
+                for parts in (self._ordinary_members, self._hot_members)
+                if parts
+            )
+        )
+
+    def echo(self, values: DataFrame | None, **amounts: Column) -> DataFrame:
+        """Every link with the totals that :meth:`gather` gives its member."""
+        own_links = Window.partitionBy(self._member)
+        echoed = self._with_values(self._ordinary_members, values).withColumns(
+            {name: F.sum(amount).over(own_links) for name, amount in amounts.items()}
         )
-        self._spread = None
-        if hot_count:
-            self._spread = scratch.save(links.join(hot_keys, key, "left_semi"))
-            links = links.join(hot_keys, key, "left_anti")
-        self._together = scratch.cache(links.repartition(key).sortWithinPartitions(key))
-
-    def gather(self, values: DataFrame | None, on: Sequence[str], *totals: Column) -> DataFrame:
-        """One row per key: ``totals`` over its links, each joined to its row of ``values``."""
-        parts = [part for part in (self._together, self._spread) if part is not None]
-        return stack(*(self._totals(part, values, on, totals) for part in parts))
-
-    def echo(self, values: DataFrame | None, on: Sequence[str], *totals: Column) -> DataFrame:
-        """Every link with the totals that :meth:`gather` gives its key."""
-        in_place = self._totals(self._together, values, on, totals).hint("merge")
-        echoed = self._together.join(in_place, self._key)
-        if self._spread is None:
-            return echoed
-        hot_totals = self._totals(self._spread, values, on, totals)
-        return stack(echoed, join_summary(self._spread, hot_totals, self._key))
-
-    def _totals(
-        self, links: DataFrame, values: DataFrame | None, on: Sequence[str], totals: tuple
-    ) -> DataFrame:
-        joined = links if values is None else links.join(values, list(on), "left")
-        return joined.groupBy(self._key).agg(*totals)
+        for hot in self._hot_members:
+            totals = self._totals(self._with_values([hot], values), amounts)
+            echoed = stack(echoed, join_summary(hot, totals, self._member))
+        return echoed
+
+    def _with_values(self, parts: list[DataFrame], values: DataFrame | None) -> DataFrame:
+        if values is None:
+            return stack(*parts)
+        values = F.broadcast(values) if self._has_few_groups else values
+        return stack(*(part.join(values, self._group, "left") for part in parts))
+
+    def _totals(self, links: DataFrame, amounts: dict[str, Column]) -> DataFrame:
+        return links.groupBy(self._member).agg(*sums(**amounts))
+
+
+def _split_off_hot(
+    links: DataFrame, key: list[str], max_together: int, scratch: Scratch
+) -> tuple[DataFrame, list[DataFrame]]:
+    """The links of ordinary keys, and a list with those of hot keys if there are any."""
+    too_large = links.groupBy(*key).count().where(F.col("count") > max_together)
+    hot_keys, (found,) = scratch.save_counting(too_large, F.lit(True))
+    if not found:
+        return links, []
+    hot = scratch.save(links.join(hot_keys, key, "left_semi"))
+    return links.join(hot_keys, key, "left_anti"), [hot]

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
+from statmarts.operators import relay
 from statmarts.runtime.session import build_session
 from tests import sample_data
 
@@ -75,3 +76,10 @@ def settings(spark):
                 spark.conf.set(key, value)
 
     return changed
+
+
+@pytest.fixture(params=["few groups", "many groups"])
+def either_relay_layout(request, monkeypatch):
+    """Runs a test as it is, and again as if its groups were too many to broadcast."""
+    if request.param == "many groups":
+        monkeypatch.setattr(relay, "MAX_BROADCAST_GROUPS", 0)

@@ -152,6 +152,7 @@ def test_similar_batters_are_the_true_nearest(spark, request, tables):
     assert_same_rows(queries.similar_batters(spark, source), expected)
 
 
+@pytest.mark.usefixtures("either_relay_layout")
 @pytest.mark.parametrize("max_together", [10**6, 12], ids=["no hot players", "hot players"])
 def test_adjusted_power(spark, awkward_source, max_together):
     lines = [

@@ -76,6 +76,7 @@ def test_distances(table, tiny_source, lines, rosters):
     )
 
 
+@pytest.mark.usefixtures("either_relay_layout")
 @pytest.mark.parametrize("max_together", [10**6, 10], ids=["no hot players", "hot players"])
 def test_centrality(table, lines, rosters, max_together):
     seasons = Counter(player for roster in rosters for player in roster)
