@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from statmarts.functions.aggregates import latest, sum_or_zero, sums
 from statmarts.functions.numbers import decade
 from statmarts.marts.batting import BATTING_TOTALS, LEADER_AT_BATS
-from statmarts.marts.careers import career_totals
 from statmarts.marts.teams import team_wins_by_decade
 from statmarts.sources import read_table
 
@@ -47,8 +46,8 @@ def batting_lines_per_year(spark: SparkSession, source: str) -> DataFrame:
 
 def seasons_batted(spark: SparkSession, source: str) -> DataFrame:
     """Each player's number of distinct seasons beside their number of batting lines."""
-    batting = read_table(spark, source, "batting").withColumn("lines", F.lit(1))
-    return career_totals(batting, *sums("lines")).select("playerid", "seasons", "lines")
+    players = read_table(spark, source, "batting").groupBy("playerid")
+    return players.agg(F.count_distinct("yearid").alias("seasons"), F.count("*").alias("lines"))
 
 
 def franchise_titles(spark: SparkSession, source: str) -> DataFrame:

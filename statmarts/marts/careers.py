@@ -3,31 +3,34 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statmarts.operators.joins import stack
-
 # Each of these years starts a run of 64 that is counted in one bit mask: 1856 to 2047 in all.
 _MASK_STARTS = range(1856, 2048, 64)
 
 
 def career_totals(lines: DataFrame, *totals: Column) -> DataFrame:
-    """Per ``playerid``: ``debut_year``, ``final_year``, distinct ``seasons`` and the given sums.
+    """Per player: ``debut_year``, ``final_year``, distinct ``seasons`` and the given totals.
 
     ``count_distinct`` would shuffle one row per player and year, which is nearly the whole table.
-    With one bit per year, each task reduces a career to a single row first. Years outside the
-    masks are made distinct beforehand; where there are none, looking for them reads only the
-    Parquet footers.
+    With one bit per year, each task reduces a career to a single row first. Only years outside the
+    masks are counted the slow way; where there are none, that reads just the Parquet footers.
     """
     year = F.col("yearid")
+    lines = lines.where(F.col("playerid").isNotNull())
+    careers = lines.groupBy("playerid").agg(
+        F.min(year).alias("debut_year"),
+        F.max(year).alias("final_year"),
+        sum(map(_years_in_mask, _MASK_STARTS)).alias("seasons"),
+        *totals,
+    )
     strays = (
         lines.where((year < _MASK_STARTS.start) | (year >= _MASK_STARTS.stop))
-        .select("playerid", year.alias("stray_year"))
-        .distinct()
+        .groupBy("playerid")
+        .agg(F.count_distinct(year).alias("stray_years"))
     )
-    seasons = sum(map(_years_in_mask, _MASK_STARTS), F.count("stray_year")).alias("seasons")
     return (
-        stack(lines, strays)
-        .groupBy("playerid")
-        .agg(F.min(year).alias("debut_year"), F.max(year).alias("final_year"), seasons, *totals)
+        careers.join(strays, "playerid", "left")
+        .withColumn("seasons", F.col("seasons") + F.zeroifnull("stray_years"))
+        .drop("stray_years")
     )
 
 

@@ -73,6 +73,10 @@ def test_a_mart_reads_only_its_own_years_and_columns(spark, tiny_source, setting
     assert "struct<playerid:string,namefirst:string,namelast:string>" in leaders
 
 
+def test_a_report_does_not_pay_for_the_mart_columns_it_leaves_out(spark, tiny_source, plan):
+    assert "yearid" not in plan(all_queries()["panel_hr_leaders"](spark, tiny_source))
+
+
 @pytest.mark.parametrize("mart", definitions.BUILT_IN_MARTS, ids=lambda mart: mart.name)
 def test_a_mart_reduces_its_facts_before_it_shuffles_them(spark, tiny_source, settings, plan, mart):
     with settings(NO_BROADCAST):
