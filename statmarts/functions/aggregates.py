@@ -15,6 +15,12 @@ def sum_or_zero(column: str) -> Column:
     return F.coalesce(F.sum(column), F.lit(0))
 
 
+def bit_mask(number: Column, start: int) -> Column:
+    """A 64-bit mask of which integers from ``start`` to ``start + 63`` occur in a group."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (number - start).cast("int"))
+    return F.bit_or(F.when(number.between(start, start + 63), bit).otherwise(0))
+
+
 def latest(value: str, by: str) -> Column:
     """The value, even a null, on the row with the highest ``by``; the greatest one on ties."""
     return F.max(F.struct(by, value))[value]

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statmarts.functions.aggregates import bit_mask
+
 # Each of these years starts a run of 64 that is counted in one bit mask: 1856 to 2047 in all.
 _MASK_STARTS = range(1856, 2048, 64)
 
@@ -19,7 +21,7 @@ def career_totals(lines: DataFrame, *totals: Column) -> DataFrame:
     careers = lines.groupBy("playerid").agg(
         F.min(year).alias("debut_year"),
         F.max(year).alias("final_year"),
-        sum(map(_years_in_mask, _MASK_STARTS)).alias("seasons"),
+        sum(F.bit_count(bit_mask(year, start)) for start in _MASK_STARTS).alias("seasons"),
         *totals,
     )
     strays = (
@@ -41,10 +43,3 @@ def span_of_years(years: str) -> dict[str, Column]:
         "final_year": F.array_max(years),
         "seasons": F.size(years).cast("long"),
     }
-
-
-def _years_in_mask(start: int) -> Column:
-    year = F.col("yearid")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (year - start).cast("int"))
-    mask = F.bit_or(F.when(year.between(start, start + _MASK_STARTS.step - 1), bit))
-    return F.zeroifnull(F.bit_count(mask))

@@ -11,6 +11,7 @@ from statmarts.network.centrality import player_centrality
 from statmarts.network.partners import long_time_teammates
 from statmarts.network.reach import inductee_distances, player_components
 from statmarts.operators import pairs
+from statmarts.runtime.scratch import Scratch
 from statmarts.sources import read_table
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.sample_data import read_rows
@@ -91,6 +92,21 @@ def test_centrality(table, lines, rosters, max_together):
     assert_same_rows(found, [(player, seasons[player], scores[player]) for player in seasons])
 
 
+def test_centrality_survives_the_loss_of_all_cached_blocks(spark, table, lines, monkeypatch):
+    batting, save, lost = table("batting", lines), Scratch.save, []
+    undisturbed = player_centrality(batting, passes=3)
+
+    def save_then_lose_blocks(scratch, rows):
+        saved = save(scratch, rows)
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            lost.append(cached.unpersist(True))
+        return saved
+
+    monkeypatch.setattr(Scratch, "save", save_then_lose_blocks)
+    assert_same_rows(player_centrality(batting, passes=3), undisturbed)
+    assert lost
+
+
 @pytest.mark.parametrize("max_listed", [0, 11])
 def test_pairs_are_the_same_whichever_way_a_career_is_handled(
     spark, awkward_source, monkeypatch, max_listed

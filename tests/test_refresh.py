@@ -12,7 +12,7 @@ from statmarts.plans.refresh import build_order, rebuild, refresh
 from statmarts.plans.staging import stage
 from statmarts.schemas import SCHEMAS
 from statmarts.sources import open_source
-from statmarts.storage.warehouse import Warehouse
+from statmarts.storage.warehouse import MART, Warehouse
 from tests import sample_data
 from tests.comparing import assert_same_rows, rows_of
 
@@ -103,6 +103,17 @@ def test_marts_are_built_as_listed_but_after_those_they_read():
         build_order([last, SqlMart("middle", "SELECT * FROM last")])
 
 
+def test_marts_are_replaced_and_counted_in_order(spark, tmp_path, worked_source, caplog):
+    own = SqlMart("sluggers", "SELECT * FROM mart_hof_batters WHERE career_hr > 100")
+    with caplog.at_level("INFO", "statmarts"):
+        source = open_source(spark, worked_source)
+        rebuild(source, Warehouse(spark, str(tmp_path)), [*BUILT_IN_MARTS, own])
+    marts = [table for table in Warehouse(spark, str(tmp_path)).tables() if table.layer == MART]
+    assert [mart.name for mart in marts] == [mart.name for mart in [*BUILT_IN_MARTS, own]]
+    assert [mart.row_count for mart in marts] == [2, 4, 2, 4, 4, 3, 3, 1]
+    assert caplog.messages[-8:] == [f"stored {mart.name}: {mart.row_count} rows" for mart in marts]
+
+
 def test_the_dashboard_reads_the_warehouse_and_replaces_its_own_output(
     spark, tmp_path, worked_source
 ):
