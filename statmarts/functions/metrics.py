@@ -13,6 +13,7 @@ OUTS_PER_GAME = 27
 
 
 def batting_average(hits: ColumnOrName = "hits", at_bats: ColumnOrName = "at_bats") -> Column:
+    """Hits per at-bat."""
     return rounded_ratio(hits, at_bats, 3)
 
 

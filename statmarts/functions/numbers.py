@@ -21,6 +21,7 @@ def floor_to(value: ColumnOrName, step: Column | int) -> Column:
 
 
 def decade(year: ColumnOrName = "yearid") -> Column:
+    """The first year of a year's decade."""
     return floor_to(year, 10)
 
 

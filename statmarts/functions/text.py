@@ -10,6 +10,7 @@ _LAST_WORD = r"(?U)(?<!\S)(\S++)\s*+\z"
 
 
 def full_name(first: ColumnOrName = "namefirst", last: ColumnOrName = "namelast") -> Column:
+    """First and last name as they are, with a space between them."""
     return F.concat(first, F.lit(" "), last)
 
 

@@ -35,6 +35,7 @@ def steadied_rate(count: ColumnOrName, chances: ColumnOrName, typical: float) ->
 
 
 def years_past_typical_age() -> Column:
+    """How much older than typical a player is in a row's year; 0 if that is not known."""
     age = F.col("yearid") - F.col("birthyear")
     return F.when(age.between(*PLAUSIBLE_AGES), age - TYPICAL_AGE).otherwise(0)
 

@@ -13,6 +13,7 @@ from statmarts.schemas import quoted
 
 
 def sort_keys(order_by: Sequence[str]) -> list[Column]:
+    """An order as arguments for ``orderBy``."""
     return [
         F.desc(quoted(key.removesuffix(" desc"))) if key.endswith(" desc") else F.asc(quoted(key))
         for key in order_by

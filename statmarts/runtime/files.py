@@ -31,6 +31,7 @@ def child(folder: str, name: str) -> str:
 
 
 def unique(prefix: str) -> str:
+    """A name that starts with ``prefix`` and that no other job will choose."""
     return f"{prefix}-{uuid.uuid4().hex}"
 
 
@@ -65,6 +66,7 @@ def complete_folders(spark: SparkSession, root: str, pattern: str) -> list[str]:
 
 
 def read_text(spark: SparkSession, file: str) -> str:
+    """The content of a small UTF-8 file."""
     system, path = locate(spark, file)
     stream = system.open(path)
     try:

@@ -40,6 +40,7 @@ class Scratch:
         system.delete(own_folder, True)
 
     def save(self, rows: DataFrame) -> DataFrame:
+        """Write rows, and return them as read from there until the block ends."""
         return files.write_parquet(rows, files.child(self._folder, files.unique("step")))
 
     def save_counting(self, rows: DataFrame, *conditions: Column) -> tuple[DataFrame, list[int]]:

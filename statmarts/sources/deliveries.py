@@ -14,9 +14,9 @@ OK, BAD_SHAPE, BAD_VALUE = "ok", "bad_shape", "bad_value"
 LINES_PER_BLOCK = 5_000
 
 _COLUMNS = column_types("batting")
+_INTEGERS = [name for name, kind in _COLUMNS.items() if kind == "bigint"]
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _FIELD_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
-_INTEGER = r"\A-?[0-9]+\z"
 
 
 def read_deliveries(spark: SparkSession, location: str) -> DataFrame:
@@ -35,19 +35,26 @@ def parse_batting_files(deliveries: DataFrame) -> DataFrame:
     ``bad_value`` if an integer column holds something else, and otherwise ``ok``. Only ``ok``
     lines carry values; a field that is empty or absent from the header is null.
     """
-    lines = _lines(deliveries).withColumn("fields", _fields(F.col("raw_text")))
-    texts = lines.withColumns({name: _text_of(name) for name in _COLUMNS})
-    broken = F.lit(False)
-    for name in (name for name, kind in _COLUMNS.items() if kind == "bigint"):
-        text = F.col(name)
-        broken |= text.isNotNull() & (~text.rlike(_INTEGER) | text.try_cast("bigint").isNull())
-    status = F.when(F.size("fields") != F.col("width"), BAD_SHAPE).when(broken, BAD_VALUE)
-    values = [
-        F.when(F.col("status") == OK, F.col(name).try_cast(kind)).alias(name)
-        for name, kind in _COLUMNS.items()
-    ]
-    return texts.withColumn("status", status.otherwise(OK)).select(
-        "file_name", "line_no", "raw_text", "status", *values
+    lines = (
+        _lines(deliveries)
+        .withColumn("fields", _fields(F.col("raw_text")))
+        .withColumns({f"{name}_text": _text_of(name) for name in _COLUMNS})
+        .withColumns({name: F.col(f"{name}_text").try_cast(_COLUMNS[name]) for name in _COLUMNS})
+        .withColumn("status", _status())
+    )
+    values = [F.when(F.col("status") == OK, F.col(name)).alias(name) for name in _COLUMNS]
+    return lines.select("file_name", "line_no", "raw_text", "status", *values)
+
+
+def _status() -> Column:
+    texts = {name: F.col(f"{name}_text") for name in _INTEGERS}
+    unreadable = [text.isNotNull() & F.col(name).isNull() for name, text in texts.items()]
+    # The cast alone would also accept a plus sign, tabs and other padding.
+    has_other_characters = F.concat_ws("", *texts.values()).rlike("[^-0-9]")
+    return (
+        F.when(F.size("fields") != F.col("width"), BAD_SHAPE)
+        .when(has_other_characters | F.greatest(*unreadable), BAD_VALUE)
+        .otherwise(OK)
     )
 
 

@@ -31,6 +31,7 @@ class FolderSource:
         return sorted(self._entries)
 
     def path(self, name: str) -> str:
+        """The file or folder that holds a table."""
         entries = self._entries.get(name)
         if not entries:
             raise MissingTableError([name], self.location)
@@ -39,6 +40,7 @@ class FolderSource:
         return f"{self.location}/{entries[0]}"
 
     def read(self, name: str) -> DataFrame:
+        """A table with the warehouse's column names and types."""
         path = self.path(name)
         if path.lower().endswith(".csv"):
             multi_line = name not in _SINGLE_LINE_TABLES

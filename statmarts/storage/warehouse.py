@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from statmarts.errors import MissingTableError
+from statmarts.errors import InputError, MissingTableError
 from statmarts.operators.ranking import sort_keys
 from statmarts.runtime import files
 from statmarts.runtime.scratch import new_folder
@@ -25,6 +25,7 @@ from statmarts.schemas import quoted
 
 log = logging.getLogger(__name__)
 
+# The layers: source rows, one current row per key, summaries, and rows that were set aside.
 STAGED = "staged"
 CLEANED = "cleaned"
 MART = "mart"
@@ -81,9 +82,11 @@ class Warehouse:
         return list(self._tables.values())
 
     def table_names(self, layer: str | None = None) -> list[str]:
+        """The sorted names of all tables, or of those in one layer."""
         return sorted(name for name, table in self._tables.items() if layer in (None, table.layer))
 
     def require(self, names: Iterable[str]) -> None:
+        """Fail, naming all that are missing, unless the warehouse holds these tables."""
         missing = [name for name in names if name not in self._tables]
         if missing:
             raise MissingTableError(missing, self.location)
@@ -144,6 +147,8 @@ class Warehouse:
 
     def superseded_folders(self) -> list[str]:
         """Versions that no table uses any more. Removing them is left to a retention policy."""
+        if not self._published:
+            raise InputError(f"{self.location} is not a warehouse: nothing was published there")
         current = {(name, table.version) for name, table in self._tables.items()}
         pattern = files.literal_pattern(self.location) + "/*/{run,version}-*"
         versions = files.find(self.spark, pattern)

@@ -37,7 +37,7 @@ def test_a_ratio_without_a_usable_term_is_null(spark):
 
 def test_seasons_are_exact_inside_and_outside_the_masks(spark):
     pick = random.Random(1).choice
-    years = [*range(1850, 2055), -64, 0, 64, 1919 + 2**32, 2**63 - 1, None]
+    years = [*range(1850, 2055), -64, 0, 64, 1919 + 2**32, 2**63 - 1, -(2**63), None]
     lines = [(n % 9, pick(years)) for n in range(1500)] + [(9, None)]
     rows = spark.createDataFrame(lines, "playerid long, yearid long")
     span = (F.min("yearid"), F.max("yearid"), F.count_distinct("yearid"))

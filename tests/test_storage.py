@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from statmarts.errors import MissingTableError
+from statmarts.errors import InputError, MissingTableError
 from statmarts.runtime.scratch import Scratch, new_folder
 from statmarts.storage import batches
 from statmarts.storage.batches import BatchTable
@@ -43,6 +43,12 @@ def test_readers_see_a_table_only_once_it_is_published(spark, tmp_path):
     assert writer.superseded_folders() == [f"file:{reader.folder('numbers')}"]
 
 
+def test_folders_outside_a_warehouse_are_never_called_superseded(spark, tmp_path):
+    (tmp_path / "thesis" / "version-1").mkdir(parents=True)
+    with pytest.raises(InputError, match="not a warehouse"):
+        Warehouse(spark, str(tmp_path)).superseded_folders()
+
+
 def test_the_slower_of_two_writers_fails(spark, tmp_path):
     first, second = Warehouse(spark, str(tmp_path)), Warehouse(spark, str(tmp_path))
     first.publish()
