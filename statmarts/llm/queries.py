@@ -3,7 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statmarts.llm import mixing, repeats, repetition, simhash
+from statmarts.llm import (
+    language,
+    language_model,
+    mixing,
+    paragraphs,
+    pieces,
+    quality,
+    repeats,
+    repetition,
+    simhash,
+    unigram,
+)
+from statmarts.llm.documents import in_fold
 
 
 def source_mix(spark: SparkSession, source: str) -> DataFrame:
@@ -25,6 +37,25 @@ def simhash_groups(spark: SparkSession, source: str) -> DataFrame:
     return groups.select("doc_id", "fingerprint", "component_id")
 
 
+def piece_round_trip(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of what they decode to."""
+    return pieces.encode_texts(_read(spark, source), packed=True, round_trip=True).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def quality_grades(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's expected grade and chance of being clean. A fifth of them is held out."""
+    docs, held_out = _read(spark, source), in_fold(0, 5)
+    ratings = quality.ratings_from_labels(_read(spark, source, "labels")).where(~held_out)
+    graded = quality.grade_quality(docs, quality.fit_quality_model(docs, ratings), min_grade=2)
+    results = "expected_grade", "tail_probability", "kept"
+    return graded.select("doc_id", held_out.alias("held_out"), *results)
+
+
 def repeated_bytes(spark: SparkSession, source: str) -> DataFrame:
     """What each document loses to the 50-byte strings of earlier ones, and a digest of the rest."""
     return repeats.remove_repeats(_read(spark, source)).select(
@@ -36,5 +67,32 @@ def repeated_bytes(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def predicted_languages(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's language, by a network that learnt from three quarters of the documents."""
+    docs, held_out = _read(spark, source), in_fold(2, 4)
+    labelled = language.identify_language(docs, language.fit_language_tagger(docs.where(~held_out)))
+    return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def deduplicated_paragraphs(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's text without the paragraphs and passages that earlier ones have."""
+    return paragraphs.remove_similar_paragraphs(_read(spark, source)).select(
+        "doc_id",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.col("kept_text").alias("text"),
+    )
+
+
+def ngram_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's log10 probability under two models of nine tenths of the documents."""
+    docs, held_out = _read(spark, source), in_fold(0, 10)
+    training = docs.where(~held_out)
+    scored = language_model.score_texts(docs, language_model.fit_ngram_model(training))
+    scored = unigram.score_unigrams(scored, unigram.count_tokens(training))
+    results = "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"
+    return scored.select("doc_id", held_out.alias("held_out"), *results)
+
+
 def _read(spark: SparkSession, source: str, table: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{source}/{table}.parquet")

@@ -56,6 +56,21 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     return cut_spans(docs, repeated_spans(docs, min_bytes))
 
 
+def drop_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
+    """The rows, with their own columns, holding the text that :func:`remove_repeats` leaves.
+
+    A row that loses all its text goes. One that loses some has its ``n_chars``, if there is such a
+    column, counted again. All others stay as they came.
+    """
+    cut = remove_repeats(docs.select(F.struct("*").alias("row"), "doc_id", "text"), min_bytes)
+    shortened = F.col("row").withField("text", F.col("kept_text"))
+    if kind := dict(docs.dtypes).get("n_chars"):
+        shortened = shortened.withField("n_chars", F.length("kept_text").cast(kind))
+    is_whole = F.col("n_removed") == 0
+    row = F.when(is_whole, F.col("row")).otherwise(shortened).alias("row")
+    return cut.where(is_whole | (F.col("kept_text") != "")).select(row).select("row.*")
+
+
 def repeated_spans(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     """The key, ``start`` and ``end`` of what :func:`remove_repeats` removes. Spans may overlap."""
     anchoring = _Anchoring(min_bytes, width=max(1, (min_bytes - 1) // 2), seed=0)
