@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from statmarts.errors import InputError
@@ -59,10 +60,21 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(path) or [])
 
 
-def complete_folders(spark: SparkSession, root: str, pattern: str) -> list[str]:
-    """The names of the folders in ``root`` that match ``pattern`` and were written to the end."""
-    markers = find(spark, f"{literal_pattern(root)}/{pattern}/{COMPLETE_MARKER}")
-    return [marker.split("/")[-2] for marker in markers]
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, located = locate(spark, path)
+    return system.getFileStatus(located).isDirectory()
+
+
+def fingerprint(spark: SparkSession, pattern: str) -> str:
+    """Text that changes with the name, size or time of any file in or below the matching paths."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(pattern)
+    return str(listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has itself made in this run, under a :func:`unique` name."""
+    system, path = locate(spark, folder)
+    system.delete(path, True)
 
 
 def read_text(spark: SparkSession, file: str) -> str:
@@ -88,9 +100,13 @@ def create_text(spark: SparkSession, file: str, text: str) -> None:
         raise FileExistsError(f"another job has written {file} first")
 
 
-def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_parquet(
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), rows_per_file: int = 0
+) -> DataFrame:
     """Write rows to a new folder, mark it complete, and return them as read from there."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    if rows_per_file:
+        writer = writer.option("maxRecordsPerFile", rows_per_file)
     writer.partitionBy(*partition_by).parquet(folder)
     return read_parquet(rows.sparkSession, folder, rows.schema)
 

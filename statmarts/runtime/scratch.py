@@ -5,16 +5,34 @@ size, so that it is broadcast only when it really is small.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from statmarts.runtime import files
 
+_SCOPE: ContextVar[str | None] = ContextVar("scope", default=None)
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path below ``spark.checkpoint.dir``."""
-    return files.child(_shared_root(spark), files.unique(f"statmarts-{purpose}"))
+    return files.child(_SCOPE.get() or _shared_root(spark), files.unique(f"statmarts-{purpose}"))
+
+
+@contextmanager
+def released_afterwards(spark: SparkSession) -> Iterator[None]:
+    """A block whose working tables are all removed at its end. Use its results inside it."""
+    folder = new_folder(spark, "scope")
+    outer = _SCOPE.set(folder)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        files.remove_own(spark, folder)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -36,8 +54,7 @@ class Scratch:
     def __exit__(self, *error: object) -> None:
         for rows in self._cached:
             rows.unpersist()
-        system, own_folder = files.locate(self._spark, self._folder)
-        system.delete(own_folder, True)
+        files.remove_own(self._spark, self._folder)
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Write rows, and return them as read from there until the block ends."""
@@ -61,7 +78,11 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="statmarts-"))
-    return context.getCheckpointDir()
+    return _single_machine_root()
+
+
+@cache
+def _single_machine_root() -> str:
+    return tempfile.mkdtemp(prefix="statmarts-")

@@ -4,6 +4,7 @@ import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
@@ -67,5 +68,8 @@ def concurrently(
 ) -> list[Result]:
     """Run independent Spark jobs side by side, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
         return [future.result() for future in running]

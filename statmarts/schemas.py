@@ -76,14 +76,15 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     declared = column_types(table)
     renamed = rows.toDF(*map(column_name, rows.columns))
     casts = {
-        name: _strict_cast(name, found, declared[name], table)
+        name: strict_cast(name, found, declared[name], table)
         for name, found in renamed.dtypes
         if declared.get(name, found) != found
     }
     return renamed.withColumns(casts) if casts else renamed
 
 
-def _strict_cast(name: str, found: str, wanted: str, table: str) -> Column:
+def strict_cast(name: str, found: str, wanted: str, table: str) -> Column:
+    """A column as another type. Blank text becomes null, and a value that would change fails."""
     value = F.nullif(F.trim(name), F.lit("")) if found == "string" else F.col(name)
     cast = value.try_cast(wanted)
     fits = cast.isNotNull() if found == "string" else cast.try_cast(found) == value

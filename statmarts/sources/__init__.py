@@ -20,6 +20,9 @@ class Source(Protocol):
 
     def read(self, name: str) -> DataFrame: ...
 
+    def fingerprint(self, name: str) -> str:
+        """Text that changes whenever the table may have changed."""
+
 
 def open_source(spark: SparkSession, location: str) -> Source:
     """The source at ``location``: SQLite files (a glob is allowed), a warehouse or a folder."""

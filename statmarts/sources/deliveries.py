@@ -4,9 +4,11 @@ Spark's CSV reader applies one column order to all files, so lines are split and
 own file's header here, with built-in functions.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from statmarts.operators.joins import join_summary
+from statmarts.runtime.scratch import materialize
 from statmarts.schemas import RENAMED_COLUMNS, column_types
 
 OK, BAD_SHAPE, BAD_VALUE = "ok", "bad_shape", "bad_value"
@@ -19,15 +21,54 @@ _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _FIELD_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
 
+def lines_of_texts(deliveries: DataFrame) -> DataFrame:
+    """The numbered lines of rows of ``file_name`` and ``csv_text``.
+
+    Each comes with its header's ``width`` and the ``positions`` that it gives the batting columns.
+    Texts are cut into blocks that are dealt out to all tasks, so a huge one is parsed by many.
+    """
+    all_lines = F.split(F.regexp_replace("csv_text", _BYTE_ORDER_MARK, ""), r"\r?\n")
+    block_starts = F.sequence(F.lit(1), F.size("lines"), F.lit(LINES_PER_BLOCK))
+    blocks = (
+        _with_layout(deliveries.select("file_name", all_lines.alias("lines")), F.col("lines")[0])
+        .withColumn("start", F.explode(block_starts))
+        .withColumn("block", F.slice("lines", F.col("start"), LINES_PER_BLOCK))
+        .drop("lines")
+        .hint("rebalance", "file_name", "start")
+    )
+    lines = blocks.select("*", F.posexplode("block").alias("offset", "raw_text"))
+    return lines.withColumn("line_no", F.col("start").cast("long") + F.col("offset"))
+
+
 def read_deliveries(spark: SparkSession, location: str) -> DataFrame:
-    """The files in a folder, or matching a glob, as rows of ``file_name`` and ``csv_text``."""
-    listing = spark.read.format("binaryFile").load(location)
-    return listing.select(
-        F.col("path").alias("file_name"), F.col("content").cast("string").alias("csv_text")
+    """The :func:`lines_of_texts` of the files in a folder, or matching a glob, whatever their size.
+
+    A large file is read in blocks by many tasks. Each numbers its own lines, and the blocks' sizes
+    then give the numbers within the file.
+    """
+    places = {
+        "file_name": F.col("_metadata.file_path"),
+        "block": F.col("_metadata.file_block_start"),
+        "position": F.monotonically_increasing_id(),
+    }
+    placed = materialize(spark.read.text(location, lineSep="\n").withColumns(places), "lines")
+    text, in_file = F.regexp_replace("value", r"\r\z", ""), Window.partitionBy("file_name")
+    blocks = placed.groupBy("file_name", "block").agg(
+        F.count("*").alias("size"),
+        F.max("position").alias("last"),
+        F.min_by(text, "position").alias("opening"),
     )
+    blocks = blocks.select(
+        "file_name",
+        "block",
+        (F.sum("size").over(in_file.orderBy("block")) - F.col("last")).alias("offset"),
+        F.first("opening").over(in_file.orderBy("block")).alias("header"),
+    )
+    lines = join_summary(placed, _with_layout(blocks, F.col("header")), ["file_name", "block"])
+    return lines.withColumns({"line_no": F.col("position") + F.col("offset"), "raw_text": text})
 
 
-def parse_batting_files(deliveries: DataFrame) -> DataFrame:
+def parse_batting_lines(lines: DataFrame) -> DataFrame:
     """One row per non-empty line below a header, with a verdict on it.
 
     The columns are ``file_name``, ``line_no``, ``raw_text``, ``status`` and those of ``batting``.
@@ -36,7 +77,7 @@ def parse_batting_files(deliveries: DataFrame) -> DataFrame:
     lines carry values; a field that is empty or absent from the header is null.
     """
     lines = (
-        _lines(deliveries)
+        lines.where((F.col("line_no") > 1) & (F.col("raw_text") != ""))
         .withColumn("fields", _fields(F.col("raw_text")))
         .withColumns({f"{name}_text": _text_of(name) for name in _COLUMNS})
         .withColumns({name: F.col(f"{name}_text").try_cast(_COLUMNS[name]) for name in _COLUMNS})
@@ -58,28 +99,12 @@ def _status() -> Column:
     )
 
 
-def _lines(deliveries: DataFrame) -> DataFrame:
-    """Lines with their header's ``width`` and the ``positions`` it gives the batting columns.
-
-    Files are cut into blocks that are dealt out to all tasks, so one huge file is parsed by many.
-    """
-    all_lines = F.split(F.regexp_replace("csv_text", _BYTE_ORDER_MARK, ""), r"\r?\n")
-    header = F.transform(_fields(F.lower(F.col("lines")[0])), _column_name)
+def _with_layout(rows: DataFrame, header: Column) -> DataFrame:
     positions = [F.array_position("header", name).cast("int") - 1 for name in _COLUMNS]
-    block_starts = F.sequence(F.lit(1), F.size("lines"), F.lit(LINES_PER_BLOCK))
-    blocks = (
-        deliveries.select("file_name", all_lines.alias("lines"))
-        .withColumn("header", header)
-        .withColumns({"width": F.size("header"), "positions": F.array(*positions)})
-        .withColumn("start", F.explode(block_starts))
-        .withColumn("block", F.slice("lines", F.col("start"), LINES_PER_BLOCK))
-        .drop("lines", "header")
-        .hint("rebalance", "file_name", "start")
-    )
     return (
-        blocks.select("*", F.posexplode("block").alias("offset", "raw_text"))
-        .withColumn("line_no", F.col("start").cast("long") + F.col("offset"))
-        .where((F.col("line_no") > 1) & (F.col("raw_text") != ""))
+        rows.withColumn("header", F.transform(_fields(F.lower(header)), _column_name))
+        .withColumns({"width": F.size("header"), "positions": F.array(*positions)})
+        .drop("header")
     )
 
 

@@ -1,11 +1,20 @@
 """A source kept as a folder with one entry per table."""
 
+import logging
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from statmarts.errors import InvalidSourceError, MissingTableError
 from statmarts.runtime import files
 from statmarts.schemas import conform
 
+log = logging.getLogger(__name__)
+
+_CSV = re.compile(r"(.+)\.csv(?:\.(?:gz|bz2|zst|lz4|snappy|deflate))?")
+_PARQUET = re.compile(r"(.+?)(?:\.(?:snappy|gz|gzip|zstd|lz4))?\.parquet")
+_UNREADABLE = re.compile(r".+\.(?:csv|parquet|tsv|json|jsonl|orc|avro)(?:\..+)?")
+
 _CSV_OPTIONS = {"header": True, "enforceSchema": False, "escape": '"', "mode": "FAILFAST"}
 
 # These hold only ids and numbers. As no field spans lines, a large file is read by many tasks.
@@ -15,7 +24,9 @@ _SINGLE_LINE_TABLES = ("batting", "pitching", "salaries", "batting_corrections")
 class FolderSource:
     """Tables stored as ``<table>.parquet``, ``<table>.csv`` or a Parquet folder ``<table>``.
 
-    Each entry may be one file or a folder of files. Case does not matter in table names.
+    Each entry may be one file or a folder of files, and CSV files may be compressed. Case does not
+    matter in table names, and their dots become underscores. Data in another format is refused
+    rather than left out. Any other file, such as a licence, is no table.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -23,9 +34,8 @@ class FolderSource:
         self.location = location.rstrip("/")
         self._entries: dict[str, list[str]] = {}
         for entry in files.list_names(spark, self.location):
-            name, _, extension = entry.lower().partition(".")
-            if extension in ("parquet", "csv", "") and name[:1].isalnum():
-                self._entries.setdefault(name, []).append(entry)
+            if entry[0] not in "._" and (name := self._table_name(entry)):
+                self._entries.setdefault(name.replace(".", "_"), []).append(entry)
 
     def table_names(self) -> list[str]:
         return sorted(self._entries)
@@ -42,7 +52,22 @@ class FolderSource:
     def read(self, name: str) -> DataFrame:
         """A table with the warehouse's column names and types."""
         path = self.path(name)
-        if path.lower().endswith(".csv"):
+        entry = path.rpartition("/")[2].lower()
+        if _CSV.fullmatch(entry):
             multi_line = name not in _SINGLE_LINE_TABLES
             return conform(self.spark.read.csv(path, multiLine=multi_line, **_CSV_OPTIONS), name)
+        if _UNREADABLE.fullmatch(entry) and not _PARQUET.fullmatch(entry):
+            raise InvalidSourceError(f"{path} is neither Parquet nor CSV that Spark can unpack")
         return conform(self.spark.read.parquet(path), name)
+
+    def fingerprint(self, name: str) -> str:
+        return files.fingerprint(self.spark, self.path(name))
+
+    def _table_name(self, entry: str) -> str | None:
+        spelling, path = entry.lower(), f"{self.location}/{entry}"
+        if known := _CSV.fullmatch(spelling) or _PARQUET.fullmatch(spelling):
+            return known[1]
+        if _UNREADABLE.fullmatch(spelling) or files.is_folder(self.spark, path):
+            return spelling
+        log.info("%s in %s is no table", entry, self.location)
+        return None

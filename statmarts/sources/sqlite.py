@@ -1,17 +1,18 @@
 """A source kept as SQLite database files, read in parallel by the executors.
 
-A table's rows may be spread over any number of files. Files on a mount that all executors share
-are read in place, one range of rows per task. SQLite cannot seek in HDFS or an object store, so a
-file kept there is read from memory by one task, which limits it to 2 GB.
+The rows of a table or view may be spread over any number of files. They are read in place, one range
+of a table's rows per task, so they must lie on a mount that all executors share: SQLite cannot seek
+in HDFS or an object store. A view has no ranges; SQLite evaluates it once in each file.
 """
 
 import math
 import os
 import sqlite3
 import sys
-from collections.abc import Iterator
-from contextlib import closing
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 from functools import cached_property, partial
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -19,8 +20,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statmarts.errors import MissingTableError
-from statmarts.schemas import column_name, column_types, conform
+from statmarts.errors import InvalidSourceError, MissingTableError
+from statmarts.runtime import files
+from statmarts.schemas import RENAMED_COLUMNS, column_name, column_types, conform
 
 SQLITE_SUFFIXES = (".sqlite", ".sqlite3", ".db")
 ROWS_PER_RANGE = 100_000
@@ -35,6 +37,7 @@ _CELL_TYPES = {
     "string": (pa.string(), {str}),
     "binary": (pa.binary(), {bytes}),
 }
+_WIDEST_FIRST = ("string", "binary", "double", "bigint")
 
 # SQLite derives a column's type from fragments of its declaration, tried in this order.
 _AFFINITIES = {
@@ -49,17 +52,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class SqliteSource:
-    """The tables in the database files that match ``location``. The files are never changed."""
+    """The tables and views in the files that match ``location``. The files are never changed."""
 
     def __init__(self, spark: SparkSession, location: str, rows_per_range: int = ROWS_PER_RANGE):
         self.spark = spark
         self.location = location
         self._rows_per_range = rows_per_range
         listing = spark.read.format("binaryFile").load(location)
-        size, self._mounted = listing.agg(
+        size, mounted = listing.agg(
             F.sum("length"), F.every(F.col("path").startswith("file:"))
         ).first()
-        self._files = listing.select("path") if self._mounted else listing.select("path", "content")
+        if mounted is False:
+            raise InvalidSourceError(f"SQLite cannot seek in {location}: use a shared mount")
+        self._files = listing.select("path")
         self._tasks = max(spark.sparkContext.defaultParallelism, (size or 0) // BYTES_PER_TASK)
 
     def table_names(self) -> list[str]:
@@ -73,33 +78,42 @@ class SqliteSource:
         """
         if name not in self._tables:
             raise MissingTableError([name], self.location)
-        spellings, types = self._tables[name]
+        spellings, types = self._columns(name)
         cell_types = {c: kind if kind in _CELL_TYPES else "string" for c, kind in types.items()}
-        parts = self._files
-        if self._mounted:
-            ranges = partial(_list_ranges, name, self._rows_per_range)
-            parts = parts.mapInArrow(ranges, "path string, range string").repartition(self._tasks)
+        ranges = partial(_list_ranges, name, self._rows_per_range)
+        parts = self._files.mapInArrow(ranges, "path string, range string").repartition(self._tasks)
         schema = ", ".join(f"c{n} {kind}" for n, kind in enumerate(cell_types.values()))
         rows = parts.mapInArrow(partial(_read_rows, name, spellings, cell_types), schema)
         return conform(rows.toDF(*types), name)
 
+    def fingerprint(self, name: str) -> str:
+        # The wider pattern takes in the logs of changes that have not reached their files yet.
+        return files.fingerprint(self.spark, f"{self.location}{{,-wal}}")
+
     @cached_property
-    def _tables(self) -> dict[str, tuple[dict[str, str], dict[str, str]]]:
-        """Per table: the warehouse's name for each spelling of a column, and each column's type."""
-        columns = (
-            self._files.mapInArrow(_list_columns, "table string, name string, type string, at long")
-            .groupBy("table", "name")
-            .agg(F.max("type").alias("type"), F.min("at").alias("at"))
-        )
-        tables = {}
+    def _tables(self) -> set[str]:
+        names = self._files.mapInArrow(_list_tables, "name string").distinct()
+        return {row.name for row in names.collect()}
+
+    def _columns(self, table: str) -> tuple[dict[str, str], dict[str, str]]:
+        """The warehouse's name for each spelling of a column, and each column's type."""
+        known = column_types(table)
+        listed = partial(_list_columns, table, {*known, *RENAMED_COLUMNS} if known else set())
+        columns = self._files.mapInArrow(listed, "name string, type string, at long").distinct()
+        spellings, declarations = {}, {}
         for column in sorted(columns.collect(), key=lambda column: (column.at, column.name)):
-            spellings, types = tables.setdefault(column.table, ({}, {}))
             name = spellings[column.name] = column_name(column.name)
-            types[name] = column_types(column.table).get(name) or _affinity(column.type)
-        return tables
+            declarations.setdefault(name, set()).add(column.type)
+        return spellings, {n: known.get(n) or _common_type(d) for n, d in declarations.items()}
+
+
+def _common_type(declarations: set[str]) -> str:
+    kinds = {affinity(declaration) for declaration in declarations - {"", "NULL"}}
+    return next((kind for kind in _WIDEST_FIRST if kind in kinds), "bigint")
 
 
-def _affinity(declaration: str) -> str:
+def affinity(declaration: str) -> str:
+    """The Spark type for a column that SQLite declares like this, in upper case."""
     matches = (kind for kind, parts in _AFFINITIES.items() if any(p in declaration for p in parts))
     return next(matches, "string")
 
@@ -107,16 +121,11 @@ def _affinity(declaration: str) -> str:
 def _databases(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, sqlite3.Connection]]:
     for batch in parts:
         for part in batch.to_pylist():
-            if "content" in part:
-                database = sqlite3.connect(":memory:")
-                database.deserialize(part["content"])
-            else:
-                path = part["path"].removeprefix("file:")
-                # Immutable mode takes no locks and makes no side files, but ignores a pending log.
-                immutable = int(not os.path.exists(f"{path}-wal"))
-                address = f"file:{quote(path)}?mode=ro&immutable={immutable}"
-                database = sqlite3.connect(address, uri=True)
-            with closing(database):
+            path = part["path"].removeprefix("file:")
+            # Immutable mode takes no locks and makes no side files, but ignores a pending log.
+            immutable = int(not os.path.exists(f"{path}-wal"))
+            address = f"file:{quote(path)}?mode=ro&immutable={immutable}"
+            with closing(sqlite3.connect(address, uri=True)) as database:
                 yield part, database
 
 
@@ -130,16 +139,35 @@ def _identifier(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
-def _list_columns(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    own_tables = "SELECT name FROM sqlite_master WHERE type = 'table' AND name NOT GLOB 'sqlite_*'"
+@contextmanager
+def _naming(table: str, part: dict) -> Iterator[None]:
+    try:
+        yield
+    except sqlite3.Error as error:
+        raise ValueError(f"{table} in {part['path']} cannot be staged: {error}") from error
+
+
+def _list_tables(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    own = "type IN ('table', 'view') AND name NOT GLOB 'sqlite_*'"
     for _, database in _databases(parts):
-        for (table,) in database.execute(own_tables).fetchall():
-            yield pa.RecordBatch.from_pylist(
-                [
-                    {"table": table.lower(), "name": name, "type": declaration, "at": at}
-                    for name, declaration, at in _table_columns(database, table)
-                ]
-            )
+        found = database.execute(f"SELECT name FROM sqlite_master WHERE {own}")
+        yield pa.record_batch({"name": pa.array([name.lower() for (name,) in found], pa.string())})
+
+
+def _list_columns(
+    table: str, known: set[str], parts: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each column's position and type; its cells' types if it declares none, as in a view."""
+    for part, database in _databases(parts):
+        with _naming(table, part):
+            columns = _table_columns(database, table)
+            undeclared = [(name, at) for name, kind, at in columns if not (kind or name in known)]
+            if undeclared:
+                kinds = ", ".join(f"upper(typeof({_blank_as_null(n)}))" for n, _ in undeclared)
+                for row in database.execute(f"SELECT DISTINCT {kinds} FROM {_identifier(table)}"):
+                    columns += [(name, kind, at) for (name, at), kind in zip(undeclared, row)]
+        if columns:
+            yield pa.record_batch(list(map(list, zip(*columns))), ["name", "type", "at"])
 
 
 def _list_ranges(
@@ -147,19 +175,21 @@ def _list_ranges(
 ) -> Iterator[pa.RecordBatch]:
     for part, database in _databases(parts):
         if _table_columns(database, table):
-            for clause in _range_clauses(database, _identifier(table), rows_per_range):
+            for clause in _range_clauses(database, table, rows_per_range):
                 yield pa.record_batch({"path": [part["path"]], "range": [clause]})
 
 
-def _range_clauses(database: sqlite3.Connection, table: str, size: int) -> list[str]:
-    """SQL clauses that between them select every row of a table once."""
-    try:
-        bounds = f"SELECT (SELECT min(_rowid_) FROM {table}), (SELECT max(_rowid_) FROM {table})"
-        low, high = database.execute(bounds).fetchone()
-    except sqlite3.OperationalError:
-        # A WITHOUT ROWID table has no row numbers, but is always scanned in the same order.
-        (rows,) = database.execute(f"SELECT count(*) FROM {table}").fetchone()
-        return [f"LIMIT {size} OFFSET {offset}" for offset in range(0, rows, size)]
+def _range_clauses(database: sqlite3.Connection, name: str, size: int) -> Iterable[str]:
+    """SQL clauses that between them select every row of a table or view once."""
+    listed = "SELECT type, wr FROM pragma_table_list WHERE name = ? COLLATE NOCASE"
+    kind, without_row_numbers = database.execute(listed, [name]).fetchone()
+    if kind == "view":
+        return [""]
+    if without_row_numbers:
+        return _key_ranges(database, name, size)
+    table = _identifier(name)
+    bounds = f"SELECT (SELECT min(_rowid_) FROM {table}), (SELECT max(_rowid_) FROM {table})"
+    low, high = database.execute(bounds).fetchone()
     if low is None:
         return []
     # Row numbers may be sparse, so never make more ranges than the file has pages.
@@ -169,29 +199,51 @@ def _range_clauses(database: sqlite3.Connection, table: str, size: int) -> list[
     return [f"WHERE _rowid_ BETWEEN {start} AND {min(start + step - 1, high)}" for start in starts]
 
 
+def _key_ranges(database: sqlite3.Connection, name: str, size: int) -> Iterator[str]:
+    """Ranges of the primary key, found in one walk along it."""
+    keyed = "SELECT name FROM pragma_table_xinfo(?) WHERE pk ORDER BY pk"
+    columns = [_identifier(column) for (column,) in database.execute(keyed, [name])]
+    key = ", ".join(columns)
+    walk = database.execute(f"SELECT {key} FROM {_identifier(name)} ORDER BY {key}")
+    since = "1"
+    for values in islice(walk, size, None, size):
+        bound = ", ".join(map(_literal, values))
+        yield f"WHERE {since} AND ({key}) < ({bound})"
+        since = f"({key}) >= ({bound})"
+    yield f"WHERE {since}"
+
+
+def _literal(value: object) -> str:
+    if isinstance(value, str):
+        return "'" + value.replace("'", "''").replace("\0", "' || char(0) || '") + "'"
+    return f"x'{value.hex()}'" if isinstance(value, bytes) else repr(value).replace("inf", "9e999")
+
+
 def _read_rows(
     table: str, spellings: dict[str, str], types: dict[str, str], parts: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for part, database in _databases(parts):
-        present = {spellings[c]: _identifier(c) for c, _, _ in _table_columns(database, table)}
-        if not present:
-            continue
+        present = {spellings[column]: column for column, _, _ in _table_columns(database, table)}
         select = ", ".join(_cell(present.get(column), kind) for column, kind in types.items())
-        in_range = part.get("range", "")
-        found = database.execute(f"SELECT {select} FROM {_identifier(table)} {in_range}")
-        while rows := found.fetchmany(_ROWS_PER_BATCH):
-            arrays = [
-                _typed_array(cells, kind, f"{table}.{column} in {part['path']}")
-                for cells, (column, kind) in zip(zip(*rows), types.items())
-            ]
-            yield pa.record_batch(arrays, names=[f"c{n}" for n in range(len(arrays))])
+        with _naming(table, part):
+            found = database.execute(f"SELECT {select} FROM {_identifier(table)} {part['range']}")
+            while rows := found.fetchmany(_ROWS_PER_BATCH):
+                arrays = [
+                    _typed_array(cells, kind, f"{table}.{column} in {part['path']}")
+                    for cells, (column, kind) in zip(zip(*rows), types.items())
+                ]
+                yield pa.record_batch(arrays, names=[f"c{n}" for n in range(len(arrays))])
 
 
 def _cell(column: str | None, kind: str) -> str:
     """The SQL that reads a column, which this file may lack. Only text may be empty."""
     if column is None:
         return "NULL"
-    return column if kind == "string" else f"nullif({column}, '')"
+    return _identifier(column) if kind == "string" else _blank_as_null(column)
+
+
+def _blank_as_null(column: str) -> str:
+    return f"nullif({_identifier(column)}, '')"
 
 
 def _typed_array(cells: tuple, kind: str, origin: str) -> pa.Array:

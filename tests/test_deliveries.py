@@ -54,7 +54,18 @@ def test_every_line_is_judged_and_typed(table, small_source, monkeypatch, lines_
     files += [{"file_name": name, "csv_text": text} for name, text in ODD_FILES.items()]
     expected = [line for file in files for line in read_line_by_line(*file.values())]
     assert {line[3] for line in expected} == {"ok", "bad_shape", "bad_value"}
-    assert_same_rows(deliveries.parse_batting_files(table("batting_files", files)), expected)
+    lines = deliveries.lines_of_texts(table("batting_files", files))
+    assert_same_rows(deliveries.parse_batting_lines(lines), expected)
+
+
+def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, settings):
+    text = "HR,playerID\r\n" + "".join(f"{n},p{n}\r\n" + "\n" * (n % 3) for n in range(2000))
+    (tmp_path / "large.csv").write_bytes(text.encode())
+    with settings({"spark.sql.files.maxPartitionBytes": "3000"}):
+        lines = deliveries.read_deliveries(spark, str(tmp_path))
+    assert lines.select("block").distinct().count() > 5
+    expected = read_line_by_line(f"file:{tmp_path}/large.csv", text)
+    assert_same_rows(deliveries.parse_batting_lines(lines), expected)
 
 
 def test_files_on_disk_are_staged_or_quarantined(spark, tmp_path):

@@ -1,5 +1,6 @@
 """Folders of Parquet and CSV tables, and SQLite files."""
 
+import gzip
 import sqlite3
 from contextlib import closing
 
@@ -97,9 +98,46 @@ def test_other_content_in_an_sqlite_integer_column_fails(spark, tmp_path, cell):
         read_table(spark, database(tmp_path / "bad.db", script), "batting").collect()
 
 
-def test_sqlite_files_on_another_file_system_are_read_from_memory(spark, tmp_path):
-    script = 'CREATE TABLE batting ("2B" INT); INSERT INTO batting VALUES (4);'
-    database(tmp_path / "far.db", script)
+def test_views_are_read_from_all_files_and_a_broken_one_is_named(spark, tmp_path):
+    views = """CREATE VIEW totals AS SELECT id, SUM(n) AS n, AVG(n) AS mean FROM lines GROUP BY id;
+               CREATE VIEW Large AS SELECT id || '!' AS label, n / 2, mean FROM totals WHERE n > 2;
+               CREATE VIEW broken AS SELECT * FROM missing;"""
+    for name, lines in {"a": "('a', 1), ('a', 2)", "b": "('b', 2), ('c', 8)"}.items():
+        table = f"CREATE TABLE lines (id TEXT, n INT); INSERT INTO lines VALUES {lines};"
+        database(tmp_path / f"{name}.db", table + views)
+    source = SqliteSource(spark, f"{tmp_path}/*.db")
+    assert source.table_names() == ["broken", "large", "lines", "totals"]
+    assert [kind for _, kind in source.read("large").dtypes] == ["string", "bigint", "double"]
+    assert_same_rows(source.read("large"), [("a!", 1, 1.5), ("c!", 4, 8.0)])
+    with pytest.raises(PySparkException, match="broken in .* cannot be staged"):
+        source.read("broken")
+
+
+def test_a_table_without_row_numbers_is_read_in_key_ranges(spark, tmp_path):
+    keys = [(text, n) for text in ("it's", "a", "Z") for n in range(7)]
+    path = database(tmp_path / "a.db", "CREATE TABLE t (a, b, PRIMARY KEY (a, b)) WITHOUT ROWID")
+    source = SqliteSource(spark, path, rows_per_range=4)
+    before = source.fingerprint("t")
+    with closing(sqlite3.connect(path)) as connection, connection:
+        connection.executemany("INSERT INTO t VALUES (?, ?)", keys)
+    assert_same_rows(source.read("t"), keys)
+    assert source.read("t").select(F.spark_partition_id()).distinct().count() > 1
+    assert source.fingerprint("t") != before
+
+
+def test_sqlite_files_that_cannot_be_read_in_ranges_are_refused(spark, tmp_path):
+    database(tmp_path / "far.db", "CREATE TABLE batting (hr INT)")
     mount = {"fs.viewfs.mounttable.store.link./records": tmp_path.as_uri()}
-    batting = read_table(isolated_session(spark, mount), "viewfs://store/records/far.db", "batting")
-    assert (batting.columns, rows_of(batting)) == (["h2b"], [(4,)])
+    with pytest.raises(InvalidSourceError, match="shared mount"):
+        open_source(isolated_session(spark, mount), "viewfs://store/records/far.db")
+
+
+def test_no_data_in_a_folder_is_passed_over_and_a_stray_file_does_no_harm(spark, tmp_path):
+    (tmp_path / "Parks.csv.gz").write_bytes(gzip.compress(b"Park\nOld Field\n"))
+    for name in ("LICENSE", "notes.md", "parks.v2.csv", "umpires.csv.zip"):
+        (tmp_path / name).write_text("id\n7\n")
+    source = open_source(spark, str(tmp_path))
+    assert source.table_names() == ["parks", "parks_v2", "umpires_csv_zip"]
+    assert rows_of(source.read("parks")) == [("Old Field",)]
+    with pytest.raises(InvalidSourceError, match="umpires.csv.zip"):
+        source.read("umpires_csv_zip")
