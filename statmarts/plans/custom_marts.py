@@ -1,26 +1,34 @@
-"""Users' own marts. Listed in a refresh, they are built, counted and exported like any other."""
+"""Users' own marts. Once registered, they are built, counted and exported like any other."""
 
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from importlib.resources.abc import Traversable
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmarts.errors import InvalidMartError
 from statmarts.plans import dialect
+from statmarts.plans.dialect_functions import AS_TEXT
 from statmarts.runtime.session import isolated_session
-from statmarts.schemas import quoted
+from statmarts.schemas import column_name, quoted, strict_cast
+from statmarts.sources.sqlite import affinity
 from statmarts.storage.warehouse import AS_WRITTEN, STAGED, Warehouse
 
 _MART_NAME = re.compile(r"[a-z][a-z0-9_]*")
 _COMMENT_OR_TEXT = re.compile(r"--[^\n]*|/\*.*?\*/|'[^']*'", re.DOTALL)
 
 # The statements of a script, matched against their leading words.
-_CREATE = re.compile(r"create (?:temp\w* )?(?:table|view) (?:if not exists )?(\w+) as ")
-_INSERT = re.compile(r"insert into (\w+) (?=select|with|values)")
-_NO_EFFECT = re.compile(r"(?:drop|create (?:unique )?index|begin|commit|end|analyze|vacuum) ")
+_CREATE = re.compile(r"create (?:temp\w* )?(?:table|view) (if not exists )?(\w+) (as |\(\) )")
+_INSERT = re.compile(r"insert into (\w+) (\(\) )?(?=select|with|values)")
+_DROP = re.compile(r"drop (?:table|view) (?:if exists )?(\w+) $")
+_NO_EFFECT = re.compile(r"(?:(?:drop|create|create unique) index|begin|commit|end|analyze|vacuum) ")
+
+# In a list of columns: what starts a constraint, and what would change the values that are stored.
+_CONSTRAINTS = {"check", "constraint", "foreign", "not", "primary", "references", "unique"}
+_CHANGING_VALUES = {"as", "autoincrement", "collate", "conflict", "default"}
 
 
 @dataclass(frozen=True)
@@ -44,6 +52,10 @@ class _TextMart:
         """Every word of the SQL that could be the name of a table."""
         return set(re.findall(r"\w+", _COMMENT_OR_TEXT.sub(" ", self.sql).lower()))
 
+    @property
+    def definition(self) -> str:
+        return f"{type(self).__name__}: {self.sql}"
+
     def _session(self, warehouse: Warehouse, settings: Mapping[str, str]) -> SparkSession:
         """A session of the mart's own in which the warehouse's tables are views."""
         if self.name in warehouse.table_names(STAGED):
@@ -68,28 +80,94 @@ class SqlMart(_TextMart):
 class ScriptMart(_TextMart):
     """A mart given as an SQLite script that drops and creates the table ``name``.
 
-    The script may also create helper tables and views, which last until it ends, and insert the
-    rows of a query into what it created. Indexes and transactions are accepted and ignored. Any
-    other statement is refused. See :mod:`statmarts.plans.dialect` for what queries may use.
+    The script may also create helper tables and views, which last until it ends, and insert rows
+    into what it created. Indexes, constraints and transactions are accepted and ignored. Any other
+    statement is refused. See :mod:`statmarts.plans.dialect` for what queries may use.
     """
 
     def query(self, warehouse: Warehouse) -> DataFrame:
-        session = self._session(warehouse, dialect.SESSION_SETTINGS)
-        created: dict[str, DataFrame] = {}
+        given = self.reads.intersection(warehouse.table_names()) - {self.name}
+        script = _Script(self._session(warehouse, dialect.SESSION_SETTINGS), given)
         for statement in dialect.statements(self.sql):
-            words = "".join(f"{token.value or '()'} " for token in statement)
-            if _NO_EFFECT.match(words):
-                continue
-            head = _CREATE.match(words) or _INSERT.match(words)
-            if not head or (head.re is _INSERT and head[1] not in created):
-                raise InvalidMartError(f"{self.name} has an unsupported statement: {words}")
-            rows = dialect.run_query(session, statement[head[0].count(" ") :])
-            rows = _with_wide_integers(rows)
-            created[head[1]] = created[head[1]].union(rows) if head.re is _INSERT else rows
-            created[head[1]].createOrReplaceTempView(head[1])
-        if self.name not in created:
+            script.run(statement)
+        if self.name not in script.created:
             raise InvalidMartError(f"the script does not create {self.name}")
-        return created[self.name]
+        return script.created[self.name]
+
+
+class _Script:
+    """The tables that a running script has made, each as a view of its session."""
+
+    def __init__(self, session: SparkSession, given: set[str]):
+        self._session = session
+        self._given = {name: session.table(quoted(name)) for name in given}
+        self._declared: dict[str, dict[str, list[str]]] = {}
+        self.created: dict[str, DataFrame] = {}
+
+    def run(self, statement: list[dialect.Token]) -> None:
+        words = "".join(f"{token.value or '()'} " for token in statement)
+        head = _CREATE.match(words) or _INSERT.match(words) or _DROP.match(words)
+        size = head[0].count(" ") if head else 0
+        last, rest = statement[size - 1], statement[size:]
+        if head and head.re is _CREATE:
+            if head[2] not in self._given | self.created:
+                rows = self._query(rest) if last.key == "as" else self._declare(head[2], last)
+                self._store(head[2], rows)
+            elif not head[1]:
+                raise InvalidMartError(f"the table {head[2]} already exists")
+        elif head and head.re is _DROP:
+            self._session.catalog.dropTempView(head[1])
+            for tables in (self._given, self._declared, self.created):
+                tables.pop(head[1], None)
+        elif head and head[1] in self.created:
+            listed = [column_name(name) for name, *_ in dialect.definitions(last)]
+            self._insert(head[1], listed, self._query(rest))
+        elif not _NO_EFFECT.match(words):
+            raise InvalidMartError(f"unsupported statement: {words}")
+
+    def _query(self, query: list[dialect.Token]) -> DataFrame:
+        tables = self._given | self.created
+        columns = {column for rows in tables.values() for column in rows.dtypes}
+        others = {name.lower() for name, kind in columns if kind != "string"}
+        texts = {name.lower() for name, _ in columns} - others
+        return _with_wide_integers(dialect.run_query(self._session, query, texts))
+
+    def _store(self, name: str, rows: DataFrame) -> None:
+        self.created[name] = rows
+        rows.createOrReplaceTempView(name)
+
+    def _declare(self, table: str, columns: dialect.Token) -> DataFrame:
+        entries = dialect.definitions(columns)
+        if refused := _CHANGING_VALUES.intersection(sum((entry[1:] for entry in entries), [])):
+            raise InvalidMartError(f"{refused.pop().upper()} is not supported in a list of columns")
+        declared = {column_name(name): rest for name, *rest in entries if name not in _CONSTRAINTS}
+        self._declared[table] = declared
+        nulls = [F.lit(None).cast(_type_of(declared[name])).alias(name) for name in declared]
+        return self._session.range(0).select(nulls)
+
+    def _insert(self, table: str, listed: list[str], rows: DataFrame) -> None:
+        """Values take their column's declared type. One that does not fit it fails the job."""
+        present, declared = self.created[table], self._declared.get(table, {})
+        names = [name.lower() for name in present.columns]
+        listed = listed or names
+        if len(listed) != len(rows.columns) or not set(listed) <= set(names):
+            raise InvalidMartError(f"the inserted columns are not those of {table}")
+        if any("primary" in declared.get(name, ()) for name in set(names) - set(listed)):
+            raise InvalidMartError(f"the PRIMARY KEY of {table} is not numbered automatically")
+        rows, values = rows.toDF(*listed), dict.fromkeys(names, F.lit(None))
+        for name, found in rows.dtypes:
+            wanted, values[name] = _type_of(declared.get(name, [])), F.col(quoted(name))
+            if wanted == "string":
+                values[name] = F.expr(AS_TEXT.format(quoted(name)))
+            elif wanted != found and "void" not in (wanted, found):
+                values[name] = strict_cast(quoted(name), found, wanted, table)
+        self._store(table, present.union(rows.select(*values.values())))
+
+
+def _type_of(declaration: list[str]) -> str:
+    """The type of a declared column; void if it takes that of its values."""
+    kind = " ".join(takewhile(lambda word: word not in _CONSTRAINTS, declaration)).upper()
+    return "void" if not kind or kind.startswith(("NUM", "DEC")) else affinity(kind)
 
 
 def _with_wide_integers(rows: DataFrame) -> DataFrame:

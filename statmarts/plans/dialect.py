@@ -5,30 +5,40 @@ would disagree:
 
 * identifiers in ``"..."`` or ``[...]``, including ``"2B"`` and ``"3B"``;
 * backslashes and doubled quotes in text, and decimal literals, which are doubles;
-* 64-bit casts, case-blind ``LIKE``, null-safe ``IS``, and the functions in ``_FUNCTIONS``;
+* 64-bit arithmetic, casts, reals as text, ``LIKE``, null-safe ``IS`` and ``LIMIT a, b``;
+* the functions of :mod:`statmarts.plans.dialect_functions`;
 * ``/``, which truncates between integers;
 * comparisons that are summed as 0 and 1;
 * columns of a grouped query that are neither grouped nor aggregated, and sorting by them.
 
-Everything else reaches Spark as written, and what Spark does not know fails with its own message.
+What would mean something else in Spark is refused by name: other functions, arithmetic on text,
+``%`` on reals, most collations, and whatever Spark cannot resolve or type. Two differences remain:
+a column has one type, the widest of its cells, and ``ROUND`` takes an exact half in decimal.
 """
 
 import logging
 import re
 import threading
-from collections.abc import Iterator
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from string import Formatter
 
 from pyspark.errors import AnalysisException
 from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
 
 from statmarts.errors import InvalidMartError
+from statmarts.plans import dialect_functions as functions
 from statmarts.schemas import RENAMED_COLUMNS, quoted
+from statmarts.sources.sqlite import affinity
 
-# Without ANSI mode, as in SQLite, dividing by zero gives null.
-SESSION_SETTINGS = {"spark.sql.ansi.enabled": "false", "spark.sql.caseSensitive": "false"}
+SESSION_SETTINGS = {
+    # Without ANSI mode, as in SQLite, dividing by zero gives null.
+    "spark.sql.ansi.enabled": "false",
+    "spark.sql.caseSensitive": "false",
+    "spark.sql.optimizer.windowGroupLimitThreshold": "1000000",
+}
 
 _TOKEN = re.compile(
     r"""(?P<blank> \s+ | --[^\n]* | /\*.*?\*/ )
@@ -40,29 +50,6 @@ _TOKEN = re.compile(
     re.VERBOSE | re.DOTALL,
 )
 
-# Spark's type for each of SQLite's, all of whose numbers have 64 bits.
-_TYPES = {
-    "int": "BIGINT",
-    "integer": "BIGINT",
-    "float": "DOUBLE",
-    "real": "DOUBLE",
-    "text": "STRING",
-    "varchar": "STRING",
-}
-_WORDS = {"like": "ILIKE", "nocase": "UTF8_LCASE"}
-
-# Spark's spelling of a call, by the function's name and number of arguments.
-_FUNCTIONS = {
-    ("iif", 3): "if({}, {}, {})",
-    ("total", 1): "coalesce(double(sum({})), 0D)",
-    ("round", 1): "round(double({}))",
-    ("round", 2): "round(double({}), {})",
-    ("group_concat", 1): "listagg({}, ',')",
-    ("group_concat", 2): "listagg({}, {})",
-}
-# With several arguments, MIN and MAX compare within the row and are null if any argument is.
-_ROW_EXTREMES = {"min": "sort_array(array(%s))[0]", "max": "element_at(array_sort(array(%s)), -1)"}
-
 _AGGREGATES = set("avg count group_concat max min string_agg sum total".split())
 _COMPARISONS = set("= == != <> < <= > >= between in is like".split())
 _CLAUSES = set("select from where group having window order limit".split())
@@ -70,17 +57,25 @@ _BEFORE_OPERAND = set("all and between by case distinct else is like not or then
 _IN_WINDOWS = set("current order partition range rows unbounded".split())
 _NOT_COLUMNS = _BEFORE_OPERAND | _IN_WINDOWS | {"false", "from", "null", "true"}
 _DIRECTIONS = set("asc desc nulls first last".split())
+_CLOSED_BY = {"(": ")", "case": "end"}
+_ARITHMETIC = set("+-*/%")
+_CONNECTIVES = set("as except exists filter in intersect join on over union using values".split())
+_KEYWORDS = _BEFORE_OPERAND | _CLAUSES | _CONNECTIVES
 
 
 @dataclass(eq=False)
 class Token:
-    """A piece of a statement. A bracketed part is one token of kind ``group``."""
+    """A piece of a statement. A bracket or a CASE is one token of kind ``group``.
+
+    A group with a ``spelling`` is written that way, with its comma-separated parts as arguments.
+    """
 
     kind: str
     value: str
     sql: str
     inner: list["Token"] = field(default_factory=list)
     closing: str = ""
+    spelling: str = ""
 
     @property
     def key(self) -> str:
@@ -93,35 +88,44 @@ _EDGE = Token("symbol", "", "")
 
 def statements(script: str) -> list[list[Token]]:
     """The non-empty statements of a script, without comments."""
-    levels: list[list[Token]] = [[]]
+    script_level = Token("group", "", "")
+    levels = [(script_level, None)]
     for match in _TOKEN.finditer(script):
-        if match[0] == "(":
-            levels[-1].append(Token("group", "", "(", closing=")"))
-            levels.append(levels[-1][-1].inner)
-        elif match[0] == ")" and len(levels) > 1:
-            levels.pop()
-        elif match.lastgroup != "blank":
-            levels[-1].append(_token(match.lastgroup, match[0]))
+        text = match[0].lower()
+        if text in _CLOSED_BY:
+            group = Token("group", "", "(", closing=")")
+            levels[-1][0].inner.append(group)
+            levels.append((group, _CLOSED_BY[text]))
+        group, closed_by = levels.pop() if text == levels[-1][1] else levels[-1]
+        if match.lastgroup != "blank" and text != "(" and not text == closed_by == ")":
+            group.inner.append(_token(match.lastgroup, match[0]))
     if len(levels) > 1:
-        raise InvalidMartError("a bracket in the script is never closed")
-    return _split(levels[0], ";")
+        raise InvalidMartError("a bracket or CASE in the script is never closed")
+    return _split(script_level.inner, ";")
 
 
-def run_query(session: SparkSession, query: list[Token]) -> DataFrame:
-    """The result of one query over the session's views.
+def run_query(session: SparkSession, query: list[Token], texts: Collection[str] = ()) -> DataFrame:
+    """The result of one query over the session's views, whose columns ``texts`` hold text.
 
     Each division starts out as an integer one, and Spark points at those that cannot be.
     """
-    _adapt(query)
+    _adapt(query, texts)
     with _without_error_log():
         while True:
             try:
                 return session.sql(_render(query))
             except AnalysisException as error:
-                division = _mistyped_division(query, error)
-                if division is None:
-                    raise
-                division.sql = "/"
+                operator = _mistyped_division(query, error)
+                if operator is None:
+                    raise InvalidMartError(f"unsupported SQL: {error.getMessage()}") from error
+                if operator.value == "%":
+                    raise InvalidMartError("% is supported only between integers") from error
+                operator.sql = "/"
+
+
+def definitions(bracket: Token) -> list[list[str]]:
+    """The words of each comma-separated entry in a bracket, such as a table's columns."""
+    return [_values(entry) for entry in _split(bracket.inner, ",")]
 
 
 @contextmanager
@@ -149,51 +153,180 @@ def _token(kind: str, text: str) -> Token:
         return Token(kind, name.lower(), quoted(RENAMED_COLUMNS.get(name.lower(), name)))
     if kind == "number":
         return Token(kind, text, text if text.isdigit() else f"{text}D")
-    return Token(kind, text.lower(), "div" if text == "/" else _WORDS.get(text.lower(), text))
+    return Token(kind, text.lower(), "div" if text == "/" else text)
 
 
-def _adapt(tokens: list[Token]) -> None:
-    for before, token, after in zip([_EDGE, *tokens], tokens, [*tokens[1:], _EDGE]):
+def _adapt(tokens: list[Token], texts: Collection[str]) -> None:
+    ranking = _ranking_that_is_cut(tokens)
+    padded = [_EDGE, *tokens, _EDGE, _EDGE]
+    for before, token, after, next_but_one in zip(padded, tokens, padded[2:], padded[3:]):
         if token.kind == "group":
-            _adapt(token.inner)
-            _adapt_call(before, token)
+            names_columns = after.key == "as" and next_but_one.kind == "group"
+            if before.kind == "word" and before.key not in _KEYWORDS and not names_columns:
+                _adapt_call(before, token, texts)
+            _adapt(token.inner, texts)
+        elif token.key == "limit" and next_but_one.key == ",":
+            after.sql, next_but_one.sql, tokens[-1].sql = tokens[-1].sql, "OFFSET", after.sql
+        elif token.key == "collate":
+            if after.key != "nocase" or before.kind != "text" or not before.value.isascii():
+                raise InvalidMartError("COLLATE is supported only as NOCASE after ASCII text")
+            after.sql = "UTF8_LCASE"
         elif after.key not in ("not", "null", "true", "false", "distinct"):
             if token.key == "is":
                 token.sql = "IS NOT DISTINCT FROM"
             elif token.key == "not" and before.key == "is":
                 token.sql = "DISTINCT FROM"
+    _adapt_operators(tokens, texts)
     selects = [_clauses(part) for part in _split(tokens, "union", "intersect", "except")]
     for clauses in selects:
         _aggregate_bare_columns(clauses)
-    if len(selects) == 1 and {"select", "group", "order"} <= selects[0].keys():
+    if ranking:
+        _cut_by_rank(tokens, ranking)
+    elif len(selects) == 1 and {"select", "group", "order"} <= selects[0].keys():
         _sort_outside(tokens, selects[0])
 
 
-def _adapt_call(function: Token, call: Token) -> None:
+def _adapt_call(function: Token, call: Token, texts: Collection[str]) -> None:
+    arguments = _split(call.inner, ",")
+    if function.key == "cast":
+        spelling = _cast_spelling(call.inner, texts)
+    elif (spelling := functions.spelling(function.key, len(arguments))) is None:
+        raise InvalidMartError(f"the function {function.sql} is not supported in this form")
+    if functions.signature(function.key, len(arguments)) in functions.NUMBER_FUNCTIONS:
+        _refuse_text(arguments, texts, function)
     keys = {token.key for token in call.inner}
-    commas = [token for token in call.inner if token.key == ","]
-    template = _FUNCTIONS.get((function.key, len(commas) + 1))
-    if commas and function.key in _ROW_EXTREMES:
-        template = _ROW_EXTREMES[function.key] % ", ".join(["{}"] * (len(commas) + 1))
-    if template:
+    if function.key in ("sum", "avg", "total") and keys & _COMPARISONS:
+        spelling = spelling.replace("{0}", "int({0})")
+    if spelling:
+        distinct = call.inner.pop(0).sql if call.inner[0].key == "distinct" else ""
         function.sql = ""
-        call.sql, *separators, call.closing = template.split("{}")
-        for comma, separator in zip(commas, separators):
-            comma.sql = separator
-    if function.key == "cast" and "as" in keys:
-        _adapt_cast(function, call.inner)
-    if function.key in ("sum", "avg", "total") and keys & _COMPARISONS and "case" not in keys:
-        call.sql, call.closing = f"{call.sql}int(", f"){call.closing}"
+        _respell(call, spelling.replace("{distinct}", distinct))
+
+
+def _cast_spelling(inner: list[Token], texts: Collection[str]) -> str:
+    """Takes the type off a cast. SQLite ignores its size, and NUMERIC leaves a number as it is."""
+    end = max((at for at, token in enumerate(inner) if token.key == "as"), default=0)
+    declared = " ".join(_values(inner[end + 1 :])).upper()
+    del inner[end:]
+    if inner and declared.startswith(("NUM", "DEC")) and not _is_text(inner, texts):
+        return "positive({0})"
+    if not inner or not re.search("INT|CHAR|CLOB|TEXT|REAL|FLOA|DOUB", declared):
+        raise InvalidMartError(f"this CAST to {declared} is not supported")
+    return functions.CASTS[affinity(declared)]
+
+
+def _adapt_operators(tokens: list[Token], texts: Collection[str]) -> None:
+    """Concatenation comes first, as it binds most tightly in SQLite."""
+    operators = [t for t in tokens if t.key in {"||", *_ARITHMETIC, *_COMPARISONS}]
+    for operator in sorted(operators, key=lambda token: token.key != "||"):
+        if operator not in tokens:
+            continue
+        at = tokens.index(operator)
+        left_end = at - (tokens[at - 1].key == "not")
+        start, end = _operand_start(tokens, left_end), _operand_end(tokens, at + 1)
+        sides = left, right = tokens[start:left_end], tokens[at + 1 : end]
+        if not (left and right):
+            continue
+        if operator.key == "||":
+            joined = [_respelled(left, "{text0}"), operator, _respelled(right, "{text0}")]
+            tokens[start:end] = [Token("group", "", "(", joined, ")")]
+        elif operator.key == "like":
+            pattern = functions.LOWER_CASE
+            if _values(tokens[end : end + 1]) != ["escape"]:
+                pattern = rf"replace({pattern}, r'\', r'\\')"
+            tokens[at + 1 : end] = [_respelled(right, pattern)]
+            tokens[start:left_end] = [_respelled(left, functions.LOWER_CASE)]
+        elif operator.key in _ARITHMETIC or "number" in (left[-1].kind, right[-1].kind):
+            _refuse_text(sides, texts, operator)
+        if operator.key == "%":
+            # Dividing both sides by one as integers makes Spark object to a real.
+            whole = [Token("added", "%", "div"), Token("number", "1", "1")]
+            tokens[at:end] = [*whole, operator, Token("group", "", "(", right + whole, ")")]
+        elif operator.key in ("+", "-", "*"):
+            operator.sql = "* 1L *" if operator.key == "*" else f"+ 0L {operator.sql}"
+
+
+def _operand_end(tokens: list[Token], at: int) -> int:
+    """Where the literal, column, call or group that starts here, after any signs, ends."""
+    keys = [*(token.key for token in tokens), ""]
+    while keys[at] in ("+", "-"):
+        at += 1
+    at += 1
+    while at < len(tokens) and (tokens[at].kind == "group" or keys[at] in (".", "filter", "over")):
+        at += 1 if tokens[at].kind == "group" else 2
+    return at
+
+
+def _operand_start(tokens: list[Token], end: int) -> int:
+    for at, token in enumerate(tokens[:end]):
+        may_start = token.kind != "symbol" and token.key not in _KEYWORDS
+        if may_start and _operand_end(tokens, at) == end:
+            return at
+    return end
+
+
+def _is_text(operand: list[Token], texts: Collection[str] = ()) -> bool:
+    """Whether an operand is plainly text: a literal, a listed column, or what gives text."""
+    first, last = operand[0], operand[-1]
+    if _operand_end(operand, 0) != len(operand):
+        return False
+    if last.kind != "group":
+        return last.kind == "text" or last.value in texts
+    called = functions.signature(first.key, len(_split(last.inner, ",")))
+    is_joined = first is last and _values(last.inner)[1:-1] == ["||"]
+    return is_joined or called in functions.TEXT_FUNCTIONS
+
+
+def _refuse_text(operands: Iterable[list[Token]], texts: Collection[str], use: Token) -> None:
+    if any(_is_text(operand, texts) for operand in operands):
+        raise InvalidMartError(f"{use.value.upper()} takes text as a number here: write a CAST")
+
+
+def _respelled(operand: list[Token], spelling: str) -> Token:
+    return _respell(Token("group", "", "(", operand, ")"), spelling)
+
+
+def _respell(group: Token, spelling: str) -> Token:
+    for number, argument in enumerate(_split(group.inner, ",")):
+        as_text = "{0}" if _is_text(argument) else functions.AS_TEXT
+        spelling = spelling.replace(f"{{text{number}}}", as_text.replace("{0}", f"{{{number}}}"))
+    group.spelling = spelling
+    return group
+
+
+def _ranking_that_is_cut(select: list[Token]) -> Token | None:
+    """The name of a ROW_NUMBER that runs in the very order by which the query takes its LIMIT."""
+    clauses = _clauses(select)
+    outputs, limit = _split(clauses.get("select", []), ","), clauses.get("limit", [])
+    is_compound = {"distinct", "union", "intersect", "except"} & {token.key for token in select}
+    if is_compound or "order" not in clauses or [token.kind for token in limit] != ["number"]:
+        return None
+    named = {out[-1].value: out[:-2] for out in outputs if _values(out[-2:-1]) == ["as"]}
 
+    def spelled(order: list[Token]) -> str:
+        return _render([token for token in order if token.key != "asc"]).lower()
 
-def _adapt_cast(function: Token, inner: list[Token]) -> None:
-    """SQLite ignores a type's size, and a cast to NUMERIC leaves a number as it is."""
-    if inner[-1].kind == "group":
-        inner.pop()
-    inner[-1].sql = _TYPES.get(inner[-1].key, inner[-1].sql)
-    if inner[-1].key in ("numeric", "decimal"):
-        function.sql = "positive"
-        del inner[-2:]
+    order = clauses["order"]
+    expanded = [
+        part
+        for before, token in zip([_EDGE, *order], order)
+        for part in (named.get(token.value, [token]) if before.key in ("by", ",") else [token])
+    ]
+    for output in outputs:
+        if _values(output[:-1]) == ["row_number", "", "over", "", "as"]:
+            window = output[3].inner
+            agreeing = spelled(window[1:]), f"by {spelled(output[:4])}"
+            if _values(window[:1]) == ["order"] and spelled(expanded) in agreeing:
+                return output[-1]
+    return None
+
+
+def _cut_by_rank(select: list[Token], rank: Token) -> None:
+    """Filter on the row number, which Spark turns into a top-n instead of sorting in one task."""
+    keywords = {token.key: token for token in select}
+    cut = f") WHERE {rank.sql} <= {select[-1].sql} ORDER BY {rank.sql}"
+    select[select.index(keywords["order"]) :] = [Token("added", "", cut)]
+    keywords["select"].sql = "SELECT * FROM (SELECT"
 
 
 def _aggregate_bare_columns(clauses: dict[str, list[Token]]) -> None:
@@ -222,6 +355,8 @@ def _aggregate_bare_columns(clauses: dict[str, list[Token]]) -> None:
         name = _values(column)
         if _is_call(column) or any(name[-len(key) :] == key[-len(name) :] for key in keys):
             continue
+        if name[-1] == "*":
+            raise InvalidMartError(f"{name[0]}.* is not supported in a grouped query")
         is_whole_output = column == [t for t in output if t.key not in ("distinct", "all")]
         alias = f" AS {column[-1].sql}" if is_whole_output else ""
         column[0].sql = opening + column[0].sql
@@ -252,7 +387,7 @@ def _operands(tokens: list[Token]) -> Iterator[list[Token]]:
     padded = [_EDGE, *tokens, _EDGE]
     for at, (before, token, after) in enumerate(zip(padded, tokens, padded[2:])):
         if token.kind == "group":
-            in_row = before.key in _ROW_EXTREMES and any(t.key == "," for t in token.inner)
+            in_row = before.key in functions.ROW_EXTREMES and "," in _values(token.inner)
             following = tokens[at + 3 : at + 4] if after.key == "filter" else [after]
             if before.key in _AGGREGATES and not in_row and _values(following) != ["over"]:
                 yield [before, token]
@@ -295,6 +430,12 @@ def _clauses(select: list[Token]) -> dict[str, list[Token]]:
 
 def _pieces(tokens: list[Token], depth: int = 0) -> Iterator[tuple[str, Token, int]]:
     for token in tokens:
+        for text, argument, _, _ in Formatter().parse(token.spelling):
+            yield text, token, depth
+            if argument:
+                yield from _pieces(_split(token.inner, ",")[int(argument)], depth + 1)
+        if token.spelling:
+            continue
         yield token.sql, token, depth
         if token.kind == "group":
             yield from _pieces(token.inner, depth + 1)

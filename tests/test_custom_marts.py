@@ -69,6 +69,29 @@ QUERIES = {
                                   GROUP BY b.playerID HAVING SUM(ab) >= 500
                                   ORDER BY SUM(hr) / 50 DESC, lines, SUM(h) / 2.0, b.playerID
                                   LIMIT 20""",
+    "text functions": """SELECT RTRIM(nameLast, '.'), TRIM(playerID, '01p'), LTRIM(nameFirst),
+                                SUBSTR(playerID, 0, 3), SUBSTR(playerID, -9, 7), UPPER(nameLast),
+                                SUBSTR(nameLast, 3, -2), SUBSTR(playerID, 1, birthMonth - 3),
+                                INSTR(birthYear, 9), REPLACE(nameFirst, 'a', 1.50), LOWER('ÉVA')
+                         FROM people""",
+    "patterns": """SELECT 'Éva' LIKE 'é%', 'Eva' LIKE 'e_A', nameLast LIKE '%' || bats || '%',
+                          nameLast LIKE '%\\%', 'a_' NOT LIKE 'A!_' ESCAPE '!'
+                   FROM people""",
+    "numbers": """SELECT LOG(hr), LN(hr), SQRT(hr), POW(hr, 0.5), 3000 * 1000000, -2147483647 - 9,
+                         LENGTH(teamID) * 2000000000, ROUND(ab, -1), h * 3 % 7 % -4, SIGN(hr) / 2,
+                         CAST(teamID AS INTEGER), CAST(yearID || 'x' AS INT), CAST('.5e1x' AS REAL)
+                  FROM batting""",
+    "reals as text": """SELECT '$' || salary, CAST(salary / 7 AS TEXT), LENGTH(salary),
+                               1e15 || ' ' || 1e14 || ' ' || 0.00001 || (yearID > 2000) label,
+                               CASE WHEN salary > 0 THEN 1e7 END || '!' || -1.0
+                        FROM salaries""",
+    "sorted with an offset": "SELECT playerID FROM people ORDER BY playerID LIMIT 2, 5",
+    "sorted and ranked": """SELECT ROW_NUMBER() OVER (ORDER BY s.salary DESC) AS rank, s.salary
+                            FROM salaries s ORDER BY s.salary DESC LIMIT 25""",
+    "sorted top groups": """SELECT ROW_NUMBER() OVER (ORDER BY SUM(hr) DESC, playerID) AS rank,
+                                   nameFirst || ' ' || nameLast AS name, SUM(hr) AS total
+                            FROM batting JOIN people USING (playerID) GROUP BY playerID
+                            HAVING SUM(ab) >= 500 ORDER BY total DESC, playerID LIMIT 7""",
     "subqueries": """WITH years AS (SELECT yearID, SUM(hr) AS hr FROM batting GROUP BY yearID)
                      SELECT yearID, 100 * hr / (SELECT SUM(hr) FROM years) FROM years
                      WHERE EXISTS (SELECT 1 FROM teams t WHERE t.yearID = years.yearID)""",
@@ -87,6 +110,15 @@ SCRIPTS["several statements"] = ScriptMart(
        CREATE INDEX by_franchise ON result (franchID);
        COMMIT""",
 )
+SCRIPTS["create, then insert"] = ScriptMart(
+    "result",
+    """CREATE TABLE result AS SELECT 1 AS dropped;
+       DROP TABLE result;
+       CREATE TABLE result (year TEXT, pay REAL NOT NULL, heads INTEGER, note, UNIQUE (year));
+       INSERT INTO result SELECT yearID, COUNT(*), 2.0, 'all' FROM salaries GROUP BY yearID;
+       INSERT INTO result (pay, year) SELECT SUM(pay) / 7, 1e7 FROM result;
+       CREATE TABLE IF NOT EXISTS result AS SELECT 1 AS ignored;""",
+)
 SCRIPTS |= {mart.name: mart for mart in ScriptMart.from_folder(EXAMPLE_MARTS / "scripts")}
 
 
@@ -135,6 +167,9 @@ def test_a_script_gives_what_it_gives_in_sqlite(tmp_path, awkward_source, wareho
         ("INSERT INTO batting SELECT * FROM batting", "unsupported statement"),
         ("CREATE TABLE other AS SELECT 1", "does not create result"),
         ("CREATE TABLE result AS SELECT (1", "never closed"),
+        ("CREATE TABLE people AS SELECT 1", "already exists"),
+        ("CREATE TABLE result (n INTEGER DEFAULT 1)", "DEFAULT"),
+        ("CREATE TABLE result (n INTEGER); INSERT INTO result VALUES (1, 2)", "inserted columns"),
     ],
 )
 def test_a_script_that_is_not_a_mart_is_refused(warehouse, script, problem):
@@ -142,6 +177,37 @@ def test_a_script_that_is_not_a_mart_is_refused(warehouse, script, problem):
         ScriptMart("result", script).query(warehouse)
 
 
+@pytest.mark.parametrize(
+    "query, problem",
+    [
+        ("SELECT (h / 7.0) % 2 FROM batting", "% is supported only"),
+        ("SELECT h % 2.5 FROM batting", "% is supported only"),
+        ("SELECT DATE(yearID) FROM batting", "function DATE"),
+        ("SELECT teamID + 1 FROM batting", r"\+ takes text"),
+        ("SELECT hr || 0 * 2 FROM batting", r"\* takes text"),
+        ("SELECT SUM(b.teamID) FROM batting b", "SUM takes text"),
+        ("SELECT * FROM batting WHERE teamID > 5", "> takes text"),
+        ("SELECT * FROM people ORDER BY nameLast COLLATE NOCASE", "COLLATE"),
+        ("SELECT CAST(hr AS DATE) FROM batting", "CAST to DATE"),
+        ("SELECT p.*, COUNT(*) FROM people p GROUP BY bats", r"p\.\* is not"),
+        ("SELECT hr * 2 AS twice FROM batting WHERE twice > 5", "twice"),
+        ('SELECT hr FROM batting WHERE teamID = "T1"', "T1"),
+        ("SELECT SUM((hr > 5) * ab) FROM batting", "hr > 5"),
+        ("SELECT ab FROM batting WHERE hr", "FILTER_NOT_BOOLEAN"),
+    ],
+)
+def test_what_would_mean_something_else_is_refused_by_name(warehouse, query, problem):
+    with pytest.raises(InvalidMartError, match=problem):
+        ScriptMart("result", f"CREATE TABLE result AS {query}").query(warehouse)
+
+
+@pytest.mark.parametrize("name", ["sorted and ranked", "sorted top groups"])
+def test_a_ranking_is_cut_before_it_reaches_one_task(warehouse, capsys, name):
+    SCRIPTS[name].query(warehouse).explain()
+    plan = capsys.readouterr().out
+    assert "TakeOrderedAndProject" in plan and "SinglePartition" not in plan
+
+
 def test_a_mart_keeps_an_order_that_its_columns_do_not_show(spark, warehouse):
     mart = SqlMart("result", "SELECT namelast FROM People ORDER BY playerid DESC;")
     people = warehouse.read("people").orderBy("playerid", ascending=False)
