@@ -2,7 +2,14 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A sieve broadcasts at most this many integers.
+SIEVE_SLOTS = 2**22
+
+# One task makes at most this many copies of a row in one run.
+COPIES_PER_RUN = 100_000
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -23,9 +30,29 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), on, how)
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is in ``wanted``, and a few others, without shuffling them.
+
+    Keys are hashed into a fixed number of slots, and the taken slots are broadcast. The more keys
+    are wanted, the more other rows get through.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(SIEVE_SLOTS))
+    taken = wanted.select(slot.alias("_slot")).distinct()
+    return rows.join(F.broadcast(taken), slot == F.col("_slot"), "left_semi")
+
+
 def spread_for_fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows that a join will multiply.
 
     The number of tasks is fixed, since adaptive execution would size them by their small input.
     """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
+    """Each row a positive number of ``times``. Many copies of one row are made by many tasks."""
+    run_starts = F.sequence(F.lit(0), times - 1, F.lit(COPIES_PER_RUN))
+    runs = rows.withColumn("_done", F.explode(run_starts))
+    length = F.least(times - F.col("_done"), F.lit(COPIES_PER_RUN)).cast("int")
+    spread = spread_for_fan_out(runs, *runs.columns)
+    return spread.withColumn("_done", F.explode(F.array_repeat(F.lit(0), length))).drop("_done")

@@ -3,7 +3,6 @@
 A season never closes: rows arrive decades late and must still count. No job therefore sets a
 watermark, and each final result is the same for any order and batching of its input.
 
-Running totals live in Spark's state store. Where a job has to remember every row of a bulk feed,
-its own Parquet table is the memory, because a state store would hold a second, larger copy of the
-feed on the executors and could not split a hot key.
+What a job has to remember lives in Spark's state store, where a batch looks up only its own keys.
+No batch reads the history. Copies of a row are folded where they are read, before any shuffle.
 """

@@ -7,9 +7,9 @@ from typing import ClassVar
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from statmarts.functions.predicates import is_among
 from statmarts.runtime import files
 from statmarts.runtime.session import default_settings
 from statmarts.schemas import SCHEMAS
@@ -86,22 +86,22 @@ class StreamJob(ABC):
             return writer.trigger(**self._trigger).start()
 
 
-def earlier_rows_in_years(table: BatchTable, batch: DataFrame, batch_id: int) -> DataFrame:
-    """The rows stored before a batch, in the years that it touches.
+def drop_repeated_rows(stream: DataFrame) -> DataFrame:
+    """The first of all rows that are equal in every column. The state is 32 bytes for each."""
+    digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
+    return drop_redeliveries(stream.withColumn("_digest", digest), "_digest").drop("_digest")
 
-    Tables read this way are written sorted by year, so the other years are skipped unread.
-    """
-    years = [row.yearid for row in batch.select("yearid").distinct().collect()]
-    return table.read(before=batch_id).where(is_among("yearid", years))
 
+def count_copies(stream: DataFrame) -> DataFrame:
+    """The rows with ``copies``. Equal rows that are read together become one, without a shuffle."""
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            equal_rows = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            counted = equal_rows.aggregate([([], "count_all")])
+            yield from counted.rename_columns({"count_all": "copies"}).to_batches()
 
-def append_unseen(table: BatchTable, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Append, once each, the rows that the table does not hold yet, and return them."""
-    rows = batch.distinct()
-    if not table.is_empty(before=batch_id):
-        # Intersecting first lets Spark broadcast a small batch instead of shuffling the table.
-        rows = rows.subtract(earlier_rows_in_years(table, batch, batch_id).intersect(rows))
-    return table.append(batch_id, rows.sortWithinPartitions("yearid"))
+    return stream.mapInArrow(fold, f"{stream.schema.toDDL()}, copies bigint")
 
 
 def drop_redeliveries(stream: DataFrame, key: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from statmarts.functions.aggregates import sums
 from statmarts.schemas import SCHEMAS
 from statmarts.storage.batches import BatchTable
-from statmarts.streaming.base import StreamJob, append_unseen
+from statmarts.streaming.base import StreamJob, drop_repeated_rows
 
 
 class BattingStager(StreamJob):
@@ -22,10 +22,10 @@ class BattingStager(StreamJob):
         return self._table("batting", SCHEMAS["batting"])
 
     def start(self, batting: DataFrame) -> StreamingQuery:
-        return self._start(batting, "append")
+        return self._start(drop_repeated_rows(batting), "append")
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        append_unseen(self._lines, batch, batch_id)
+        self._lines.append(batch_id, batch.sortWithinPartitions("yearid"))
 
     def read(self) -> DataFrame:
         return self._lines.read()

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from statmarts.catalog import all_queries, specification
 from statmarts.maintenance.corrections import rejection_reason
 from statmarts.sources import read_table
+from statmarts.storage.batches import BatchTable
 from statmarts.streaming.base import read_feed
 from statmarts.streaming.careers import LiveCareerPitching, LiveHrLeaders
 from statmarts.streaming.corrections import LiveCorrectedLines, LiveCorrectionActivity
@@ -111,3 +112,26 @@ def test_a_job_with_an_interval_picks_up_files_as_they_arrive(spark, tmp_path):
         query.stop()
     assert_same_rows(job.read().select("hr"), [(None,), (1,)])
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+@pytest.mark.parametrize("kind", [BattingStager, LiveSalaryByYear, LivePayAndPerformance])
+def test_late_rows_in_every_year_cost_only_their_own_state(spark, tmp_path, monkeypatch, kind):
+    def run(players):
+        seasons = [{"playerid": p, "yearid": y, "teamid": "T"} for p in players for y in range(20)]
+        for table in kind.feeds:
+            deliver(tmp_path / "feeds", table, seasons)
+        query = kind(spark, str(tmp_path / "job")).follow(str(tmp_path / "feeds"))
+        query.awaitTermination()
+        return query.lastProgress.stateOperators[0].numRowsUpdated
+
+    history = run([f"p{n}" for n in range(100)])
+    rows_read, read = [], BatchTable.read
+
+    def counted(*arguments, **options):
+        rows_read.append(read(*arguments, **options).count())
+        return read(*arguments, **options)
+
+    monkeypatch.setattr(BatchTable, "read", counted)
+    monkeypatch.delattr(BatchTable, "batch_ids")
+    assert run(["late"]) == history / 100
+    assert sum(rows_read) <= 20
