@@ -15,8 +15,7 @@ _BATTING = ("ab", "h", "hr", "bb")
 _PITCHING = ("ipouts", "er", "so")
 _RECENT = ("ab", "hr", "ipouts")
 
-# The most at-bats or outs that count for one season, and the steps of seniority that pay follows.
-_FULL_SEASON = 900
+# The steps of seniority that pay follows.
 _SENIORITY_STEPS = range(1, 9)
 
 
@@ -80,8 +79,8 @@ def _features() -> dict[str, Column]:
         "recent_power": F.log1p(amount("last_hr")),
     }
     for work in ("ab", "ipouts"):
-        usual = clamp(F.try_divide(f"career_{work}", seasons), 0, _FULL_SEASON)
-        features[f"usual_{work}"] = usual
-        features[f"log_usual_{work}"] = F.log1p(usual)
-        features[f"recent_{work}"] = clamp(f"last_{work}", 0, _FULL_SEASON)
+        usual = amount(F.try_divide(f"career_{work}", seasons))
+        features[f"usual_{work}"] = F.log1p(usual)
+        features[f"usual_hundreds_{work}"] = F.log1p(usual / 100)
+        features[f"recent_hundreds_{work}"] = F.log1p(amount(f"last_{work}") / 100)
     return features

@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 
 from statmarts.analytics.seasons import season_totals
 from statmarts.functions.aggregates import sums
-from statmarts.models.fitting import amount, fit_score, years_past_typical_age
+from statmarts.models.fitting import amount, clamp, fit_score, years_past_typical_age
 from statmarts.runtime.scratch import materialize
 from statmarts.schemas import PLAYER_SEASON
 
 # A hitter's form is taken from the current season and this many calendar years before it.
 FORM_YEARS = 3
 
-# More at-bats than one person has in a year. Only a shared id, such as the catch-all, has more.
-FULL_SEASON_AT_BATS = 800
+# How many batting lines one hitter's season may well have.
+USUAL_LINES = 4
 
 
 def projected_home_runs(
@@ -28,7 +28,8 @@ def projected_home_runs(
     by_year = Window.partitionBy("playerid").orderBy("yearid")
     recent = by_year.rangeBetween(-FORM_YEARS, 0)
     has_count = F.col("home_runs").isNotNull()
-    seasons = season_totals(batting, *sums("ab", home_runs="hr")).withColumns(
+    totals = *sums("ab", home_runs="hr"), F.max("ab").alias("longest_line")
+    seasons = season_totals(batting, *totals).withColumns(
         {
             "next_hr": F.sum("home_runs").over(by_year.rangeBetween(1, 1)),
             "form_hr": F.avg("home_runs").over(recent),
@@ -38,14 +39,16 @@ def projected_home_runs(
     regulars = seasons.where((F.col("ab") >= min_at_bats) & has_count)
     births = people.select("playerid", "birthyear")
     regulars = materialize(regulars.join(births, "playerid", "left"), "regulars")
-    # Luck evens out within a shared id, so it changes no more than one hitter and weighs less.
-    scale = FULL_SEASON_AT_BATS / F.greatest("ab", "form_ab", F.lit(FULL_SEASON_AT_BATS))
+    # A season that is spread over very many lines is that of a shared id, such as the catch-all.
+    # It returns to its own form, but neither ages nor regresses to the league, and weighs less.
+    individual = 1 - (1 - clamp(F.try_divide("longest_line", "ab"), 1e-9, 1)) ** USUAL_LINES
+    features = {name: feature * individual for name, feature in _personal_features().items()}
     change = fit_score(
-        LinearRegression(solver="normal", regParam=1e-4),
+        LinearRegression(solver="normal", regParam=1e-9),
         regulars.where((F.col("yearid") < first_year) & F.col("next_hr").isNotNull()),
-        {name: feature * scale for name, feature in _features().items()},
+        features | {"below_form": F.col("form_hr") - F.col("home_runs")},
         label=F.col("next_hr") - F.col("home_runs"),
-        weight=scale * scale,
+        weight=individual,
     )
     predicted = amount(F.col("home_runs") + (0.0 if change is None else change))
     return regulars.where(F.col("yearid") >= first_year).select(
@@ -53,7 +56,7 @@ def projected_home_runs(
     )
 
 
-def _features() -> dict[str, Column]:
+def _personal_features() -> dict[str, Column]:
     form = F.col("form_hr")
     return {
         "home_runs": F.col("home_runs"),

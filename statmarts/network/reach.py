@@ -1,12 +1,10 @@
 """Who is connected to whom through chains of teammates, and how closely."""
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statmarts.marts.players import inductees
-from statmarts.network.memberships import MEMBERSHIP, appearances, memberships
+from statmarts.network.memberships import appearances, memberships
 from statmarts.operators.components import connected_components
 from statmarts.operators.joins import join_summary, stack
 from statmarts.runtime.scratch import Scratch, materialize
@@ -40,25 +38,22 @@ def inductee_distances(batting: DataFrame, halloffame: DataFrame) -> DataFrame:
     """Each player's number of teammate links to the nearest inductee, and who that is.
 
     Of several equally near inductees the lowest id is given; both columns are null if none can be
-    reached. The search spreads from all inductees at once, one link per pass, and each pass reads
-    only the links of players who have not been reached yet.
+    reached. The links are stored once. The search spreads from all inductees at once, one link per
+    pass, and writes only the rosters and players that the pass reaches.
     """
-    is_reached = F.col("nearest_inductee").isNotNull()
     nearest = F.min("nearest_inductee").alias("nearest_inductee")
-    waiting = memberships(batting)
-    frontier = inductees(halloffame).select("playerid", F.col("playerid").alias("nearest_inductee"))
-    found = []
     with Scratch(batting.sparkSession, "distances") as scratch:
-        for distance in itertools.count():
-            links, (reached, left) = scratch.save_counting(
-                join_summary(waiting, frontier, "playerid", "left"), is_reached, ~is_reached
-            )
-            arrivals = links.where(is_reached)
-            found.append(arrivals.withColumn("distance", F.lit(distance).cast("long")))
-            waiting = links.where(~is_reached).select(*MEMBERSHIP)
-            if not (reached and left):
+        links = scratch.save(memberships(batting))
+        reached = inductees(halloffame).selectExpr("playerid", "playerid AS nearest_inductee")
+        frontiers = []
+        while True:
+            frontier, (size,) = scratch.save_counting(reached, F.lit(True))
+            frontiers.append(frontier.withColumn("distance", F.lit(len(frontiers)).cast("long")))
+            if not size:
                 break
-            rosters = arrivals.groupBy(*TEAM_SEASON).agg(nearest)
-            frontier = join_summary(waiting, rosters, TEAM_SEASON).groupBy("playerid").agg(nearest)
-        players = stack(*found, waiting).select("playerid", "distance", "nearest_inductee")
-        return materialize(players.distinct(), "distances")
+            rosters = links.join(frontier, "playerid").groupBy(*TEAM_SEASON).agg(nearest)
+            teammates = links.join(scratch.save(rosters), TEAM_SEASON).groupBy("playerid")
+            # A teammate who was reached before is at most one link nearer.
+            reached = teammates.agg(nearest).join(stack(*frontiers[-2:]), "playerid", "left_anti")
+        players = links.select("playerid").distinct().join(stack(*frontiers), "playerid", "left")
+        return materialize(players.select("playerid", "distance", "nearest_inductee"), "distances")

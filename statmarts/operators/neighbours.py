@@ -34,11 +34,10 @@ def _search(
 ) -> DataFrame:
     """Each spot's ``nearest`` points, widening the radius for spots that have not found enough."""
     is_spot = F.col("rank") == 1
-    count, waiting, *spreads = offered.agg(
-        F.count("*"), F.count_if(is_spot), *map(F.stddev_pop, axes)
-    ).first()
-    # Start where an evenly filled cloud of this spread would hold the wanted number of points.
-    volume = math.prod(max(spread or 0, 1) for spread in spreads)
+    quartiles = [F.percentile_approx(axis, [0.25, 0.75]) for axis in axes]
+    count, waiting, *middles = offered.agg(F.count("*"), F.count_if(is_spot), *quartiles).first()
+    # Start where an even cloud between the quartiles, which no outlier moves, would hold enough.
+    volume = math.prod(max(middle[1] - middle[0], 1) for middle in middles if middle) / 2
     radius = math.ceil((volume * wanted / max(count, 1)) ** (1 / len(axes)))
     enough = F.size("nearest") >= min(wanted, count)
     spots, settled = offered.where(is_spot), []

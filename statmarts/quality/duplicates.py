@@ -11,6 +11,7 @@ from statmarts.runtime.scratch import Scratch, materialize
 
 _BIRTH_DATE = ["birthyear", "birthmonth", "birthday"]
 _BLOCK = [*_BIRTH_DATE, "first"]
+_SPELLING = [*_BLOCK, "last"]
 
 
 def probable_duplicates(people: DataFrame) -> DataFrame:
@@ -20,28 +21,18 @@ def probable_duplicates(people: DataFrame) -> DataFrame:
     Spellings are matched first and ids attached afterwards, so the work follows the number of
     true pairs even if very many persons share a birth date and first name.
     """
-    names = {"first": F.lower(F.trim("namefirst")), "last": F.lower(F.trim("namelast"))}
-    persons = (
-        people.where(all_present(_BIRTH_DATE))
-        .where((F.trim("namefirst") != "") & (F.trim("namelast") != ""))
-        .withColumns(names)
-        .select("playerid", *_BLOCK, "last")
-    )
-    shared_blocks = persons.groupBy(*_BLOCK).count().where(F.col("count") > 1)
-    suspects = materialize(join_summary(persons, shared_blocks, _BLOCK, "left_semi"), "namesakes")
-
-    spelling = [*_BLOCK, "last"]
-    spellings = materialize(suspects.groupBy(*spelling).count(), "spellings")
+    suspects = _suspects(people)
+    spellings = materialize(suspects.groupBy(*_SPELLING).count(), "spellings")
     alike = stack(
-        spellings.where(F.col("count") > 1).select(*spelling, F.col("last").alias("last_b")),
+        spellings.where(F.col("count") > 1).select(*_SPELLING, F.col("last").alias("last_b")),
         within_one_edit(spellings, _BLOCK, "last").withColumnRenamed("last_a", "last"),
     )
-    others = alike.join(spellings, spelling).join(
+    others = alike.join(spellings, _SPELLING).join(
         suspects.withColumnsRenamed({"playerid": "other", "last": "last_b"}), [*_BLOCK, "last_b"]
     )
     differs = F.col("last") != F.col("last_b")
     return (
-        sliced_join(suspects.join(spellings, spelling), others, spelling, "count", "playerid")
+        sliced_join(suspects.join(spellings, _SPELLING), others, _SPELLING, "count", "playerid")
         .where(differs | (F.col("playerid") < F.col("other")))
         .select(
             F.least("playerid", "other").alias("playerid_a"),
@@ -54,9 +45,30 @@ def probable_duplicates(people: DataFrame) -> DataFrame:
 def canonical_ids(people: DataFrame) -> DataFrame:
     """The ids to replace so that each person has one career, each with its ``canonical_id``.
 
-    Probable duplicates are chained into groups, and a group keeps its lowest id.
+    Probable duplicates are chained into groups, and a group keeps its lowest id. Only the lowest id
+    of each spelling takes part in the chaining, so equal registrations are never paired.
     """
-    pairs = probable_duplicates(people).select("playerid_a", "playerid_b")
+    suspects = _suspects(people)
     with Scratch(people.sparkSession, "identities") as scratch:
-        replaced = connected_components(pairs, scratch).toDF("playerid", "canonical_id")
-        return materialize(replaced, "canonical-ids")
+        heads = scratch.save(suspects.groupBy(*_SPELLING).agg(F.min("playerid").alias("node")))
+        links = within_one_edit(heads, _BLOCK, "last")
+        for side in ("last_a", "last_b"):
+            links = links.join(heads.toDF(*_BLOCK, side, f"{side}_head"), [*_BLOCK, side])
+        components = connected_components(links.select("last_a_head", "last_b_head"), scratch)
+        canonical = F.coalesce("component", "node")
+        replaced = suspects.join(heads.join(components, "node", "left"), _SPELLING)
+        replaced = replaced.where(F.col("playerid") != canonical)
+        return materialize(replaced.select("playerid", canonical.alias("canonical_id")), "ids")
+
+
+def _suspects(people: DataFrame) -> DataFrame:
+    """The persons who share their birth date and first name, with their names as compared."""
+    names = {"first": F.lower(F.trim("namefirst")), "last": F.lower(F.trim("namelast"))}
+    persons = (
+        people.where(all_present(_BIRTH_DATE))
+        .where((F.trim("namefirst") != "") & (F.trim("namelast") != ""))
+        .withColumns(names)
+        .select("playerid", *_SPELLING)
+    )
+    shared_blocks = persons.groupBy(*_BLOCK).count().where(F.col("count") > 1)
+    return materialize(join_summary(persons, shared_blocks, _BLOCK, "left_semi"), "namesakes")

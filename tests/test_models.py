@@ -67,6 +67,15 @@ def test_projection_beats_repeating_the_season_without_seeing_the_future(spark,
     assert_same_rows(at_the_time.drop("next_hr"), in_hindsight.drop("next_hr"))
 
 
+def test_a_third_of_all_lines_under_one_id_do_not_spoil_the_projection(spark, small_source):
+    batting, people = read_tables(spark, small_source, "batting", "people")
+    is_shared = F.pmod(F.xxhash64(*batting.columns), F.lit(3)) == 0
+    shared = batting.withColumn("playerid", F.when(is_shared, "all").otherwise(F.col("playerid")))
+    known = projected_home_runs(shared, people).toPandas().dropna()
+    baseline = root_mean_square(known.home_runs - known.next_hr)
+    assert root_mean_square(known.predicted_hr - known.next_hr) <= 0.95 * baseline
+
+
 def test_a_huge_shared_id_does_not_spoil_the_projection(spark, table, small_source):
     batting, people = read_tables(spark, small_source, "batting", "people")
     crowd = [{"playerid": "all", "yearid": y, "ab": 10**7, "hr": 10**5} for y in range(1990, 2020)]
