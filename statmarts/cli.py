@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from statmarts.catalog import all_queries
 from statmarts.errors import InputError
 from statmarts.maintenance.backfill import SalaryYears
+from statmarts.maintenance.compaction import ROWS_PER_FILE, compact
 from statmarts.maintenance.corrections import merge_corrections
 from statmarts.maintenance.editions import split_by_edition
 from statmarts.maintenance.incremental import IncrementalCareerBatting
@@ -19,9 +20,18 @@ from statmarts.maintenance.restatements import clean_batting
 from statmarts.marts.definitions import BUILT_IN_MARTS, Mart
 from statmarts.plans.custom_marts import ScriptMart, SqlMart
 from statmarts.plans.dashboard import DATASETS, refresh_dashboard
-from statmarts.plans.refresh import export_marts, rebuild_marts, refresh, refresh_report, summary
+from statmarts.plans.refresh import (
+    export_marts,
+    rebuild_marts,
+    refresh,
+    refresh_report,
+    stale_exports,
+    summary,
+)
+from statmarts.plans.registry import register_mart, registered_marts, unregister_mart
 from statmarts.plans.staging import stage, stage_deliveries
 from statmarts.quality.audit import audit
+from statmarts.runtime.scratch import released_afterwards
 from statmarts.runtime.session import build_session, isolated_session
 from statmarts.schemas import CORE_TABLES
 from statmarts.sources import open_source, read_table, read_tables
@@ -44,7 +54,7 @@ STREAMS = {
     "correction-activity": LiveCorrectionActivity,
 }
 
-_REPORT_ROWS = 200
+_ALL_ROWS = 2**31 - 2
 
 # Every argument that some command takes.
 _ARGUMENTS = {
@@ -58,10 +68,17 @@ _ARGUMENTS = {
     "name": {"help": "a query that the list command shows"},
     "statement": {"help": "a Spark SQL query"},
     "number": {"type": int, "help": "the load's number, higher than that of every earlier load"},
+    "table": {"help": "a table of the warehouse"},
+    "file": {"type": Path, "help": "a file <mart>.sql with a Spark SQL query"},
+    "mart": {"help": "the name of a registered mart"},
+    "--script": {"action": "store_true", "help": "the file is an SQLite script instead"},
+    "--rows": {"type": int, "default": 100, "help": "show this many rows (%(default)s); 0 for all"},
+    "--rows-per-file": {"type": int, "default": ROWS_PER_FILE, "help": "the size to aim for"},
+    "--exports": {"help": "also list the exports in this folder that no mart has any more"},
     "--tables": {"nargs": "+", "help": "stage only these tables instead of all"},
     "--by-year": {"action": "store_true", "help": "partition the staged tables by year"},
-    "--sql-marts": {"type": Path, "help": "a folder of <mart>.sql files with Spark SQL queries"},
-    "--script-marts": {"type": Path, "help": "a folder of <mart>.sql files with SQLite scripts"},
+    "--sql-marts": {"type": Path, "help": "register this folder of Spark SQL <mart>.sql files"},
+    "--script-marts": {"type": Path, "help": "register this folder of SQLite <mart>.sql scripts"},
     "--run-id": {"help": "a retry with the same id keeps the tables that were finished"},
     "--after-edition": {"type": int, "help": "rebuild only the years that later editions touch"},
     "--every": {"help": "keep running and look for files at this interval, such as '1 minute'"},
@@ -79,7 +96,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        arguments.run(build_session(), arguments)
+        spark = build_session()
+        with released_afterwards(spark):
+            arguments.run(spark, arguments)
     except (InputError, OSError) as error:
         print(f"error: {error}", *getattr(error, "__notes__", []), sep="\n", file=sys.stderr)
         return 1
@@ -100,18 +119,23 @@ def _parser() -> argparse.ArgumentParser:
     add("refresh", _refresh, "source", "warehouse", "exports", *staging, *own_marts)
     add("stage", _stage, "source", "warehouse", *staging)
     add("marts", _marts, "warehouse", "exports", *own_marts)
+    add("register", _register, "warehouse", "file", "--script")
+    add("unregister", _unregister, "warehouse", "mart")
+    add("registered", _registered, "warehouse")
     add("dashboard", _dashboard, "warehouse", "folder")
     add("audit", _audit, "warehouse")
     add("clean", _clean, "warehouse")
     add("correct", _correct, "source", "warehouse", "--by-year")
     add("ingest", _ingest, "files", "warehouse")
-    add("load", _load, "number", "source", "folder")
+    add("append", _append, "source", "warehouse", "table", "--by-year")
+    add("compact", _compact, "warehouse", "table", "--rows-per-file")
+    add("load", _load, "number", "source", "folder", "--rows")
     add("backfill", _backfill, "source", "folder", "--after-edition")
-    add("follow", _follow, "stream", "feeds", "folder", "--every")
+    add("follow", _follow, "stream", "feeds", "folder", "--every", "--rows")
     add("tables", _tables, "warehouse")
-    add("superseded", _superseded, "warehouse")
-    add("sql", _sql, "warehouse", "statement", "--output")
-    add("query", _query, "name", "source", "--output")
+    add("superseded", _superseded, "warehouse", "--exports")
+    add("sql", _sql, "warehouse", "statement", "--output", "--rows")
+    add("query", _query, "name", "source", "--output", "--rows")
     commands.add_parser("list", help="List the named queries.")
     return parser
 
@@ -138,6 +162,23 @@ def _marts(spark: SparkSession, arguments: Arguments) -> None:
     _show_outcome(warehouse, arguments.exports)
 
 
+def _register(spark: SparkSession, arguments: Arguments) -> None:
+    """Have every later refresh build and export a mart of your own."""
+    kind, file = ScriptMart if arguments.script else SqlMart, arguments.file
+    register_mart(Warehouse(spark, arguments.warehouse), kind(file.stem, file.read_text("utf-8")))
+
+
+def _unregister(spark: SparkSession, arguments: Arguments) -> None:
+    """Stop building a registered mart."""
+    unregister_mart(Warehouse(spark, arguments.warehouse), arguments.mart)
+
+
+def _registered(spark: SparkSession, arguments: Arguments) -> None:
+    """Show the registered marts with their SQL."""
+    for mart in registered_marts(Warehouse(spark, arguments.warehouse)):
+        print(f"-- {mart.name}", mart.sql, sep="\n")
+
+
 def _dashboard(spark: SparkSession, arguments: Arguments) -> None:
     """Write the data behind the dashboard from a refreshed warehouse."""
     refresh_dashboard(Warehouse(spark, arguments.warehouse), arguments.folder)
@@ -169,11 +210,24 @@ def _ingest(spark: SparkSession, arguments: Arguments) -> None:
     stage_deliveries(deliveries, Warehouse(spark, arguments.warehouse))
 
 
+def _append(spark: SparkSession, arguments: Arguments) -> None:
+    """Add the rows of a source's table to the staged table of that name."""
+    warehouse = Warehouse(spark, arguments.warehouse, by_year=arguments.by_year)
+    warehouse.append(arguments.table, read_table(spark, arguments.source, arguments.table))
+    warehouse.publish()
+
+
+def _compact(spark: SparkSession, arguments: Arguments) -> None:
+    """Merge the small files of a table that is stored by year."""
+    years = compact(Warehouse(spark, arguments.warehouse), arguments.table, arguments.rows_per_file)
+    print(f"rewrote {len(years)} years")
+
+
 def _load(spark: SparkSession, arguments: Arguments) -> None:
     """Add a delivery of new batting lines to an incrementally kept career batting mart."""
     mart = IncrementalCareerBatting(spark, arguments.folder)
     mart.apply_load(arguments.number, *read_tables(spark, arguments.source, "batting", "people"))
-    mart.read().where(F.col("last_load") == arguments.number).show()
+    _show(mart.read().where(F.col("last_load") == arguments.number), arguments.rows)
 
 
 def _backfill(spark: SparkSession, arguments: Arguments) -> None:
@@ -191,20 +245,22 @@ def _follow(spark: SparkSession, arguments: Arguments) -> None:
     """Run a streaming job over the files that have arrived since it last ran."""
     job = STREAMS[arguments.stream](spark, arguments.folder, arguments.every)
     job.follow(arguments.feeds).awaitTermination()
-    job.read().show()
+    _show(job.read(), arguments.rows)
 
 
 def _tables(spark: SparkSession, arguments: Arguments) -> None:
-    """List the published tables with their layer, row count and folder."""
+    """List the published tables with their layer, row count and folders."""
     warehouse = Warehouse(spark, arguments.warehouse)
     for table in warehouse.tables():
-        folder = warehouse.folder(table.name)
-        print(f"{table.name:28} {table.layer:10} {table.row_count:>17,}  {folder}")
+        folders = (f"{warehouse.location}/{table.name}/{part}" for part in table.parts)
+        print(f"{table.name:28} {table.layer:10} {table.row_count:>17,} ", *folders)
 
 
 def _superseded(spark: SparkSession, arguments: Arguments) -> None:
     """List the warehouse folders that no published table uses."""
-    for folder in Warehouse(spark, arguments.warehouse).superseded_folders():
+    warehouse = Warehouse(spark, arguments.warehouse)
+    exports = stale_exports(warehouse, arguments.exports) if arguments.exports else []
+    for folder in warehouse.superseded_folders() + exports:
         print(folder)
 
 
@@ -212,7 +268,7 @@ def _sql(spark: SparkSession, arguments: Arguments) -> None:
     """Run a Spark SQL query over the warehouse's tables."""
     session = isolated_session(spark)
     Warehouse(spark, arguments.warehouse).create_views(session)
-    _deliver(session.sql(arguments.statement), arguments.output)
+    _deliver(session.sql(arguments.statement), arguments)
 
 
 def _query(spark: SparkSession, arguments: Arguments) -> None:
@@ -220,7 +276,7 @@ def _query(spark: SparkSession, arguments: Arguments) -> None:
     query = all_queries().get(arguments.name)
     if query is None:
         raise InputError(f"there is no query {arguments.name}; see the list command")
-    _deliver(query(spark, arguments.source), arguments.output)
+    _deliver(query(spark, arguments.source), arguments)
 
 
 def _all_marts(arguments: Arguments) -> list[Mart]:
@@ -232,15 +288,15 @@ def _all_marts(arguments: Arguments) -> list[Mart]:
     return marts
 
 
-def _deliver(rows: DataFrame, output: str | None) -> None:
-    if output:
-        rows.write.parquet(output)
+def _deliver(rows: DataFrame, arguments: Arguments) -> None:
+    if arguments.output:
+        rows.write.parquet(arguments.output)
     else:
-        rows.show()
+        _show(rows, arguments.rows)
 
 
-def _show(report: DataFrame) -> None:
-    report.show(_REPORT_ROWS, truncate=60)
+def _show(report: DataFrame, rows: int = 0) -> None:
+    report.show(rows or _ALL_ROWS, truncate=False)
 
 
 def _show_outcome(warehouse: Warehouse, exports: str) -> None:

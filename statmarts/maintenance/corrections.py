@@ -1,14 +1,16 @@
 """Applying the feed of corrections to the staged batting table."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statmarts.functions.aggregates import sums
 from statmarts.functions.predicates import all_present
 from statmarts.operators.joins import stack
-from statmarts.runtime.scratch import Scratch
-from statmarts.schemas import LINE_KEY, column_types
-from statmarts.storage.warehouse import QUARANTINE, STAGED, Warehouse
+from statmarts.runtime.scratch import Scratch, materialize
+from statmarts.schemas import LINE_KEY, column_types, quoted
+from statmarts.storage.warehouse import QUARANTINE, TAKEN_OUT, Warehouse
 
 UPSERT, DELETE = "upsert", "delete"
 INVALID_CORRECTIONS = "invalid_corrections"
@@ -42,24 +44,26 @@ def winning_corrections(corrections: DataFrame) -> DataFrame:
     return winners.select(*LINE_KEY, "winner.*")
 
 
-def apply_corrections(batting: DataFrame, winners: DataFrame) -> DataFrame:
-    """Batting with all rows of each corrected key removed or replaced by the one corrected line.
+def mark_corrected(batting: DataFrame, winners: DataFrame) -> DataFrame:
+    """Batting with a flag on all rows of each corrected key."""
+    corrected = winners.select(*LINE_KEY, F.lit(True).alias(TAKEN_OUT))
+    marked = batting.join(corrected, LINE_KEY, "left").fillna(False, TAKEN_OUT)
+    return marked.select(*map(quoted, batting.columns), TAKEN_OUT)
+
 
-    ``origin`` says whether a row was ``kept``, ``updated`` or ``inserted``, compared with the table
-    before any merge. A corrected line comes from no edition of the source, so that column is null.
+def corrected_lines(winners: DataFrame, removed: DataFrame) -> DataFrame:
+    """The line of each winning upsert, with the columns of the ``removed`` rows and its ``origin``.
+
+    That is ``updated`` or ``inserted``, compared with the table before any merge; the source's own
+    lines have none. A corrected line comes from no edition of the source, so that column is null.
     """
-    if "origin" not in batting.columns:
-        batting = batting.withColumn("origin", F.lit("kept"))
+    if "origin" not in removed.columns:
+        removed = removed.withColumn("origin", F.lit(None).cast("string"))
+    original = removed.where(~F.col("origin").eqNullSafe("inserted"))
+    updated = original.select(*LINE_KEY, F.lit("updated").alias("origin")).distinct()
     upserts = winners.where(F.col("op") == UPSERT).select(*LINE_KEY, *LINE_VALUES)
-    replaced = (
-        batting.where(F.col("origin") != "inserted")
-        .select(*LINE_KEY)
-        .distinct()
-        .join(upserts, LINE_KEY, "left_semi")
-        .withColumn("origin", F.lit("updated"))
-    )
-    corrected = upserts.join(replaced, LINE_KEY, "left").fillna("inserted", "origin")
-    return stack(batting.join(winners, LINE_KEY, "left_anti"), corrected).to(batting.schema)
+    lines = upserts.join(updated, LINE_KEY, "left").fillna("inserted", "origin")
+    return lines.to(removed.schema)
 
 
 def career_effects(batting: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -67,34 +71,28 @@ def career_effects(batting: DataFrame, corrections: DataFrame) -> DataFrame:
 
     Unknown counts are taken as 0. Players whom the feed leaves as they are have no row.
     """
-    counts = ("ab", "h", "hr")
-    present = batting.groupBy(*LINE_KEY).agg(
-        F.count("*").alias("old_lines"), *sums(**{f"old_{count}": count for count in counts})
-    )
-
-    def change(figure: str) -> Column:
-        added = F.when(F.col("op") == UPSERT, F.col(figure))
-        return F.sum(F.zeroifnull(added) - F.zeroifnull(f"old_{figure}")).alias(f"{figure}_change")
-
-    effects = (
-        winning_corrections(corrections)
-        .withColumn("lines", F.lit(1))
-        .join(present, LINE_KEY, "left")
-        .groupBy("playerid")
-        .agg(*map(change, ("lines", *counts)))
+    winners = materialize(winning_corrections(corrections), "winners")
+    changes = stack(
+        winners.where(F.col("op") == UPSERT).withColumn("sign", F.lit(1)),
+        batting.join(winners, LINE_KEY, "left_semi").withColumn("sign", F.lit(-1)),
     )
+    amounts = {f"{c}_change": F.col("sign") * F.zeroifnull(c) for c in ("ab", "h", "hr")}
+    effects = changes.groupBy("playerid").agg(*sums(lines_change="sign", **amounts))
     return effects.where(F.greatest(*map(F.abs, effects.columns[1:])) > 0)
 
 
 def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> None:
     """Merge the feed into the warehouse's ``batting``, and quarantine its invalid corrections.
 
+    Batting is read and joined once; if it is stored by year, only in the years that are corrected.
     Pass the whole feed to date: the table does not remember when its lines were issued. Both
     tables are published together, so a merge that stops changes nothing and can be run again.
     """
     rejected = corrections.withColumn("reason", rejection_reason()).dropna(subset="reason")
     with Scratch(warehouse.spark, "corrections") as scratch:
         winners = scratch.save(winning_corrections(corrections))
-        warehouse.write("batting", apply_corrections(warehouse.read("batting"), winners), STAGED)
+        years = {row.yearid for row in winners.select("yearid").distinct().collect()}
+        removed = warehouse.take_out("batting", years, partial(mark_corrected, winners=winners))
+        warehouse.append("batting", corrected_lines(winners, removed))
     warehouse.write(INVALID_CORRECTIONS, rejected.distinct(), QUARANTINE)
     warehouse.publish()

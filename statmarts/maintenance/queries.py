@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from statmarts.maintenance.backfill import SalaryYears
+from statmarts.maintenance.compaction import compact, files_by_year
 from statmarts.maintenance.corrections import career_effects, merge_corrections
 from statmarts.maintenance.editions import pitching_changes, split_by_edition
 from statmarts.maintenance.incremental import IncrementalCareerBatting
@@ -25,10 +26,25 @@ def batting_latest_lines(spark: SparkSession, source: str) -> DataFrame:
 
 def merge_batting_corrections(spark: SparkSession, source: str) -> DataFrame:
     """Staged batting after the feed of corrections has been merged into it."""
-    warehouse, opened = scratch_warehouse(spark), open_source(spark, source)
+    warehouse, opened = scratch_warehouse(spark, by_year=True), open_source(spark, source)
     stage(opened, warehouse, ["batting"])
     merge_corrections(warehouse, opened.read("batting_corrections"))
-    return warehouse.read("batting").select(*LINE_KEY, "ab", "h", "hr", "origin")
+    merged = warehouse.read("batting").fillna("kept", "origin")
+    return merged.select(*LINE_KEY, "ab", "h", "hr", "origin")
+
+
+def compact_staged_table(
+    spark: SparkSession, source: str, editions: Sequence[int] = (2016, 2017, 2018)
+) -> DataFrame:
+    """Each year's rows and files after batting is loaded by edition, and compacted twice."""
+    warehouse = scratch_warehouse(spark, by_year=True)
+    loads = split_by_edition(read_table(spark, source, "batting"), editions)
+    for since_compaction in (loads[:-1], loads[-1:]):
+        for lines in since_compaction:
+            warehouse.append("batting", lines)
+            warehouse.publish()
+        compact(warehouse, "batting")
+    return files_by_year(warehouse.read_with_files("batting"), at_bats="ab", home_runs="hr")
 
 
 def correction_impact(spark: SparkSession, source: str) -> DataFrame:

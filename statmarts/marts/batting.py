@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from statmarts.functions.aggregates import sums
 from statmarts.functions.metrics import batting_average, slash_line
 from statmarts.marts.careers import career_totals
-from statmarts.marts.players import inductees, with_names
+from statmarts.marts.players import inductees, inductions, with_names
+from statmarts.operators.joins import sieve
 from statmarts.operators.ranking import top_ranked
 
 # The career mart's first year, and the at-bats that qualify for it.
@@ -33,6 +34,26 @@ BATTING_TOTALS = {
     "triples": "h3b",
     "stolen_bases": "sb",
 }
+ALL_TIME_TOTALS = {"at_bats": "ab", "hits": "h", "career_hr": "hr", "career_rbi": "rbi"}
+
+_SPAN = ("debut_year", "final_year", "seasons")
+
+
+def batting_careers(batting: DataFrame, people: DataFrame) -> DataFrame:
+    """What all three batting marts need of each registered player, from one aggregate.
+
+    The figures since 1950 are prefixed ``modern_``.
+    """
+    is_modern = F.col("yearid") >= MODERN_BATTING_FROM
+    modern = {f"modern_{total}": F.when(is_modern, F.col(c)) for total, c in BATTING_TOTALS.items()}
+    totals = sums(**ALL_TIME_TOTALS, **modern)
+    return with_names(career_totals(batting, *totals, modern_from=MODERN_BATTING_FROM), people)
+
+
+def modern_careers(careers: DataFrame) -> DataFrame:
+    """The career batting mart, from :func:`batting_careers`."""
+    modern = [F.col(f"modern_{name}").alias(name) for name in (*_SPAN, *BATTING_TOTALS)]
+    return qualified_careers(careers.select("playerid", "player_name", *modern))
 
 
 def career_batting(
@@ -50,10 +71,9 @@ def qualified_careers(
     careers: DataFrame, min_at_bats: int = CAREER_AT_BATS, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The career batting mart, from every registered player's name, span and totals."""
-    span = ("debut_year", "final_year", "seasons")
     return (
         careers.where(F.col("at_bats") >= min_at_bats)
-        .select("playerid", "player_name", *span, *BATTING_TOTALS, *keep)
+        .select("playerid", "player_name", *_SPAN, *BATTING_TOTALS, *keep)
         .withColumns(slash_line())
     )
 
@@ -88,20 +108,31 @@ def hof_batters(
     doubled totals, also for the at-bat threshold. The totals are multiplied here rather than the
     rows, which keeps the join one to one.
     """
-    careers = career_totals(batting, *sums("ab", "h", "hr", "rbi"))
+    cohort = inductions(halloffame, category)
+    careers = career_totals(sieve(batting, cohort, "playerid"), *sums(**ALL_TIME_TOTALS))
+    named = with_names(careers, sieve(people, cohort, "playerid"))
+    return inducted_careers(named, halloffame, category, min_at_bats)
+
+
+def inducted_careers(
+    careers: DataFrame,
+    halloffame: DataFrame,
+    category: str = "Player",
+    min_at_bats: int = LEADER_AT_BATS,
+) -> DataFrame:
+    """The Hall of Fame mart, from named all-time totals."""
     times = F.col("inductions")
     return (
-        with_names(inductees(halloffame, category), people)
-        .join(careers, "playerid")
-        .where(F.col("ab") * times >= min_at_bats)
+        careers.join(inductees(halloffame, category), "playerid")
+        .where(F.col("at_bats") * times >= min_at_bats)
         .select(
             "player_name",
             "inducted_year",
             F.lit(category).alias("category"),
-            (F.col("hr") * times).alias("career_hr"),
-            (F.col("h") * times).alias("career_hits"),
-            (F.col("rbi") * times).alias("career_rbi"),
-            batting_average("h", "ab").alias("batting_avg"),
+            (F.col("career_hr") * times).alias("career_hr"),
+            (F.col("hits") * times).alias("career_hits"),
+            (F.col("career_rbi") * times).alias("career_rbi"),
+            batting_average().alias("batting_avg"),
             "seasons",
         )
     )

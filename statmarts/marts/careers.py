@@ -9,31 +9,32 @@ from statmarts.functions.aggregates import bit_mask
 _MASK_STARTS = range(1856, 2048, 64)
 
 
-def career_totals(lines: DataFrame, *totals: Column) -> DataFrame:
+def career_totals(lines: DataFrame, *totals: Column, modern_from: int | None = None) -> DataFrame:
     """Per player: ``debut_year``, ``final_year``, distinct ``seasons`` and the given totals.
 
+    With ``modern_from``, the same three also for the years from then on, prefixed ``modern_``.
+
     ``count_distinct`` would shuffle one row per player and year, which is nearly the whole table.
     With one bit per year, each task reduces a career to a single row first. Only years outside the
     masks are counted the slow way; where there are none, that reads just the Parquet footers.
     """
     year = F.col("yearid")
+    eras = {"": year}
+    if modern_from is not None:
+        eras["modern_"] = F.when(year >= modern_from, year)
+    spans, stray_counts, seasons = [], [], {}
+    for prefix, years in eras.items():
+        masked = sum(F.bit_count(bit_mask(years, start)) for start in _MASK_STARTS)
+        span = {"debut_year": F.min(years), "final_year": F.max(years), "seasons": masked}
+        spans += [figure.alias(prefix + name) for name, figure in span.items()]
+        stray_counts.append(F.count(years).alias(f"{prefix}strays"))
+        seasons[f"{prefix}seasons"] = F.col(f"{prefix}seasons") + F.zeroifnull(f"{prefix}strays")
+
     lines = lines.where(F.col("playerid").isNotNull())
-    careers = lines.groupBy("playerid").agg(
-        F.min(year).alias("debut_year"),
-        F.max(year).alias("final_year"),
-        sum(F.bit_count(bit_mask(year, start)) for start in _MASK_STARTS).alias("seasons"),
-        *totals,
-    )
-    strays = (
-        lines.where((year < _MASK_STARTS.start) | (year >= _MASK_STARTS.stop))
-        .groupBy("playerid")
-        .agg(F.count_distinct(year).alias("stray_years"))
-    )
-    return (
-        careers.join(strays, "playerid", "left")
-        .withColumn("seasons", F.col("seasons") + F.zeroifnull("stray_years"))
-        .drop("stray_years")
-    )
+    careers = lines.groupBy("playerid").agg(*spans, *totals)
+    strays = lines.where((year < _MASK_STARTS.start) | (year >= _MASK_STARTS.stop))
+    strays = strays.select("playerid", "yearid").distinct().groupBy("playerid").agg(*stray_counts)
+    return careers.join(strays, "playerid", "left").withColumns(seasons).select(*careers.columns)
 
 
 def span_of_years(years: str) -> dict[str, Column]:

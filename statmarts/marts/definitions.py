@@ -1,24 +1,38 @@
 """What a mart is, and the list of built-in ones."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 
-from statmarts.marts.batting import career_batting, hof_batters, hr_leaders
+from statmarts.marts.batting import (
+    career_batting,
+    hof_batters,
+    hr_leaders,
+    inducted_careers,
+    leaderboard,
+    modern_careers,
+)
 from statmarts.marts.pitching import ERA_ORDER, career_pitching
 from statmarts.marts.salaries import salary_by_year, top_salaries
 from statmarts.marts.teams import team_wins_by_decade
 from statmarts.storage.warehouse import AS_WRITTEN, Warehouse
 
+CAREER_INPUTS = ("batting", "people")
+
 
 class Mart(Protocol):
-    """A named table that a refresh rebuilds in full from other tables of the warehouse."""
+    """A named table that a refresh rebuilds in full from other tables of the warehouse.
+
+    ``definition`` changes whenever the query does. Without one, a retry always rebuilds the mart.
+    """
 
     name: str
     reads: Collection[str]
     order_by: Sequence[str]
+    definition: str | None
 
     def query(self, warehouse: Warehouse) -> DataFrame:
         """The mart's rows, given the present tables of the warehouse."""
@@ -26,30 +40,57 @@ class Mart(Protocol):
 
 @dataclass(frozen=True)
 class FunctionMart:
-    """A mart computed by a function that takes the tables named in ``reads``, in that order."""
+    """A mart computed by a function that takes the tables named in ``reads``, in that order.
+
+    ``from_careers`` gives the same rows from :func:`~statmarts.marts.batting.batting_careers` and
+    the tables other than batting and people, so that several marts can share that aggregate.
+    """
 
     name: str
     compute: Callable[..., DataFrame]
     reads: Sequence[str]
     order_by: Sequence[str] = AS_WRITTEN
+    from_careers: Callable[..., DataFrame] | None = None
+    definition: str | None = None
 
     def query(self, warehouse: Warehouse) -> DataFrame:
         return self.compute(*map(warehouse.read, self.reads))
 
+    def query_careers(self, careers: DataFrame, read: Callable[[str], DataFrame]) -> DataFrame:
+        return self.from_careers(careers, *(read(t) for t in self.reads if t not in CAREER_INPUTS))
 
-CAREER_BATTING = FunctionMart(
-    "mart_career_batting", career_batting, ("batting", "people"), ("home_runs desc", "playerid")
+
+def sharing_careers(marts: Iterable[Mart]) -> list[FunctionMart]:
+    """The marts that gain from sharing one aggregate of batting: none, or at least two."""
+    able = [mart for mart in marts if isinstance(mart, FunctionMart) and mart.from_careers]
+    return able if len(able) > 1 else []
+
+
+_built_in = partial(FunctionMart, definition="built in")
+
+CAREER_BATTING = _built_in(
+    "mart_career_batting",
+    career_batting,
+    CAREER_INPUTS,
+    ("home_runs desc", "playerid"),
+    modern_careers,
+)
+HR_LEADERS = _built_in(
+    "mart_hr_leaders",
+    hr_leaders,
+    CAREER_INPUTS,
+    ("rank",),
+    lambda careers: leaderboard(careers).drop("playerid"),
 )
-HR_LEADERS = FunctionMart("mart_hr_leaders", hr_leaders, ("batting", "people"), ("rank",))
-SALARY_BY_YEAR = FunctionMart("mart_salary_by_year", salary_by_year, ("salaries",), ("yearid",))
-TOP_SALARIES = FunctionMart("mart_top_salaries", top_salaries, ("salaries", "people"), ("rank",))
-TEAM_WINS_BY_DECADE = FunctionMart(
+SALARY_BY_YEAR = _built_in("mart_salary_by_year", salary_by_year, ("salaries",), ("yearid",))
+TOP_SALARIES = _built_in("mart_top_salaries", top_salaries, ("salaries", "people"), ("rank",))
+TEAM_WINS_BY_DECADE = _built_in(
     "mart_team_wins_by_decade",
     team_wins_by_decade,
     ("teams",),
     ("decade desc", "total_wins desc", "franchid"),
 )
-HOF_BATTERS = FunctionMart(
+HOF_BATTERS = _built_in(
     "mart_hof_batters",
     hof_batters,
     ("halloffame", "people", "batting"),
@@ -63,8 +104,9 @@ HOF_BATTERS = FunctionMart(
         "batting_avg",
         "seasons",
     ),
+    inducted_careers,
 )
-CAREER_PITCHING = FunctionMart(
+CAREER_PITCHING = _built_in(
     "mart_career_pitching", career_pitching, ("pitching", "people"), ERA_ORDER
 )
 

@@ -2,16 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from statmarts.marts.definitions import FunctionMart
+from statmarts.marts.batting import batting_careers
+from statmarts.marts.definitions import CAREER_INPUTS, FunctionMart, sharing_careers
+from statmarts.runtime.scratch import materialize
 from statmarts.sources import read_tables
 from statmarts.storage.warehouse import MART, Warehouse
 
 
 def compute_marts(spark: SparkSession, source: str, *marts: FunctionMart) -> list[DataFrame]:
-    """Marts as unevaluated queries, of which Spark computes only the columns that are used."""
+    """Marts as unevaluated queries, of which Spark computes only the columns that are used.
+
+    If several of them aggregate batting, that is done once, right away.
+    """
     names = sorted({name for mart in marts for name in mart.reads})
     tables = dict(zip(names, read_tables(spark, source, *names)))
-    return [mart.compute(*(tables[name] for name in mart.reads)) for mart in marts]
+    if sharing := sharing_careers(marts):
+        careers = materialize(batting_careers(*map(tables.get, CAREER_INPUTS)), "careers")
+    return [
+        mart.query_careers(careers, tables.get)
+        if mart in sharing
+        else mart.compute(*map(tables.get, mart.reads))
+        for mart in marts
+    ]
 
 
 def store_mart(mart: FunctionMart, source: str, warehouse: Warehouse) -> DataFrame:

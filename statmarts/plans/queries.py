@@ -18,12 +18,13 @@ from statmarts.operators.ranking import sort_keys
 from statmarts.plans.custom_marts import ScriptMart, SqlMart
 from statmarts.plans.dashboard import plotted_points, refresh_dashboard
 from statmarts.plans.refresh import inventory, rebuild, refresh, refresh_report
+from statmarts.plans.registry import register_mart
 from statmarts.plans.staging import DELIVERED_BATTING, REJECTED_LINES, stage, stage_deliveries
 from statmarts.runtime.scratch import new_folder
 from statmarts.runtime.session import concurrently
 from statmarts.schemas import CORE_TABLES, SCHEMAS
 from statmarts.sources import open_source, read_table, read_tables
-from statmarts.sources.deliveries import OK
+from statmarts.sources.deliveries import OK, lines_of_texts
 from statmarts.storage import csv_export
 from statmarts.storage.warehouse import MART, Warehouse, scratch_warehouse
 
@@ -105,7 +106,7 @@ def export_marts_csv(spark: SparkSession, source: str) -> DataFrame:
 def ingest_csv_files(spark: SparkSession, source: str) -> DataFrame:
     """Stage the delivered CSV files, and account for each of their lines."""
     warehouse = scratch_warehouse(spark)
-    stage_deliveries(read_table(spark, source, "batting_files"), warehouse)
+    stage_deliveries(lines_of_texts(read_table(spark, source, "batting_files")), warehouse)
     staged = warehouse.read(DELIVERED_BATTING).withColumn("status", F.lit(OK))
     return stack(staged, warehouse.read(REJECTED_LINES)).select(
         "file_name", "line_no", "status", "playerid", "yearid", "ab", "h", "h2b", "h3b", "hr"
@@ -115,8 +116,8 @@ def ingest_csv_files(spark: SparkSession, source: str) -> DataFrame:
 def custom_sql_mart(spark: SparkSession, source: str) -> DataFrame:
     """Refresh with the example of a user's SQL mart, power by country, and return that mart."""
     warehouse, exports = scratch_warehouse(spark), new_folder(spark, "exports")
-    marts = [*SqlMart.from_folder(EXAMPLE_MARTS / "queries"), CAREER_BATTING]
-    refresh(open_source(spark, source), warehouse, exports, marts, tables=CAREER_BATTING.reads)
+    register_mart(warehouse, *SqlMart.from_folder(EXAMPLE_MARTS / "queries"))
+    refresh(open_source(spark, source), warehouse, exports, [CAREER_BATTING], CAREER_BATTING.reads)
     return warehouse.read_ordered("mart_power_by_country")
 
 

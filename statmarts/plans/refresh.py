@@ -1,18 +1,30 @@
 """The main job: stage a source, rebuild the marts, export them and deliver the summary."""
 
 import logging
-from collections.abc import Sequence
-from functools import partial
+import threading
+from collections.abc import Callable, Sequence
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statmarts.errors import InvalidMartError
-from statmarts.marts.definitions import BUILT_IN_MARTS, HR_LEADERS, SALARY_BY_YEAR, Mart
+from statmarts.marts.batting import batting_careers
+from statmarts.marts.definitions import (
+    BUILT_IN_MARTS,
+    CAREER_INPUTS,
+    HR_LEADERS,
+    SALARY_BY_YEAR,
+    Mart,
+    sharing_careers,
+)
 from statmarts.operators.counting import by_table, row_counts
 from statmarts.operators.joins import stack
+from statmarts.plans.registry import registered_marts, remember
 from statmarts.plans.staging import write_snapshot
 from statmarts.reports.summary import salaries_in_years, top_home_runs
+from statmarts.runtime import files
+from statmarts.runtime.scratch import Scratch
 from statmarts.runtime.session import concurrently
 from statmarts.sources import Source
 from statmarts.storage.csv_export import count_records, export_csv
@@ -35,6 +47,7 @@ def refresh(
 ) -> None:
     """Rebuild the warehouse from the source, then export every mart and the summary as CSV.
 
+    The registered marts are built along with ``marts``, of which those given as SQL are registered.
     If the job fails at any point, running it again is all that is needed.
     """
     rebuild(source, warehouse, marts, tables)
@@ -51,15 +64,20 @@ def rebuild(
 
     Readers therefore never see marts of one edition beside the tables of another.
     """
-    groups = build_order(marts)
+    groups = _planned(warehouse, marts)
     write_snapshot(source, warehouse, tables)
     _write_marts(warehouse, groups)
     warehouse.publish()
 
 
 def rebuild_marts(warehouse: Warehouse, marts: Sequence[Mart] = BUILT_IN_MARTS) -> None:
-    """Replace marts from the tables that are staged already, as is due after corrections."""
-    _write_marts(warehouse, build_order(marts))
+    """Replace the marts from the tables that are staged already, as is due after corrections.
+
+    A mart that is neither listed nor registered leaves the warehouse rather than going stale.
+    """
+    groups = _planned(warehouse, marts)
+    warehouse.clear(MART)
+    _write_marts(warehouse, groups)
     warehouse.publish()
 
 
@@ -69,6 +87,16 @@ def export_marts(warehouse: Warehouse, exports: str) -> None:
     datasets |= summary(warehouse)
     concurrently(warehouse.spark, lambda name: export_csv(datasets[name], exports, name), datasets)
     log.info("exported %s to %s", ", ".join(datasets), exports)
+    for folder in stale_exports(warehouse, exports):
+        log.warning("%s belongs to no current mart", folder)
+
+
+def stale_exports(warehouse: Warehouse, exports: str) -> list[str]:
+    """Exports of marts that have left the warehouse. Removing them is left to their owner."""
+    current = {*warehouse.table_names(MART), *summary(warehouse)}
+    pattern = f"{files.literal_pattern(exports)}/*/{files.COMPLETE_MARKER}"
+    folders = [marker.rpartition("/")[0] for marker in files.find(warehouse.spark, pattern)]
+    return [folder for folder in folders if folder.rpartition("/")[2] not in current]
 
 
 def build_order(marts: Sequence[Mart]) -> list[list[Mart]]:
@@ -118,15 +146,39 @@ def refresh_report(warehouse: Warehouse, exports: str) -> DataFrame:
     return inventory(warehouse).join(by_table(exported), "table_name", "left")
 
 
+def _planned(warehouse: Warehouse, marts: Sequence[Mart]) -> list[list[Mart]]:
+    remember(warehouse, marts)
+    return build_order([*marts, *registered_marts(warehouse)])
+
+
 def _write_marts(warehouse: Warehouse, groups: list[list[Mart]]) -> None:
-    for group in groups:
-        for table in concurrently(warehouse.spark, partial(_prepare, warehouse), group):
-            warehouse.replace(table)
+    """The first mart that needs the careers stores them, while the unrelated marts get on."""
+    sharing, first_use = sharing_careers(sum(groups, [])), threading.Lock()
+    with Scratch(warehouse.spark, "careers") as scratch:
+        careers = cache(lambda: scratch.save(batting_careers(*map(warehouse.read, CAREER_INPUTS))))
+
+        def rows_of(mart: Mart) -> DataFrame:
+            if mart not in sharing:
+                return mart.query(warehouse)
+            with first_use:
+                return mart.query_careers(careers(), warehouse.read)
+
+        prepare = partial(_prepare, warehouse, rows_of)
+        for group in groups:
+            for table in concurrently(warehouse.spark, prepare, group):
+                warehouse.replace(table)
+
+
+def _prepare(warehouse: Warehouse, rows_of: Callable[[Mart], DataFrame], mart: Mart) -> StoredTable:
+    def origin() -> list | None:
+        inputs = [warehouse.fingerprint(t) for t in warehouse.table_names() if t in mart.reads]
+        return [mart.definition, mart.order_by, inputs] if mart.definition else None
 
+    def build() -> StoredTable:
+        return warehouse.prepare(mart.name, rows_of(mart), MART, mart.order_by)
 
-def _prepare(warehouse: Warehouse, mart: Mart) -> StoredTable:
     try:
-        return warehouse.prepare(mart.name, mart.query(warehouse), MART, mart.order_by)
+        return warehouse.resumable(mart.name, origin, build)
     except Exception as error:
         error.add_note(f"The refresh stopped at {mart.name}; nothing was published.")
         raise

@@ -1,6 +1,7 @@
 """Bringing raw records into the warehouse."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,15 +11,15 @@ from statmarts.runtime.scratch import Scratch
 from statmarts.runtime.session import concurrently
 from statmarts.schemas import CORE_TABLES
 from statmarts.sources import Source
-from statmarts.sources.deliveries import OK, parse_batting_files
-from statmarts.storage.warehouse import QUARANTINE, STAGED, Warehouse
+from statmarts.sources.deliveries import OK, parse_batting_lines
+from statmarts.storage.warehouse import QUARANTINE, STAGED, StoredTable, Warehouse
 
 DELIVERED_BATTING = "delivered_batting"
 REJECTED_LINES = "rejected_batting_lines"
 
 
 def stage(source: Source, warehouse: Warehouse, tables: Sequence[str] | None = None) -> None:
-    """Replace everything in the warehouse with a checked snapshot of the source."""
+    """Replace all tables of the warehouse with a checked snapshot of the source."""
     write_snapshot(source, warehouse, tables)
     warehouse.publish()
 
@@ -33,23 +34,28 @@ def write_snapshot(source: Source, warehouse: Warehouse, tables: Sequence[str] |
     if missing:
         raise MissingTableError(missing, source.location)
 
-    def copy(name: str) -> None:
+    def checked_copy(name: str) -> StoredTable:
         warehouse.write(name, source.read(name), STAGED)
         if name == "people":
             _check_unique_ids(warehouse.read(name))
+        return warehouse.table(name)
+
+    def take(name: str) -> None:
+        origin, build = partial(source.fingerprint, name), partial(checked_copy, name)
+        warehouse.replace(warehouse.resumable(name, origin, build))
 
     warehouse.clear()
-    concurrently(warehouse.spark, copy, tables or available)
+    concurrently(warehouse.spark, take, tables or available)
 
 
-def stage_deliveries(deliveries: DataFrame, warehouse: Warehouse) -> None:
+def stage_deliveries(delivered: DataFrame, warehouse: Warehouse) -> None:
     """Stage the good lines of delivered CSV files, and quarantine the rest with their raw text.
 
-    Both tables are replaced, so pass all files to date.
+    Both tables are replaced, so pass the lines of all files to date.
     """
     is_good = F.col("status") == OK
     with Scratch(warehouse.spark, "deliveries") as scratch:
-        lines = scratch.cache(parse_batting_files(deliveries))
+        lines = scratch.cache(parse_batting_lines(delivered))
         good = lines.where(is_good).drop("status", "raw_text")
         bad = lines.where(~is_good).select("file_name", "line_no", "status", "raw_text")
         warehouse.write(DELIVERED_BATTING, good, STAGED)

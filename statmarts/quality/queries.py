@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from statmarts.quality.audit import audit
 from statmarts.quality.duplicates import canonical_ids, probable_duplicates
 from statmarts.quality.funnel import career_funnels
+from statmarts.quality.profile import column_profiles
 from statmarts.quality.reconciliation import reconcile_records
 from statmarts.schemas import CORE_TABLES
 from statmarts.sources import read_table, read_tables
@@ -17,6 +18,11 @@ def source_quality_audit(spark: SparkSession, source: str) -> DataFrame:
     return audit(tables, scratch_warehouse(spark))
 
 
+def source_column_profile(spark: SparkSession, source: str) -> DataFrame:
+    """Every source column's number of values and distinct values, its commonest one and range."""
+    return column_profiles(dict(zip(CORE_TABLES, read_tables(spark, source, *CORE_TABLES))))
+
+
 def team_record_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Teams' wins and losses checked against their pitchers'."""
     return reconcile_records(*read_tables(spark, source, "teams", "pitching"))

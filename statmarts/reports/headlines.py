@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statmarts.functions.text import count_label, millions_label
+from statmarts.marts.batting import CAREER_AT_BATS, LEADER_AT_BATS
 from statmarts.marts.pitching import ERA_ORDER
+from statmarts.marts.players import inductees
 from statmarts.operators.joins import stack
 from statmarts.operators.ranking import first_rows
 
@@ -26,11 +28,36 @@ def stat_cards(
     career_pitching: DataFrame,
 ) -> DataFrame:
     """Six headline figures as display text; null where there is nothing to show."""
-    first_year, last_year = F.min("yearid").cast("string"), F.max("yearid").cast("string")
-    figures = stack(
+    batting_cards = stack(
         career_batting.agg(count_label(F.count("*")).alias("qualified_batters")),
         hof_batters.agg(count_label(F.count("*")).alias("hof_batters")),
         hr_leaders.where(F.col("rank") == 1).select(F.col("player_name").alias("hr_leader")),
+    )
+    return _with_other_cards(batting_cards, salary_by_year, career_pitching)
+
+
+def stat_cards_from_careers(
+    careers: DataFrame, halloffame: DataFrame, salary_by_year: DataFrame, career_pitching: DataFrame
+) -> DataFrame:
+    """The :func:`stat_cards` without the batting marts, in one pass over the batting careers."""
+    at_bats, home_runs = F.col("at_bats"), F.col("career_hr")
+    place = F.struct(home_runs.isNull(), -home_runs, "playerid", "player_name")
+    cards = {
+        "qualified_batters": count_label(F.count_if(F.col("modern_at_bats") >= CAREER_AT_BATS)),
+        "hof_batters": count_label(F.count_if(at_bats * F.col("inductions") >= LEADER_AT_BATS)),
+        "hr_leader": F.min(F.when(at_bats >= LEADER_AT_BATS, place))["player_name"],
+    }
+    honoured = careers.join(inductees(halloffame), "playerid", "left")
+    batting_cards = honoured.agg(*(card.alias(name) for name, card in cards.items()))
+    return _with_other_cards(batting_cards, salary_by_year, career_pitching)
+
+
+def _with_other_cards(
+    batting_cards: DataFrame, salary_by_year: DataFrame, career_pitching: DataFrame
+) -> DataFrame:
+    first_year, last_year = F.min("yearid").cast("string"), F.max("yearid").cast("string")
+    figures = stack(
+        batting_cards,
         first_rows(career_pitching, ERA_ORDER, 1).select(F.col("player_name").alias("era_leader")),
         salary_by_year.agg(
             millions_label(F.max_by("avg_salary_millions", "yearid")).alias("latest_avg_salary"),

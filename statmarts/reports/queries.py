@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from statmarts.marts.batting import batting_careers
 from statmarts.marts.definitions import (
-    CAREER_BATTING,
     CAREER_PITCHING,
     HOF_BATTERS,
     HR_LEADERS,
@@ -58,8 +58,14 @@ def panel_franchise_wins(spark: SparkSession, source: str) -> DataFrame:
 
 def panel_stat_cards(spark: SparkSession, source: str) -> DataFrame:
     """The six headline figures."""
-    marts = (CAREER_BATTING, HR_LEADERS, SALARY_BY_YEAR, HOF_BATTERS, CAREER_PITCHING)
-    return headlines.stat_cards(*compute_marts(spark, source, *marts))
+    names = "batting", "people", "halloffame", "salaries", "pitching"
+    batting, people, halloffame, salaries, pitching = read_tables(spark, source, *names)
+    return headlines.stat_cards_from_careers(
+        batting_careers(batting, people),
+        halloffame,
+        SALARY_BY_YEAR.compute(salaries),
+        CAREER_PITCHING.compute(pitching, people),
+    )
 
 
 def dataset_coverage(spark: SparkSession, source: str) -> DataFrame:

@@ -1,23 +1,29 @@
-"""The warehouse: named Parquet tables that are replaced by writing, then publishing.
+"""The warehouse: named Parquet tables that are changed by writing, then publishing.
 
     <location>/<table>/<version>/    one folder per write, never changed afterwards
-    <location>/_catalog/<n>.json     which folder holds each table; the highest number is current
+    <location>/_catalog/<n>.json     each table's folders, and users' marts; the highest is current
+    <location>/_attempts/            what the attempts at a run have finished
 
 Readers see nothing of a job until it publishes, and then all of it. A job that stops halfway
 leaves the previous tables in service and needs no clean-up.
 """
 
+import dataclasses
+import hashlib
 import json
 import logging
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from statmarts import __version__
 from statmarts.errors import InputError, MissingTableError
+from statmarts.functions.predicates import is_among
+from statmarts.operators.joins import stack
 from statmarts.operators.ranking import sort_keys
 from statmarts.runtime import files
 from statmarts.runtime.scratch import new_folder
@@ -33,20 +39,31 @@ QUARANTINE = "quarantine"
 
 CATALOG_FOLDER = "_catalog"
 
+# The flag of the rows that Warehouse.take_out removes from a table.
+TAKEN_OUT = "taken_out"
+
 _POSITION = "_position"
 _CATALOG_FILE = re.compile(r"(\d+)\.json")
+_NO_YEAR = "__HIVE_DEFAULT_PARTITION__"
 
 # The order of rows that come sorted in a way that their columns need not reveal.
 AS_WRITTEN = (_POSITION,)
 
+Years = Collection[int | None]
+
 
 @dataclass(frozen=True)
 class StoredTable:
-    """One written version of a table, as the catalog lists it."""
+    """One state of a table, as the catalog lists it.
+
+    ``parts`` names the folders that hold its rows. If it is stored ``by_year``, each comes with
+    those of its years that still count.
+    """
 
     name: str
     layer: str
-    version: str
+    parts: dict[str, list[int | None]]
+    by_year: bool
     schema: dict
     order_by: Sequence[str]
     row_count: int
@@ -55,11 +72,12 @@ class StoredTable:
 class Warehouse:
     """The tables published at ``location`` when it was opened, and those written since.
 
-    Jobs that are given the same ``run_id`` are attempts at the same work: a table that an earlier
-    attempt wrote to the end is taken over instead of being written again.
+    Jobs that are given the same ``run_id`` are attempts at the same work; see :meth:`resumable`.
 
     With ``by_year``, staged tables are partitioned by year. That costs a shuffle when they are
-    written, and lets every later query skip the years it does not ask for.
+    written, and lets every later query or change skip the years it is not about.
+
+    ``mart_definitions`` holds what users have registered, and is published with the tables.
     """
 
     def __init__(
@@ -69,18 +87,26 @@ class Warehouse:
         self.location = location.rstrip("/")
         self._run_id = run_id
         self._by_year = by_year
+        self._own_versions: set[str] = set()
         self._catalogs = f"{self.location}/{CATALOG_FOLDER}"
         catalogs = map(_CATALOG_FILE.fullmatch, files.list_names(spark, self._catalogs))
         self._published = max((int(match[1]) for match in catalogs if match), default=0)
-        self._tables: dict[str, StoredTable] = {}
+        catalog = {"tables": [], "marts": {}}
         if self._published:
             catalog = json.loads(files.read_text(spark, self._catalog_file(self._published)))
-            self._tables = {table["name"]: StoredTable(**table) for table in catalog}
+        if isinstance(catalog, list):
+            catalog = {"tables": list(map(_from_first_format, catalog)), "marts": {}}
+        self._tables = {table["name"]: StoredTable(**table) for table in catalog["tables"]}
+        self.mart_definitions: dict[str, dict] = catalog["marts"]
 
     def tables(self) -> list[StoredTable]:
         """The catalog, in the order in which the tables were first stored."""
         return list(self._tables.values())
 
+    def table(self, name: str) -> StoredTable:
+        self.require([name])
+        return self._tables[name]
+
     def table_names(self, layer: str | None = None) -> list[str]:
         """The sorted names of all tables, or of those in one layer."""
         return sorted(name for name, table in self._tables.items() if layer in (None, table.layer))
@@ -91,25 +117,36 @@ class Warehouse:
         if missing:
             raise MissingTableError(missing, self.location)
 
-    def folder(self, name: str) -> str:
-        """Where the current version of a table lies, for tools that read Parquet directly."""
-        self.require([name])
-        return f"{self.location}/{name}/{self._tables[name].version}"
+    def folders(self, name: str) -> list[str]:
+        """The folders that hold a table's files, for tools that read Parquet directly."""
+        table = self.table(name)
+        return [folder for part in table.parts for folder in self._folders_of(table, part)]
 
-    def read(self, name: str) -> DataFrame:
-        """A table's rows, in no particular order."""
-        return self._scan(name, self.spark).drop(_POSITION)
+    def fingerprint(self, name: str) -> str:
+        """Text that changes whenever the table does."""
+        return json.dumps(self.table(name).parts)
+
+    def read(self, name: str, years: Years | None = None) -> DataFrame:
+        """A table's rows, or those of some years, in no particular order."""
+        rows = self._scan(self.table(name), self.spark).drop(_POSITION)
+        return rows if years is None else rows.where(is_among("yearid", years))
 
     def read_ordered(self, name: str) -> DataFrame:
         """A table's rows in the order it was stored with."""
-        rows = self._scan(name, self.spark)
-        order_by = self._tables[name].order_by
-        return rows.orderBy(*sort_keys(order_by)).drop(_POSITION) if order_by else rows
+        table = self.table(name)
+        rows = self._scan(table, self.spark)
+        return rows.orderBy(*sort_keys(table.order_by)).drop(_POSITION) if table.order_by else rows
+
+    def read_with_files(self, name: str) -> DataFrame:
+        """A table's rows, each with the ``_file`` that it lies in and its ``_row`` there."""
+        places = "_metadata.file_path AS _file", "_metadata.row_index AS _row"
+        return self._scan(self.table(name), self.spark, *places)
 
     def create_views(self, session: SparkSession, names: Iterable[str] | None = None) -> None:
         """Let the session's SQL read tables by name: all of them, or those given."""
         for name in self._tables if names is None else names:
-            self._scan(name, session).drop(_POSITION).createOrReplaceTempView(quoted(name))
+            rows = self._scan(self.table(name), session)
+            rows.drop(_POSITION).createOrReplaceTempView(quoted(name))
 
     def write(self, name: str, rows: DataFrame, layer: str, order_by: Sequence[str] = ()) -> None:
         """Store a new version of a table in the place of the present one."""
@@ -119,66 +156,174 @@ class Warehouse:
         self, name: str, rows: DataFrame, layer: str, order_by: Sequence[str] = ()
     ) -> StoredTable:
         """Write a version that nothing uses yet. It is sorted only for readers who ask for that."""
-        if order_by == AS_WRITTEN:
+        if tuple(order_by) == AS_WRITTEN:
             rows = rows.withColumn(_POSITION, F.monotonically_increasing_id())
-        table_root = files.child(self.location, name)
-        if version := self._earlier_attempt(table_root):
-            count = files.read_parquet(self.spark, f"{table_root}/{version}", rows.schema).count()
-        else:
-            version = files.unique(f"run-{self._run_id}" if self._run_id else "version")
-            by_year = self._by_year and layer == STAGED and "yearid" in rows.columns
-            count = _write_counting(rows, files.child(table_root, version), by_year)
-        return StoredTable(name, layer, version, rows.schema.jsonValue(), list(order_by), count)
+        by_year = self._by_year and layer == STAGED and ("yearid", "bigint") in rows.dtypes
+        empty = StoredTable(name, layer, {}, by_year, rows.schema.jsonValue(), list(order_by), 0)
+        return self._extended(empty, _gathered(rows, by_year))[0]
+
+    def resumable(
+        self, name: str, origin: Callable[[], object], build: Callable[[], StoredTable]
+    ) -> StoredTable:
+        """What ``build`` prepares and checks, unless an earlier attempt at this run has done so.
+
+        ``origin`` describes all that the table is made from, or gives ``None`` if that cannot be
+        told. A table is taken over only if this is unchanged and nothing was published since.
+        """
+        if not self._run_id or (described := origin()) is None:
+            return build()
+        facts = [self._run_id, self._published, __version__, self._by_year, name, described]
+        digest = hashlib.sha256(json.dumps(facts).encode()).hexdigest()
+        notes = f"{self.location}/_attempts/{digest}"
+        for note in files.find(self.spark, f"{files.literal_pattern(notes)}-*.json"):
+            table = StoredTable(**json.loads(files.read_text(self.spark, note)))
+            ends = (f"{self.location}/{name}/{p}/{files.COMPLETE_MARKER}" for p in table.parts)
+            if all(files.exists(self.spark, end) for end in ends):
+                return table
+        table = build()
+        files.create_text(self.spark, f"{files.unique(notes)}.json", json.dumps(asdict(table)))
+        return table
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table, or stage them as a new one. Older rows have null in new columns."""
+        if name not in self._tables:
+            return self.write(name, rows, STAGED)
+        table = self.table(name)
+        self.replace(self._extended(table, _gathered(rows, table.by_year))[0])
+
+    def replace_years(self, name: str, years: Years, rows: DataFrame, rows_per_file: int) -> None:
+        """Store some years of a table anew. Each partition of ``rows`` gets files of its own."""
+        self.replace(self._extended(self._without(name, years), rows, rows_per_file)[0])
+
+    def take_out(self, name: str, years: Years, mark: Callable[..., DataFrame]) -> DataFrame:
+        """Remove the rows that ``mark`` flags as :data:`TAKEN_OUT`, and return them.
+
+        They must lie in ``years``; of a table stored by year, no others are read or written. One
+        pass writes the remaining rows and, beside them, the removed ones.
+        """
+        by_year = self.table(name).by_year
+        rewritten = years if by_year else None
+        marked = _gathered(mark(self.read(name, rewritten)), by_year)
+        table, taken = self._extended(self._without(name, rewritten), marked, has_flag=True)
+        self.replace(table)
+        return self._scan(taken, self.spark)
 
     def replace(self, table: StoredTable) -> None:
         """Use a prepared version from now on. Other readers see it once it is published."""
-        self._tables[table.name] = table
-        log.info("stored %s: %s rows", table.name, f"{table.row_count:,}")
+        if self._tables.get(table.name) != table:
+            self._tables[table.name] = table
+            log.info("stored %s: %s rows", table.name, f"{table.row_count:,}")
 
-    def clear(self) -> None:
-        """Leave all present tables out of the next publication."""
-        self._tables = {}
+    def clear(self, layer: str | None = None) -> None:
+        """Leave all present tables, or those of one layer, out of the next publication."""
+        for name in self.table_names(layer):
+            del self._tables[name]
 
     def publish(self) -> None:
         """Show the written tables to other readers. Fails if another job has published first."""
-        catalog = [asdict(table) for table in self._tables.values()]
+        catalog = {"tables": list(map(asdict, self.tables())), "marts": self.mart_definitions}
         files.create_text(self.spark, self._catalog_file(self._published + 1), json.dumps(catalog))
         self._published += 1
 
     def superseded_folders(self) -> list[str]:
-        """Versions that no table uses any more. Removing them is left to a retention policy."""
+        """Versions, and years of versions, that no table uses: the work of a retention policy."""
         if not self._published:
             raise InputError(f"{self.location} is not a warehouse: nothing was published there")
-        current = {(name, table.version) for name, table in self._tables.items()}
+        used = {part.partition("/")[0] for table in self.tables() for part in table.parts}
         pattern = files.literal_pattern(self.location) + "/*/{run,version}-*"
-        versions = files.find(self.spark, pattern)
-        return [path for path in versions if tuple(path.split("/")[-2:]) not in current]
-
-    def _scan(self, name: str, session: SparkSession) -> DataFrame:
-        folder = self.folder(name)
-        return files.read_parquet(session, folder, StructType.fromJson(self._tables[name].schema))
-
-    def _earlier_attempt(self, table_root: str) -> str | None:
-        if not self._run_id:
-            return None
-        finished = files.complete_folders(self.spark, table_root, "run-*")
-        return next((v for v in finished if v.rpartition("-")[0] == f"run-{self._run_id}"), None)
+        found = [p for p in files.find(self.spark, pattern) if p.split("/")[-1] not in used]
+        for table in self.tables():
+            for part, years in table.parts.items() if table.by_year else ():
+                folder = files.literal_pattern(f"{self.location}/{table.name}/{part}")
+                written = files.find(self.spark, f"{folder}/yearid=*")
+                found += [path for path in written if _year_of(path) not in years]
+        return found
+
+    def release(self) -> None:
+        """Remove those superseded folders that were written through this very object."""
+        for folder in Warehouse(self.spark, self.location).superseded_folders():
+            if self._own_versions.intersection(folder.split("/")):
+                files.remove_own(self.spark, folder)
+
+    def _without(self, name: str, years: Years | None) -> StoredTable:
+        """The table without some years, or without any rows."""
+        table = self.table(name)
+        if years is None:
+            return dataclasses.replace(table, parts={}, row_count=0)
+        left = {part: [y for y in held if y not in years] for part, held in table.parts.items()}
+        parts = {part: held for part, held in left.items() if held}
+        row_count = table.row_count - self.read(name, years).count()
+        return dataclasses.replace(table, parts=parts, row_count=row_count)
+
+    def _extended(
+        self, table: StoredTable, rows: DataFrame, rows_per_file: int = 0, has_flag: bool = False
+    ) -> tuple[StoredTable, StoredTable]:
+        """The table with the rows in a new part, counted in the same pass; and the flagged rows."""
+        schema = rows.drop(TAKEN_OUT).schema if has_flag else rows.schema
+        given = {(field.name, field.dataType.simpleString()) for field in schema}
+        for field in StructType.fromJson(table.schema):
+            if (field.name, field.dataType.simpleString()) not in given:
+                raise InputError(f"the rows for {table.name} lack {field.simpleString()}")
+        version, written = files.unique("version"), Observation()
+        root = files.child(self.location, table.name)
+        self._own_versions.add(version)
+        count = F.count_if(~F.col(TAKEN_OUT)) if has_flag else F.count("*")
+        partition_by = [TAKEN_OUT] * has_flag + ["yearid"] * table.by_year
+        counted = rows.observe(written, count.alias("rows"))
+        files.write_parquet(counted, f"{root}/{version}", partition_by, rows_per_file)
+
+        def listed(part: str) -> dict[str, list[int | None]]:
+            if not table.by_year:
+                return {part: []} if files.exists(self.spark, f"{root}/{part}") else {}
+            names = files.list_names(self.spark, f"{root}/{part}")
+            return {part: [_year_of(name) for name in names if name.startswith("yearid=")]}
+
+        table = dataclasses.replace(table, schema=schema.jsonValue())
+        parts = table.parts | listed(f"{version}/{TAKEN_OUT}=false" if has_flag else version)
+        flagged = listed(f"{version}/{TAKEN_OUT}=true") if has_flag else {}
+        row_count = table.row_count + written.get["rows"]
+        return (
+            dataclasses.replace(table, parts=parts, row_count=row_count),
+            dataclasses.replace(table, parts=flagged),
+        )
+
+    def _folders_of(self, table: StoredTable, part: str) -> list[str]:
+        folder = f"{self.location}/{table.name}/{part}"
+        if not table.by_year:
+            return [folder]
+        return [f"{folder}/yearid={_NO_YEAR if y is None else y}" for y in table.parts[part]]
+
+    def _scan(self, table: StoredTable, session: SparkSession, *extra: str) -> DataFrame:
+        schema = StructType.fromJson(table.schema)
+
+        def scan(folders: list[str]) -> DataFrame:
+            base = {"basePath": folders[0].rpartition("/")[0]} if folders and table.by_year else {}
+            rows = session.read.schema(schema).options(**base).parquet(*folders)
+            in_order = rows.columns == schema.names and not extra
+            return rows if in_order else rows.selectExpr(*map(quoted, schema.names), *extra)
+
+        filled = filter(None, (self._folders_of(table, part) for part in table.parts))
+        return stack(*map(scan, list(filled) or [[]]))
 
     def _catalog_file(self, number: int) -> str:
         return f"{self._catalogs}/{number:08d}.json"
 
 
-def scratch_warehouse(spark: SparkSession) -> Warehouse:
+def scratch_warehouse(spark: SparkSession, by_year: bool = False) -> Warehouse:
     """An empty warehouse in the cluster's checkpoint folder, for one-off runs."""
-    return Warehouse(spark, new_folder(spark, "warehouse"))
-
-
-def _write_counting(rows: DataFrame, folder: str, by_year: bool) -> int:
-    """Write rows and count them in the same pass."""
-    if by_year:
-        # Gathers a small year into one file, and splits a large one over many tasks.
-        rows = rows.hint("rebalance", "yearid")
-    written = Observation()
-    counted = rows.observe(written, F.count("*").alias("rows"))
-    files.write_parquet(counted, folder, partition_by=["yearid"] if by_year else [])
-    return written.get["rows"]
+    return Warehouse(spark, new_folder(spark, "warehouse"), by_year=by_year)
+
+
+def _gathered(rows: DataFrame, by_year: bool) -> DataFrame:
+    """Gathers a small year into one file, and splits a large one over many tasks."""
+    return rows.hint("rebalance", "yearid") if by_year else rows
+
+
+def _year_of(folder: str) -> int | None:
+    year = folder.rpartition("=")[2]
+    return None if year == _NO_YEAR else int(year)
+
+
+def _from_first_format(table: dict) -> dict:
+    """Early catalogs were lists of tables, each in one folder."""
+    return {"parts": {table.pop("version"): []}, "by_year": False, **table}

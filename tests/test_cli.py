@@ -55,15 +55,22 @@ def test_corrections_reach_the_marts_without_staging_again(spark, tmp_path, caps
     printed("stage", source, warehouse)
     printed("clean", warehouse)
     printed("ingest", f"{tmp_path}/*.csv", warehouse)
+    (tmp_path / "own.sql").write_text("SELECT sum(career_hr) AS total FROM mart_hr_leaders")
+    printed("register", warehouse, str(tmp_path / "own.sql"))
     printed("correct", source, warehouse)
     assert "731" in printed("marts", warehouse, exports)
+    assert [part.read_text() for part in tmp_path.glob("exports/own/part-*")] == ["total\n731\n"]
+    assert "AS total" in printed("registered", warehouse)
+    printed("unregister", warehouse, "own")
+    assert not printed("registered", warehouse)
+    assert "|299|" in printed("sql", warehouse, "SELECT * FROM range(300)", "--rows", "0")
     assert "732" in printed("sql", warehouse, "SELECT career_hr + 1 FROM mart_hr_leaders")
     assert "731" in printed("query", "summary_top_hr", warehouse)
     listed = [row.split()[:3] for row in printed("tables", warehouse).splitlines()]
     assert ["batting", "staged", "1"] in listed and ["current_batting", "cleaned", "1"] in listed
     assert ["delivered_batting", "staged", "1"] in listed
-    (replaced,) = printed("superseded", warehouse).splitlines()
-    assert spark.read.parquet(replaced).count() == 2
+    staged_and_taken_out = printed("superseded", warehouse).splitlines()
+    assert [spark.read.parquet(folder).count() for folder in staged_and_taken_out] == [2, 2]
 
 
 def test_jobs_that_keep_a_folder_of_their_own(spark, tmp_path, worked_source, capsys):
@@ -71,6 +78,9 @@ def test_jobs_that_keep_a_folder_of_their_own(spark, tmp_path, worked_source, ca
         (["load", "0", worked_source, f"{tmp_path}/careers"], "Ann Able"),
         (["backfill", worked_source, f"{tmp_path}/pay"], "1325000"),
         (["backfill", worked_source, f"{tmp_path}/pay", "--after-edition", "2016"], "1325000"),
+        (["append", worked_source, f"{tmp_path}/loads", "salaries", "--by-year"], ""),
+        (["append", worked_source, f"{tmp_path}/loads", "salaries"], ""),
+        (["compact", f"{tmp_path}/loads", "salaries"], "rewrote 2 years"),
         (["follow", "hr-leaders", worked_source, f"{tmp_path}/leaders"], "Bo Baker Jr."),
     ]:
         assert main(command) == 0

@@ -1,12 +1,14 @@
 """The jobs that change stored tables: what they keep, set aside and leave untouched."""
 
 import json
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from statmarts.maintenance.backfill import SalaryYears
+from statmarts.maintenance.compaction import compact, files_by_year
 from statmarts.maintenance.corrections import INVALID_CORRECTIONS, merge_corrections
 from statmarts.maintenance.editions import split_by_edition
 from statmarts.maintenance.incremental import IncrementalCareerBatting
@@ -63,6 +65,44 @@ def test_a_merge_can_be_stopped_and_repeated(spark, tmp_path, awkward_source, mo
     assert_same_rows(Warehouse(spark, root).read(INVALID_CORRECTIONS).select("change_id"), invalid)
 
 
+def test_a_merge_rewrites_only_the_corrected_years(spark, tmp_path, table):
+    lines = [{"playerid": "a", "yearid": y, "teamid": "T", "stint": 1, "hr": 1} for y in (1, 2, 3)]
+    change = {"change_id": 1, "issued_at": datetime(2020, 1, 1), "hr": 9}
+    feed = [lines[1] | change | {"op": "upsert"}, lines[2] | change | {"op": "delete"}]
+    warehouse = Warehouse(spark, str(tmp_path), by_year=True)
+    warehouse.append("batting", table("batting", [*lines, *lines, {"hr": 5}]))
+    untouched = warehouse.folders("batting")[0]
+    merge_corrections(warehouse, table("batting_corrections", feed))
+    expected = [(1, 1, None), (1, 1, None), (2, 9, "updated"), (None, 5, None)]
+    assert_same_rows(warehouse.read("batting").select("yearid", "hr", "origin"), expected)
+    assert warehouse.table("batting").row_count == 4
+    assert untouched.endswith("yearid=1") and untouched in warehouse.folders("batting")
+
+
+def test_compaction_changes_no_row_and_no_compact_year(spark, tmp_path, monkeypatch):
+    root = str(tmp_path)
+    loader = Warehouse(spark, root, by_year=True)
+    for load in range(4):
+        years = [None, 2000, 2000] + [2001] * 70 + [1990] * (load == 0)
+        lines = spark.createDataFrame([(year, 7) for year in years], "yearid long, n long")
+        loader.append("lines", lines)
+    loader.publish()
+    rows, (compact_year,) = rows_of(loader.read("lines")), tmp_path.glob("*/*/yearid=1990/part-*")
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Warehouse, "publish", lambda self: 1 / 0)
+        compact(Warehouse(spark, root), "lines", rows_per_file=20)
+    assert_same_rows(Warehouse(spark, root).read("lines"), rows)
+
+    assert set(compact(loader, "lines", rows_per_file=20)) == {None, 2000, 2001}
+    assert not compact(Warehouse(spark, root), "lines", rows_per_file=20)
+    assert_same_rows(Warehouse(spark, root).read("lines"), rows)
+    counts = {year: n for year, _, n in rows_of(files_by_year(loader.read_with_files("lines")))}
+    assert 14 <= counts.pop(2001) < 28 and counts == {None: 1, 1990: 1, 2000: 1}
+    # Only what the stopped run wrote is left over, as another run made it.
+    assert compact_year.exists() and len(loader.superseded_folders()) == 1
+
+
 def test_the_incremental_mart_equals_a_rebuild_after_every_load(spark, tmp_path, awkward_source):
     batting, people = read_tables(spark, awkward_source, "batting", "people")
     loads = split_by_edition(batting, [2016, 2017, 2018])

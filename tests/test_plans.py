@@ -9,10 +9,14 @@ from statmarts.analytics.franchises import player_moves
 from statmarts.analytics.honours import award_seasons
 from statmarts.analytics.pitchers import adjusted_era
 from statmarts.catalog import all_queries
-from statmarts.extracts.rows import inductee_batting_lines
-from statmarts.maintenance.corrections import apply_corrections, winning_corrections
+from statmarts.extracts.rows import inductee_batting_lines, named_salaries
+from statmarts.maintenance.corrections import career_effects, mark_corrected, winning_corrections
 from statmarts.marts import definitions
 from statmarts.marts.standalone import compute_marts
+from statmarts.network.reach import inductee_distances
+from statmarts.operators import neighbours
+from statmarts.quality.duplicates import canonical_ids
+from statmarts.runtime import files
 from statmarts.runtime.scratch import materialize
 from statmarts.schemas import SCHEMAS
 from statmarts.sources import read_tables
@@ -54,7 +58,7 @@ def lopsided_source(spark, tmp_path_factory, tiny_source):
     )
     hot = {"playerid": inductee, "yearid": 2000, "teamid": "HOT", "lgid": "HOT", "stint": 1}
     for name, rows in zip(SCHEMAS, read_tables(spark, tiny_source, *SCHEMAS)):
-        if name in ("batting", "pitching"):
+        if name in ("batting", "pitching", "salaries"):
             counts = {column: F.pmod(F.hash("id", F.lit(column)), 999) for column in rows.columns}
             lines = counts | {column: F.lit(value) for column, value in hot.items()}
             rows = rows.union(spark.range(20_000).withColumns(lines).to(rows.schema))
@@ -64,10 +68,8 @@ def lopsided_source(spark, tmp_path_factory, tiny_source):
 
 def test_a_mart_reads_only_its_own_years_and_columns(spark, tiny_source, settings, plan):
     with settings({"spark.sql.maxMetadataStringLength": "999"}):
-        careers, leaders = map(
-            plan,
-            compute_marts(spark, tiny_source, definitions.CAREER_BATTING, definitions.HR_LEADERS),
-        )
+        careers = plan(*compute_marts(spark, tiny_source, definitions.CAREER_BATTING))
+        leaders = plan(*compute_marts(spark, tiny_source, definitions.HR_LEADERS))
     assert "GreaterThanOrEqual(yearid,1950)" in careers
     assert "struct<playerid:string,yearid:bigint,ab:bigint,h:bigint,hr:bigint>" in leaders
     assert "struct<playerid:string,namefirst:string,namelast:string>" in leaders
@@ -102,7 +104,7 @@ def test_no_analysis_runs_python_or_pairs_all_rows(spark, worked_source, setting
 
 
 def merged(batting, corrections):
-    return apply_corrections(batting, materialize(winning_corrections(corrections), "winners"))
+    return mark_corrected(batting, materialize(winning_corrections(corrections), "winners"))
 
 
 @pytest.mark.parametrize(
@@ -111,8 +113,9 @@ def merged(batting, corrections):
         (player_moves, ["batting", "teams"]),
         (adjusted_era, ["pitching", "people"]),
         (merged, ["batting", "batting_corrections"]),
+        (career_effects, ["batting", "batting_corrections"]),
     ],
-    ids=["hot team season", "hot league season", "hot line key"],
+    ids=["hot team season", "hot league season", "hot line key", "hot line key in a dry run"],
 )
 def test_a_join_on_unreduced_lines_splits_its_hot_key(
     spark, lopsided_source, settings, plan, job, tables
@@ -123,13 +126,80 @@ def test_a_join_on_unreduced_lines_splits_its_hot_key(
     assert "skew=true" in plan(rows)
 
 
-def test_the_lines_of_a_hot_inductee_are_split(spark, lopsided_source, settings, plan):
+@pytest.mark.parametrize("query", [inductee_batting_lines, named_salaries])
+def test_the_rows_of_a_hot_player_are_split(spark, lopsided_source, settings, plan, query):
     with settings(AS_IF_HUGE):
-        rows = inductee_batting_lines(spark, lopsided_source)
+        rows = query(spark, lopsided_source)
         rows.collect()
     assert "skew=true" in plan(rows)
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The DataFrames that jobs store while the test runs, each with its number of rows."""
+    frames, write = {}, files.write_parquet
+
+    def noting(rows, *arguments):
+        frames[rows] = len(rows.collect())
+        return write(rows, *arguments)
+
+    monkeypatch.setattr(files, "write_parquet", noting)
+    return frames
+
+
+def test_the_audit_splits_a_hot_player(spark, lopsided_source, settings, plan, written):
+    with settings(AS_IF_HUGE):
+        all_queries()["source_quality_audit"](spark, lopsided_source)
+    assert any(re.search(r"skew=true\) \[playerid#\d+\]", plan(rows)) for rows in written)
+
+
+def test_the_teammate_search_writes_each_link_once(table, written):
+    chain = [{"playerid": f"p{(n + 1) // 2}", "teamid": "T", "yearid": n // 2} for n in range(12)]
+    apart = [{"playerid": f"q{n}", "teamid": "U", "yearid": 1} for n in range(500)]
+    inductee = {"playerid": "p0", "inducted": "Y", "category": "Player"}
+    inductee_distances(table("batting", chain + apart), table("halloffame", [inductee]))
+    links, *passes, players = written.values()
+    assert (links, max(passes), players) == (512, 2, 507)
+
+
+def test_equal_registrations_are_not_paired(table, written):
+    person = {"namefirst": "No", "birthyear": 1900, "birthmonth": 1, "birthday": 1}
+    names = ["Name", "Nome"] * 1500
+    people = [person | {"playerid": f"p{n:04}", "namelast": name} for n, name in enumerate(names)]
+    replaced = canonical_ids(table("people", people)).collect()
+    assert [row.canonical_id for row in replaced] == ["p0000"] * 2999
+    assert sum(written.values()) < 2 * len(people) + 10
+
+
+def test_one_wild_point_does_not_widen_the_search_of_the_others(spark, monkeypatch):
+    radii, within = [], neighbours._within
+
+    def noting(spots, offered, key, axes, radius, wanted):
+        radii.append(radius)
+        return within(spots, offered, key, axes, radius, wanted)
+
+    monkeypatch.setattr(neighbours, "_within", noting)
+    points = spark.range(401).selectExpr("id", "if(id = 400, 1e9, id % 20)::long x", "id div 20 y")
+    assert neighbours.nearest_neighbours(points, "id", ["x", "y"], 3).count() == 3 * 401
+    assert radii[0] == 1
+
+
+def test_a_refresh_and_the_cards_sum_batting_once(spark, tiny_source, plan, written):
+    def scans(text):
+        return len(re.findall(r"FileScan parquet \[[^\]]*\bab#", text))
+
+    assert scans(plan(all_queries()["panel_stat_cards"](spark, tiny_source))) == 1
+    all_queries()["build_marts"](spark, tiny_source)
+    staged_and_summed = sum(scans(plan(rows)) for rows in written)
+    assert staged_and_summed == 2
+
+
+def test_only_inductees_lines_are_summed_for_their_mart(spark, tiny_source, settings, plan):
+    with settings(NO_BROADCAST):
+        text = plan(*compute_marts(spark, tiny_source, definitions.HOF_BATTERS))
+    assert re.search(r"partial_sum\(ab.*\n.*BroadcastHashJoin.*LeftSemi", text)
+
+
 def test_award_winners_lines_are_reduced_before_a_shuffle(spark, tiny_source, settings, plan):
     with settings(NO_BROADCAST):
         text = plan(award_seasons(*read_tables(spark, tiny_source, "awardsplayers", "batting")))

@@ -8,7 +8,8 @@ from statmarts.errors import InvalidMartError, InvalidSourceError, MissingTableE
 from statmarts.marts.definitions import BUILT_IN_MARTS, HR_LEADERS, SALARY_BY_YEAR, FunctionMart
 from statmarts.plans.custom_marts import SqlMart
 from statmarts.plans.dashboard import DATASETS, refresh_dashboard
-from statmarts.plans.refresh import build_order, rebuild, refresh
+from statmarts.plans.refresh import build_order, rebuild, rebuild_marts, refresh, stale_exports
+from statmarts.plans.registry import register_mart, registered_marts, unregister_mart
 from statmarts.plans.staging import stage
 from statmarts.schemas import SCHEMAS
 from statmarts.sources import open_source
@@ -48,7 +49,7 @@ def test_staging_by_year_keeps_every_row_and_column(spark, tmp_path, request, ta
         assert warehouse.read(name).dtypes == source.read(name).dtypes
         assert_same_rows(warehouse.read(name), source.read(name))
     years = source.read("batting").select("yearid").distinct().count()
-    assert len(list(Path(warehouse.folder("batting")).glob("yearid=*/part-*"))) == years
+    assert len(list(tmp_path.glob("batting/*/yearid=*/part-*"))) == years
 
 
 def test_an_incomplete_source_is_refused(spark, tmp_path):
@@ -94,6 +95,65 @@ def test_a_stopped_refresh_changes_nothing_and_can_be_run_again(
     assert len(list((root / HR_LEADERS.name).iterdir())) == (2 if run_id else 3)
 
 
+@pytest.fixture
+def attempt(spark, tmp_path):
+    """Rewrites a source of one hitter, rebuilds under one run id, and gives the warehouse."""
+
+    def run(home_runs=None, registrations=1, marts=()):
+        root = str(tmp_path / "warehouse")
+        if home_runs:
+            line = {"playerid": "a1", "yearid": 2000, "ab": 500, "hr": home_runs}
+            tables = {"people": [line] * registrations, "batting": [line]}
+            sample_data.write_source(tmp_path / "source", tables)
+        source = open_source(spark, str(tmp_path / "source"))
+        rebuild(source, Warehouse(spark, root, "same"), [HR_LEADERS, *marts], HR_LEADERS.reads)
+        return Warehouse(spark, root)
+
+    return run
+
+
+def test_a_retry_sees_a_mended_source_and_then_a_newer_one(attempt):
+    with pytest.raises(InvalidSourceError):
+        attempt(home_runs=50, registrations=2)
+    assert attempt(home_runs=100).read(HR_LEADERS.name).first().career_hr == 100
+    assert attempt(home_runs=200).read(HR_LEADERS.name).first().career_hr == 200
+
+
+def test_a_retry_sees_a_changed_mart_and_reuses_nothing_that_was_published(attempt):
+    stopping = [SqlMart("own", "SELECT 1 AS old"), FunctionMart("broken", lambda _: 1 / 0, ["own"])]
+    with pytest.raises(ZeroDivisionError):
+        attempt(home_runs=100, marts=stopping)
+    published = attempt(marts=[SqlMart("own", "SELECT 2 AS new")])
+    assert rows_of(published.read("own")) == [(2,)]
+    assert attempt().folders("batting") != published.folders("batting")
+
+
+def test_a_registered_mart_is_built_in_every_run_until_it_is_unregistered(
+    spark, tmp_path, worked_source, empty_source
+):
+    exports = tmp_path / "exports"
+
+    def opened():
+        return Warehouse(spark, str(tmp_path / "warehouse"))
+
+    def refreshed_export(source):
+        refresh(open_source(spark, source), opened(), str(exports), [HR_LEADERS], HR_LEADERS.reads)
+        return export_text(exports / "own")
+
+    register_mart(opened(), SqlMart("own", "SELECT count(*) AS leaders FROM mart_hr_leaders"))
+    assert refreshed_export(empty_source) == "leaders\n0\n"
+    assert refreshed_export(worked_source) == "leaders\n4\n"
+
+    register_mart(opened(), SqlMart("own", "SELECT sum(career_hr) FROM mart_hr_leaders"))
+    rebuild_marts(opened(), [HR_LEADERS])
+    assert rows_of(opened().read("own")) == [(120,)]
+
+    unregister_mart(opened(), "own")
+    rebuild_marts(opened(), [HR_LEADERS])
+    assert opened().table_names(MART) == [HR_LEADERS.name] and not registered_marts(opened())
+    assert stale_exports(opened(), str(exports)) == [f"file:{exports}/own"]
+
+
 def test_marts_are_built_as_listed_but_after_those_they_read():
     last = SqlMart("last", "SELECT * FROM Middle -- not mart_career_pitching")
     middle = SqlMart("middle", "SELECT 'last' AS word FROM mart_hr_leaders")

@@ -10,7 +10,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from statmarts.errors import InputError, MissingTableError
-from statmarts.runtime.scratch import Scratch, new_folder
+from statmarts.runtime.scratch import Scratch, materialize, new_folder, released_afterwards
+from statmarts.runtime.session import concurrently
 from statmarts.storage import batches
 from statmarts.storage.batches import BatchTable
 from statmarts.storage.csv_export import count_records, export_csv, read_numbered
@@ -40,7 +41,7 @@ def test_readers_see_a_table_only_once_it_is_published(spark, tmp_path):
     writer.publish()
     assert rows_of(reader.read_ordered("numbers")) == [(2,), (1,), (0,)]
     assert rows_of(Warehouse(spark, str(tmp_path)).read("numbers")) == [(2,)]
-    assert writer.superseded_folders() == [f"file:{reader.folder('numbers')}"]
+    assert writer.superseded_folders() == [f"file:{reader.folders('numbers')[0]}"]
 
 
 def test_folders_outside_a_warehouse_are_never_called_superseded(spark, tmp_path):
@@ -74,6 +75,15 @@ def test_scratch_removes_its_own_folder_and_nothing_else(spark):
         assert not file.exists() and kept.count() == 3
 
 
+def test_a_scope_releases_the_tables_that_were_made_in_it(spark):
+    earlier = materialize(spark.range(3), "earlier")
+    with released_afterwards(spark):
+        (made,) = concurrently(spark, lambda n: materialize(spark.range(n), "made"), [5])
+        file = Path(made.inputFiles()[0].removeprefix("file:"))
+        assert made.count() == 5
+    assert not file.exists() and earlier.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -95,6 +105,18 @@ def test_a_batch_takes_effect_once_and_only_when_complete(spark, tmp_path):
     assert_same_rows(log.read(before=1), [(0,), (1,)])
 
 
+def test_appended_folders_are_merged_and_none_is_listed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "MAX_CHANGE_FOLDERS", 1)
+    table = BatchTable(spark, str(tmp_path), "id bigint")
+    table.append(0, spark.range(1))
+    monkeypatch.delattr(BatchTable, "batch_ids")
+    for batch in range(1, 9):
+        table.append(batch, spark.range(batch, batch + 1))
+        folders = {Path(file).parent for file in table.read(before=batch + 1).inputFiles()}
+        assert len(folders) == (batch + 1).bit_count()
+    assert_same_rows(table.read(before=9), spark.range(9))
+
+
 def test_upserts_are_folded_without_changing_the_table(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(batches, "MAX_CHANGE_FOLDERS", 2)
     table, expected = BatchTable(spark, str(tmp_path), "id bigint, seen bigint", ["id"]), {}
