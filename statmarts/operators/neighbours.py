@@ -35,7 +35,7 @@ def _search(
     """Each spot's ``nearest`` points, widening the radius for spots that have not found enough."""
     is_spot = F.col("rank") == 1
     quartiles = [F.percentile_approx(axis, [0.25, 0.75]) for axis in axes]
-    count, waiting, *middles = offered.agg(F.count("*"), F.count_if(is_spot), *quartiles).first()
+    count, all_spots, *middles = offered.agg(F.count("*"), F.count_if(is_spot), *quartiles).first()
     # Start where an even cloud between the quartiles, which no outlier moves, would hold enough.
     volume = math.prod(max(middle[1] - middle[0], 1) for middle in middles if middle) / 2
     radius = math.ceil((volume * wanted / max(count, 1)) ** (1 / len(axes)))
@@ -48,9 +48,9 @@ def _search(
         settled.append(found.where(enough))
         if not left:
             return stack(*settled)
-        # The fewer spots are left, the further they can look for the same work.
-        radius = math.ceil(radius * max(2, (waiting / left) ** (1 / len(axes))))
-        spots, waiting = found.where(~enough), left
+        # The smaller the share of spots that is left, the further they can look for the same work.
+        radius = math.ceil(radius * max(2, (all_spots / left) ** (1 / len(axes))))
+        spots = found.where(~enough)
 
 
 def _within(

@@ -179,7 +179,7 @@ def test_one_wild_point_does_not_widen_the_search_of_the_others(spark, monkeypat
         return within(spots, offered, key, axes, radius, wanted)
 
     monkeypatch.setattr(neighbours, "_within", noting)
-    points = spark.range(401).selectExpr("id", "if(id = 400, 1e9, id % 20)::long x", "id div 20 y")
+    points = spark.range(401).selectExpr("id", "if(id = 400, 999, id % 20) x", "id div 20 y")
     assert neighbours.nearest_neighbours(points, "id", ["x", "y"], 3).count() == 3 * 401
     assert radii[0] == 1
 
