@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
+from statmarts.llm.__main__ import main
 from statmarts.llm.pieces import DEFAULT_MODEL
-from statmarts.llm.queries import piece_round_trip
 from tests.llm.corpora import documents, prose, words_of
 
 
@@ -52,10 +52,11 @@ def test_an_empty_table(spark, no_docs, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
-def test_digests_of_the_round_trip(spark, odd_source, odd_docs, library):
+def test_a_query_from_the_command_line(spark, tmp_path, odd_source, odd_docs, library):
     expected = set()
     for doc_id, text in odd_docs.select("doc_id", "text").collect():
         ids = library.encode(text or "", add_bos=True, add_eos=True)
         contents = struct.pack(f"<{len(ids)}I", *ids), library.decode(ids).encode()
         expected.add((doc_id, len(ids), *(hashlib.sha256(c).hexdigest() for c in contents)))
-    assert set(piece_round_trip(spark, odd_source).collect()) == expected
+    main(["piece_round_trip", odd_source, str(tmp_path / "digests")])
+    assert set(spark.read.parquet(str(tmp_path / "digests")).collect()) == expected
