@@ -9,3 +9,10 @@ otherwise, each of them keeps to these rules:
 - Repeated rows get the same result. Rows may share an id, and a null id comes after all others.
 - An empty table gives an empty result with the usual columns.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# The task functions of this package travel with the job, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,17 +1,19 @@
 """Telling documents apart, and adding results to them without disturbing their other columns."""
 
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from statmarts.llm import arrays
-from statmarts.runtime.scratch import Scratch
+from statmarts.runtime.scratch import Scratch, materialize
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -99,19 +101,42 @@ def with_computed(
     return docs.withColumn(held, result).withColumns(unpacked).drop(held)
 
 
+def share_model(docs: DataFrame, model: object) -> Broadcast:
+    """Broadcast a model of fixed size, along with the code of its class."""
+    return docs.sparkSession.sparkContext.broadcast(_WithCode(model))
+
+
 @contextmanager
 def working_tables(spark: SparkSession, purpose: str) -> Iterator[Scratch]:
-    """A scratch folder for a job of several steps.
+    """A scratch folder for a job of several steps, which needs only the disk of its largest."""
+    with _releasing_shuffles(spark), Scratch(spark, purpose) as scratch:
+        yield scratch
 
-    Shuffle files are released as soon as a step has written its table, so the job needs the disk
-    of its largest step rather than that of all of them.
-    """
+
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write the result of a job of one step, and release its shuffle files."""
+    with _releasing_shuffles(rows.sparkSession):
+        return materialize(rows, purpose)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Unless the session says otherwise, a query's shuffle files go once its table is written."""
     chosen = _RELEASE_SHUFFLES in spark.conf.getAll
     if not chosen:
         spark.conf.set(_RELEASE_SHUFFLES, True)
     try:
-        with Scratch(spark, purpose) as scratch:
-            yield scratch
+        yield
     finally:
         if not chosen:
             spark.conf.unset(_RELEASE_SHUFFLES)
+
+
+class _WithCode:
+    """Broadcasts use the plain pickler, which would only name the model's class."""
+
+    def __init__(self, model: object):
+        self._pickled = cloudpickle.dumps(model)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)

@@ -11,8 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statmarts.llm.documents import KEY, attach, keyed_texts, whole_text, working_tables
-from statmarts.runtime.scratch import materialize
+from statmarts.llm.documents import KEY, attach, keyed_texts, store, whole_text
 
 # The share of the lexicon in each subset. The large ones agree between near copies. The small ones
 # hold few terms even of a long text, so some of them still agree after a large edit.
@@ -32,9 +31,7 @@ def build_lexicon(docs: DataFrame, min_idf: float = 3.0, max_idf: float = 9.0) -
     total = docs.count()
     least, most = total * math.exp(-max_idf), math.ceil(total * math.exp(-min_idf))
     terms = docs.select(F.explode(_terms()).alias("term")).groupBy(F.xxhash64("term").alias("term"))
-    with working_tables(docs.sparkSession, "lexicon"):
-        in_band = terms.count().where(F.col("count").between(least, most))
-        return materialize(in_band.select("term"), "lexicon")
+    return store(terms.count().where(F.col("count").between(least, most)).drop("count"), "lexicon")
 
 
 def add_fingerprints(docs: DataFrame, lexicon: DataFrame, **options) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from statmarts.errors import InputError
 from statmarts.llm import arrays
-from statmarts.llm.documents import whole_text, with_computed
+from statmarts.llm.documents import share_model, whole_text, with_computed
 from statmarts.llm.recurrent import PADDING, ByteTagger
 
 UNDETERMINED = "und"
@@ -64,7 +64,7 @@ def identify_language(docs: DataFrame, model: LanguageTagger) -> DataFrame:
     null or has no letter is ``und`` with score 0, as is any text if the model knows no language.
     Only the text is read, row by row.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share_model(docs, model)
 
     def identify(texts: pa.Array) -> list:
         languages, sizes = shared.value.languages, np.diff(arrays.offsets_of(texts))

@@ -20,13 +20,12 @@ from statmarts.llm.documents import (
     KEY,
     attach,
     keyed_texts,
+    store,
     total_bytes,
     whole_text,
     with_computed,
-    working_tables,
 )
 from statmarts.llm.ngrams import PSEUDOCOUNT, Tokens, smoothed_total
-from statmarts.runtime.scratch import materialize
 
 MAX_BROADCAST_BYTES = 128 << 20
 
@@ -75,9 +74,8 @@ def fit_ngram_model(docs: DataFrame, order: int = 2) -> NgramModel:
         return pa.Table.from_pylist([built | totals])
 
     counted = docs.select(whole_text()).mapInArrow(count, packets.PACKET).groupBy("receiver")
-    with working_tables(docs.sparkSession, "ngrams"):
-        built = counted.applyInArrow(build, "shard int, bits binary, tokens long, types long")
-        table = materialize(built.withColumn("size", F.length("bits")), "ngram-filter")
+    built = counted.applyInArrow(build, "shard int, bits binary, tokens long, types long")
+    table = store(built.withColumn("size", F.length("bits")), "ngram-filter")
     totals = table.agg(*(F.zeroifnull(F.sum(name)) for name in ("size", "tokens", "types")))
     return NgramModel(table, shards, order, *totals.first())
 
@@ -99,7 +97,11 @@ def score_texts(
     if model.size > MAX_BROADCAST_BYTES:
         return attach(docs, _score_at_shards(docs, model, score).hint("rebalance"))
     shared = docs.sparkSession.sparkContext.broadcast(_whole_filter(model))
-    return with_computed(docs, lambda texts: score(texts, shared.value.levels), _SCORES)
+
+    def probe(texts: pa.Array) -> list[np.ndarray]:
+        return score(texts, bloom.CountFilter(*shared.value).levels)
+
+    return with_computed(docs, probe, _SCORES)
 
 
 def _scores(
@@ -122,13 +124,14 @@ def _scores(
     return [scores, 10 ** (-scores / tokens.counts)]
 
 
-def _whole_filter(model: NgramModel) -> bloom.CountFilter:
+def _whole_filter(model: NgramModel) -> tuple[np.ndarray, np.ndarray]:
+    """The bits of all shards in a row, and the offsets that part them."""
     sizes = dict(model.table.select("shard", "size").collect())
     offsets = arrays.running_totals([sizes.get(shard, 0) for shard in range(model.shards)])
     bits = np.empty(model.size, np.uint8)
     for shard, content in model.table.select("shard", "bits").toLocalIterator():
         bits[offsets[shard] : offsets[shard + 1]] = np.frombuffer(content, np.uint8)
-    return bloom.CountFilter(bits, offsets)
+    return bits, offsets
 
 
 def _score_at_shards(docs: DataFrame, model: NgramModel, score: Callable) -> DataFrame:

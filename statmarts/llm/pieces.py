@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from statmarts.llm import arrays
 from statmarts.llm.backtracking import BacktrackingEncoder
-from statmarts.llm.documents import whole_text, with_computed
+from statmarts.llm.documents import share_model, whole_text, with_computed
 from statmarts.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, PieceModel, read_model
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -64,7 +64,7 @@ def decode_ids(rows: DataFrame, model_file: str | None = None) -> DataFrame:
 def _shared_codec(rows: DataFrame, model_file: str | None) -> Broadcast:
     """The vocabulary, whose size is fixed, for all workers. They keep its caches between tasks."""
     file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
-    return rows.sparkSession.sparkContext.broadcast(Codec(read_model(file)))
+    return share_model(rows, Codec(read_model(file)))
 
 
 class Codec:

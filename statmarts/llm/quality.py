@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statmarts.llm import arrays
-from statmarts.llm.documents import with_computed, working_tables
+from statmarts.llm.documents import share_model, with_computed, working_tables
 from statmarts.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 
 FEATURE_BITS = 18
@@ -68,7 +68,7 @@ def grade_quality(
     and whole. A model that saw no rating gives nulls, and keeps everything.
     """
     if len(model.grades):
-        shared = docs.sparkSession.sparkContext.broadcast(model)
+        shared = share_model(docs, model)
 
         def grade(texts: pa.Array) -> list[np.ndarray]:
             fitted = shared.value

@@ -76,7 +76,8 @@ def _measure(texts: pa.Array, lengths: list[int]) -> list[np.ndarray]:
     def in_ngrams(n: int, with_firsts: bool) -> np.ndarray:
         starts, is_later = ngrams[n]
         covered = np.zeros(len(words), bool)
-        covered[starts[is_later | with_firsts, None] + np.arange(n)] = True
+        for place in range(n):
+            covered[starts[is_later | with_firsts] + place] = True
         return covered
 
     symbols = np.flatnonzero(_SYMBOL_BYTES[words.data])

@@ -12,6 +12,7 @@ from statmarts.llm.documents import (
     KEY,
     attach,
     keyed_texts,
+    store,
     whole_text,
     with_computed,
     working_tables,
@@ -33,9 +34,7 @@ def count_tokens(docs: DataFrame) -> DataFrame:
                 yield pa.record_batch(list(counted), names=["token", "count"])
 
     partial = docs.select(whole_text()).mapInArrow(count, "token long, count long")
-    with working_tables(docs.sparkSession, "token-counts"):
-        totals = partial.groupBy("token").agg(F.sum("count").alias("count"))
-        return materialize(totals, "token-counts")
+    return store(partial.groupBy("token").agg(F.sum("count").alias("count")), "token-counts")
 
 
 def score_unigrams(docs: DataFrame, counts: DataFrame) -> DataFrame:
