@@ -45,7 +45,7 @@ def all_queries() -> dict[str, Query]:
 
 def specification(query: Query) -> str | None:
     """The SQL that states a query's result over the source tables, if there is any."""
-    file = resources.files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
+    file = resources.files(query.__module__) / "sql" / f"{query.__name__}.sql"
     return expand(file.read_text("utf-8")) if file.is_file() else None
 
 

@@ -1,8 +1,8 @@
 """A source kept as SQLite database files, read in parallel by the executors.
 
-The rows of a table or view may be spread over any number of files. They are read in place, one range
-of a table's rows per task, so they must lie on a mount that all executors share: SQLite cannot seek
-in HDFS or an object store. A view has no ranges; SQLite evaluates it once in each file.
+The rows of a table or view may be spread over any number of files. They are read in place, one
+range of a table's rows per task, so they must lie on a mount that all executors share: SQLite
+cannot seek in HDFS or an object store. A view has no ranges, and is evaluated by one task per file.
 """
 
 import math

@@ -87,7 +87,7 @@ class Warehouse:
         self.location = location.rstrip("/")
         self._run_id = run_id
         self._by_year = by_year
-        self._own_versions: set[str] = set()
+        self._own_folders: set[str] = set()
         self._catalogs = f"{self.location}/{CATALOG_FOLDER}"
         catalogs = map(_CATALOG_FILE.fullmatch, files.list_names(spark, self._catalogs))
         self._published = max((int(match[1]) for match in catalogs if match), default=0)
@@ -240,10 +240,13 @@ class Warehouse:
         return found
 
     def release(self) -> None:
-        """Remove those superseded folders that were written through this very object."""
-        for folder in Warehouse(self.spark, self.location).superseded_folders():
-            if self._own_versions.intersection(folder.split("/")):
+        """Remove the folders that this very object wrote and that no table uses any more."""
+        views = self, Warehouse(self.spark, self.location)
+        used = {path for view in views for t in view.table_names() for path in view.folders(t)}
+        for folder in sorted(self._own_folders):
+            if not any(f"{path}/".startswith(f"{folder}/") for path in used):
                 files.remove_own(self.spark, folder)
+                self._own_folders.remove(folder)
 
     def _without(self, name: str, years: Years | None) -> StoredTable:
         """The table without some years, or without any rows."""
@@ -266,7 +269,6 @@ class Warehouse:
                 raise InputError(f"the rows for {table.name} lack {field.simpleString()}")
         version, written = files.unique("version"), Observation()
         root = files.child(self.location, table.name)
-        self._own_versions.add(version)
         count = F.count_if(~F.col(TAKEN_OUT)) if has_flag else F.count("*")
         partition_by = [TAKEN_OUT] * has_flag + ["yearid"] * table.by_year
         counted = rows.observe(written, count.alias("rows"))
@@ -278,14 +280,15 @@ class Warehouse:
             names = files.list_names(self.spark, f"{root}/{part}")
             return {part: [_year_of(name) for name in names if name.startswith("yearid=")]}
 
-        table = dataclasses.replace(table, schema=schema.jsonValue())
-        parts = table.parts | listed(f"{version}/{TAKEN_OUT}=false" if has_flag else version)
+        added = listed(f"{version}/{TAKEN_OUT}=false" if has_flag else version)
         flagged = listed(f"{version}/{TAKEN_OUT}=true") if has_flag else {}
         row_count = table.row_count + written.get["rows"]
-        return (
-            dataclasses.replace(table, parts=parts, row_count=row_count),
-            dataclasses.replace(table, parts=flagged),
+        table = dataclasses.replace(
+            table, parts=table.parts | added, schema=schema.jsonValue(), row_count=row_count
         )
+        inner = [folder for part in added for folder in self._folders_of(table, part)]
+        self._own_folders.update([f"{root}/{version}", *inner])
+        return table, dataclasses.replace(table, parts=flagged)
 
     def _folders_of(self, table: StoredTable, part: str) -> list[str]:
         folder = f"{self.location}/{table.name}/{part}"

@@ -13,7 +13,7 @@ from statmarts.extracts.rows import inductee_batting_lines, named_salaries
 from statmarts.maintenance.corrections import career_effects, mark_corrected, winning_corrections
 from statmarts.marts import definitions
 from statmarts.marts.standalone import compute_marts
-from statmarts.network.reach import inductee_distances
+from statmarts.network.reach import inductee_distances, player_components
 from statmarts.operators import neighbours
 from statmarts.quality.duplicates import canonical_ids
 from statmarts.runtime import files
@@ -153,6 +153,15 @@ def test_the_audit_splits_a_hot_player(spark, lopsided_source, settings, plan, w
     assert any(re.search(r"skew=true\) \[playerid#\d+\]", plan(rows)) for rows in written)
 
 
+def test_the_rosters_of_a_hot_player_are_split(spark, settings, plan, written):
+    lines = spark.range(40_000).selectExpr(
+        "if(id % 2 = 0, 'zz', string(id)) AS playerid", "'T' AS teamid", "id div 2 AS yearid"
+    )
+    with settings(AS_IF_HUGE):
+        player_components(lines)
+    assert any(re.search(r"skew=true\) \[playerid#\d+\]", plan(rows)) for rows in written)
+
+
 def test_the_teammate_search_writes_each_link_once(table, written):
     chain = [{"playerid": f"p{(n + 1) // 2}", "teamid": "T", "yearid": n // 2} for n in range(12)]
     apart = [{"playerid": f"q{n}", "teamid": "U", "yearid": 1} for n in range(500)]
