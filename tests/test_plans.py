@@ -157,7 +157,8 @@ def test_the_rosters_of_a_hot_player_are_split(spark, settings, plan, written):
     lines = spark.range(40_000).selectExpr(
         "if(id % 2 = 0, 'zz', string(id)) AS playerid", "'T' AS teamid", "id div 2 AS yearid"
     )
-    with settings(AS_IF_HUGE):
+    # Spark splits a hot key between the tasks that wrote it, so there must be several.
+    with settings(AS_IF_HUGE | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         player_components(lines)
     assert any(re.search(r"skew=true\) \[playerid#\d+\]", plan(rows)) for rows in written)
 
