@@ -81,7 +81,8 @@ def similar_components(
     mixed = labelled.groupBy("band").agg(is_mixed).where("mixed")
     unsettled = join_summary(labelled, mixed, "band", "left_semi").select("node", "component")
     unsettled = scratch.save(unsettled.distinct().join(elements, "node"))
-    more = scratch.save(_verified(_prefix_candidates(unsettled, ratio, scratch), elements, ratio))
+    candidates = _prefix_candidates(_prefixes(unsettled, ratio, scratch), ratio)
+    more = scratch.save(_verified(candidates, elements, ratio))
     return components if more.isEmpty() else connected_components(components.union(more), scratch)
 
 
@@ -101,24 +102,40 @@ def _verified(pairs: DataFrame, elements: DataFrame, ratio: Fraction) -> DataFra
     )
 
 
-def _prefix_candidates(sets: DataFrame, ratio: Fraction, scratch: Scratch) -> DataFrame:
-    """Pairs from different components, among them all that are similar enough.
+def _prefixes(sets: DataFrame, ratio: Fraction, scratch: Scratch) -> DataFrame:
+    """Each set's rarest shared elements, with the number ``remaining`` from each of them on.
 
-    With elements ordered from rare to common, two sets overlap by no more than what either has
-    from their first shared element on. Sets that are alike in that respect and in their component
-    form a kind. Kinds are paired first, so that a large component is not paired with itself.
+    Sets that differ only in elements that no other set has, like the fillings of a template, are
+    equally close to all others. If they are also close to each other, one is their ``stand_in``.
     """
     size, remaining = F.col("size"), F.col("remaining")
     element = F.explode("elements").alias("element")
     held = sets.select("node", "component", F.size("elements").alias("size"), element)
     shared = held.groupBy("element").count().where(F.col("count") > 1)
-    from_the_end = Window.partitionBy("node").orderBy(F.desc("count"), "element")
+    own = Window.partitionBy("node")
     prefixes = scratch.save(
         join_summary(held, shared, "element")
-        .withColumn("remaining", F.row_number().over(from_the_end))
+        .withColumn("remaining", F.row_number().over(own.orderBy(F.desc("count"), "element")))
+        .withColumn("template", F.xxhash64(size, F.bit_xor(F.xxhash64("element")).over(own)))
         .where(_reaches(remaining, size, remaining, ratio))
         .drop("count")
     )
+    close = prefixes.where(_reaches(remaining, size, size, ratio))
+    stand_ins = close.groupBy("template").agg(F.min("node").alias("stand_in"))
+    prefixes = join_summary(prefixes, stand_ins, "template", "left").drop("template")
+    return scratch.save(prefixes.withColumn("stand_in", F.coalesce("stand_in", "node")))
+
+
+def _prefix_candidates(prefixes: DataFrame, ratio: Fraction) -> DataFrame:
+    """Pairs that, once verified, connect all sets that are similar enough.
+
+    With elements ordered from rare to common, two sets overlap by no more than what either has
+    from their first shared element on. Sets that are alike in that respect and in their component
+    form a kind. Kinds are paired first, so that a large component is not paired with itself.
+    """
+    size, remaining = F.col("size"), F.col("remaining")
+    represented = prefixes.where(F.col("node") != F.col("stand_in")).select("node", "stand_in")
+    prefixes = prefixes.where(F.col("node") == F.col("stand_in")).drop("stand_in")
     kind = ["component", "size", "remaining"]
     smaller_kind = [f"smaller_{name}" for name in kind]
     smaller = prefixes.where(_reaches(remaining, size, size, ratio)).withColumnsRenamed(
@@ -134,4 +151,5 @@ def _prefix_candidates(sets: DataFrame, ratio: Fraction, scratch: Scratch) -> Da
         .join(prefixes, ["element", *kind])
         .join(smaller, ["element", *smaller_kind])
         .select(F.least("node", "smaller_node"), F.greatest("node", "smaller_node"))
+        .union(represented)
     )

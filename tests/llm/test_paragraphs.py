@@ -3,6 +3,7 @@ from itertools import combinations
 
 import pytest
 
+from statmarts.llm import similarity
 from statmarts.llm.paragraphs import paragraph_classes, remove_similar_paragraphs
 from statmarts.llm.similarity import Banding, similar_components
 from statmarts.runtime.scratch import Scratch
@@ -49,6 +50,21 @@ def test_classes_equal_brute_force(spark):
     assert found == components(shingles, similar_pairs(shingles))
 
 
+def test_many_variants_of_a_lost_original_are_not_paired(spark, monkeypatch):
+    words, compared, verified = prose("original", 60).split(), [], similarity._verified
+
+    def counting(pairs, *arguments):
+        compared.append(pairs.distinct().count())
+        return verified(pairs, *arguments)
+
+    monkeypatch.setattr(similarity, "_verified", counting)
+    variants = [" ".join([*words[: n % 60], str(n), *words[n % 60 + 1 :]]) for n in range(3000)]
+    classes = paragraph_classes(documents(spark, list(enumerate(variants))))
+    assert classes.groupBy("first_id").count().collect() == [(0, 3000)]
+    with_pivots, among_the_rest = (pairs / len(variants) for pairs in compared)
+    assert with_pivots <= Banding.tuned(0.8, 0.999).bands and among_the_rest < 2
+
+
 def test_copied_paragraphs_and_pasted_passages_go(spark):
     paragraph, passage, own = prose("paragraph", 45), prose("passage", 50), prose("own", 40)
     texts = {
