@@ -3,19 +3,22 @@
 See Talbot and Osborne, "Smoothed Bloom Filter Language Models: Tera-Scale LMs on the Cheap", 2007.
 A count is quantised to a level, and the key is entered once for each level up to its own. Reading
 probes level after level until one is missing. A level is thus never too low, and too high only by
-a run of false positives.
+a run of false positives. All bits of an entry lie in one block, so a probe is one memory access.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 from statmarts.llm import arrays
 
-# These give about one false positive in a hundred probes.
+# These give about one false positive in eighty probes. A block is two words of 64 bits.
 BITS_PER_ENTRY = 10
-HASHES = 5
+_BLOCK_BYTES = 16
+
+# An entry sets one of these 4096 patterns of three bits in each word of its block.
+_CHOSEN_BITS = np.argsort(arrays.scramble(np.arange(4096 * 64)).reshape(4096, 64))[:, :3]
+_PATTERNS = (np.uint64(1) << _CHOSEN_BITS.astype(np.uint64)).sum(axis=1)
 
 # The least count of each level: 0, 1, 2, 3, 4, 6, 8, 12, 16 and so on, two levels to a doubling.
 _LEAST_COUNTS = np.unique(np.append(0, np.ceil(2 ** (np.arange(125) / 2))).astype(np.int64))
@@ -35,12 +38,11 @@ def typical_counts(levels: np.ndarray) -> np.ndarray:
 def build_shard(keys: np.ndarray, counts: np.ndarray) -> bytes:
     """The bits for distinct keys. They grow with the entries, so the error rate does not."""
     levels = np.searchsorted(_LEAST_COUNTS, counts, "right") - 1
-    bits = np.zeros(8 * (levels.sum() * BITS_PER_ENTRY // 8 + 8), bool)
+    blocks = np.zeros((levels.sum() * BITS_PER_ENTRY // (8 * _BLOCK_BYTES) + 1, 2), "<u8")
     for level in range(levels.max(initial=0)):
         keys, levels = keys[levels > level], levels[levels > level]
-        for places in _places(keys, level, np.uint64(len(bits))):
-            bits[places] = True
-    return np.packbits(bits, bitorder="little").tobytes()
+        np.bitwise_or.at(blocks, *_entries(keys, level, np.uint64(len(blocks))))
+    return blocks.tobytes()
 
 
 @dataclass(frozen=True)
@@ -52,24 +54,24 @@ class CountFilter:
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         shards = shard_of(keys, len(self.offsets) - 1)
-        starts, sizes = self.offsets[shards], (8 * np.diff(self.offsets)).astype(np.uint64)[shards]
+        blocks, offsets = self.bits.view("<u8").reshape(-1, 2), self.offsets // _BLOCK_BYTES
+        starts, sizes = offsets[shards], np.diff(offsets).astype(np.uint64)[shards]
         levels, rising = np.zeros(len(keys), np.uint8), np.flatnonzero(sizes)
         for level in range(len(_TYPICAL_COUNTS) - 1):
-            present, first_bytes = np.ones(len(rising), np.uint8), starts[rising]
-            for places in _places(keys[rising], level, sizes[rising]):
-                present &= self.bits[first_bytes + (places >> 3)] >> (places & 7).astype(np.uint8)
-            rising = rising[present > 0]
+            places, masks = _entries(keys[rising], level, sizes[rising])
+            missing = masks & ~blocks.take(starts[rising] + places, axis=0)
+            rising = rising[(missing[:, 0] | missing[:, 1]) == 0]
             if not len(rising):
                 break
-            levels[rising] += 1
+            levels[rising] = level + 1
         return levels
 
 
-def _places(keys: np.ndarray, level: int, sizes: np.ndarray) -> Iterator[np.ndarray]:
+def _entries(keys: np.ndarray, level: int, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each key at a level, its block among ``sizes`` blocks, and its bits in that block."""
     hashes = arrays.scramble(keys + np.uint64(level))
-    for _ in range(HASHES):
-        yield _scaled(hashes, sizes)
-        hashes = hashes * arrays.MULTIPLIER
+    choices = (hashes * arrays.MULTIPLIER).astype("<u8").view("<u2").reshape(-1, 4)
+    return _scaled(hashes, sizes), _PATTERNS.take(choices[:, 1::2] >> 4)
 
 
 def _scaled(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
