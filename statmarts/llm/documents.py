@@ -2,7 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 KEY = ("id", "digest")
 MISSING_ID = 2**63 - 1
 
+# With this setting, a query's shuffle files go as soon as its table is written.
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -109,27 +110,32 @@ def share_model(docs: DataFrame, model: object) -> Broadcast:
 @contextmanager
 def working_tables(spark: SparkSession, purpose: str) -> Iterator[Scratch]:
     """A scratch folder for a job of several steps, which needs only the disk of its largest."""
-    with _releasing_shuffles(spark), Scratch(spark, purpose) as scratch:
+    with _unless_set(spark, _RELEASE_SHUFFLES, "true"), Scratch(spark, purpose) as scratch:
         yield scratch
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write the result of a job of one step, and release its shuffle files."""
-    with _releasing_shuffles(rows.sparkSession):
+    """Write the result of a job of one step, in small batches, and release its shuffle files."""
+    spark = rows.sparkSession
+    with _unless_set(spark, _RELEASE_SHUFFLES, "true"), small_batches(spark):
         return materialize(rows, purpose)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """A block in which Python gets 4 MB of rows at a time. Both sides buffer a batch repeatedly."""
+    return _unless_set(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4000000")
+
+
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Unless the session says otherwise, a query's shuffle files go once its table is written."""
-    chosen = _RELEASE_SHUFFLES in spark.conf.getAll
+def _unless_set(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    chosen = setting in spark.conf.getAll
     if not chosen:
-        spark.conf.set(_RELEASE_SHUFFLES, True)
+        spark.conf.set(setting, value)
     try:
         yield
     finally:
         if not chosen:
-            spark.conf.unset(_RELEASE_SHUFFLES)
+            spark.conf.unset(setting)
 
 
 class _WithCode:

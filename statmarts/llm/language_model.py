@@ -95,13 +95,17 @@ def score_texts(
     total = smoothed_total(model.tokens, model.types)
     score = partial(_scores, order=model.order, total=total, trust=(max_trust, half_trust_count))
     if model.size > MAX_BROADCAST_BYTES:
-        return attach(docs, _score_at_shards(docs, model, score).hint("rebalance"))
+        return attach(docs, store(_score_at_shards(docs, model, score), "ngram-scores"))
     shared = docs.sparkSession.sparkContext.broadcast(_whole_filter(model))
 
     def probe(texts: pa.Array) -> list[np.ndarray]:
         return score(texts, bloom.CountFilter(*shared.value).levels)
 
-    return with_computed(docs, probe, _SCORES)
+    try:
+        scores = with_computed(keyed_texts(docs), probe, _SCORES).drop("text")
+        return attach(docs, store(scores.dropDuplicates(list(KEY)), "ngram-scores"))
+    finally:
+        shared.unpersist()
 
 
 def _scores(

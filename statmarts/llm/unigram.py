@@ -12,6 +12,7 @@ from statmarts.llm.documents import (
     KEY,
     attach,
     keyed_texts,
+    small_batches,
     store,
     whole_text,
     with_computed,
@@ -64,7 +65,7 @@ def score_unigrams(docs: DataFrame, counts: DataFrame) -> DataFrame:
         return [found.counts, found.sum_by_text(gains[numbers]), rare]
 
     columns = "n_tokens long, gain double, rare array<long>"
-    with working_tables(docs.sparkSession, "unigram") as scratch:
+    with working_tables(docs.sparkSession, "unigram") as scratch, small_batches(docs.sparkSession):
         looked_up = with_computed(keyed_texts(docs), look_up, columns)
         looked_up = scratch.save(looked_up.drop("text").dropDuplicates(list(KEY)))
         rare_gain = F.sum(F.log10(1 + F.col("count") / PSEUDOCOUNT))
