@@ -80,22 +80,28 @@ def fit_ngram_model(docs: DataFrame, order: int = 2) -> NgramModel:
     return NgramModel(table, shards, order, *totals.first())
 
 
-def score_texts(
+def score_texts(docs: DataFrame, model: NgramModel, **smoothing: float) -> DataFrame:
+    """The documents with ``score``, their log10 probability, and their ``perplexity`` per token.
+
+    A null or empty text is one end token. Rows are scored one by one and whole. Under a model of no
+    rows, every score is 0. See :func:`scores_by_key` for the ``smoothing``.
+    """
+    return attach(docs, scores_by_key(docs, model, **smoothing))
+
+
+def scores_by_key(
     docs: DataFrame, model: NgramModel, max_trust: float = 0.5, half_trust_count: float = 20
 ) -> DataFrame:
-    """The documents with ``score``, their log10 probability, and their ``perplexity`` per token.
+    """The results of :func:`score_texts` for each distinct key.
 
     A token's probability starts from its additively smoothed count. Each longer context then mixes
     in the token's share of what followed it, with a weight that rises to ``max_trust`` and is half
     of that for a context seen ``half_trust_count`` times.
-
-    A null or empty text is one end token. Rows are scored one by one and whole. Under a model of no
-    rows, every score is 0.
     """
     total = smoothed_total(model.tokens, model.types)
     score = partial(_scores, order=model.order, total=total, trust=(max_trust, half_trust_count))
     if model.size > MAX_BROADCAST_BYTES:
-        return attach(docs, store(_score_at_shards(docs, model, score), "ngram-scores"))
+        return store(_score_at_shards(docs, model, score), "ngram-scores")
     shared = docs.sparkSession.sparkContext.broadcast(_whole_filter(model))
 
     def probe(texts: pa.Array) -> list[np.ndarray]:
@@ -103,7 +109,7 @@ def score_texts(
 
     try:
         scores = with_computed(keyed_texts(docs), probe, _SCORES).drop("text")
-        return attach(docs, store(scores.dropDuplicates(list(KEY)), "ngram-scores"))
+        return store(scores.dropDuplicates(list(KEY)), "ngram-scores")
     finally:
         shared.unpersist()
 

@@ -15,7 +15,7 @@ from statmarts.llm import (
     simhash,
     unigram,
 )
-from statmarts.llm.documents import in_fold
+from statmarts.llm.documents import KEY, attach, in_fold
 
 
 def source_mix(spark: SparkSession, source: str) -> DataFrame:
@@ -88,8 +88,9 @@ def ngram_scores(spark: SparkSession, source: str) -> DataFrame:
     """Each document's log10 probability under two models of nine tenths of the documents."""
     docs, held_out = _read(spark, source), in_fold(0, 10)
     training = docs.where(~held_out)
-    scored = language_model.score_texts(docs, language_model.fit_ngram_model(training))
-    scored = unigram.score_unigrams(scored, unigram.count_tokens(training))
+    scores = language_model.scores_by_key(docs, language_model.fit_ngram_model(training))
+    base_scores = unigram.scores_by_key(docs, unigram.count_tokens(training))
+    scored = attach(docs, scores.join(base_scores, list(KEY)).hint("rebalance"))
     results = "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"
     return scored.select("doc_id", held_out.alias("held_out"), *results)
 

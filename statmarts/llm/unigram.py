@@ -43,6 +43,12 @@ def score_unigrams(docs: DataFrame, counts: DataFrame) -> DataFrame:
 
     The score is the text's log10 probability under ``counts`` with additive smoothing. A null or
     empty text is one end token. Without any counts, no token is known and each has probability 1.
+    """
+    return attach(docs, scores_by_key(docs, counts))
+
+
+def scores_by_key(docs: DataFrame, counts: DataFrame) -> DataFrame:
+    """The results of :func:`score_unigrams` for each distinct key.
 
     Common tokens, which would skew a join, are looked up on the spot. Only the others are shuffled.
     """
@@ -86,4 +92,4 @@ def score_unigrams(docs: DataFrame, counts: DataFrame) -> DataFrame:
             F.lit(tokens).cast("long").alias("train_tokens"),
             score.alias("base_score"),
         )
-        return attach(docs, materialize(scores, "unigram-scores"))
+        return materialize(scores, "unigram-scores")

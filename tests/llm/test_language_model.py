@@ -59,7 +59,8 @@ def test_scores_are_near_those_from_exact_counts(spark, order):
 
     texts = [chain(1000), " ".join(reversed(chain(1000).split()))]
     model = fit_ngram_model(documents(spark, list(enumerate(training))), order)
-    scored = score_texts(documents(spark, list(enumerate(texts))), model, 0.8, 200)
+    docs = documents(spark, list(enumerate(texts)))
+    scored = score_texts(docs, model, max_trust=0.8, half_trust_count=200)
     fluent, garbled = sorted(scored.collect())
     for row in fluent, garbled:
         exact = sum(math.log10(chance(grams)) for grams in ngrams_of(row.text, order))
