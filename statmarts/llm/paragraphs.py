@@ -2,7 +2,7 @@
 
 A paragraph is a line. Its words, A-Z in lower case, and their shingles are compared as 64-bit
 hashes. A passage pasted into the middle of a longer line makes no two paragraphs similar, so texts
-also collide on *excerpts*: the word sequences that have the minimum hash of some passage.
+also collide on the minimum hashes of their passages (see :mod:`~statmarts.llm.passages`).
 """
 
 from functools import partial
@@ -15,26 +15,25 @@ from pyspark.sql import functions as F
 
 from statmarts.llm import arrays
 from statmarts.llm.documents import KEY, keyed_texts, with_computed, working_tables
+from statmarts.llm.passages import repeated_passages
 from statmarts.llm.similarity import Banding, similar_components
-from statmarts.llm.spans import cut_spans
+from statmarts.llm.spans import SPAN, cut_spans, read_spans, spans_by_text
 from statmarts.operators.joins import join_summary
 from statmarts.runtime.scratch import materialize
 
-_PLACE = (*KEY, "start", "end")
-
 
 def remove_similar_paragraphs(docs: DataFrame, passage_words: int = 50, **options) -> DataFrame:
     """The documents less what they repeat of documents with a smaller id.
 
     A paragraph goes, with its line feed, if its class (see :func:`paragraph_classes`, which takes
-    the ``options``) first appears in such a document. Of any ``passage_words`` consecutive words
-    that such a document also has, at least three fifths go, wherever the lines break.
+    the ``options``) first appears in such a document. So does every run of ``passage_words`` or
+    more words that such a document also has, wherever the lines break. Shorter runs stay.
 
     Adds the columns of :func:`~statmarts.llm.spans.cut_spans`. A null text is empty. Repeats within
     a document, or among rows that share an id, stay. Rows without an id come after all others.
     """
     later = paragraph_classes(docs, **options).where(F.col("id") > F.col("first_id"))
-    return cut_spans(docs, later.select(*_PLACE).union(_repeated_excerpts(docs, passage_words)))
+    return cut_spans(docs, later.select(*SPAN).union(repeated_passages(docs, passage_words)))
 
 
 def paragraph_classes(
@@ -57,22 +56,13 @@ def paragraph_classes(
     texts = keyed_texts(docs)
     with working_tables(docs.sparkSession, "paragraphs") as scratch:
         places = scratch.save(with_computed(texts, find, columns).select(*KEY, F.inline("found")))
-        first = F.min(F.struct(*_PLACE, "bands")).alias("first")
+        first = F.min(F.struct(*SPAN, "bands")).alias("first")
         distinct = places.groupBy("node").agg(F.count("*").alias("copies"), first)
         distinct = scratch.save(distinct.select("node", "copies", "first.*"))
 
         def shingles_of(nodes: DataFrame) -> DataFrame:
-            listed = F.collect_list(F.struct("node", "start", "end")).alias("wanted")
-            wanted = distinct.join(nodes, "node", "left_semi").groupBy(*KEY).agg(listed)
-            held = texts.withColumn("text", F.col("text").cast("binary"))
-            cut_out = F.transform(
-                "wanted",
-                lambda at: F.struct(
-                    at["node"].alias("node"),
-                    F.substring("text", at["start"] + 1, at["end"] - at["start"]).alias("text"),
-                ),
-            )
-            lines = join_summary(held, wanted, list(KEY)).select(F.inline(cut_out))
+            wanted = distinct.join(nodes, "node", "left_semi").select("node", *SPAN)
+            lines = read_spans(docs, scratch.save(wanted))
             compute = partial(_shingle_lists, shingle_words=shingle_words)
             shingled = with_computed(lines, compute, "elements array<long>")
             elements = F.array_distinct("elements").alias("elements")
@@ -80,25 +70,12 @@ def paragraph_classes(
 
         components = similar_components(distinct, shingles_of, threshold, scratch)
         classed = places.join(components, "node", "left").select(
-            *_PLACE, F.coalesce("component", "node").alias("class")
+            *SPAN, F.coalesce("component", "node").alias("class")
         )
         firsts = classed.groupBy("class").agg(F.min("id").alias("first_id"))
         return materialize(join_summary(classed, firsts, "class"), "paragraph-classes")
 
 
-def _repeated_excerpts(docs: DataFrame, passage_words: int) -> DataFrame:
-    """The places of the excerpts that a document with a smaller id has too."""
-    find = partial(_excerpts, passage_words=passage_words)
-    columns = "found array<struct<start: long, end: long, excerpt: long>>"
-    with working_tables(docs.sparkSession, "excerpts") as scratch:
-        found = with_computed(keyed_texts(docs), find, columns)
-        places = scratch.save(found.select(*KEY, F.inline("found")))
-        ids = places.groupBy("excerpt").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-        shared = scratch.save(ids.where(F.col("first") < F.col("last")))
-        later = places.join(shared, "excerpt").where(F.col("id") > F.col("first"))
-        return materialize(later.select(*_PLACE), "repeated-excerpts")
-
-
 def _paragraphs(
     texts: pa.Array, shingle_words: int, min_words: int, banding: Banding
 ) -> list[pa.Array]:
@@ -115,7 +92,7 @@ def _paragraphs(
         "node": np.add.reduceat(shingles, offsets[:-1]).view(np.int64),
         "bands": pa.ListArray.from_arrays(np.arange(len(offsets)) * banding.bands, bands),
     }
-    return [_places_by_text(words, owners, starts[long], ends, facts)]
+    return [spans_by_text(words, owners, starts[long], ends, facts)]
 
 
 def _shingle_lists(paragraphs: pa.Array, shingle_words: int) -> list[pa.Array]:
@@ -132,27 +109,3 @@ def _shingles(
     groups, places = arrays.members(counts)
     hashes = arrays.rolling_hashes(words.hashes, shingle_words)[first_words[groups] + places]
     return arrays.scramble(hashes), arrays.running_totals(counts)
-
-
-def _excerpts(texts: pa.Array, passage_words: int) -> list[pa.Array]:
-    words = arrays.Words(pc.ascii_lower(texts))
-    length = -(-3 * passage_words // 5)
-    choices = passage_words - length + 1
-    hashes = arrays.rolling_hashes(words.hashes, length)
-    least = arrays.rolling_minima(hashes, choices)
-    least = least * (words.remaining[: len(least)] >= passage_words)
-    # A sequence is chosen if it equals the greatest of the minima of the passages that hold it.
-    greatest = ~arrays.rolling_minima(~np.pad(least, choices - 1), choices)
-    chosen = np.flatnonzero(hashes == greatest[: len(hashes)])
-    starts, ends = words.starts[chosen], words.ends[chosen + length - 1]
-    facts = {"excerpt": hashes[chosen].view(np.int64)}
-    return [_places_by_text(words, words.owners[chosen], starts, ends, facts)]
-
-
-def _places_by_text(
-    words: arrays.Words, owners: np.ndarray, starts: np.ndarray, ends: np.ndarray, facts: dict
-) -> pa.Array:
-    bases = words.text_offsets[owners]
-    places = pa.record_batch({"start": starts - bases, "end": ends - bases, **facts})
-    offsets = np.searchsorted(owners, np.arange(len(words.text_offsets)))
-    return pa.ListArray.from_arrays(offsets, places.to_struct_array())

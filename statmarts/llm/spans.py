@@ -1,12 +1,15 @@
-"""Cutting byte ranges out of documents."""
+"""Byte ranges of documents: listing them, reading them and cutting them out."""
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statmarts.llm import arrays
-from statmarts.llm.documents import KEY, attach, whole_text, with_computed
+from statmarts.llm.documents import KEY, attach, keyed_texts, whole_text, with_computed
+from statmarts.operators.joins import join_summary, sieve
+
+SPAN = (*KEY, "start", "end")
 
 _RESULTS = (
     "removed array<struct<start: long, end: long>>, n_removed long, "
@@ -14,6 +17,30 @@ _RESULTS = (
 )
 
 
+def spans_by_text(
+    words: arrays.Words, owners: np.ndarray, starts: np.ndarray, ends: np.ndarray, facts: dict
+) -> pa.Array:
+    """For each text of a batch, the list of the spans that it owns, with their ``facts``."""
+    bases = words.text_offsets[owners]
+    spans = pa.record_batch({"start": starts - bases, "end": ends - bases, **facts})
+    offsets = np.searchsorted(owners, np.arange(len(words.text_offsets)))
+    return pa.ListArray.from_arrays(offsets, spans.to_struct_array())
+
+
+def read_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """The rows of a stored table of spans, each with the bytes that it covers as ``text``."""
+    facts = F.struct(*spans.drop(*KEY).columns)
+    wanted = spans.groupBy(*KEY).agg(F.collect_set(facts).alias("wanted"))
+    texts = sieve(keyed_texts(docs), spans, "id").withColumn("text", F.col("text").cast("binary"))
+
+    def filled(span: Column) -> Column:
+        start, end = span["start"], span["end"]
+        return span.withField("text", F.substring("text", start + 1, end - start))
+
+    cut_out = F.inline(F.transform("wanted", filled))
+    return join_summary(texts, wanted, list(KEY)).select(*KEY, cut_out)
+
+
 def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """The documents less ``spans``: rows of a key and the ``start`` and ``end`` of UTF-8 bytes.
 

@@ -5,6 +5,7 @@ import pytest
 
 from statmarts.llm import similarity
 from statmarts.llm.paragraphs import paragraph_classes, remove_similar_paragraphs
+from statmarts.llm.passages import repeated_passages
 from statmarts.llm.similarity import Banding, similar_components
 from statmarts.runtime.scratch import Scratch
 from tests.llm.corpora import documents, edited, odd_rows, prose, words_of
@@ -71,14 +72,42 @@ def test_copied_paragraphs_and_pasted_passages_go(spark):
         1: f"{prose(1, 80)} {passage} {prose(2, 80)}\n{paragraph}\nAll rights reserved.",
         2: f"{own}\n{edited(paragraph, 20).upper()}\n{own}\nAll rights reserved.",
         3: f"Größe\n{edited(paragraph, 0, 44).upper()}\nEnd",
-        **{n: f"{prose(n, 90, 'es')} {passage} {prose(-n, 70)}" for n in range(4, 30)},
+        **{n: f"{prose(n, 90, 'es')} ({n} {passage} {n}) {prose(-n, 70)}" for n in range(4, 30)},
     }
     found = remove_similar_paragraphs(documents(spark, list(texts.items()))).collect()
     kept = {row.doc_id: row.kept_text for row in found}
     assert (kept[1], kept[2], kept[3]) == (texts[1], texts[2], "Größe\nEnd")
     for n in range(4, 30):
-        assert kept[n].startswith(prose(n, 90, "es")) and kept[n].endswith(prose(-n, 70))
-        assert len(words_of(kept[n])) <= 90 + 20 + 70
+        assert kept[n] == f"{prose(n, 90, 'es')} ({n}  {n}) {prose(-n, 70)}"
+
+
+def test_a_shared_run_just_short_of_a_passage_stays(spark):
+    texts = [(n, f"{prose(n, 90)} ({n} {prose('quote', 49)} {n})") for n in range(20)]
+    assert remove_similar_paragraphs(documents(spark, texts)).where("n_removed > 0").isEmpty()
+
+
+@pytest.mark.parametrize("length", [1, 12, 50])
+def test_passages_equal_brute_force(spark, length):
+    draw, pool = random.Random(length), words_of(prose("pool", 900, "de")) + ["echo"] * 90
+    words = {}
+    for doc_id in range(60):
+        starts = draw.choices(range(len(pool)), k=draw.randint(0, 4)) * draw.randint(1, 2)
+        words[doc_id] = [w for start in starts for w in pool[start : start + draw.randint(5, 120)]]
+    words |= {60: words[7], 61: words[8] + words[9]}
+    texts = {n: "".join(w + draw.choice(" \n\t") for w in words[n]) for n in words}
+
+    seen, expected = set(), set()
+    for doc_id, own in words.items():
+        windows = [tuple(own[n : n + length]) for n in range(len(own) - length + 1)]
+        starts = [n for n, window in enumerate(windows) if window in seen]
+        expected |= {(doc_id, start + n) for start in starts for n in range(length)}
+        seen.update(windows)
+
+    found = set()
+    for span in repeated_passages(documents(spark, list(texts.items())), length).collect():
+        first, end = (len(texts[span.id].encode()[:n].split()) for n in (span.start, span.end))
+        found |= {(span.id, n) for n in range(first, end)}
+    assert expected and found == expected
 
 
 def test_odd_rows(odd_docs):
