@@ -1,8 +1,9 @@
 """Combining tables."""
 
+import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A sieve broadcasts at most this many integers.
@@ -11,6 +12,9 @@ SIEVE_SLOTS = 2**22
 # One task makes at most this many copies of a row in one run.
 COPIES_PER_RUN = 100_000
 
+# One task sorts or groups this many rows without spilling.
+ROWS_PER_TASK = 500_000
+
 
 def stack(*frames: DataFrame) -> DataFrame:
     """The rows of all frames, matched by column name, with null where a frame lacks a column."""
@@ -49,6 +53,17 @@ def spread_for_fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """The session's number of shuffle partitions, or more if the rows would overfill them."""
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(usual, math.ceil(row_count / ROWS_PER_TASK))
+
+
+def spread_by_size(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
+    """Partition about ``row_count`` rows, so that more rows make more tasks, not larger ones."""
+    return rows.repartition(tasks_for(rows.sparkSession, row_count), *keys)
+
+
 def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
     """Each row a positive number of ``times``. Many copies of one row are made by many tasks."""
     run_starts = F.sequence(F.lit(0), times - 1, F.lit(COPIES_PER_RUN))

@@ -163,9 +163,10 @@ def _list_columns(
             columns = _table_columns(database, table)
             undeclared = [(name, at) for name, kind, at in columns if not (kind or name in known)]
             if undeclared:
-                kinds = ", ".join(f"upper(typeof({_blank_as_null(n)}))" for n, _ in undeclared)
-                for row in database.execute(f"SELECT DISTINCT {kinds} FROM {_identifier(table)}"):
-                    columns += [(name, kind, at) for (name, at), kind in zip(undeclared, row)]
+                kinds = ", ".join(f"typeof({_blank_as_null(n)})" for n, _ in undeclared)
+                # Under DISTINCT, SQLite may run a view's join without an index, pairing all rows.
+                for row in set(database.execute(f"SELECT {kinds} FROM {_identifier(table)}")):
+                    columns += [(n, kind.upper(), at) for (n, at), kind in zip(undeclared, row)]
         if columns:
             yield pa.record_batch(list(map(list, zip(*columns))), ["name", "type", "at"])
 

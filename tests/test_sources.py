@@ -4,6 +4,7 @@ import gzip
 import sqlite3
 from contextlib import closing
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from statmarts.errors import InvalidSourceError, MissingTableError
 from statmarts.runtime.session import isolated_session
 from statmarts.schemas import CORE_TABLES
 from statmarts.sources import open_source, read_table
-from statmarts.sources.sqlite import SqliteSource
+from statmarts.sources.sqlite import SqliteSource, _list_columns
 from tests import sample_data
 from tests.comparing import assert_same_rows, rows_of
 
@@ -113,6 +114,30 @@ def test_views_are_read_from_all_files_and_a_broken_one_is_named(spark, tmp_path
         source.read("broken")
 
 
+def test_finding_the_types_of_a_joining_view_does_not_pair_all_rows(tmp_path, monkeypatch):
+    path = database(
+        tmp_path / "a.db",
+        """CREATE TABLE lines (id TEXT, year INTEGER, n INTEGER);
+           CREATE TABLE owners (id TEXT, hand TEXT);
+           WITH RECURSIVE ids(i) AS (SELECT 1 UNION ALL SELECT i + 1 FROM ids WHERE i < 3000)
+           INSERT INTO owners SELECT i, 'L' FROM ids;
+           INSERT INTO lines SELECT id, 2000, iif(id = '999', 1.5, 7) FROM owners;
+           CREATE VIEW totals AS SELECT id, year, SUM(n) AS n FROM lines GROUP BY id, year;
+           CREATE VIEW owned AS
+           SELECT t.*, hand, year / 10 AS era FROM totals t JOIN owners USING (id) WHERE n >= 1;""",
+    )
+    connect = sqlite3.connect
+
+    def stopping_after_a_million_steps(*arguments, **options):
+        connection = connect(*arguments, **options)
+        connection.set_progress_handler(lambda: True, 10**6)
+        return connection
+
+    monkeypatch.setattr(sqlite3, "connect", stopping_after_a_million_steps)
+    (columns,) = _list_columns("owned", set(), [pa.record_batch({"path": [path]})])
+    assert {c["type"] for c in columns.to_pylist() if c["name"] == "n"} == {"", "INTEGER", "REAL"}
+
+
 def test_a_table_without_row_numbers_is_read_in_key_ranges(spark, tmp_path):
     keys = [(text, n) for text in ("it's", "a", "Z") for n in range(7)]
     path = database(tmp_path / "a.db", "CREATE TABLE t (a, b, PRIMARY KEY (a, b)) WITHOUT ROWID")
