@@ -135,3 +135,16 @@ def test_late_rows_in_every_year_cost_only_their_own_state(spark, tmp_path, monk
     monkeypatch.delattr(BatchTable, "batch_ids")
     assert run(["late"]) == history / 100
     assert sum(rows_read) <= 20
+
+
+def test_the_pairing_state_is_on_disk_once_a_batch_has_ended(spark, tmp_path):
+    seasons = [{"playerid": f"p{n}", "yearid": 2000, "teamid": "T"} for n in range(100)]
+    for table in LivePayAndPerformance.feeds:
+        deliver(tmp_path / "feeds", table, seasons)
+    job = LivePayAndPerformance(spark, str(tmp_path / "job"))
+    query = job.follow(str(tmp_path / "feeds"))
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.customMetrics["rocksdbSstFileSize"] > 0
+    assert state.numStateStoreInstances == state.numShufflePartitions
+    assert job.read().count() == 100
