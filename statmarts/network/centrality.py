@@ -23,9 +23,11 @@ def player_centrality(
     """
     amounts = {"team_seasons": F.lit(1), "received": F.col("share")}
     score = (1 - damping) + damping * F.col("received")
+    # Players who change teams tend to stay in their league, so its players are kept together.
+    league = ["lgid"] if "lgid" in batting.columns else []
     with Scratch(batting.sparkSession, "centrality") as scratch:
-        links = scratch.save(memberships(batting))
-        relay = Relay(links, "playerid", TEAM_SEASON, scratch, max_together)
+        links = scratch.save(memberships(batting, *league))
+        relay = Relay(links, "playerid", TEAM_SEASON, scratch, max_together, near=league)
 
         def shares_of(links: DataFrame, score: Column | int) -> DataFrame:
             share = F.avg(score / F.col("team_seasons")).alias("share")

@@ -1,6 +1,7 @@
 """Who played for which team in which year."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from statmarts.functions.predicates import all_present
 from statmarts.schemas import TEAM_SEASON
@@ -8,11 +9,13 @@ from statmarts.schemas import TEAM_SEASON
 MEMBERSHIP = ["playerid", *TEAM_SEASON]
 
 
-def appearances(batting: DataFrame) -> DataFrame:
-    """``playerid``, ``teamid`` and ``yearid`` of every batting line that has all three."""
-    return batting.select(*MEMBERSHIP).where(all_present(MEMBERSHIP))
+def appearances(batting: DataFrame, *details: str) -> DataFrame:
+    """``playerid``, ``teamid``, ``yearid`` and any ``details`` of the lines that have all three."""
+    return batting.select(*MEMBERSHIP, *details).where(all_present(MEMBERSHIP))
 
 
-def memberships(batting: DataFrame) -> DataFrame:
-    """One row per player and team season."""
-    return appearances(batting).distinct()
+def memberships(batting: DataFrame, *details: str) -> DataFrame:
+    """One row per player and team season, with the lowest value of each of the ``details``."""
+    lines = appearances(batting, *details)
+    lowest = [F.min(column).alias(column) for column in details]
+    return lines.groupBy(*MEMBERSHIP).agg(*lowest) if details else lines.distinct()

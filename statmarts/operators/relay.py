@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statmarts.functions.aggregates import sums
-from statmarts.operators.joins import join_summary, stack
+from statmarts.operators.joins import join_summary, spread_by_size, stack, tasks_for
 from statmarts.runtime.scratch import Scratch
 
 # A member or group with more links than this is not kept in one partition.
@@ -15,13 +15,18 @@ MAX_LINKS_TOGETHER = 20_000
 # Up to this many groups, their values are broadcast: a few tens of megabytes.
 MAX_BROADCAST_GROUPS = 500_000
 
+# Blocks are dealt to tasks by their hash, so it takes several per task to even out the load.
+BLOCKS_PER_TASK = 4
+
 
 class Relay:
-    """Links laid out once, so that repeated passes from groups to members need few shuffles.
+    """Links laid out once by member, so that passes between groups and members never move them.
 
-    While the groups are few, the links are kept partitioned by member and the groups' values are
-    broadcast to them. Otherwise they are kept by group, where the values join them in place. The
-    links of hot members and groups stay spread over all partitions in either case.
+    While the groups are few, their values are broadcast to the links. Otherwise the members are cut
+    into blocks, and each block is sent one array with the values of its own groups. Members with
+    the same first group share a block, so that a value is sent once for many links. ``near`` names
+    columns, such as a region, whose groups tend to share members too; it affects only the cost.
+    The links of hot members stay spread over all partitions in either case.
     """
 
     def __init__(
@@ -31,47 +36,94 @@ class Relay:
         group: Sequence[str],
         scratch: Scratch,
         max_together: int = MAX_LINKS_TOGETHER,
+        near: Sequence[str] = (),
     ):
         self._member, self._group = member, list(group)
-        (groups,) = links.agg(F.approx_count_distinct(F.xxhash64(*group))).first()
+        distinct_groups = F.approx_count_distinct(F.xxhash64(*group))
+        self._size, groups = links.agg(F.count("*"), distinct_groups).first()
         self._has_few_groups = groups <= MAX_BROADCAST_GROUPS
-        links, self._hot_members = _split_off_hot(links, [member], max_together, scratch)
-        layout, hot_groups = [member], []
+        links, hot_members = _split_off_hot(links, [member], max_together, scratch)
+        self._hot_members = [hot.drop(*near) for hot in hot_members]
+        if self._has_few_groups:
+            self._layout = [member]
+            links = links.drop(*near).repartition(member)
+        else:
+            self._layout = ["_block", member]
+            links = self._in_blocks(links, near, scratch)
+        self._ordinary = scratch.cache(links.sortWithinPartitions(*self._layout))
         if not self._has_few_groups:
-            layout = self._group
-            links, hot_groups = _split_off_hot(links, layout, max_together, scratch)
-        laid_out = scratch.cache(links.repartition(*layout).sortWithinPartitions(*layout))
-        self._ordinary_members = [laid_out, *hot_groups]
+            # Plans can make use of a cached table's partitioning only once it is filled.
+            self._ordinary.count()
+            routes = self._ordinary.select("_block", "_slot", *group).distinct()
+            self._routes, *self._hot_members = (
+                scratch.cache(spread_by_size(rows, self._size, *group))
+                for rows in (routes, *self._hot_members)
+            )
 
     def gather(self, values: DataFrame | None, **amounts: Column) -> DataFrame:
         """One row per member, with each amount summed over its links and their groups' values."""
-        return stack(
-            *(
-                self._totals(self._with_values(parts, values), amounts)
-                for parts in (self._ordinary_members, self._hot_members)
-                if parts
-            )
-        )
+        ordinary = self._ordinary_with(values).groupBy(*self._layout).agg(*sums(**amounts))
+        hot = (self._hot_totals(links, values, amounts) for links in self._hot_members)
+        return stack(ordinary.drop("_block"), *hot)
 
     def echo(self, values: DataFrame | None, **amounts: Column) -> DataFrame:
         """Every link with the totals that :meth:`gather` gives its member."""
-        own_links = Window.partitionBy(self._member)
-        echoed = self._with_values(self._ordinary_members, values).withColumns(
+        own_links = Window.partitionBy(*self._layout)
+        echoed = self._ordinary_with(values).withColumns(
             {name: F.sum(amount).over(own_links) for name, amount in amounts.items()}
         )
         for hot in self._hot_members:
-            totals = self._totals(self._with_values([hot], values), amounts)
+            totals = self._hot_totals(hot, values, amounts)
             echoed = stack(echoed, join_summary(hot, totals, self._member))
-        return echoed
+        return echoed.drop("_block", "_slot")
+
+    def _in_blocks(self, links: DataFrame, near: Sequence[str], scratch: Scratch) -> DataFrame:
+        """The links partitioned by ``_block``, each with its group's ``_slot`` in that block.
+
+        The blocks are written down, so that a recomputed partition gets the same members.
+        """
+        link = F.struct(*links.drop(self._member, *near).columns)
+        home = F.min(F.struct(*near, *self._group))
+        blocks = BLOCKS_PER_TASK * tasks_for(links.sparkSession, self._size)
+        members = scratch.save(
+            spread_by_size(links, self._size, self._member)
+            .groupBy(self._member)
+            .agg(home.alias("_home"), F.collect_list(link).alias("_links"))
+            .repartitionByRange(blocks, "_home", self._member)
+            .select(F.spark_partition_id().alias("_block"), self._member, "_links")
+        )
+        slot = F.dense_rank().over(Window.partitionBy("_block").orderBy(*self._group)) - 1
+        return (
+            spread_by_size(members, self._size, "_block")
+            .select("_block", self._member, F.inline("_links"))
+            .withColumn("_slot", slot)
+        )
+
+    def _ordinary_with(self, values: DataFrame | None) -> DataFrame:
+        if values is None or self._has_few_groups:
+            return self._with_values(self._ordinary, values)
+        names = values.drop(*self._group).columns
+        routed = self._with_values(self._routes, values).select("_block", "_slot", *names)
+        parcels = (
+            spread_by_size(routed, self._size, "_block")
+            .groupBy("_block")
+            .agg(F.sort_array(F.collect_list(F.struct("_slot", *names))).alias("_values"))
+        )
+        own = F.col("_values")[F.col("_slot")]
+        return self._ordinary.join(parcels.hint("shuffle_hash"), "_block").select(
+            *self._ordinary.columns, *(own[name].alias(name) for name in names)
+        )
 
-    def _with_values(self, parts: list[DataFrame], values: DataFrame | None) -> DataFrame:
+    def _with_values(self, rows: DataFrame, values: DataFrame | None) -> DataFrame:
         if values is None:
-            return stack(*parts)
-        values = F.broadcast(values) if self._has_few_groups else values
-        return stack(*(part.join(values, self._group, "left") for part in parts))
+            return rows
+        method = "broadcast" if self._has_few_groups else "shuffle_hash"
+        return rows.join(values.hint(method), self._group, "left")
 
-    def _totals(self, links: DataFrame, amounts: dict[str, Column]) -> DataFrame:
-        return links.groupBy(self._member).agg(*sums(**amounts))
+    def _hot_totals(
+        self, links: DataFrame, values: DataFrame | None, amounts: dict[str, Column]
+    ) -> DataFrame:
+        return self._with_values(links, values).groupBy(self._member).agg(*sums(**amounts))
 
 
 def _split_off_hot(

@@ -14,10 +14,10 @@ from statmarts.maintenance.corrections import career_effects, mark_corrected, wi
 from statmarts.marts import definitions
 from statmarts.marts.standalone import compute_marts
 from statmarts.network.reach import inductee_distances, player_components
-from statmarts.operators import neighbours
+from statmarts.operators import neighbours, relay
 from statmarts.quality.duplicates import canonical_ids
 from statmarts.runtime import files
-from statmarts.runtime.scratch import materialize
+from statmarts.runtime.scratch import Scratch, materialize
 from statmarts.schemas import SCHEMAS
 from statmarts.sources import read_tables
 from tests import sample_data
@@ -163,6 +163,34 @@ def test_the_rosters_of_a_hot_player_are_split(spark, settings, plan, written):
     assert any(re.search(r"skew=true\) \[playerid#\d+\]", plan(rows)) for rows in written)
 
 
+def shuffled_rows(rows):
+    """How many rows a DataFrame that has run shuffled, without those that filled a cache."""
+
+    def below(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        children, is_shuffle = node.children(), kind == "ShuffleExchangeExec"
+        own = node.metrics().apply("shuffleRecordsWritten").value() if is_shuffle else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
+def test_a_pass_over_many_groups_leaves_the_links_in_place(spark, settings, monkeypatch):
+    monkeypatch.setattr(relay, "MAX_BROADCAST_GROUPS", 0)
+    links = spark.range(20_000).selectExpr("id div 5 AS member", "id div 500 * 5 + id % 5 AS club")
+    values = spark.range(199).selectExpr("id AS club", "id AS value")
+    with settings(NO_BROADCAST), Scratch(spark, "test") as scratch:
+        echoed = relay.Relay(links, "member", ["club"], scratch).echo(values, total=F.col("value"))
+        totals = sorted((row.member, row.total) for row in echoed.collect())
+    expected = [(m, sum(range(199)[m // 100 * 5 :][:5])) for m in range(4000) for _ in range(5)]
+    assert totals == expected
+    assert shuffled_rows(echoed) < 2_000
+
+
 def test_the_teammate_search_writes_each_link_once(table, written):
     chain = [{"playerid": f"p{(n + 1) // 2}", "teamid": "T", "yearid": n // 2} for n in range(12)]
     apart = [{"playerid": f"q{n}", "teamid": "U", "yearid": 1} for n in range(500)]
