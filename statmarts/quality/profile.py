@@ -1,12 +1,13 @@
 """Exact column profiles, which expose placeholders and dominant ids before a mart meets them."""
 
 from collections.abc import Mapping
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from statmarts.operators.counting import by_table
+from statmarts.operators.joins import stack
 from statmarts.schemas import quoted
 
 _KINDS = {"text": "string", "whole": "bigint", "real": "double"}
@@ -20,18 +21,27 @@ def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     ``max_value`` are the range of numbers, or of the lengths of texts. Other types count as text.
 
     Each table is read once. Tasks count their own values before the shuffle, so a dominant value
-    weighs no more than any other.
+    weighs no more than any other. All tables share that shuffle, which spreads their distinct
+    values evenly over its tasks, and these are summed up without being sorted.
     """
     spark = next(iter(tables.values())).sparkSession
     names = [(table, column) for table, rows in tables.items() for column in rows.columns]
-    columns = spark.createDataFrame(names, "table_name string, column_name string")
+    columns = spark.createDataFrame(
+        [(place, *name) for place, name in enumerate(names)],
+        "place int, table_name string, column_name string",
+    )
+    first_places = accumulate((len(rows.columns) for rows in tables.values()), initial=0)
     number = F.coalesce("real", "whole")
     measure = F.coalesce(number, F.length("text"))
     top = F.min(F.struct((-F.col("count")).alias("rarity"), *_KINDS, number.alias("number")))
     profiles = (
-        by_table({name: _value_counts(rows) for name, rows in tables.items()})
-        .groupBy(*columns.columns)
+        stack(*map(_cells, tables.values(), first_places))
+        .groupBy("place", *_KINDS)
+        .count()
+        .groupBy(F.col("place").alias("group"))
         .agg(
+            # Spark sorts its input for the minimum of a struct, but not beside a mode.
+            F.mode("place").alias("place"),
             F.sum("count").alias("value_count"),
             F.count("*").alias("distinct_count"),
             F.max("count").alias("top_count"),
@@ -42,18 +52,13 @@ def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
         )
     )
     counts = ["value_count", "distinct_count", "top_count"]
-    return columns.join(F.broadcast(profiles), columns.columns, "left").fillna(0, counts)
+    profiled = columns.join(F.broadcast(profiles), "place", "left")
+    return profiled.drop("place", "group").fillna(0, counts)
 
 
-def _value_counts(rows: DataFrame) -> DataFrame:
-    cells = F.array(*(_cell(place, field) for place, field in enumerate(rows.schema)))
-    return (
-        rows.select(F.inline(cells))
-        .dropna("all", subset=list(_KINDS))
-        .groupBy("place", *_KINDS)
-        .count()
-        .select(F.lit(rows.columns)[F.col("place")].alias("column_name"), *_KINDS, "count")
-    )
+def _cells(rows: DataFrame, first_place: int) -> DataFrame:
+    cells = F.array(*(_cell(place, field) for place, field in enumerate(rows.schema, first_place)))
+    return rows.select(F.inline(cells)).dropna("all", subset=list(_KINDS))
 
 
 def _cell(place: int, field: T.StructField) -> Column:

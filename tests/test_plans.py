@@ -243,3 +243,9 @@ def test_award_winners_lines_are_reduced_before_a_shuffle(spark, tiny_source, se
         text = plan(award_seasons(*read_tables(spark, tiny_source, "awardsplayers", "batting")))
     (from_batting,) = [stage for stage in text.split("Exchange ") if re.search(r"Scan.*ab#", stage)]
     assert "partial_sum" in from_batting
+
+
+def test_a_profile_spreads_all_values_together_and_sorts_none(spark, worked_source, plan):
+    text = plan(all_queries()["source_column_profile"](spark, worked_source))
+    assert len(re.findall(r"Exchange hashpartitioning\(.*text#", text)) == 1
+    assert "Sort" not in text
