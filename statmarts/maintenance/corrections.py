@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from statmarts.functions.aggregates import sums
 from statmarts.functions.predicates import all_present
-from statmarts.operators.joins import stack
+from statmarts.operators.joins import split_by_keys, stack
 from statmarts.runtime.scratch import Scratch, materialize
 from statmarts.schemas import LINE_KEY, column_types, quoted
 from statmarts.storage.warehouse import QUARANTINE, TAKEN_OUT, Warehouse
@@ -84,7 +84,8 @@ def career_effects(batting: DataFrame, corrections: DataFrame) -> DataFrame:
 def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> None:
     """Merge the feed into the warehouse's ``batting``, and quarantine its invalid corrections.
 
-    Batting is read and joined once; if it is stored by year, only in the years that are corrected.
+    Only the lines that a filter of the corrected keys lets through are joined; the others are
+    copied. If batting is stored by year, only the years that are corrected are read at all.
     Pass the whole feed to date: the table does not remember when its lines were issued. Both
     tables are published together, so a merge that stops changes nothing and can be run again.
     """
@@ -92,7 +93,9 @@ def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> None:
     with Scratch(warehouse.spark, "corrections") as scratch:
         winners = scratch.save(winning_corrections(corrections))
         years = {row.yearid for row in winners.select("yearid").distinct().collect()}
-        removed = warehouse.take_out("batting", years, partial(mark_corrected, winners=winners))
+        mark = partial(mark_corrected, winners=winners)
+        split = partial(split_by_keys, wanted=winners, key=LINE_KEY)
+        removed = warehouse.take_out("batting", years, mark, split)
         warehouse.append("batting", corrected_lines(winners, removed))
     warehouse.write(INVALID_CORRECTIONS, rejected.distinct(), QUARANTINE)
     warehouse.publish()

@@ -1,6 +1,7 @@
 """Combining tables."""
 
 import math
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 # A sieve broadcasts at most this many integers.
 SIEVE_SLOTS = 2**22
 
+# A Bloom filter broadcasts at most this many words of 64 bits.
+FILTER_WORDS = 2**20
+
 # One task makes at most this many copies of a row in one run.
 COPIES_PER_RUN = 100_000
 
@@ -45,6 +49,34 @@ def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(taken), slot == F.col("_slot"), "left_semi")
 
 
+def split_by_keys(
+    rows: DataFrame, wanted: DataFrame, key: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in ``wanted``, and the rest; see :func:`split_by_hashes`."""
+    # Equal values have equal hashes only within one type.
+    typed = (F.col(field.name).try_cast(field.dataType) for field in rows.select(*key).schema)
+    return split_by_hashes(rows, wanted.select(F.xxhash64(*typed).alias("hash")), F.xxhash64(*key))
+
+
+def split_by_hashes(rows: DataFrame, wanted: DataFrame, own: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``own`` 64-bit hash may be a ``hash`` of ``wanted``, and the rest.
+
+    Every row is in exactly one part, and none is shuffled: a Bloom filter of bounded size is
+    broadcast. The more hashes are wanted, the more other rows get into the first part.
+    """
+
+    def place(digest: Column) -> tuple[Column, Column]:
+        offsets = (F.shiftright(digest, n).bitwiseAND(63).cast("int") for n in (40, 48, 56))
+        bits = (F.call_function("shiftleft", F.lit(1).cast("long"), n) for n in offsets)
+        return F.pmod(digest, F.lit(FILTER_WORDS)), reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+    word, bits = place(F.col("hash"))
+    taken = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    word, bits = place(own)
+    is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(taken, is_set, "left_semi"), rows.join(taken, is_set, "left_anti")
+
+
 def spread_for_fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows that a join will multiply.
 

@@ -195,16 +195,26 @@ class Warehouse:
         """Store some years of a table anew. Each partition of ``rows`` gets files of its own."""
         self.replace(self._extended(self._without(name, years), rows, rows_per_file)[0])
 
-    def take_out(self, name: str, years: Years, mark: Callable[..., DataFrame]) -> DataFrame:
+    def take_out(
+        self,
+        name: str,
+        years: Years,
+        mark: Callable[..., DataFrame],
+        split: Callable[[DataFrame], tuple[DataFrame, DataFrame]] | None = None,
+    ) -> DataFrame:
         """Remove the rows that ``mark`` flags as :data:`TAKEN_OUT`, and return them.
 
         They must lie in ``years``; of a table stored by year, no others are read or written. One
-        pass writes the remaining rows and, beside them, the removed ones.
+        pass writes the remaining rows and, beside them, the removed ones. ``split`` may first part
+        the rows into those that ``mark`` must see and those that surely stay, which are copied.
         """
         by_year = self.table(name).by_year
         rewritten = years if by_year else None
-        marked = _gathered(mark(self.read(name, rewritten)), by_year)
-        table, taken = self._extended(self._without(name, rewritten), marked, has_flag=True)
+        rows, table = self.read(name, rewritten), self._without(name, rewritten)
+        if split:
+            rows, staying = split(rows)
+            table, _ = self._extended(table, _gathered(staying, by_year))
+        table, taken = self._extended(table, _gathered(mark(rows), by_year), has_flag=True)
         self.replace(table)
         return self._scan(taken, self.spark)
 

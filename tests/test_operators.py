@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from statmarts.operators import pairs
+from statmarts.operators import joins, pairs
 from statmarts.operators.components import connected_components
 from statmarts.operators.neighbours import nearest_neighbours
 from statmarts.operators.quantiles import gini, percentile, value_positions
@@ -65,6 +65,17 @@ def test_a_sliced_join_spreads_a_large_key_and_keeps_every_pair(spark, monkeypat
     assert max(count for _, count in rows_of(per_task)) < 60 * 60 / 2
 
 
+@pytest.mark.parametrize("words", [1, 16, 2**20], ids=["full filter", "crowded", "roomy"])
+def test_a_split_by_keys_loses_no_row_and_misses_no_key(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    keys = [(text, n) for text in ("a", "", None) for n in (None, *range(-200, 200))]
+    rows = spark.createDataFrame(keys * 2, "text string, n long")
+    wanted = spark.createDataFrame(keys[::7], "text string, n int")
+    possible, others = map(rows_of, joins.split_by_keys(rows, wanted, ["text", "n"]))
+    assert_same_rows(possible + others, keys * 2)
+    assert not set(others) & set(keys[::7])
+
+
 def test_words_within_one_edit(spark):
     letters = "ab\U00020bb7"
     words = ["".join(word) for n in range(1, 5) for word in itertools.product(letters, repeat=n)]

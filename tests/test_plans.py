@@ -1,6 +1,7 @@
 """What Spark makes of the jobs: the properties that keep them fast on large tables."""
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,12 @@ from statmarts.analytics.honours import award_seasons
 from statmarts.analytics.pitchers import adjusted_era
 from statmarts.catalog import all_queries
 from statmarts.extracts.rows import inductee_batting_lines, named_salaries
-from statmarts.maintenance.corrections import career_effects, mark_corrected, winning_corrections
+from statmarts.maintenance.corrections import (
+    career_effects,
+    mark_corrected,
+    merge_corrections,
+    winning_corrections,
+)
 from statmarts.marts import definitions
 from statmarts.marts.standalone import compute_marts
 from statmarts.network.reach import inductee_distances, player_components
@@ -20,6 +26,7 @@ from statmarts.runtime import files
 from statmarts.runtime.scratch import Scratch, materialize
 from statmarts.schemas import SCHEMAS
 from statmarts.sources import read_tables
+from statmarts.storage.warehouse import scratch_warehouse
 from tests import sample_data
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -249,3 +256,27 @@ def test_a_profile_spreads_all_values_together_and_sorts_none(spark, worked_sour
     text = plan(all_queries()["source_column_profile"](spark, worked_source))
     assert len(re.findall(r"Exchange hashpartitioning\(.*text#", text)) == 1
     assert "Sort" not in text
+
+
+@pytest.fixture
+def shuffled_by_a_merge(spark, table, settings, written):
+    """Corrects 10 of 2,000 staged lines, and gives the number of rows that this shuffles."""
+
+    def merge(by_year):
+        line = {"teamid": "T", "stint": 1, "hr": 1}
+        lines = [line | {"playerid": f"p{n}", "yearid": n % 3} for n in range(2000)]
+        change = {"issued_at": datetime(2020, 1, 1), "op": "upsert", "hr": 2}
+        feed = [lines[n] | change | {"change_id": n} for n in range(10)]
+        warehouse = scratch_warehouse(spark, by_year)
+        warehouse.append("batting", table("batting", lines))
+        written.clear()
+        with settings(NO_BROADCAST):
+            merge_corrections(warehouse, table("batting_corrections", feed))
+        assert warehouse.read("batting").agg(F.count("*"), F.sum("hr")).first() == (2000, 2010)
+        return sum(map(shuffled_rows, written))
+
+    return merge
+
+
+def test_a_merge_does_not_shuffle_the_lines_it_keeps(shuffled_by_a_merge):
+    assert shuffled_by_a_merge(by_year=False) < 200
