@@ -7,6 +7,7 @@ from statmarts.marts.players import inductees
 from statmarts.network.memberships import appearances, memberships
 from statmarts.operators.components import connected_components
 from statmarts.operators.joins import join_summary, stack
+from statmarts.operators.relay import MAX_LINKS_TOGETHER, LinksByKey
 from statmarts.runtime.scratch import Scratch, materialize
 from statmarts.schemas import TEAM_SEASON
 
@@ -34,26 +35,33 @@ def player_components(batting: DataFrame) -> DataFrame:
         return materialize(players.select("playerid", "component", "component_size"), "components")
 
 
-def inductee_distances(batting: DataFrame, halloffame: DataFrame) -> DataFrame:
+def inductee_distances(
+    batting: DataFrame, halloffame: DataFrame, max_together: int = MAX_LINKS_TOGETHER
+) -> DataFrame:
     """Each player's number of teammate links to the nearest inductee, and who that is.
 
     Of several equally near inductees the lowest id is given; both columns are null if none can be
-    reached. The links are stored once. The search spreads from all inductees at once, one link per
-    pass, and writes only the rosters and players that the pass reaches.
+    reached. The links are stored once, and partitioned once by player and once by roster. The
+    search spreads from all inductees at once, one link per pass, and moves and writes only the
+    rosters and players that the pass reaches.
     """
     nearest = F.min("nearest_inductee").alias("nearest_inductee")
     with Scratch(batting.sparkSession, "distances") as scratch:
         links = scratch.save(memberships(batting))
+        by_player = LinksByKey(links, ["playerid"], scratch, max_together)
+        by_roster = LinksByKey(links, TEAM_SEASON, scratch, max_together)
         reached = inductees(halloffame).selectExpr("playerid", "playerid AS nearest_inductee")
-        frontiers = []
+        frontiers, last = [], None
         while True:
             frontier, (size,) = scratch.save_counting(reached, F.lit(True))
             frontiers.append(frontier.withColumn("distance", F.lit(len(frontiers)).cast("long")))
             if not size:
                 break
-            rosters = links.join(frontier, "playerid").groupBy(*TEAM_SEASON).agg(nearest)
-            teammates = links.join(scratch.save(rosters), TEAM_SEASON).groupBy("playerid")
+            rosters = scratch.save(by_player.join(frontier).groupBy(*TEAM_SEASON).agg(nearest))
+            # A roster that was reached before was reached in the last pass.
+            fresh = rosters if last is None else rosters.join(last, TEAM_SEASON, "left_anti")
+            teammates, last = by_roster.join(fresh).groupBy("playerid"), rosters
             # A teammate who was reached before is at most one link nearer.
             reached = teammates.agg(nearest).join(stack(*frontiers[-2:]), "playerid", "left_anti")
-        players = links.select("playerid").distinct().join(stack(*frontiers), "playerid", "left")
+        players = by_player.keys().join(stack(*frontiers), "playerid", "left")
         return materialize(players.select("playerid", "distance", "nearest_inductee"), "distances")

@@ -126,6 +126,35 @@ class Relay:
         return self._with_values(links, values).groupBy(self._member).agg(*sums(**amounts))
 
 
+class LinksByKey:
+    """Links partitioned once by a key, so that repeated joins move only their other side.
+
+    The links of hot keys are kept apart, where Spark can split them between tasks.
+    """
+
+    def __init__(
+        self,
+        links: DataFrame,
+        key: Sequence[str],
+        scratch: Scratch,
+        max_together: int = MAX_LINKS_TOGETHER,
+    ):
+        self._key = list(key)
+        ordinary, self._hot = _split_off_hot(links, self._key, max_together, scratch)
+        self._ordinary = scratch.cache(spread_by_size(ordinary, links.count(), *key))
+        # Plans can make use of a cached table's partitioning only once it is filled.
+        self._ordinary.count()
+
+    def join(self, rows: DataFrame) -> DataFrame:
+        """The links of the keys in ``rows``, which has one row per key, with its columns."""
+        ordinary = self._ordinary.join(rows.hint("shuffle_hash"), self._key)
+        return stack(ordinary, *(hot.join(rows, self._key) for hot in self._hot))
+
+    def keys(self) -> DataFrame:
+        """Every key that has a link, once."""
+        return stack(*(part.select(*self._key).distinct() for part in (self._ordinary, *self._hot)))
+
+
 def _split_off_hot(
     links: DataFrame, key: list[str], max_together: int, scratch: Scratch
 ) -> tuple[DataFrame, list[DataFrame]]:

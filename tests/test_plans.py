@@ -207,6 +207,19 @@ def test_the_teammate_search_writes_each_link_once(table, written):
     assert (links, max(passes), players) == (512, 2, 507)
 
 
+@pytest.mark.parametrize("limits", [{}, {"max_together": 1}], ids=["no hot keys", "hot keys"])
+def test_a_pass_of_the_teammate_search_moves_only_what_it_reaches(table, settings, written, limits):
+    chain = [{"playerid": f"p{(n + 1) // 2}", "teamid": "T", "yearid": n // 2} for n in range(6)]
+    apart = [{"playerid": f"q{n}", "teamid": "U", "yearid": n} for n in range(500)]
+    inductee = table("halloffame", [{"playerid": "p0", "inducted": "Y", "category": "Player"}])
+    with settings(NO_BROADCAST):
+        found = inductee_distances(table("batting", chain + apart), inductee, **limits)
+    assert sorted(found.dropna().collect()) == [(f"p{n}", n, "p0") for n in range(4)]
+    assert found.count() == 504
+    passes = list(written)[-9:-1]
+    assert max(map(shuffled_rows, passes)) < 50
+
+
 def test_equal_registrations_are_not_paired(table, written):
     person = {"namefirst": "No", "birthyear": 1900, "birthmonth": 1, "birthday": 1}
     names = ["Name", "Nome"] * 1500
