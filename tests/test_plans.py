@@ -293,3 +293,7 @@ def shuffled_by_a_merge(spark, table, settings, written):
 
 def test_a_merge_does_not_shuffle_the_lines_it_keeps(shuffled_by_a_merge):
     assert shuffled_by_a_merge(by_year=False) < 200
+
+
+def test_a_merge_by_year_moves_the_lines_it_keeps_only_into_their_files(shuffled_by_a_merge):
+    assert shuffled_by_a_merge(by_year=True) < 2000 + 200
