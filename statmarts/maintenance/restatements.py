@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statmarts.functions.predicates import all_present
+from statmarts.operators.joins import split_by_hashes, spread_by_size, stack
+from statmarts.runtime.scratch import materialize
 from statmarts.schemas import LINE_KEY, quoted
 from statmarts.storage.warehouse import CLEANED, QUARANTINE, Warehouse
 
@@ -19,16 +21,23 @@ def latest_lines(batting: DataFrame) -> DataFrame:
 
     Rows that tie on :data:`PRECEDENCE` are told apart by their other columns, so the choice never
     depends on the order of the input.
+
+    Choosing among whole rows takes a sort. The keys that may repeat are therefore found first, by
+    counting their hashes, and all other rows are passed on as they are.
     """
     columns = [column for column in batting.columns if column != "versions"]
     rest = [quoted(column) for column in columns if column not in LINE_KEY + PRECEDENCE]
-    return (
-        batting.where(all_present(LINE_KEY))
-        .groupBy(*LINE_KEY)
+    lines, key_hash = batting.where(all_present(LINE_KEY)), F.xxhash64(*LINE_KEY)
+    hashes = spread_by_size(lines.select(key_hash.alias("hash")), batting.count(), "hash")
+    repeated = materialize(hashes.groupBy("hash").count().where(F.col("count") > 1), "repeats")
+    contested, single = split_by_hashes(lines, repeated, key_hash)
+    winners = (
+        contested.groupBy(*LINE_KEY)
         .agg(F.max(F.struct(*PRECEDENCE, *rest)).alias("line"), F.count("*").alias("versions"))
         .select(*LINE_KEY, "line.*", "versions")
-        .select(*map(quoted, columns), "versions")
     )
+    current = stack(winners, single.withColumn("versions", F.lit(1).cast("long")))
+    return current.select(*map(quoted, columns), "versions")
 
 
 def clean_batting(batting: DataFrame, warehouse: Warehouse) -> None:

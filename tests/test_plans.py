@@ -17,6 +17,7 @@ from statmarts.maintenance.corrections import (
     merge_corrections,
     winning_corrections,
 )
+from statmarts.maintenance.restatements import latest_lines
 from statmarts.marts import definitions
 from statmarts.marts.standalone import compute_marts
 from statmarts.network.reach import inductee_distances, player_components
@@ -297,3 +298,11 @@ def test_a_merge_does_not_shuffle_the_lines_it_keeps(shuffled_by_a_merge):
 
 def test_a_merge_by_year_moves_the_lines_it_keeps_only_into_their_files(shuffled_by_a_merge):
     assert shuffled_by_a_merge(by_year=True) < 2000 + 200
+
+
+def test_only_the_lines_of_repeated_keys_are_compared(table):
+    lines = [{"playerid": f"p{n}", "yearid": 1, "teamid": "T", "stint": 1} for n in range(2000)]
+    current = latest_lines(table("batting", lines + [line | {"hr": 3} for line in lines[:10]]))
+    found = sorted((row.versions, row.hr) for row in current.collect())
+    assert found == [(1, None)] * 1990 + [(2, 3)] * 10
+    assert shuffled_rows(current) < 100
