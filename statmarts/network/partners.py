@@ -1,10 +1,10 @@
 """Pairs of players who spent many team seasons together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statmarts.network.memberships import memberships
-from statmarts.operators.joins import stack
+from statmarts.operators.joins import spread_by_size, stack
 from statmarts.operators.pairs import sliced_join
 from statmarts.runtime.scratch import Scratch, materialize
 from statmarts.schemas import TEAM_SEASON
@@ -24,52 +24,68 @@ def long_time_teammates(
         lengths = links.groupBy("playerid").count()
         ubiquitous = scratch.save(lengths.where(F.col("count") > max_listed))
         ordinary = links.join(ubiquitous, "playerid", "left_anti").join(rosters, TEAM_SEASON)
+        widespread, link_count = links.join(ubiquitous, "playerid", "left_semi"), links.count()
         pairs = stack(
-            _pairs_by_prefix(ordinary, min_shared),
-            _pairs_by_count(links.join(ubiquitous, "playerid", "left_semi"), links, min_shared),
+            _pairs_by_prefix(ordinary, link_count, min_shared),
+            _pairs_by_count(widespread, links, link_count, min_shared),
         )
         return materialize(pairs, "teammate-pairs")
 
 
-def _pairs_by_prefix(links: DataFrame, min_shared: int) -> DataFrame:
+def _pairs_by_prefix(links: DataFrame, link_count: int, min_shared: int) -> DataFrame:
     """Prefix filtering (Chaudhuri et al., ICDE 2006).
 
     With every career listed from its smallest roster to its largest, the first roster that a
     qualifying pair shares cannot be among the last ``min_shared - 1`` of either list. So players
     are compared only on their other rosters, short careers not at all, and each pair is reported
     from its first shared roster alone, which saves shuffling the candidates.
+
+    A career travels once for each of those rosters, so it holds only numbers: a team is known by
+    its first place in that career.
     """
     seasons = F.sort_array(F.collect_list(F.struct("size", "roster", *TEAM_SEASON)))
     prefix = F.slice("seasons", 1, F.greatest(F.size("seasons") - min_shared + 1, F.lit(0)))
+    teams = F.transform("teamids", lambda team: F.array_position("teamids", team).cast("int"))
     entries = (
-        links.groupBy("playerid")
+        spread_by_size(links, link_count, "playerid")
+        .groupBy("playerid")
         .agg(seasons.alias("seasons"))
-        .select("*", F.col("seasons.roster").alias("rosters"), F.inline(prefix))
+        .where(F.size("seasons") >= min_shared)
+        .selectExpr("*", "seasons.roster rosters", "seasons.teamid teamids", "seasons.yearid years")
+        .withColumn("teams", teams)
+        .select("playerid", "rosters", "teams", "years", F.inline(prefix))
     )
-    left = entries.select("roster", "size", "seasons", F.col("playerid").alias("playerid_a"))
-    right = entries.select("roster", "size", "rosters", F.col("playerid").alias("playerid_b"))
-    common = F.array_intersect("seasons.roster", "rosters")
+    left = entries.withColumnRenamed("playerid", "playerid_a")
+    right = entries.selectExpr("roster", "size", "rosters AS others", "playerid AS playerid_b")
+    common = F.array_intersect("rosters", "others")
+
+    def shared(values: str) -> Column:
+        return F.filter(values, lambda _, n: F.array_contains("others", F.get("rosters", n)))
+
     return (
-        sliced_join(left, right, ["roster"], "size", "playerid_a")
+        sliced_join(left, right, ["roster"], "size", "playerid_a", link_count)
         .where(F.col("playerid_a") < F.col("playerid_b"))
         .where((F.size(common) >= min_shared) & (F.get(common, 0) == F.col("roster")))
-        .withColumn("shared", F.filter("seasons", lambda s: F.array_contains("rosters", s.roster)))
+        .withColumns({"teams": shared("teams"), "years": shared("years")})
         .select(
             "playerid_a",
             "playerid_b",
-            F.size("shared").cast("long").alias("shared_seasons"),
-            F.size(F.array_distinct("shared.teamid")).cast("long").alias("shared_teams"),
-            F.array_min("shared.yearid").alias("first_year"),
-            F.array_max("shared.yearid").alias("last_year"),
+            F.size("years").cast("long").alias("shared_seasons"),
+            F.size(F.array_distinct("teams")).cast("long").alias("shared_teams"),
+            F.array_min("years").alias("first_year"),
+            F.array_max("years").alias("last_year"),
         )
     )
 
 
-def _pairs_by_count(ubiquitous: DataFrame, links: DataFrame, min_shared: int) -> DataFrame:
+def _pairs_by_count(
+    ubiquitous: DataFrame, links: DataFrame, link_count: int, min_shared: int
+) -> DataFrame:
     """The pairs of the few ids that are on very many rosters, such as the catch-all id."""
+    partners = ubiquitous.withColumnRenamed("playerid", "partner")
+    meetings = links.join(partners, TEAM_SEASON).where(F.col("playerid") != F.col("partner"))
     return (
-        links.join(ubiquitous.withColumnRenamed("playerid", "partner"), TEAM_SEASON)
-        .where(F.col("playerid") != F.col("partner"))
+        spread_by_size(meetings, link_count, "playerid", "partner")
         .groupBy("playerid", "partner")
         .agg(
             F.count("*").alias("shared_seasons"),

@@ -5,25 +5,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statmarts.operators.joins import spread_for_fan_out
+from statmarts.operators.joins import spread_by_size
 
 # One task pairs at most about this many rows of a group with the group's other rows.
 ROWS_PER_SLICE = 1_000
 
 
 def sliced_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], size: str, spread_by: str
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    size: str,
+    spread_by: str,
+    row_count: int = 0,
 ) -> DataFrame:
     """A many-to-many join in which a large key is worked on by many tasks.
 
     Both sides carry the key's number of left rows as ``size``. Left rows are dealt into slices by
     ``spread_by``, and right rows are repeated for each slice. Ordinary keys have a single slice.
+    Given the rough ``row_count`` of a side, the number of tasks grows with it.
     """
     slices = F.ceil(F.col(size) / ROWS_PER_SLICE)
     keys = [*on, size, "_slice"]
     dealt = left.withColumn("_slice", F.pmod(F.xxhash64(spread_by), slices))
     repeated = right.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return spread_for_fan_out(dealt, *keys).join(repeated.hint("merge"), keys).drop("_slice")
+    spread = spread_by_size(dealt, row_count, *keys)
+    return spread.join(repeated.hint("merge"), keys).drop("_slice")
 
 
 def within_one_edit(words: DataFrame, block: Sequence[str], word: str) -> DataFrame:

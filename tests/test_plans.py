@@ -20,8 +20,9 @@ from statmarts.maintenance.corrections import (
 from statmarts.maintenance.restatements import latest_lines
 from statmarts.marts import definitions
 from statmarts.marts.standalone import compute_marts
+from statmarts.network.partners import long_time_teammates
 from statmarts.network.reach import inductee_distances, player_components
-from statmarts.operators import neighbours, relay
+from statmarts.operators import joins, neighbours, relay
 from statmarts.quality.duplicates import canonical_ids
 from statmarts.runtime import files
 from statmarts.runtime.scratch import Scratch, materialize
@@ -306,3 +307,12 @@ def test_only_the_lines_of_repeated_keys_are_compared(table):
     found = sorted((row.versions, row.hr) for row in current.collect())
     assert found == [(1, None)] * 1990 + [(2, 3)] * 10
     assert shuffled_rows(current) < 100
+
+
+def test_careers_are_paired_as_numbers_in_tasks_of_bounded_size(table, plan, written, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 1)
+    lines = [{"playerid": p, "teamid": f"T{y // 2}", "yearid": y} for p in "ab" for y in range(6)]
+    assert long_time_teammates(table("batting", lines[:-1])).collect() == [("a", "b", 5, 3, 0, 4)]
+    by_roster = r"Exchange hashpartitioning\(roster#.*, (\d+)\), REPARTITION.*\n(.*)"
+    ((tasks, columns),) = re.findall(by_roster, plan(list(written)[-1]))
+    assert tasks == "11" and not re.search("seasons|teamid", columns)
