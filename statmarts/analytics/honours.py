@@ -9,7 +9,7 @@ from statmarts.functions.numbers import decade
 from statmarts.functions.predicates import all_present
 from statmarts.marts.batting import LEADER_AT_BATS
 from statmarts.marts.players import with_inducted, with_names
-from statmarts.operators.joins import join_summary, stack
+from statmarts.operators.joins import join_summary, split_by_keys, stack
 from statmarts.runtime.scratch import materialize
 from statmarts.schemas import PLAYER_SEASON
 
@@ -74,13 +74,17 @@ def overlooked_batters(
 
 
 def award_seasons(awardsplayers: DataFrame, batting: DataFrame) -> DataFrame:
-    """Each distinct award with the winner's latest batting season up to the year it was filed."""
+    """Each distinct award with the winner's latest batting season up to the year it was filed.
+
+    Nearly all lines of players without an award are dropped where they are read, before summing.
+    """
     award = ["playerid", "awardid", "yearid"]
     times_won = F.row_number().over(Window.partitionBy("playerid", "awardid").orderBy("yearid"))
     awards = awardsplayers.select(*award).where(all_present(award))
     figures = {"at_bats": "ab", "hits": "h", "home_runs": "hr"}
+    lines, _ = split_by_keys(batting, awards, ["playerid"])
     careers = (
-        season_totals(batting, *sums(**figures))
+        season_totals(lines, *sums(**figures))
         .join(awards.select("playerid").distinct(), "playerid", "left_semi")
         .groupBy("playerid")
         .agg(F.collect_list(F.struct(F.col("yearid").alias("season"), *figures)).alias("seasons"))

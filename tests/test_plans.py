@@ -316,3 +316,12 @@ def test_careers_are_paired_as_numbers_in_tasks_of_bounded_size(table, plan, wri
     by_roster = r"Exchange hashpartitioning\(roster#.*, (\d+)\), REPARTITION.*\n(.*)"
     ((tasks, columns),) = re.findall(by_roster, plan(list(written)[-1]))
     assert tasks == "11" and not re.search("seasons|teamid", columns)
+
+
+def test_the_seasons_of_players_without_an_award_are_not_summed(table, settings):
+    lines = [{"playerid": f"p{n}", "yearid": 2000, "ab": n} for n in range(2000)]
+    awards = [{"playerid": "p7", "awardid": "Cup", "yearid": 2001}]
+    with settings(NO_BROADCAST):
+        seasons = award_seasons(table("awardsplayers", awards), table("batting", lines))
+        assert seasons.collect() == [("p7", "Cup", 2001, 1, 2000, 7, None, None)]
+    assert shuffled_rows(seasons) < 100
