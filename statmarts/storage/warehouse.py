@@ -27,6 +27,7 @@ from statmarts.operators.joins import stack
 from statmarts.operators.ranking import sort_keys
 from statmarts.runtime import files
 from statmarts.runtime.scratch import new_folder
+from statmarts.runtime.session import isolated_session
 from statmarts.schemas import quoted
 
 log = logging.getLogger(__name__)
@@ -46,6 +47,13 @@ _POSITION = "_position"
 _CATALOG_FILE = re.compile(r"(\d+)\.json")
 _NO_YEAR = "__HIVE_DEFAULT_PARTITION__"
 
+# A task that copies stored years reads only a few files, and keeps one open for each year. Spark
+# would otherwise sort the task's rows by year before writing them, which spills for large files.
+_COPY_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "32m",
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
+
 # The order of rows that come sorted in a way that their columns need not reveal.
 AS_WRITTEN = (_POSITION,)
 
@@ -128,8 +136,7 @@ class Warehouse:
 
     def read(self, name: str, years: Years | None = None) -> DataFrame:
         """A table's rows, or those of some years, in no particular order."""
-        rows = self._scan(self.table(name), self.spark).drop(_POSITION)
-        return rows if years is None else rows.where(is_among("yearid", years))
+        return self._read(name, years, self.spark)
 
     def read_ordered(self, name: str) -> DataFrame:
         """A table's rows in the order it was stored with."""
@@ -206,14 +213,16 @@ class Warehouse:
 
         They must lie in ``years``; of a table stored by year, no others are read or written. One
         pass writes the remaining rows and, beside them, the removed ones. ``split`` may first part
-        the rows into those that ``mark`` must see and those that surely stay, which are copied.
+        the rows into those that ``mark`` must see and those that surely stay. These are laid out
+        already, and are copied without a shuffle.
         """
         by_year = self.table(name).by_year
         rewritten = years if by_year else None
-        rows, table = self.read(name, rewritten), self._without(name, rewritten)
+        session = isolated_session(self.spark, _COPY_SETTINGS) if by_year else self.spark
+        rows, table = self._read(name, rewritten, session), self._without(name, rewritten)
         if split:
             rows, staying = split(rows)
-            table, _ = self._extended(table, _gathered(staying, by_year))
+            table, _ = self._extended(table, staying)
         table, taken = self._extended(table, _gathered(mark(rows), by_year), has_flag=True)
         self.replace(table)
         return self._scan(taken, self.spark)
@@ -258,6 +267,10 @@ class Warehouse:
                 files.remove_own(self.spark, folder)
                 self._own_folders.remove(folder)
 
+    def _read(self, name: str, years: Years | None, session: SparkSession) -> DataFrame:
+        rows = self._scan(self.table(name), session).drop(_POSITION)
+        return rows if years is None else rows.where(is_among("yearid", years))
+
     def _without(self, name: str, years: Years | None) -> StoredTable:
         """The table without some years, or without any rows."""
         table = self.table(name)

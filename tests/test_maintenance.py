@@ -79,6 +79,23 @@ def test_a_merge_rewrites_only_the_corrected_years(spark, tmp_path, table):
     assert untouched.endswith("yearid=1") and untouched in warehouse.folders("batting")
 
 
+def test_a_repeated_merge_by_year_adds_no_lines_and_no_files(spark, tmp_path, table):
+    team = {"teamid": "T", "stint": 1, "hr": 1}
+    lines = [team | {"playerid": p, "yearid": y} for p in ("a", "b", None) for y in (1, 2, None)]
+    change = {"issued_at": datetime(2020, 1, 1), "op": "upsert", "hr": 9}
+    feed = table("batting_corrections", [lines[n] | change | {"change_id": n} for n in (0, 1)])
+    kept = [(line["playerid"], line["yearid"], 1, None) for line in lines[2:]]
+    expected = [("a", 1, 9, "updated"), ("a", 2, 9, "updated"), *kept, *kept]
+    warehouse = Warehouse(spark, str(tmp_path), by_year=True)
+    warehouse.append("batting", table("batting", [*lines, *lines]))
+    for _ in range(3):
+        merge_corrections(warehouse, feed)
+        merged = warehouse.read("batting")
+        assert_same_rows(merged.select("playerid", "yearid", "hr", "origin"), expected)
+        assert warehouse.table("batting").row_count == len(expected)
+        assert len(merged.inputFiles()) == 5
+
+
 def test_compaction_changes_no_row_and_no_compact_year(spark, tmp_path, monkeypatch):
     root = str(tmp_path)
     loader = Warehouse(spark, root, by_year=True)

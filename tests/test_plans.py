@@ -301,6 +301,27 @@ def test_a_merge_by_year_moves_the_lines_it_keeps_only_into_their_files(shuffled
     assert shuffled_by_a_merge(by_year=True) < 2000 + 200
 
 
+def test_a_merge_by_year_does_not_shuffle_the_lines_it_keeps(shuffled_by_a_merge):
+    assert shuffled_by_a_merge(by_year=True) < 200
+
+
+def test_a_merge_copies_so_few_years_in_a_task_that_it_need_not_sort(spark, table, written):
+    team = {"teamid": "T", "stint": 1}
+    lines = [team | {"playerid": p, "yearid": y} for p in "abc" for y in range(80)]
+    change = {"issued_at": datetime(2020, 1, 1), "op": "delete"}
+    feed = [line | change | {"change_id": n} for n, line in enumerate(lines[:80])]
+    warehouse, own_settings = scratch_warehouse(spark, by_year=True), spark.conf.getAll
+    warehouse.append("batting", table("batting", lines))
+    merge_corrections(warehouse, table("batting_corrections", feed))
+    (copied,) = [rows for rows, count in written.items() if count == 160]
+    task = F.regexp_extract("_file", r"/part-(\d+)", 1)
+    by_task = warehouse.read_with_files("batting").groupBy(task).agg(F.count_distinct("yearid"))
+    most_years = max(years for _, years in by_task.collect())
+    open_files = copied.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    assert most_years < int(open_files)
+    assert spark.conf.getAll == own_settings
+
+
 def test_only_the_lines_of_repeated_keys_are_compared(table):
     lines = [{"playerid": f"p{n}", "yearid": 1, "teamid": "T", "stint": 1} for n in range(2000)]
     current = latest_lines(table("batting", lines + [line | {"hr": 3} for line in lines[:10]]))
